@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.ids import strict_id
 from matchframe.functions.rounding import mean2, round2_ratio
+from matchframe.operators.quality import errors_of
 
 ORD = F.struct(F.col("match_datetime_utc"), F.col("match_id"))
 
@@ -145,3 +146,108 @@ def match_player_stats(ps: DataFrame) -> DataFrame:
     """Each match's appearances ordered by team, then player."""
     r = _ranked(ps, ["match_id"], [F.asc("team_id"), F.asc("player_id")], None)
     return r.select("match_id", "rank", "player_id", "team_id", "goals", "minutes_played")
+
+
+def _top_n_global(df: DataFrame, order: list[Column], limit: int | None, name: str = "rank") -> DataFrame:
+    """Rank the whole table; with a limit the top rows are taken first (top-k)."""
+    if limit:
+        df = df.orderBy(*order).limit(limit)
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def build_profiles(ps: DataFrame, leagues: DataFrame | None = None, form_n: int = 5) -> DataFrame:
+    """The players table: career totals, current team and one nested summary per league season.
+
+    Aggregates first per player and league season, then per player, carrying
+    sums and counts (never means) so the career figures are exact. The career
+    mean includes ratings of 0 and a mean of 0 is reported as null; a season's
+    mean skips nulls and zeros. Rows with an empty key count toward the career
+    only. ``recent_form`` holds the last ``form_n`` appearances.
+    """
+    r = F.col("rating").cast("decimal(12,6)")
+    nonzero = F.when(F.col("rating") != 0, F.col("rating"))
+    per_season = ps.groupBy("player_id", "league_season_key").agg(
+        F.min_by(F.struct("name", "is_goalkeeper", "team_id", "team_name"), ORD).alias("first_row"),
+        F.min(ORD).alias("first_ord"),
+        F.max_by(F.struct("team_id", "team_name"), ORD).alias("last_row"),
+        F.max(ORD).alias("last_ord"),
+        F.first("league_id").alias("league_id"),
+        F.first("season_id").alias("season_id"),
+        F.count("*").alias("matches"),
+        total("goals").alias("goals"),
+        total("assists").alias("assists"),
+        total("minutes_played").alias("minutes_played"),
+        F.sum(r).alias("rating_sum"),
+        F.count("rating").alias("rating_n"),
+        mean2(nonzero).alias("season_avg"),
+    )
+    season = F.struct(
+        "league_id", "season_id", "league_season_key",
+        F.col("first_row.team_id").alias("team_id"), F.col("first_row.team_name").alias("team_name"),
+        "matches", "goals", "assists", "minutes_played", F.col("season_avg").alias("avg_rating"),
+    )
+    prof = per_season.groupBy("player_id").agg(
+        F.min_by("first_row", "first_ord").alias("f"),
+        F.max_by("last_row", "last_ord").alias("l"),
+        F.sum("matches").alias("total_matches"),
+        total("goals").alias("total_goals"),
+        total("assists").alias("total_assists"),
+        total("minutes_played").alias("total_minutes"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("rating_n").alias("rating_n"),
+        F.count_if(F.col("league_season_key") != "").cast("int").alias("n_seasons"),
+        F.array_sort(F.collect_list(F.when(F.col("league_season_key") != "", season))).alias("seasons"),
+    )
+    mean = F.bround(F.try_divide(F.col("rating_sum"), F.col("rating_n")), 2).cast("double")
+    out = prof.select(
+        "player_id",
+        F.col("f.name").alias("name"),
+        F.col("f.is_goalkeeper").alias("is_goalkeeper"),
+        F.col("l.team_id").alias("current_team_id"),
+        F.col("l.team_name").alias("current_team_name"),
+        "total_matches", "total_goals", "total_assists", "total_minutes",
+        F.nullif(mean, F.lit(0.0)).alias("avg_rating"),
+        "n_seasons", "seasons",
+    )
+    if leagues is not None:
+        names = F.broadcast(leagues.select("league_id", F.col("name").alias("league_name")))
+        out = _with_league_names(out, names)
+    form = player_form(ps, form_n).groupBy("player_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "match_id", "goals", "assists", "rating"))).alias("recent_form")
+    )
+    return out.join(form, "player_id", "left")
+
+
+def _with_league_names(profiles: DataFrame, names: DataFrame) -> DataFrame:
+    """Add each nested season's league name (the catalog is small and broadcast)."""
+    exploded = profiles.select("player_id", F.posexplode("seasons").alias("i", "s"))
+    named_rows = exploded.join(names, exploded["s.league_id"] == names["league_id"], "left").select(
+        "player_id", "i", F.col("s").withField("league_name", F.col("league_name")).alias("s")
+    )
+    nested = named_rows.groupBy("player_id").agg(F.array_sort(F.collect_list(F.struct("i", "s"))).alias("ss"))
+    return profiles.drop("seasons").join(nested, "player_id", "left").withColumn(
+        "seasons", F.coalesce(F.transform("ss", lambda x: x["s"]), F.array())
+    ).drop("ss")
+
+
+def profile_errors() -> Column:
+    """Profile rules (V7): totals are not negative; ratings lie within 0-10, nested ones too."""
+    c = F.col
+    return errors_of(
+        (c("player_id") < 1, "player_id below 1"),
+        ((c("total_matches") < 0) | (c("total_goals") < 0) | (c("total_assists") < 0) | (c("total_minutes") < 0), "negative total"),
+        (c("avg_rating").isNotNull() & ~c("avg_rating").between(0, 10), "rating outside 0-10"),
+        (~F.forall(F.coalesce("seasons", F.array()), lambda s: F.coalesce(s["avg_rating"].between(0, 10), F.lit(True)) & (s["matches"] >= 0) & (s["goals"] >= 0)), "season summary out of range"),
+    )
+
+
+PROFILE_COLUMNS = [
+    "player_id", "name", "is_goalkeeper", "current_team_id", "current_team_name", "total_matches",
+    "total_goals", "total_assists", "total_minutes", "avg_rating", "n_seasons",
+]
+
+
+def career_leaders(profiles: DataFrame, limit: int | None = 20) -> DataFrame:
+    """Players ranked by career goals, then player id."""
+    r = _top_n_global(profiles, [F.desc("total_goals"), F.asc("player_id")], limit)
+    return r.select("rank", "player_id", "name", "total_goals")
