@@ -7,7 +7,7 @@ loops over events: every piece of state is an order-aware aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEASON = ["league_id", "season_id"]
@@ -135,7 +135,9 @@ def plan_seasons(seasons: DataFrame, fixtures: DataFrame, ledger: DataFrame, for
     return j.select(*SEASON, "status", decision.alias("decision"), n_work.alias("n_work"))
 
 
-SOURCE_RANK = F.when(F.col("source") == "page", 3).when(F.col("source") == "api", 2).when(F.col("source") == "capture", 1).otherwise(0)
+def source_rank() -> Column:
+    """Page over API over capture."""
+    return F.when(F.col("source") == "page", 3).when(F.col("source") == "api", 2).when(F.col("source") == "capture", 1).otherwise(0)
 
 
 def resolve_payloads(work: DataFrame, snapshot_index: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def resolve_payloads(work: DataFrame, snapshot_index: DataFrame) -> DataFrame:
     Matches without one appear with a null source.
     """
     best = snapshot_index.groupBy("match_id").agg(
-        F.max_by(F.struct("source", "seq"), F.struct(SOURCE_RANK, F.col("seq"))).alias("b")
+        F.max_by(F.struct("source", "seq"), F.struct(source_rank(), F.col("seq"))).alias("b")
     )
     ids = work.select("match_id").distinct()
     return ids.join(best, "match_id", "left").select("match_id", F.col("b.source").alias("source"), F.col("b.seq").alias("seq"))

@@ -46,15 +46,10 @@ def recent_matches(matches: DataFrame, as_of: Column, days: int = 7, until: dt.d
 def season_matches(matches: DataFrame, league_id, season_id: str, finished_only: bool = False,
                    skip: int = 0, limit: int | None = 100) -> DataFrame:
     """One page of a league season's matches, newest first, without appearances."""
-    rows = matches.where((F.col("league_id") == strict_id(F.lit(str(league_id)))) & (F.col("season_id") == season_id))
-    if finished_only:
-        rows = rows.where(F.col("finished"))
-    order = [F.desc_nulls_last("match_datetime_utc"), F.desc("match_id")]
-    ranked = rows.withColumn("_n", F.row_number().over(Window.orderBy(*order)))
-    page = ranked.where(F.col("_n") > skip)
-    if limit:
-        page = page.where(F.col("_n") <= skip + limit)
-    return page.select((F.col("_n") - skip).alias("rank"), "match_id", "match_datetime_utc", "match_name", "finished")
+    keys = matches.sparkSession.createDataFrame([(str(league_id), season_id)], "raw string, season_id string").select(
+        strict_id(F.col("raw")).alias("league_id"), "season_id"
+    )
+    return season_pages(matches, keys, finished_only, skip, limit).drop("league_id", "season_id")
 
 
 def matches_with_player(matches: DataFrame, player_id) -> DataFrame:
@@ -88,3 +83,30 @@ def season_match_ids(seasons: DataFrame, league_id, season_id: str) -> DataFrame
     """A stored season's match ids, one per row."""
     rows = seasons.where((F.col("league_id") == strict_id(F.lit(str(league_id)))) & (F.col("season_id") == season_id))
     return rows.select("league_id", "season_id", F.explode("match_ids").alias("match_id"))
+
+
+def season_pages(matches: DataFrame, keys: DataFrame, finished_only: bool = False, skip: int = 0,
+                 limit: int | None = 100) -> DataFrame:
+    """One page of matches for each ``(league_id, season_id)`` in ``keys``, newest first."""
+    rows = matches.join(keys.select("league_id", "season_id"), ["league_id", "season_id"], "left_semi")
+    if finished_only:
+        rows = rows.where(F.col("finished"))
+    order = [F.desc_nulls_last("match_datetime_utc"), F.desc("match_id")]
+    ranked = _ranked(rows, ["league_id", "season_id"], order, None, "_n")
+    page = ranked.where(F.col("_n") > skip)
+    if limit:
+        page = page.where(F.col("_n") <= skip + limit)
+    return page.select("league_id", "season_id", (F.col("_n") - skip).alias("rank"), "match_id",
+                       "match_datetime_utc", "match_name", "finished")
+
+
+def busiest_season(matches: DataFrame) -> DataFrame:
+    """The one league season holding most stored matches (ties: lowest key)."""
+    counts = matches.where(F.col("league_id").isNotNull()).groupBy("league_id", "season_id").count()
+    return counts.orderBy(F.desc("count"), "league_id", "season_id").limit(1).drop("count")
+
+
+def matches_with_players(matches: DataFrame, player_ids: DataFrame) -> DataFrame:
+    """``(player_id, match_id)`` for each player of ``player_ids`` in a current appearance list."""
+    held = matches.select("match_id", F.explode(F.transform("player_stats", lambda a: a["player_id"])).alias("player_id"))
+    return held.join(player_ids.select("player_id"), "player_id", "left_semi").distinct()

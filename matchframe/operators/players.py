@@ -14,15 +14,17 @@ from matchframe.functions.ids import strict_id
 from matchframe.functions.rounding import mean2, round2_ratio
 from matchframe.operators.quality import errors_of
 
-ORD = F.struct(F.col("match_datetime_utc"), F.col("match_id"))
+def order_key() -> Column:
+    """A row's place in a player's history: kickoff (nulls first), then match id."""
+    return F.struct(F.col("match_datetime_utc"), F.col("match_id"))
 
 
 def first(col: str) -> Column:
-    return F.min_by(F.col(col), ORD)
+    return F.min_by(F.col(col), order_key())
 
 
 def last(col: str) -> Column:
-    return F.max_by(F.col(col), ORD)
+    return F.max_by(F.col(col), order_key())
 
 
 def total(col: str) -> Column:
@@ -100,14 +102,24 @@ def player_season_summary(ps: DataFrame, player_id=None, league_season_key: str
 
 
 def compare_players(ps: DataFrame, player_ids, league_season_key: str | None = None) -> DataFrame:
-    """Season or all-time figures for several players, with per-90 rates."""
+    """Season or all-time figures for a list of players, with per-90 rates.
+
+    Ids may be numeric text; bad ones are dropped. The list lives on the
+    driver, so its size is known and the id table is broadcast.
+    """
     ids = ps.sparkSession.createDataFrame([(str(x),) for x in player_ids], "raw string").select(
         strict_id(F.col("raw")).alias("player_id")
     ).where(F.col("player_id").isNotNull()).distinct()
-    rows = ps.join(F.broadcast(ids), "player_id", "left_semi")
+    return compare_players_table(ps, F.broadcast(ids), league_season_key)
+
+
+def compare_players_table(ps: DataFrame, ids: DataFrame, league_season_key: str | None = None) -> DataFrame:
+    """As :func:`compare_players` for a table of ``player_id`` of any size."""
+    rows = ps.join(ids.select("player_id"), "player_id", "left_semi")
     if league_season_key is not None:
         rows = rows.where(F.col("league_season_key") == league_season_key)
     t = rows.groupBy("player_id").agg(*_summary_aggs())
+
     def per90(c: str) -> Column:
         return round2_ratio(F.col(c), F.greatest(F.col("total_minutes"), F.lit(1)), 90)
 
@@ -167,10 +179,10 @@ def build_profiles(ps: DataFrame, leagues: DataFrame | None = None, form_n: int
     r = F.col("rating").cast("decimal(12,6)")
     nonzero = F.when(F.col("rating") != 0, F.col("rating"))
     per_season = ps.groupBy("player_id", "league_season_key").agg(
-        F.min_by(F.struct("name", "is_goalkeeper", "team_id", "team_name"), ORD).alias("first_row"),
-        F.min(ORD).alias("first_ord"),
-        F.max_by(F.struct("team_id", "team_name"), ORD).alias("last_row"),
-        F.max(ORD).alias("last_ord"),
+        F.min_by(F.struct("name", "is_goalkeeper", "team_id", "team_name"), order_key()).alias("first_row"),
+        F.min(order_key()).alias("first_ord"),
+        F.max_by(F.struct("team_id", "team_name"), order_key()).alias("last_row"),
+        F.max(order_key()).alias("last_ord"),
         F.first("league_id").alias("league_id"),
         F.first("season_id").alias("season_id"),
         F.count("*").alias("matches"),

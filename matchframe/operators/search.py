@@ -101,3 +101,17 @@ def search_teams(teams: DataFrame, query: str, limit: int | None = 20) -> DataFr
     rows = teams.where(ok).select("team_id", "name")
     rows = rows.orderBy("team_id")
     return rows.limit(limit) if limit else rows
+
+
+def common_first_token(df: DataFrame, column: str) -> str:
+    """The most frequent first name token in ``column`` (ties: smallest text).
+
+    Used to pick a search word that the data certainly contains; only the one
+    winning token reaches the driver.
+    """
+    first_tok = F.element_at(F.split(F.trim(F.col(column)), r"\s+"), 1)
+    row = (
+        df.select(first_tok.alias("t")).where(F.col("t") != "")
+        .groupBy("t").count().orderBy(F.desc("count"), "t").limit(1).first()
+    )
+    return row["t"] if row else ""

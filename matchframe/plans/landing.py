@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.operators import catalog, matches
+from matchframe.operators import catalog, matches, quality
 from matchframe.session import use_utc
 from matchframe.sources import landed
 
@@ -112,3 +112,24 @@ class Landing:
     @cached_property
     def teams(self) -> DataFrame:
         return matches.derive_teams(self.headers)
+
+    # --- rejected records ---
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """Every rejected record of every stage, with all the rules it broke."""
+        key = quality.key_text
+        seq = F.col("seq")
+        parts = [
+            quality.rejects(landed.parse_catalog(self.raw("league_catalog")), "read_catalog", seq),
+            quality.rejects(self.parsed_seasons, "read_seasons", seq),
+            quality.rejects(landed.parse_listings(self.raw("day_listings")), "read_listings", seq),
+            quality.rejects(landed.parse_match_payloads(self.raw("match_payloads")), "read_matches", seq),
+            quality.rejects(landed.parse_match_pages(self.raw("match_pages")), "extract_page_payloads", seq),
+            quality.rejects(catalog.league_candidates(self.catalog_entries, self.base_url), "flatten_leagues", F.col("league_id")),
+            quality.rejects(catalog.season_candidates(self.parsed_seasons), "build_seasons", key("league_id", "season_id")),
+            quality.rejects(self.merged, "build_matches", F.col("match_id")),
+            quality.rejects(self.candidates, "build_player_stats", key("player_id", "match_id")),
+            quality.rejects(matches.team_candidates(self.headers), "derive_teams", F.col("team_id")),
+        ]
+        return quality.quarantine(parts)

@@ -34,8 +34,21 @@ PAGE_SCRIPT = r'<script id="__NEXT_DATA__" type="application/json">([^\n]*?)</sc
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table, stored as ``{root}/{name}.parquet``."""
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    """One landed table, stored as ``{root}/{name}.parquet``.
+
+    Landed times are UTC without a zone; they are read as UTC timestamps (the
+    jobs run with the session zone set to UTC).
+    """
+    return as_utc(spark.read.parquet(os.path.join(root, f"{name}.parquet")))
+
+
+def as_utc(df: DataFrame) -> DataFrame:
+    """Zone-less timestamp columns as timestamps, read in the session zone (UTC)."""
+    cols = [
+        F.col(f.name).cast("timestamp").alias(f.name) if f.dataType.simpleString() == "timestamp_ntz" else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
 
 
 def _errors(*rules: tuple[Column, str]) -> Column:
