@@ -298,10 +298,17 @@ def latest_valid_appearances(cands: DataFrame) -> DataFrame:
 
     Invalid rows never replace a valid one: a merge only ever adds or updates.
     """
-    valid = cands.where(F.size("errors") == 0)
+    return combine_appearances(cands.where(F.size("errors") == 0))
+
+
+def combine_appearances(rows: DataFrame) -> DataFrame:
+    """Per ``(player_id, match_id)`` the row of the highest ``(seq, pos)``.
+
+    Associative, so stored rows and new candidates merge in any batch split.
+    """
     order = F.struct("seq", "pos")
-    return valid.groupBy("match_id", "player_id").agg(
-        F.max_by(F.struct("seq", *APPEARANCE_FIELDS), order).alias("w")
+    return rows.groupBy("match_id", "player_id").agg(
+        F.max_by(F.struct("seq", "pos", *APPEARANCE_FIELDS), order).alias("w")
     ).select("match_id", "player_id", "w.*")
 
 
@@ -332,51 +339,65 @@ def fixture_context(fixtures: DataFrame) -> DataFrame:
 
 
 MATCH_BODY = [
-    "match_name", "league_id", "league_name", "match_datetime_utc", "home_team_id", "home_team_name",
+    "match_name", "header_league_id", "league_name", "match_datetime_utc", "home_team_id", "home_team_name",
     "home_score", "away_team_id", "away_team_name", "away_score",
 ]
+BODY_TOTALS = ["n_valid", "total_goals", "total_yellow_cards", "total_red_cards"]
+
+# Columns of a match merge state. A state says which snapshot gave the flags
+# (flag_seq) and which gave the body (body_seq); states of one match combine
+# by taking the newest flags and the best body, which is associative, so any
+# split of the snapshots into batches, and any replay, gives the same result.
+STATE_COLUMNS = [
+    "match_id", "flag_seq", "started", "finished", "flag_has", "body_has", "body_seq",
+    *MATCH_BODY, *BODY_TOTALS, "player_stats",
+]
 
 
-def merge_snapshots(headers: DataFrame, per_snap: DataFrame, guard: bool = True) -> DataFrame:
-    """Merge a match's snapshots in arrival order.
-
-    Flags come from the newest snapshot. With ``guard`` the body (teams,
-    appearances, totals) comes from the newest snapshot that has appearances,
-    so an empty payload never replaces stored appearances; without it the
-    newest snapshot replaces everything.
-    """
-    h = headers.join(per_snap, ["match_id", "seq"], "left")
+def snapshot_states(headers: DataFrame, per_snap: DataFrame) -> DataFrame:
+    """One merge state per snapshot: flags and body both from that snapshot."""
+    h = headers.withColumnRenamed("league_id", "header_league_id").join(per_snap, ["match_id", "seq"], "left")
     has = F.coalesce(F.col("n_valid"), F.lit(0)) > 0
-    body = F.struct(
-        "seq", *MATCH_BODY,
-        F.coalesce("n_valid", F.lit(0)).alias("n_valid"),
-        F.coalesce("total_goals", F.lit(0)).cast("bigint").alias("total_goals"),
-        F.coalesce("total_yellow_cards", F.lit(0)).cast("bigint").alias("total_yellow_cards"),
-        F.coalesce("total_red_cards", F.lit(0)).cast("bigint").alias("total_red_cards"),
+    return h.select(
+        "match_id",
+        F.col("seq").alias("flag_seq"), "started", "finished", has.alias("flag_has"),
+        has.alias("body_has"), F.col("seq").alias("body_seq"),
+        *MATCH_BODY,
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in BODY_TOTALS],
         "player_stats",
     )
-    body_order = F.struct(has, F.col("seq")) if guard else F.col("seq")
-    return h.groupBy("match_id").agg(
-        F.max_by(F.struct("seq", "started", "finished"), F.col("seq")).alias("flags"),
+
+
+def combine_states(states: DataFrame, guard: bool = True) -> DataFrame:
+    """Merge the states of each match in arrival order.
+
+    Flags come from the newest state. With ``guard`` the body (teams,
+    appearances, totals) comes from the newest state whose body has
+    appearances, so an empty payload never replaces stored appearances;
+    without it the newest body replaces everything. ``guarded`` marks matches
+    whose newest snapshot was empty while an earlier one was kept.
+    """
+    flags = F.struct("flag_seq", "started", "finished", "flag_has")
+    body = F.struct("body_has", "body_seq", *MATCH_BODY, *BODY_TOTALS, "player_stats")
+    body_order = F.struct("body_has", "body_seq") if guard else F.col("body_seq")
+    return states.groupBy("match_id").agg(
+        F.max_by(flags, F.col("flag_seq")).alias("f"),
         F.max_by(body, body_order).alias("b"),
-        F.max("seq").alias("last_seq"),
-        F.max_by(has, F.col("seq")).alias("last_has"),
-        F.max(F.when(has, F.col("n_valid"))).alias("_any"),
-    ).select(
-        "match_id",
-        F.col("flags.started").alias("started"),
-        F.col("flags.finished").alias("finished"),
-        "b.*",
-        (~F.col("last_has") & F.col("_any").isNotNull() & F.lit(guard)).alias("guarded"),
-        "last_seq",
-    ).withColumnRenamed("seq", "body_seq")
+    ).select("match_id", "f.*", "b.*").withColumn(
+        "guarded", F.lit(guard) & ~F.col("flag_has") & F.col("body_has")
+    )
+
+
+def merge_snapshots(headers: DataFrame, per_snap: DataFrame, guard: bool = True) -> DataFrame:
+    """All snapshots of each match merged in arrival order (see :func:`combine_states`)."""
+    return combine_states(snapshot_states(headers, per_snap), guard)
 
 
 def with_context(merged: DataFrame, context: DataFrame, as_of: Column) -> DataFrame:
     """League and season: the fixture table's when it lists the match, else header and kickoff."""
     m = merged.join(context, "match_id", "left")
     listed = F.col("ctx_league_id").isNotNull()
-    league = F.when(listed, F.col("ctx_league_id")).otherwise(F.col("league_id"))
+    league = F.when(listed, F.col("ctx_league_id")).otherwise(F.col("header_league_id"))
     season = F.when(listed, F.col("ctx_season_id")).otherwise(season_of(F.col("match_datetime_utc"), as_of))
     return (
         m.withColumn("league_id", league)
@@ -432,8 +453,13 @@ PLAYER_STAT_COLUMNS = [
 
 def stored_player_stats(latest: DataFrame, merged_ctx: DataFrame) -> DataFrame:
     """Winning appearances with their match's context (kickoff, league, season, key)."""
+    return appearance_rows(latest, merged_ctx).select(*PLAYER_STAT_COLUMNS)
+
+
+def appearance_rows(latest: DataFrame, merged_ctx: DataFrame) -> DataFrame:
+    """Winning appearances with context, keeping the ``seq`` and ``pos`` they came from."""
     ctx = merged_ctx.select("match_id", "match_datetime_utc", "league_id", "season_id", "league_season_key")
-    return latest.join(ctx, "match_id", "left").select(*PLAYER_STAT_COLUMNS)
+    return latest.join(ctx, "match_id", "left").select(*PLAYER_STAT_COLUMNS, "seq", "pos")
 
 
 # --- teams -----------------------------------------------------------------
@@ -460,7 +486,18 @@ def team_candidates(headers: DataFrame) -> DataFrame:
     ))
 
 
+def team_states(headers: DataFrame) -> DataFrame:
+    """Valid team names with the snapshot seq and side they came from."""
+    return team_candidates(headers).where(F.size("errors") == 0).select("team_id", "name", "seq", "side")
+
+
+def combine_teams(states: DataFrame) -> DataFrame:
+    """Per team id the name of the highest ``(seq, side)``; away follows home."""
+    return states.groupBy("team_id").agg(
+        F.max_by(F.struct("name", "seq", "side"), F.struct("seq", "side")).alias("w")
+    ).select("team_id", "w.*")
+
+
 def derive_teams(headers: DataFrame) -> DataFrame:
     """Per team id the valid name from the newest snapshot (away after home)."""
-    valid = team_candidates(headers).where(F.size("errors") == 0)
-    return valid.groupBy("team_id").agg(F.max_by("name", F.struct("seq", "side")).alias("name"))
+    return combine_teams(team_states(headers)).select("team_id", "name")
