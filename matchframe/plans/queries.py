@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.operators import catalog, ledger, listings, lookups, matches, players, quality, search, teams
+from matchframe.plans import jobs
 from matchframe.plans.landing import Landing
+from matchframe.session import new_work_dir
+from matchframe.sinks import archive
+from matchframe.sinks.store import Store
 from matchframe.sources import landed
+from matchframe.streaming import matches as streaming
 
 # --- sources ---------------------------------------------------------------
 
@@ -356,3 +361,110 @@ def plan_seasons(spark: SparkSession, root: str) -> DataFrame:
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected record of every stage."""
     return Landing(spark, root).quarantine
+
+
+# --- loads into a store ----------------------------------------------------
+#
+# Load queries write into a fresh store folder under the session's checkpoint
+# folder and return what the contract of the load asks for, read back from
+# the written tables.
+
+
+def _fresh_store(spark: SparkSession, purpose: str) -> str:
+    return new_work_dir(spark, purpose)
+
+
+def upsert_leagues(spark: SparkSession, root: str) -> DataFrame:
+    """Leagues merged twice into an empty store (the second run changes nothing)."""
+    L = Landing(spark, root)
+    store = Store(spark, _fresh_store(spark, "store"))
+    jobs.upsert_leagues(L, store)
+    return jobs.league_summary(jobs.upsert_leagues(L, store))
+
+
+def upsert_matches(spark: SparkSession, root: str) -> DataFrame:
+    """All snapshots merged without the empty-payload guard; stored valid matches."""
+    L = Landing(spark, root, guard=False)
+    store = Store(spark, _fresh_store(spark, "store"))
+    jobs.load_all_matches(L, store, guard=False)
+    stored = store.matches(L.merged)
+    return stored.select("match_id", "league_season_key", "started", "finished", "n_appearances", "total_goals")
+
+
+def safe_merge_matches(spark: SparkSession, root: str) -> DataFrame:
+    """All snapshots merged with the empty-payload guard; what the guard kept."""
+    L = Landing(spark, root)
+    store = Store(spark, _fresh_store(spark, "store"))
+    report = jobs.load_all_matches(L, store, guard=True)
+    return report.where(F.size("errors") == 0).select("match_id", "guarded", "skipped", "n_appearances", "started", "finished")
+
+
+def upsert_player_stats(spark: SparkSession, root: str) -> DataFrame:
+    """All snapshots merged into an empty store; the stored appearances."""
+    L = Landing(spark, root)
+    store = Store(spark, _fresh_store(spark, "store"))
+    jobs.load_all_matches(L, store, guard=True)
+    like = matches.appearance_rows(matches.combine_appearances(
+        L.candidates.select("match_id", "player_id", "seq", "pos", *matches.APPEARANCE_FIELDS)), L.merged)
+    return store.player_stats(like).select("player_id", "match_id", "goals", "minutes_played", "rating")
+
+
+def merge_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of one full load into empty tables."""
+    return jobs.merge_report(Landing(spark, root))
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the six stored data tables."""
+    return jobs.table_counts(Landing(spark, root))
+
+
+def source_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per parsed source file."""
+    return jobs.source_counts(Landing(spark, root))
+
+
+def reset_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Load state after resetting the season whose load started last."""
+    events = Landing(spark, root).raw("ledger")
+    last = (events.where(F.col("event") == "season_started")
+            .orderBy(F.desc("seq")).limit(1).select("league_id", "season_id"))
+    return ledger.ledger_state(jobs.reset_rows(events, "season", last)).select(*ledger.STATE_COLUMNS)
+
+
+def archive_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """JSON copies of the landing, written twice into one folder."""
+    L = Landing(spark, root)
+    newest = L.catalog_entries.orderBy(F.desc("seq")).select("seq", "fetched_at").first()
+    out = _fresh_store(spark, "archive")
+    args = (L.leagues, newest["seq"] if newest else 0, newest["fetched_at"] if newest else None,
+            L.parsed_seasons, landed.parse_listings(L.raw("day_listings")))
+    archive.archive_payloads(*args, out)
+    return archive.archive_payloads(*args, out)
+
+
+def export_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Stored matches exported twice as JSON Lines into one folder."""
+    m = Landing(spark, root).matches
+    out = _fresh_store(spark, "export")
+    archive.export_matches(m, out)
+    return archive.export_matches(m, out)
+
+
+def backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The historical load of every catalog league, resumed from the landed ledger."""
+    return jobs.backfill(spark, root, _fresh_store(spark, "store"))
+
+
+def daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """The guarded load of the newest listing date."""
+    return jobs.daily_load(spark, root, _fresh_store(spark, "store"))
+
+
+def stream_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed snapshot and page streamed into an empty store."""
+    L = Landing(spark, root)
+    store = Store(spark, _fresh_store(spark, "store"))
+    query = streaming.stream_matches(spark, root, root, store.root, L.as_of_value)
+    query.awaitTermination()
+    return store.matches(L.merged).select("match_id", "started", "finished", "n_appearances")
