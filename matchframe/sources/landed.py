@@ -39,7 +39,21 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     Landed times are UTC without a zone; they are read as UTC timestamps (the
     jobs run with the session zone set to UTC).
     """
-    return as_utc(spark.read.parquet(os.path.join(root, f"{name}.parquet")))
+    return spread(as_utc(spark.read.parquet(os.path.join(root, f"{name}.parquet"))))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer partitions than slots.
+
+    Parsing a body costs far more than moving it, so a landed table stored as
+    a few large row groups is dealt round-robin to every slot before parsing.
+    A scan that already splits into enough partitions (large tables on a
+    cluster) is left alone and never shuffled.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
 
 
 def as_utc(df: DataFrame) -> DataFrame:
