@@ -165,3 +165,14 @@ def seasons_from_paths(paths: DataFrame) -> DataFrame:
     return paths.select("path").distinct().select(
         "path", F.coalesce(hit(r"(\d{4}-\d{4})"), hit(r"(\d{4}-\d{2})"), hit(r"^(?:.*/)?(\d{4})/")).alias("season_id")
     )
+
+
+# DuckDB statement over the landed season and match tables that states the
+# same result as seasons_from_paths over their paths.
+SEASONS_FROM_PATHS_SQL = r"""
+SELECT DISTINCT path,
+  coalesce(nullif(regexp_extract(path, '(\d{4}-\d{4})', 1), ''),
+           nullif(regexp_extract(path, '(\d{4}-\d{2})', 1), ''),
+           nullif(regexp_extract(path, '^(?:.*/)?(\d{4})/', 1), '')) AS season_id
+FROM (SELECT path FROM season_payloads UNION ALL SELECT path FROM match_payloads)
+"""

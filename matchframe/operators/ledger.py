@@ -40,7 +40,7 @@ def ledger_state(ledger: DataFrame) -> DataFrame:
     per_season = ledger.groupBy(*SEASON).agg(
         F.max_by(F.struct("seq", "event", "event_time", "error"), F.when(F.col("event").isin(*STATUS_EVENTS), F.col("seq"))).alias("st"),
         F.max_by("total_matches", F.when(F.col("event") == "season_started", F.col("seq"))).alias("total_matches"),
-        F.min(F.when(F.col("event") == "season_started", F.col("event_time"))).alias("started_at"),
+        F.min_by("event_time", F.when(F.col("event") == "season_started", F.col("seq"))).alias("started_at"),
         F.max_by("event_time", F.when(F.col("event") == "season_finished", F.col("seq"))).alias("completed_at"),
         F.max_by("event_time", "seq").alias("last_updated"),
     )
@@ -151,3 +151,68 @@ def resolve_payloads(work: DataFrame, snapshot_index: DataFrame) -> DataFrame:
     )
     ids = work.select("match_id").distinct()
     return ids.join(best, "match_id", "left").select("match_id", F.col("b.source").alias("source"), F.col("b.seq").alias("seq"))
+
+
+# DuckDB statements over the landed ``ledger`` table that state the same
+# results as ledger_state, failed_matches and progress_summary; the tests
+# compare the DataFrame jobs with them.
+LEDGER_STATE_SQL = """
+WITH ev AS (SELECT * FROM ledger),
+seasons AS (SELECT DISTINCT league_id, season_id FROM ev),
+st AS (
+  SELECT league_id, season_id, arg_max(event, seq) AS last_status, max(seq) AS status_seq
+  FROM ev WHERE event IN ('season_started', 'season_finished', 'season_failed') GROUP BY 1, 2),
+tot AS (
+  SELECT league_id, season_id, arg_max(total_matches, seq) AS total_matches, arg_min(event_time, seq) AS started_at
+  FROM ev WHERE event = 'season_started' GROUP BY 1, 2),
+fin AS (
+  SELECT league_id, season_id, arg_max(event_time, seq) AS completed_at
+  FROM ev WHERE event = 'season_finished' GROUP BY 1, 2),
+upd AS (SELECT league_id, season_id, arg_max(event_time, seq) AS last_updated FROM ev GROUP BY 1, 2),
+m AS (
+  SELECT league_id, season_id, match_id, bool_or(event = 'match_processed') AS processed,
+         arg_max(event, seq) AS last_event
+  FROM ev WHERE event IN ('match_processed', 'match_failed') AND match_id IS NOT NULL GROUP BY 1, 2, 3),
+cur AS (
+  SELECT league_id, season_id, count(*) FILTER (WHERE processed) AS n_processed,
+         count(*) FILTER (WHERE last_event = 'match_failed') AS n_failed
+  FROM m GROUP BY 1, 2),
+before_status AS (
+  SELECT e.league_id, e.season_id, e.match_id, arg_max(e.event, e.seq) AS last_event
+  FROM ev e JOIN st ON e.league_id = st.league_id AND e.season_id = st.season_id
+  WHERE e.event IN ('match_processed', 'match_failed') AND e.match_id IS NOT NULL AND e.seq < st.status_seq
+  GROUP BY 1, 2, 3),
+open_at_status AS (
+  SELECT league_id, season_id, count(*) FILTER (WHERE last_event = 'match_failed') AS n_open
+  FROM before_status GROUP BY 1, 2)
+SELECT s.league_id, s.season_id,
+  CASE WHEN st.last_status = 'season_started' THEN 'in_progress'
+       WHEN st.last_status = 'season_failed' THEN 'failed'
+       WHEN st.last_status = 'season_finished' AND coalesce(o.n_open, 0) > 0 THEN 'partially_completed'
+       WHEN st.last_status = 'season_finished' THEN 'completed'
+       ELSE 'pending' END AS status,
+  tot.total_matches, coalesce(cur.n_processed, 0) AS n_processed, coalesce(cur.n_failed, 0) AS n_failed,
+  tot.started_at, fin.completed_at, upd.last_updated
+FROM seasons s
+LEFT JOIN st USING (league_id, season_id)
+LEFT JOIN tot USING (league_id, season_id)
+LEFT JOIN fin USING (league_id, season_id)
+LEFT JOIN upd USING (league_id, season_id)
+LEFT JOIN cur USING (league_id, season_id)
+LEFT JOIN open_at_status o USING (league_id, season_id)
+"""
+
+FAILED_MATCHES_SQL = """
+WITH ranked AS (
+  SELECT league_id, season_id, match_id, event, error, event_time,
+         row_number() OVER (PARTITION BY league_id, season_id, match_id ORDER BY seq DESC) AS rn
+  FROM ledger WHERE event IN ('match_processed', 'match_failed') AND match_id IS NOT NULL)
+SELECT league_id, season_id, match_id, coalesce(error, 'Unknown error') AS error, event_time AS failed_at
+FROM ranked WHERE rn = 1 AND event = 'match_failed'
+"""
+
+PROGRESS_SUMMARY_SQL = f"""
+SELECT status, count(*) AS seasons, coalesce(sum(total_matches), 0) AS total_matches,
+       coalesce(sum(n_processed), 0) AS processed, coalesce(sum(n_failed), 0) AS failed
+FROM ({LEDGER_STATE_SQL}) GROUP BY ROLLUP (status)
+"""
