@@ -77,6 +77,13 @@ def ledger_state(ledger: DataFrame) -> DataFrame:
     )
 
 
+def season_states(state: DataFrame, statuses=None) -> DataFrame:
+    """State rows with one of ``statuses``; ``pending`` statuses are all but completed."""
+    if statuses == "pending":
+        statuses = ("pending", "in_progress", "partially_completed", "failed")
+    return state if statuses is None else state.where(F.col("status").isin(*statuses))
+
+
 STATE_COLUMNS = [
     "league_id", "season_id", "status", "total_matches", "n_processed", "n_failed",
     "started_at", "completed_at", "last_updated",

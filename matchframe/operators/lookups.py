@@ -110,3 +110,21 @@ def matches_with_players(matches: DataFrame, player_ids: DataFrame) -> DataFrame
     """``(player_id, match_id)`` for each player of ``player_ids`` in a current appearance list."""
     held = matches.select("match_id", F.explode(F.transform("player_stats", lambda a: a["player_id"])).alias("player_id"))
     return held.join(player_ids.select("player_id"), "player_id", "left_semi").distinct()
+
+
+def leagues_by(leagues: DataFrame, country_code: str | None = None, name_query: str | None = None) -> DataFrame:
+    """Leagues by country code and by a name search."""
+    from matchframe.operators.search import match_columns
+
+    rows = leagues
+    if country_code is not None:
+        rows = rows.where(F.col("country_code") == country_code.strip().upper())
+    if name_query:
+        ok, _ = match_columns(F.col("name"), name_query)
+        rows = rows.where(ok)
+    return rows
+
+
+def seasons_across_leagues(seasons: DataFrame, season_id: str) -> DataFrame:
+    """The same season label in every league that has it."""
+    return seasons.where(F.col("season_id") == season_id.replace("/", "-"))

@@ -263,3 +263,21 @@ def career_leaders(profiles: DataFrame, limit: int | None = 20) -> DataFrame:
     """Players ranked by career goals, then player id."""
     r = _top_n_global(profiles, [F.desc("total_goals"), F.asc("player_id")], limit)
     return r.select("rank", "player_id", "name", "total_goals")
+
+
+def valid_profiles(profiles: DataFrame) -> DataFrame:
+    """Profiles with their rule breaches in ``errors`` (empty when valid)."""
+    return profiles.withColumn("errors", profile_errors())
+
+
+def players_by(profiles: DataFrame, current_team_id=None, name_query: str | None = None) -> DataFrame:
+    """Players by current team and by a name search over the players table."""
+    from matchframe.operators.search import match_columns
+
+    rows = profiles
+    if current_team_id is not None:
+        rows = rows.where(F.col("current_team_id") == strict_id(F.lit(str(current_team_id))))
+    if name_query:
+        ok, _ = match_columns(F.col("name"), name_query)
+        rows = rows.where(ok)
+    return rows

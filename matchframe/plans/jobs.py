@@ -77,6 +77,25 @@ def league_summary(leagues: DataFrame) -> DataFrame:
     )
 
 
+def upsert_seasons(L: Landing, store: Store) -> DataFrame:
+    """Merge the validated seasons into the stored seasons table on ``(league_id, season_id)``.
+
+    A stored season absent from the landing is kept; a landed one replaces
+    every column of the stored row.
+    """
+    updates = L.seasons
+    old = store.state("seasons", updates)
+    kept = old.join(updates.select("league_id", "season_id"), ["league_id", "season_id"], "left_anti")
+    return store.write_small("seasons", kept.unionByName(updates))
+
+
+def write_profiles(store: Store, ps: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
+    """Rebuild the players table from stored appearances; invalid profiles go to quarantine."""
+    checked = players.valid_profiles(players.build_profiles(ps, leagues))
+    store.add_rejects([quality.rejects(checked, "build_profiles", F.col("player_id"))])
+    return store.write_small("players", checked.where(F.size("errors") == 0).drop("errors"))
+
+
 # --- full loads through the store ------------------------------------------
 
 
@@ -260,12 +279,12 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
     merged = stage(store.merge_snapshots(snaps, M.fixture_context(L.fixtures), L.as_of, guard=False), "merged")
 
     upsert_leagues(L, store)
-    store.write_small("seasons", L.seasons)
+    upsert_seasons(L, store)
     if build_players:
         ps = store.player_stats(M.appearance_rows(M.combine_appearances(
             L.candidates.where(F.size("errors") == 0).select("match_id", "player_id", "seq", "pos", *M.APPEARANCE_FIELDS)
         ), L.merged))
-        store.write_small("players", players.build_profiles(ps))
+        write_profiles(store, ps, L.leagues)
     store.add_rejects(source_rejects(L))
 
     outcome = work.join(merged, "match_id", "left").select(

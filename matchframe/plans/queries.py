@@ -228,7 +228,8 @@ def player_career(spark: SparkSession, root: str) -> DataFrame:
 def build_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The players table (nested seasons kept out of the projection)."""
     L = Landing(spark, root)
-    return players.build_profiles(L.player_stats, L.leagues).select(*players.PROFILE_COLUMNS)
+    checked = players.valid_profiles(players.build_profiles(L.player_stats, L.leagues))
+    return checked.where(F.size("errors") == 0).select(*players.PROFILE_COLUMNS)
 
 
 def career_leaders(spark: SparkSession, root: str) -> DataFrame:
