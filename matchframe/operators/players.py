@@ -281,3 +281,21 @@ def players_by(profiles: DataFrame, current_team_id=None, name_query: str | None
         ok, _ = match_columns(F.col("name"), name_query)
         rows = rows.where(ok)
     return rows
+
+
+def card_leaders(ps: DataFrame, k: int | None = 20) -> DataFrame:
+    """Per league season, players by booked matches: yellow flags, then red flags, then player id.
+
+    Counts appearances with each card flag (the stat or the match events set
+    it); players never booked are left out.
+    """
+    t = ps.where(F.col("league_season_key") != "").groupBy("league_season_key", "player_id").agg(
+        first("name").alias("name"),
+        last("team_name").alias("team_name"),
+        F.count_if(F.coalesce("yellow_card", F.lit(False))).alias("yellow_cards"),
+        F.count_if(F.coalesce("red_card", F.lit(False))).alias("red_cards"),
+        F.count("*").alias("matches_played"),
+    ).where((F.col("yellow_cards") > 0) | (F.col("red_cards") > 0))
+    r = _ranked(t, ["league_season_key"], [F.desc("yellow_cards"), F.desc("red_cards"), F.asc("player_id")], k)
+    return r.select("league_season_key", "rank", "player_id", "name", "team_name", "yellow_cards", "red_cards",
+                    "matches_played")

@@ -117,3 +117,17 @@ def season_totals(matches: DataFrame, ps: DataFrame) -> DataFrame:
     )
     top = top_scorers(ps, 1).select("league_season_key", F.col("player_id").alias("top_player_id"), F.col("total_goals").alias("top_goals"))
     return goals.join(top, "league_season_key", "left")
+
+
+def team_form(matches: DataFrame, n: int = 5) -> DataFrame:
+    """Each team's last ``n`` finished results, oldest first, as a W/D/L string with their points."""
+    recent = team_recent_results(matches, n)
+    return recent.groupBy("team_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("rank"), F.col("result")))).alias("r"),
+    ).select(
+        "team_id",
+        F.array_join(F.reverse(F.transform("r", lambda x: x["result"])), "").alias("form"),
+        F.aggregate(F.transform("r", lambda x: F.when(x["result"] == "W", 3).when(x["result"] == "D", 1).otherwise(0)),
+                    F.lit(0), lambda a, b: a + b).cast("bigint").alias("points"),
+        F.size("r").alias("matches"),
+    )

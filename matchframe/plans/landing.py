@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import catalog, matches, quality
 from matchframe.session import use_utc
+from matchframe.sinks.tables import stage
 from matchframe.sources import landed
 
 
+def stage_snapshots(snaps: DataFrame) -> DataFrame:
+    """Typed snapshots written once under the checkpoint folder and read back."""
+    return stage(snaps.select("seq", "source", "match_id", "fetched_at", "general", "content"), "snapshots")
+
+
 class Landing:
     """Lazy derived tables over the landed tables in ``root``.
 
@@ -79,7 +85,13 @@ class Landing:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return landed.snapshots(self.raw("match_payloads"), self.raw("match_pages"))
+        """Accepted snapshots, parsed once and staged as Parquet.
+
+        Parsing the JSON bodies is the costliest step of every job; staging
+        the typed snapshots under the checkpoint folder means each body is
+        parsed once, and later steps read only the columns they need.
+        """
+        return stage_snapshots(landed.snapshots(self.raw("match_payloads"), self.raw("match_pages")))
 
     @cached_property
     def headers(self) -> DataFrame:

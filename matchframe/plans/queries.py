@@ -469,3 +469,16 @@ def stream_matches(spark: SparkSession, root: str) -> DataFrame:
     query = streaming.stream_matches(spark, root, root, store.root, L.as_of_value)
     query.awaitTermination()
     return store.matches(L.merged).select("match_id", "started", "finished", "n_appearances")
+
+
+# --- further questions -----------------------------------------------------
+
+
+def card_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Top twenty booked players of every league season."""
+    return players.card_leaders(Landing(spark, root).player_stats)
+
+
+def team_form(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's last five finished results."""
+    return teams.team_form(Landing(spark, root).matches)

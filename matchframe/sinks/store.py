@@ -65,8 +65,9 @@ class Store:
         the empty-payload guard kept earlier appearances and how many
         (``skipped``), and the validation errors.
         """
-        # Parse once: the batch's headers and appearance candidates are staged
-        # and every later step reads them back.
+        # Parse once: the batch's snapshots, headers and appearance candidates
+        # are staged and every later step reads them back.
+        snaps = stage(snaps.select("seq", "source", "match_id", "fetched_at", "general", "content"), "snapshots")
         headers = stage(M.snapshot_headers(snaps).dropDuplicates(["seq"]), "headers")
         cands = stage(M.appearance_candidates(snaps), "candidates")
         affected = headers.select("match_id").distinct()

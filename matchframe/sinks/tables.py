@@ -67,10 +67,6 @@ def partition_folder(cols: list[str], values: list) -> str:
     return "/".join(f"{c}={esc(v)}" for c, v in zip(cols, values))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def rewrite_partitions(
     path: str,
     old: DataFrame,
@@ -89,21 +85,32 @@ def rewrite_partitions(
     affected partition values.
     """
     spark = new_rows.sparkSession
+    # Finding where the keys live reads only the key column: partition
+    # values come from folder names, and Parquet prunes every other column.
     held = old.join(keys.select(*key_cols), key_cols, "left_semi").select(*partition_cols)
     touched = stage(held.unionByName(new_rows.select(*partition_cols)).distinct(), "partitions")
-    o = old.alias("o")
-    kept = (
-        o.join(touched.alias("t"), _null_safe_on(o, touched, partition_cols), "left_semi")
-        .join(keys.select(*key_cols), key_cols, "left_anti")
-    )
+    # A batch touches a bounded number of partitions (the seasons of its
+    # matches), so their values come to the driver and become a literal
+    # partition filter: only those folders are read, whatever the table size.
+    parts = [tuple(r) for r in touched.collect()]
+    kept = old.where(in_partitions(partition_cols, parts)).join(keys.select(*key_cols), key_cols, "left_anti")
     content = stage(kept.unionByName(new_rows.select(*old.columns)), "rewrite", partition_cols)
     content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
-    # Partitions whose rows all moved away or vanished: bounded by the number of
-    # partitions this merge touched, so the list is small.
-    present = content.select(*partition_cols).distinct()
-    emptied = touched.join(present, _null_safe_on(touched, present, partition_cols), "left_anti").collect()
+    present = {tuple(r) for r in content.select(*partition_cols).distinct().collect()}
     data_schema = StructType([f for f in old.schema.fields if f.name not in partition_cols])
-    for row in emptied:
-        folder = partition_folder(partition_cols, [row[c] for c in partition_cols])
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{folder}")
-    return [tuple(r) for r in touched.collect()]
+    for values in parts:
+        if values not in present:
+            # Every row of this partition moved away: it is overwritten empty.
+            folder = partition_folder(partition_cols, list(values))
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+    return parts
+
+
+def in_partitions(cols: list[str], parts: list[tuple]) -> Column:
+    """True for rows whose partition values are one of ``parts`` (nulls equal)."""
+    if not parts:
+        return F.lit(False)
+    cond = F.lit(False)
+    for values in parts:
+        cond = cond | reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(cols, values)])
+    return cond

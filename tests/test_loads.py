@@ -43,3 +43,36 @@ def test_daily_load_reports_every_listed_match(spark, workdir):
             assert r.reason in ("not_finished", "not_started", "limit")
         if r.outcome == "failed":
             assert len(r.reason) <= 100
+
+
+def test_a_load_stopped_midway_and_rerun_equals_a_clean_load(spark, workdir):
+    from matchframe.operators import matches as M
+    from matchframe.plans.landing import Landing
+    from matchframe.sinks.store import Store
+
+    root = os.path.join(data_dir(), "sf0.001")
+    clean = os.path.join(workdir, "clean")
+    jobs.backfill(spark, root, clean).collect()
+    # The stopped run got as far as merging half of the snapshots: no ledger events yet.
+    stopped = os.path.join(workdir, "stopped")
+    L = Landing(spark, root, guard=False)
+    loaded = spark.read.parquet(os.path.join(clean, "matches")).select("match_id")
+    work = L.snapshots.join(loaded, "match_id", "left_semi")
+    seqs = sorted(r.seq for r in work.select("seq").distinct().collect())
+    half = work.where(F.col("seq") < seqs[len(seqs) // 2])
+    Store(spark, stopped).merge_snapshots(half, M.fixture_context(L.fixtures), L.as_of, guard=False).count()
+    jobs.backfill(spark, root, stopped).collect()
+    for table in ("matches", "player_stats", "teams", "seasons", "leagues", "players"):
+        assert _table(spark, os.path.join(stopped, table)) == _table(spark, os.path.join(clean, table)), table
+
+
+def test_every_player_entry_is_stored_or_quarantined(spark):
+    from matchframe.operators import matches as M
+    from matchframe.plans.landing import Landing
+
+    L = Landing(spark, os.path.join(data_dir(), "sf0.01"))
+    entries = {(r.player_id, r.match_id) for r in M.explode_players(L.snapshots).where(F.col("player_id") >= 1).collect()}
+    stored = {(r.player_id, r.match_id) for r in L.player_stats.collect()}
+    rejected = {r.record_key for r in L.quarantine.where(F.col("entity") == "build_player_stats").collect()}
+    assert stored <= entries
+    assert all(k in stored or f"{k[0]}_{k[1]}" in rejected for k in entries)

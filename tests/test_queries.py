@@ -207,3 +207,25 @@ def test_plans_hold_no_python_udf(landing):
         plan = out.getvalue()
         assert "HashAggregate" in plan or "SortAggregate" in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_card_leaders_match_a_brute_force_count(landing, appearances):
+    booked = defaultdict(lambda: [0, 0])
+    for r in appearances:
+        if r.league_season_key:
+            booked[(r.league_season_key, r.player_id)][0] += bool(r.yellow_card)
+            booked[(r.league_season_key, r.player_id)][1] += bool(r.red_card)
+    want = {k: tuple(v) for k, v in booked.items() if v[0] or v[1]}
+    got = {(r.league_season_key, r.player_id): (r.yellow_cards, r.red_cards)
+           for r in players.card_leaders(landing.player_stats, k=None).collect()}
+    assert got == want
+
+
+def test_team_form_reads_oldest_to_newest(spark, landing):
+    recent = teams.team_recent_results(landing.matches, 5).collect()
+    by_team = defaultdict(list)
+    for r in recent:
+        by_team[r.team_id].append((r.rank, r.result))
+    want = {t: "".join(res for _, res in sorted(v, reverse=True)) for t, v in by_team.items()}
+    got = {r.team_id: r.form for r in teams.team_form(landing.matches).collect()}
+    assert got == want
