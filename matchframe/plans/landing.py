@@ -41,16 +41,16 @@ class Landing:
         self.guard = guard
         self.base_url = base_url
 
-    def raw(self, name: str) -> DataFrame:
-        return landed.load(self.spark, self.root, name)
+    def raw(self, name: str, parse: bool = True) -> DataFrame:
+        return landed.load(self.spark, self.root, name, parse)
 
     @cached_property
     def as_of_value(self) -> dt.datetime:
         if self._as_of is not None:
             return self._as_of
         newest = (
-            self.raw("match_payloads").select("fetched_at")
-            .unionByName(self.raw("match_pages").select("fetched_at"))
+            self.raw("match_payloads", parse=False).select("fetched_at")
+            .unionByName(self.raw("match_pages", parse=False).select("fetched_at"))
             .agg(F.max("fetched_at")).first()[0]
         )
         return newest or dt.datetime(1970, 1, 1)

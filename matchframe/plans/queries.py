@@ -53,7 +53,7 @@ def extract_page_payloads(spark: SparkSession, root: str) -> DataFrame:
 def seasons_from_paths(spark: SparkSession, root: str) -> DataFrame:
     """Season label of every landed season and match file path."""
     L = Landing(spark, root)
-    paths = L.raw("season_payloads").select("path").unionByName(L.raw("match_payloads").select("path"))
+    paths = L.raw("season_payloads", parse=False).select("path").unionByName(L.raw("match_payloads", parse=False).select("path"))
     return catalog.seasons_from_paths(paths)
 
 

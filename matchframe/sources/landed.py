@@ -33,13 +33,16 @@ TABLES = (
 PAGE_SCRIPT = r'<script id="__NEXT_DATA__" type="application/json">([^\n]*?)</script>'
 
 
-def load(spark: SparkSession, root: str, name: str) -> DataFrame:
+def load(spark: SparkSession, root: str, name: str, parse: bool = True) -> DataFrame:
     """One landed table, stored as ``{root}/{name}.parquet``.
 
     Landed times are UTC without a zone; they are read as UTC timestamps (the
-    jobs run with the session zone set to UTC).
+    jobs run with the session zone set to UTC). Tables whose text is parsed
+    are spread over all task slots first (see :func:`spread`); ``parse=False``
+    reads a table as stored, for reads that parse nothing.
     """
-    return spread(as_utc(spark.read.parquet(os.path.join(root, f"{name}.parquet"))))
+    df = as_utc(spark.read.parquet(os.path.join(root, f"{name}.parquet")))
+    return spread(df) if parse and name != "ledger" else df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -77,3 +77,21 @@ def test_stream_in_several_files_equals_the_batch_load(spark, workdir):
     # A restart finds nothing new and changes nothing.
     stream_matches(spark, folder, src, store_root, L.as_of_value, max_files=1).awaitTermination()
     assert _stored(spark, Store(spark, store_root), L) == _expected(L)
+
+
+def test_rewrite_reads_only_touched_partitions(spark, workdir):
+    import contextlib
+    import io
+
+    from matchframe.sinks.tables import in_partitions
+
+    path = os.path.join(workdir, "t")
+    spark.createDataFrame([(1, 47, "2024-2025"), (2, 48, "2024"), (3, None, None)],
+                          "match_id bigint, league_id bigint, season_id string").write.partitionBy("league_id", "season_id").parquet(path)
+    df = spark.read.schema("match_id bigint, league_id bigint, season_id string").parquet(path)
+    q = df.where(in_partitions(["league_id", "season_id"], [(47, "2024-2025"), (None, None)]))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        q.explain()
+    assert "PartitionFilters: [(((league_id" in out.getvalue()
+    assert sorted(r.match_id for r in q.collect()) == [1, 3]
