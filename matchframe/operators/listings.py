@@ -116,3 +116,64 @@ def plan_daily(listed: DataFrame, finished_only: bool = False, started_only: boo
     if match_limit:
         df = df.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("_n") > match_limit), F.lit("limit")).otherwise(F.col("reason")))
     return df.select("match_id", F.col("reason").isNull().alias("chosen"), "reason")
+
+
+# DuckDB statements over the landed ``day_listings`` table that state the
+# same results as flatten_listings and daily_status; the tests compare the
+# DataFrame jobs with them. Ids follow the strict rule: JSON integers or digit
+# text with outer white space.
+_LISTING_CTES = r"""WITH caps AS (
+  SELECT seq, CAST(strptime(nullif(regexp_extract(path, 'matches_(\d{8})\.json$', 1), ''), '%Y%m%d') AS DATE) AS listing_date, body
+  FROM day_listings
+  WHERE json_valid(body) AND json_type(body, '$.leagues') = 'ARRAY'),
+lg AS (
+  SELECT seq, listing_date, lpos, json_extract(body, '$.leagues[' || lpos || ']') AS lg
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.leagues') AS BIGINT))) AS lpos FROM caps)),
+strict_lg AS (
+  SELECT *, CASE WHEN regexp_full_match(json_extract_string(lg, '$.id'), '\s*\d+\s*')
+                 THEN TRY_CAST(trim(json_extract_string(lg, '$.id'), ' \t\n\r') AS BIGINT) END AS league_id
+  FROM lg),
+m AS (
+  SELECT seq, listing_date, lpos, league_id, json_extract_string(lg, '$.name') AS league_name, mpos,
+         json_extract(lg, '$.matches[' || mpos || ']') AS m
+  FROM (SELECT *, unnest(range(CASE WHEN json_type(lg, '$.matches') = 'ARRAY' THEN CAST(json_array_length(lg, '$.matches') AS BIGINT) ELSE 0 END)) AS mpos
+        FROM strict_lg WHERE league_id >= 1)),
+rows AS (
+  SELECT seq, listing_date, lpos, mpos, league_id, league_name,
+    CASE WHEN regexp_full_match(json_extract_string(m, '$.id'), '\s*\d+\s*') THEN TRY_CAST(trim(json_extract_string(m, '$.id'), ' \t\n\r') AS BIGINT) END AS match_id,
+    CASE WHEN regexp_full_match(json_extract_string(m, '$.home.id'), '\s*\d+\s*') THEN TRY_CAST(trim(json_extract_string(m, '$.home.id'), ' \t\n\r') AS BIGINT) END AS home_team_id,
+    CASE WHEN regexp_full_match(json_extract_string(m, '$.away.id'), '\s*\d+\s*') THEN TRY_CAST(trim(json_extract_string(m, '$.away.id'), ' \t\n\r') AS BIGINT) END AS away_team_id,
+    json_extract_string(m, '$.time') AS kickoff_text,
+    coalesce(TRY_CAST(json_extract(m, '$.status.started') AS BOOLEAN), false) AS started,
+    coalesce(TRY_CAST(json_extract(m, '$.status.finished') AS BOOLEAN), false) AS finished
+  FROM m)"""
+
+_FLAT_CTE = r""",
+flat AS (
+SELECT listing_date, match_id, league_id, league_name, home_team_id, away_team_id, kickoff_text, started, finished
+FROM (SELECT *, row_number() OVER (PARTITION BY listing_date, match_id ORDER BY seq DESC, lpos DESC, mpos DESC) AS rn
+      FROM rows WHERE match_id >= 1)
+WHERE rn = 1
+)"""
+
+FLATTEN_LISTINGS_SQL = _LISTING_CTES + _FLAT_CTE + """
+SELECT * FROM flat
+"""
+
+DAILY_STATUS_SQL = _LISTING_CTES + _FLAT_CTE + r""",
+newest_leagues AS (
+  SELECT DISTINCT s.listing_date, s.league_id
+  FROM strict_lg s JOIN (SELECT listing_date, max(seq) AS seq FROM caps GROUP BY 1) n
+    ON s.listing_date = n.listing_date AND s.seq = n.seq
+  WHERE s.league_id >= 1)
+SELECT d.listing_date,
+  coalesce(l.leagues, 0) AS leagues, coalesce(f.matches, 0) AS matches, coalesce(f.finished, 0) AS finished,
+  coalesce(f.in_progress, 0) AS in_progress, coalesce(f.not_started, 0) AS not_started
+FROM (SELECT listing_date FROM flat UNION SELECT listing_date FROM newest_leagues) d
+LEFT JOIN (
+  SELECT listing_date, count(*) AS matches, count(*) FILTER (WHERE finished) AS finished,
+         count(*) FILTER (WHERE started AND NOT finished) AS in_progress,
+         count(*) FILTER (WHERE NOT started AND NOT finished) AS not_started
+  FROM flat GROUP BY 1) f USING (listing_date)
+LEFT JOIN (SELECT listing_date, count(*) AS leagues FROM newest_leagues GROUP BY 1) l USING (listing_date)
+"""

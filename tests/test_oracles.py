@@ -45,3 +45,17 @@ def test_seasons_from_paths_match_sql(spark, scale):
     L = Landing(spark, root)
     paths = L.raw("season_payloads").select("path").unionByName(L.raw("match_payloads").select("path"))
     assert _norm(catalog.seasons_from_paths(paths).collect()) == _norm(_duck(root, catalog.SEASONS_FROM_PATHS_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listing_jobs_match_sql(spark, scale):
+    from matchframe.operators import listings
+    from matchframe.sources import landed
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW day_listings AS SELECT * FROM read_parquet('{os.path.join(root, 'day_listings.parquet')}')")
+    parsed = landed.parse_listings(Landing(spark, root).raw("day_listings"))
+    flat = listings.flatten_listings(parsed).select(*listings.LISTING_COLUMNS)
+    assert _norm(flat.collect()) == _norm(con.execute(listings.FLATTEN_LISTINGS_SQL).fetchall())
+    assert _norm(listings.daily_status(parsed).collect()) == _norm(con.execute(listings.DAILY_STATUS_SQL).fetchall())
