@@ -119,7 +119,8 @@ def plan_daily(listed: DataFrame, finished_only: bool = False, started_only: boo
 
 
 # DuckDB statements over the landed ``day_listings`` table that state the
-# same results as flatten_listings and daily_status; the tests compare the
+# same results as flatten_listings, daily_status, read_listings and
+# listing_leagues; the tests compare the
 # DataFrame jobs with them. Ids follow the strict rule: JSON integers or digit
 # text with outer white space.
 _LISTING_CTES = r"""WITH caps AS (
@@ -177,3 +178,24 @@ LEFT JOIN (
   FROM flat GROUP BY 1) f USING (listing_date)
 LEFT JOIN (SELECT listing_date, count(*) AS leagues FROM newest_leagues GROUP BY 1) l USING (listing_date)
 """
+
+READ_LISTINGS_SQL = _LISTING_CTES + r"""
+SELECT c.seq, c.listing_date, d.fetched_at,
+  CAST(json_array_length(c.body, '$.leagues') AS BIGINT) AS n_leagues,
+  CAST(coalesce((SELECT sum(CASE WHEN json_type(lg.lg, '$.matches') = 'ARRAY' THEN json_array_length(lg.lg, '$.matches') ELSE 0 END)
+                 FROM lg WHERE lg.seq = c.seq), 0) AS BIGINT) AS n_matches
+FROM caps c JOIN day_listings d ON d.seq = c.seq
+"""
+
+LISTING_LEAGUES_SQL = _LISTING_CTES + r""",
+newest AS (
+  SELECT s.* FROM strict_lg s JOIN (SELECT listing_date, max(seq) AS seq FROM caps GROUP BY 1) n
+    ON s.listing_date = n.listing_date AND s.seq = n.seq
+  WHERE s.league_id >= 1),
+last_entry AS (
+  SELECT *, row_number() OVER (PARTITION BY listing_date, league_id ORDER BY lpos DESC) AS rn FROM newest)
+SELECT listing_date, league_id, coalesce(json_extract_string(lg, '$.name'), 'Unknown League') AS name,
+  json_extract_string(lg, '$.ccode') AS country_code,
+  CAST(CASE WHEN json_type(lg, '$.matches') = 'ARRAY' THEN json_array_length(lg, '$.matches') ELSE 0 END AS BIGINT) AS n_matches
+FROM last_entry WHERE rn = 1
+"""

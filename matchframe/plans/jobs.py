@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.ids import strict_id
@@ -113,7 +113,7 @@ def merge_report(L: Landing) -> DataFrame:
     every accepted snapshot, appearances from every valid player entry, teams
     from every valid side.
     """
-    def counts(table: str, records: DataFrame, keys: list[str], errors: DataFrame, skipped: Column | None = None) -> DataFrame:
+    def counts(table: str, records: DataFrame, keys: list[str], errors: DataFrame) -> DataFrame:
         per_key = records.groupBy(*keys).agg(F.count("*").alias("n"))
         agg = per_key.agg(
             F.count("*").alias("inserted"),

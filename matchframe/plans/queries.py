@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.operators import catalog, ledger, listings, lookups, matches, players, quality, search, teams
+from matchframe.operators import catalog, ledger, listings, lookups, matches, players, search, teams
 from matchframe.plans import jobs
 from matchframe.plans.landing import Landing
 from matchframe.session import new_work_dir

@@ -59,3 +59,18 @@ def test_listing_jobs_match_sql(spark, scale):
     flat = listings.flatten_listings(parsed).select(*listings.LISTING_COLUMNS)
     assert _norm(flat.collect()) == _norm(con.execute(listings.FLATTEN_LISTINGS_SQL).fetchall())
     assert _norm(listings.daily_status(parsed).collect()) == _norm(con.execute(listings.DAILY_STATUS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_capture_jobs_match_sql(spark, scale):
+    from matchframe.operators import listings
+    from matchframe.sources import landed
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW day_listings AS SELECT * FROM read_parquet('{os.path.join(root, 'day_listings.parquet')}')")
+    raw = Landing(spark, root).raw("day_listings")
+    assert _norm(landed.read_listings(raw).collect()) == _norm(con.execute(listings.READ_LISTINGS_SQL).fetchall())
+    leagues = listings.listing_leagues(landed.parse_listings(raw)).drop("lpos")
+    assert _norm(leagues.collect()) == _norm(con.execute(listings.LISTING_LEAGUES_SQL).fetchall())
