@@ -176,3 +176,37 @@ SELECT DISTINCT path,
            nullif(regexp_extract(path, '^(?:.*/)?(\d{4})/', 1), '')) AS season_id
 FROM (SELECT path FROM season_payloads UNION ALL SELECT path FROM match_payloads)
 """
+
+
+# DuckDB statements over the landed ``season_payloads`` table that state the
+# same results as read_seasons and season_fixtures. League and season come
+# from the path; ids follow the strict rule.
+_SEASON_CTES = r"""WITH parsed AS (
+  SELECT seq, path, body,
+    CASE WHEN regexp_full_match(regexp_extract(path, '(?:^|/)leagues/([^/]+)/', 1), '\s*\d+\s*')
+         THEN TRY_CAST(trim(regexp_extract(path, '(?:^|/)leagues/([^/]+)/', 1)) AS BIGINT) END AS league_id,
+    nullif(replace(regexp_extract(path, '(?:^|/)leagues/[^/]+/([^/]+)/', 1), '/', '-'), '') AS season_id
+  FROM season_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.fixtures') = 'OBJECT')"""
+
+READ_SEASONS_SQL = _SEASON_CTES + r"""
+SELECT seq, league_id, season_id, json_extract_string(body, '$.details.name') AS league_name,
+  json_extract_string(body, '$.details.ccode') AS country_code,
+  coalesce(list_transform(json_extract_string(body, '$.allAvailableSeasons[*]'), lambda x: replace(x, '/', '-')), []) AS all_available_seasons,
+  CAST(coalesce(json_array_length(body, '$.fixtures.allMatches'), 0) AS BIGINT) AS n_fixtures
+FROM parsed
+"""
+
+SEASON_FIXTURES_SQL = _SEASON_CTES + r""",
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league_id, season_id ORDER BY seq DESC) AS rn FROM parsed)
+  WHERE rn = 1),
+entries AS (
+  SELECT league_id, season_id, pos, json_extract(body, '$.fixtures.allMatches[' || pos || ']') AS f
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.fixtures.allMatches'), 0) AS BIGINT))) AS pos FROM newest))
+SELECT league_id, season_id, CAST(pos AS INTEGER) AS pos,
+  CASE WHEN regexp_full_match(json_extract_string(f, '$.id'), '\s*\d+\s*') THEN TRY_CAST(trim(json_extract_string(f, '$.id'), ' \t\n\r') AS BIGINT) END AS match_id,
+  coalesce(TRY_CAST(json_extract(f, '$.status.finished') AS BOOLEAN), false) AS finished
+FROM entries
+WHERE CASE WHEN regexp_full_match(json_extract_string(f, '$.id'), '\s*\d+\s*') THEN TRY_CAST(trim(json_extract_string(f, '$.id'), ' \t\n\r') AS BIGINT) END >= 1
+"""

@@ -74,3 +74,20 @@ def test_capture_jobs_match_sql(spark, scale):
     assert _norm(landed.read_listings(raw).collect()) == _norm(con.execute(listings.READ_LISTINGS_SQL).fetchall())
     leagues = listings.listing_leagues(landed.parse_listings(raw)).drop("lpos")
     assert _norm(leagues.collect()) == _norm(con.execute(listings.LISTING_LEAGUES_SQL).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_season_jobs_match_sql(spark, scale):
+    from matchframe.plans import queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW season_payloads AS SELECT * FROM read_parquet('{os.path.join(root, 'season_payloads.parquet')}')")
+
+    def lists_as_tuples(rows):
+        return _norm([tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in rows])
+
+    assert lists_as_tuples(queries.read_seasons(spark, root).collect()) == lists_as_tuples(
+        con.execute(catalog.READ_SEASONS_SQL).fetchall())
+    assert lists_as_tuples(queries.season_fixtures(spark, root).collect()) == lists_as_tuples(
+        con.execute(catalog.SEASON_FIXTURES_SQL).fetchall())
