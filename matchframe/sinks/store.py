@@ -46,6 +46,18 @@ class Store:
         """A stored table read with the schema of ``like`` (empty when absent)."""
         return read_or_empty(self.spark, self.path(table), like.schema)
 
+    def table(self, table: str) -> DataFrame:
+        """A stored table as written; partition values keep their types.
+
+        Folder names carry no types, so ``league_id`` is read back as a
+        bigint and ``season_id`` as text even when every label is a year.
+        """
+        df = self.spark.read.parquet(self.path(table))
+        if table in ("matches", "player_stats"):
+            df = df.withColumn("league_id", F.col("league_id").cast("bigint")).withColumn(
+                "season_id", F.col("season_id").cast("string"))
+        return df
+
     def matches(self, like: DataFrame) -> DataFrame:
         """Valid stored matches, appearances embedded."""
         return self.state("matches", like).where(F.size("errors") == 0).select(*M.MATCH_COLUMNS, "player_stats")

@@ -76,3 +76,18 @@ def test_every_player_entry_is_stored_or_quarantined(spark):
     rejected = {r.record_key for r in L.quarantine.where(F.col("entity") == "build_player_stats").collect()}
     assert stored <= entries
     assert all(k in stored or f"{k[0]}_{k[1]}" in rejected for k in entries)
+
+
+def test_questions_run_over_stored_tables(spark, workdir):
+    from matchframe.operators import players
+    from matchframe.plans.landing import Landing
+    from matchframe.sinks.store import Store
+
+    root = os.path.join(data_dir(), "sf0.001")
+    store = os.path.join(workdir, "store")
+    jobs.backfill(spark, root, store).collect()
+    stored = Store(spark, store).table("player_stats")
+    assert dict(stored.dtypes)["season_id"] == "string" and dict(stored.dtypes)["league_id"] == "bigint"
+    got = players.top_scorers(stored).collect()
+    keys = {r.league_season_key for r in Landing(spark, root).player_stats.collect() if r.league_season_key}
+    assert {r.league_season_key for r in got} <= keys and got
