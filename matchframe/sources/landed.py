@@ -264,3 +264,26 @@ def extract_page_payloads(pages: DataFrame) -> DataFrame:
                 F.coalesce(F.size("content.playerStats"), F.lit(0)).alias("n_players"))
         .dropDuplicates(["seq"])
     )
+
+
+# DuckDB statement over the landed ``match_payloads`` table that states the
+# same result as read_matches: copies of a seq count once, the body must be a
+# JSON object with a general object, and the match id follows the truncating
+# rule (numbers truncate, digit text is trimmed, other text is refused).
+READ_MATCHES_SQL = r"""
+WITH p AS (SELECT DISTINCT seq, source, fetched_at, body FROM match_payloads),
+ok AS (
+  SELECT * FROM p
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.general') = 'OBJECT'),
+ids AS (
+  SELECT *, CASE json_type(body, '$.general.matchId')
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(body, '$.general.matchId') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(body, '$.general.matchId') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(body, '$.general.matchId') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(body, '$.general.matchId'), ' \t\n\r') AS BIGINT)
+    END AS match_id
+  FROM ok)
+SELECT seq, source, match_id, fetched_at,
+  CAST(coalesce(len(json_keys(body, '$.content.playerStats')), 0) AS INTEGER) AS n_players
+FROM ids WHERE match_id >= 1
+"""

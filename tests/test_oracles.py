@@ -91,3 +91,15 @@ def test_season_jobs_match_sql(spark, scale):
         con.execute(catalog.READ_SEASONS_SQL).fetchall())
     assert lists_as_tuples(queries.season_fixtures(spark, root).collect()) == lists_as_tuples(
         con.execute(catalog.SEASON_FIXTURES_SQL).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_read_matches_matches_sql(spark, scale):
+    from matchframe.sources import landed
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW match_payloads AS SELECT * FROM read_parquet('{os.path.join(root, 'match_payloads.parquet')}')")
+    got = landed.read_matches(Landing(spark, root).raw("match_payloads")).collect()
+    assert _norm(got) == _norm(con.execute(landed.READ_MATCHES_SQL).fetchall())
