@@ -287,3 +287,25 @@ SELECT seq, source, match_id, fetched_at,
   CAST(coalesce(len(json_keys(body, '$.content.playerStats')), 0) AS INTEGER) AS n_players
 FROM ids WHERE match_id >= 1
 """
+
+
+# DuckDB statement over the landed ``match_pages`` table that states the same
+# result as extract_page_payloads: the data script's text up to the next
+# closing tag on the same line, parsed, with a general object at
+# props.pageProps and a match id under the truncating rule.
+EXTRACT_PAGE_PAYLOADS_SQL = r"""
+WITH pg AS (
+  SELECT DISTINCT seq, fetched_at,
+    nullif(regexp_extract(html, '<script id="__NEXT_DATA__" type="application/json">([^\n]*?)</script>', 1), '') AS payload
+  FROM match_pages),
+snap AS (
+  SELECT seq, fetched_at, json_extract(payload, '$.props.pageProps') AS j FROM pg
+  WHERE json_valid(payload) AND json_type(payload, '$.props.pageProps.general') = 'OBJECT')
+SELECT seq, match_id, fetched_at, CAST(coalesce(len(json_keys(j, '$.content.playerStats')), 0) AS INTEGER) AS n_players
+FROM (SELECT *, CASE json_type(j, '$.general.matchId')
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.matchId') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.matchId') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(j, '$.general.matchId') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.general.matchId'), ' \t\n\r') AS BIGINT)
+    END AS match_id FROM snap) WHERE match_id >= 1
+"""

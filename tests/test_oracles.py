@@ -103,3 +103,20 @@ def test_read_matches_matches_sql(spark, scale):
     con.execute(f"CREATE VIEW match_payloads AS SELECT * FROM read_parquet('{os.path.join(root, 'match_payloads.parquet')}')")
     got = landed.read_matches(Landing(spark, root).raw("match_payloads")).collect()
     assert _norm(got) == _norm(con.execute(landed.READ_MATCHES_SQL).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_snapshot_headers_match_sql(spark, scale):
+    from matchframe.operators import matches
+    from matchframe.sources import landed
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("match_payloads", "match_pages"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    L = Landing(spark, root)
+    pages = landed.extract_page_payloads(L.raw("match_pages")).collect()
+    assert _norm(pages) == _norm(con.execute(landed.EXTRACT_PAGE_PAYLOADS_SQL).fetchall())
+    headers = matches.match_headers(L.snapshots).collect()
+    assert _norm(headers) == _norm(con.execute(matches.MATCH_HEADERS_SQL).fetchall())
