@@ -569,3 +569,53 @@ SELECT seq, source, match_id, match_name, league_id, league_name,
   started, finished, home_team_id, home_team_name, home_score, away_team_id, away_team_name, away_score
 FROM h WHERE match_id >= 1
 """
+
+
+# DuckDB statement over the same two tables that states the same result as
+# explode_players: one row per player entry of each accepted, started snapshot.
+EXPLODE_PLAYERS_SQL = r"""
+WITH api AS (
+  SELECT DISTINCT seq, source, body AS j FROM match_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.general') = 'OBJECT'),
+pg AS (
+  SELECT DISTINCT seq, 'page' AS source,
+    nullif(regexp_extract(html, '<script id="__NEXT_DATA__" type="application/json">([^\n]*?)</script>', 1), '') AS payload
+  FROM match_pages),
+pages AS (
+  SELECT seq, source, json_extract(payload, '$.props.pageProps') AS j FROM pg
+  WHERE json_valid(payload) AND json_type(payload, '$.props.pageProps.general') = 'OBJECT'),
+snaps AS (SELECT * FROM api UNION ALL SELECT * FROM pages),
+accepted AS (
+  SELECT seq, j FROM snaps
+  WHERE CASE json_type(json_extract(j, '$.general.matchId'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.matchId'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.matchId'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(j, '$.general.matchId'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(j, '$.general.matchId'), '$'), ' \t\n\r') AS BIGINT)
+    END >= 1
+    AND coalesce(TRY_CAST(json_extract(j, '$.general.started') AS BOOLEAN), false)),
+entries AS (
+  SELECT DISTINCT a.seq, CASE json_type(json_extract(a.j, '$.general.matchId'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(a.j, '$.general.matchId'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(a.j, '$.general.matchId'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(a.j, '$.general.matchId'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(a.j, '$.general.matchId'), '$'), ' \t\n\r') AS BIGINT)
+    END AS match_id, e.key AS map_key, e.value AS p
+  FROM accepted a, json_each(json_extract(a.j, '$.content.playerStats')) e)
+SELECT seq, match_id, map_key, CASE json_type(json_extract(p, '$.id'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(p, '$.id'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(p, '$.id'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(p, '$.id'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(p, '$.id'), '$'), ' \t\n\r') AS BIGINT)
+    END AS player_id,
+  json_extract_string(p, '$.name') AS name, CASE json_type(json_extract(p, '$.teamId'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(p, '$.teamId'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(p, '$.teamId'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(p, '$.teamId'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(p, '$.teamId'), '$'), ' \t\n\r') AS BIGINT)
+    END AS team_id,
+  json_extract_string(p, '$.teamName') AS team_name,
+  coalesce(TRY_CAST(json_extract(p, '$.isGoalkeeper') AS BOOLEAN), false) AS is_goalkeeper,
+  CAST(CASE WHEN json_type(p, '$.stats') = 'ARRAY' THEN json_array_length(p, '$.stats') ELSE 0 END AS INTEGER) AS n_groups
+FROM entries
+"""

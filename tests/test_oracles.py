@@ -120,3 +120,15 @@ def test_snapshot_headers_match_sql(spark, scale):
     assert _norm(pages) == _norm(con.execute(landed.EXTRACT_PAGE_PAYLOADS_SQL).fetchall())
     headers = matches.match_headers(L.snapshots).collect()
     assert _norm(headers) == _norm(con.execute(matches.MATCH_HEADERS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_player_entries_match_sql(spark, scale):
+    from matchframe.operators import matches
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    for t in ("match_payloads", "match_pages"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    got = matches.explode_players(Landing(spark, root).snapshots).collect()
+    assert _norm(got) == _norm(con.execute(matches.EXPLODE_PLAYERS_SQL).fetchall())
