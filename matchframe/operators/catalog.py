@@ -210,3 +210,47 @@ SELECT league_id, season_id, CAST(pos AS INTEGER) AS pos,
 FROM entries
 WHERE CASE WHEN regexp_full_match(json_extract_string(f, '$.id'), '\s*\d+\s*') THEN TRY_CAST(trim(json_extract_string(f, '$.id'), ' \t\n\r') AS BIGINT) END >= 1
 """
+
+
+# DuckDB statement that states the same result as build_seasons: the newest
+# payload per league and season, its fixture ids and counts, and only rows
+# passing the season rules.
+BUILD_SEASONS_SQL = r"""WITH parsed AS (
+  SELECT seq, path, body,
+    CASE WHEN regexp_full_match(regexp_extract(path, '(?:^|/)leagues/([^/]+)/', 1), '\s*\d+\s*')
+         THEN TRY_CAST(trim(regexp_extract(path, '(?:^|/)leagues/([^/]+)/', 1)) AS BIGINT) END AS league_id,
+    nullif(replace(regexp_extract(path, '(?:^|/)leagues/[^/]+/([^/]+)/', 1), '/', '-'), '') AS season_id
+  FROM season_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.fixtures') = 'OBJECT'),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league_id, season_id ORDER BY seq DESC) AS rn FROM parsed)
+  WHERE rn = 1),
+entries AS (
+  SELECT league_id, season_id, json_extract(body, '$.fixtures.allMatches[' || pos || ']') AS f
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.fixtures.allMatches'), 0) AS BIGINT))) AS pos FROM newest)),
+fixture_ids AS (
+  SELECT league_id, season_id,
+    CASE WHEN regexp_full_match(json_extract_string(f, '$.id'), '\s*\d+\s*') THEN TRY_CAST(trim(json_extract_string(f, '$.id'), ' \t\n\r') AS BIGINT) END AS match_id,
+    coalesce(TRY_CAST(json_extract(f, '$.status.finished') AS BOOLEAN), false) AS finished
+  FROM entries),
+per_season AS (
+  SELECT league_id, season_id, list_sort(list_distinct(list(match_id) FILTER (WHERE match_id >= 1))) AS match_ids,
+         count(*) FILTER (WHERE finished) AS completed
+  FROM fixture_ids GROUP BY ALL),
+rows AS (
+  SELECT n.league_id, n.season_id,
+    CASE WHEN n.league_id IS NOT NULL AND n.season_id IS NOT NULL THEN CAST(n.league_id AS VARCHAR) || '_' || n.season_id ELSE '' END AS league_season_key,
+    json_extract_string(n.body, '$.details.name') AS league_name,
+    json_extract_string(n.body, '$.details.ccode') AS country_code,
+    coalesce(list_transform(json_extract_string(n.body, '$.allAvailableSeasons[*]'), lambda x: replace(x, '/', '-')), []) AS all_available_seasons,
+    coalesce(p.match_ids, []) AS match_ids,
+    CAST(coalesce(json_array_length(n.body, '$.fixtures.allMatches'), 0) AS BIGINT) AS total_matches,
+    CAST(coalesce(p.completed, 0) AS BIGINT) AS completed_matches,
+    CAST(0 AS BIGINT) AS total_goals
+  FROM newest n LEFT JOIN per_season p
+    ON p.league_id IS NOT DISTINCT FROM n.league_id AND p.season_id IS NOT DISTINCT FROM n.season_id)
+SELECT * FROM rows
+WHERE league_id >= 1
+  AND regexp_full_match(trim(season_id), '\d{4}([-/]\d{0,4})?') AND length(trim(season_id)) BETWEEN 4 AND 20
+  AND coalesce(length(league_name) <= 200, true) AND coalesce(length(country_code) <= 10, true)
+"""

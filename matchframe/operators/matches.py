@@ -619,3 +619,82 @@ SELECT seq, match_id, map_key, CASE json_type(json_extract(p, '$.id'))
   CAST(CASE WHEN json_type(p, '$.stats') = 'ARRAY' THEN json_array_length(p, '$.stats') ELSE 0 END AS INTEGER) AS n_groups
 FROM entries
 """
+
+
+# DuckDB statement that states the same result as derive_teams: both sides of
+# every accepted snapshot, null and zero ids skipped, names defaulted and
+# trimmed, the newest valid name winning (away after home).
+DERIVE_TEAMS_SQL = r"""WITH hdr AS (
+WITH api AS (
+  SELECT DISTINCT seq, source, body AS j FROM match_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.general') = 'OBJECT'),
+pg AS (
+  SELECT DISTINCT seq, 'page' AS source,
+    nullif(regexp_extract(html, '<script id="__NEXT_DATA__" type="application/json">([^\n]*?)</script>', 1), '') AS payload
+  FROM match_pages),
+pages AS (
+  SELECT seq, source, json_extract(payload, '$.props.pageProps') AS j FROM pg
+  WHERE json_valid(payload) AND json_type(payload, '$.props.pageProps.general') = 'OBJECT'),
+snaps AS (SELECT * FROM api UNION ALL SELECT * FROM pages),
+h AS (
+  SELECT seq, source, CASE json_type(j, '$.general.matchId')
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.matchId') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.matchId') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(j, '$.general.matchId') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.general.matchId'), ' \t\n\r') AS BIGINT)
+    END AS match_id,
+    json_extract_string(j, '$.general.matchName') AS match_name,
+    CASE json_type(j, '$.general.parentLeagueId')
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.parentLeagueId') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.parentLeagueId') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(j, '$.general.parentLeagueId') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.general.parentLeagueId'), ' \t\n\r') AS BIGINT)
+    END AS league_id,
+    json_extract_string(j, '$.general.leagueName') AS league_name,
+    json_extract_string(j, '$.general.matchTimeUTCDate') AS kickoff,
+    coalesce(TRY_CAST(json_extract(j, '$.general.started') AS BOOLEAN), false) AS started,
+    coalesce(TRY_CAST(json_extract(j, '$.general.finished') AS BOOLEAN), false) AS finished,
+    CASE json_type(j, '$.general.homeTeam.id')
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.homeTeam.id') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.homeTeam.id') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(j, '$.general.homeTeam.id') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.general.homeTeam.id'), ' \t\n\r') AS BIGINT)
+    END AS home_team_id,
+    json_extract_string(j, '$.general.homeTeam.name') AS home_team_name,
+    CASE json_type(j, '$.general.homeTeam.score')
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.homeTeam.score') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.homeTeam.score') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(j, '$.general.homeTeam.score') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.general.homeTeam.score'), ' \t\n\r') AS BIGINT)
+    END AS home_score,
+    CASE json_type(j, '$.general.awayTeam.id')
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.awayTeam.id') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.awayTeam.id') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(j, '$.general.awayTeam.id') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.general.awayTeam.id'), ' \t\n\r') AS BIGINT)
+    END AS away_team_id,
+    json_extract_string(j, '$.general.awayTeam.name') AS away_team_name,
+    CASE json_type(j, '$.general.awayTeam.score')
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.awayTeam.score') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(j, '$.general.awayTeam.score') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(j, '$.general.awayTeam.score') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.general.awayTeam.score'), ' \t\n\r') AS BIGINT)
+    END AS away_score
+  FROM snaps)
+SELECT seq, source, match_id, match_name, league_id, league_name,
+  CASE WHEN regexp_full_match(kickoff, '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6}Z|Z)?)?')
+       THEN TRY_CAST(replace(replace(kickoff, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS match_datetime_utc,
+  started, finished, home_team_id, home_team_name, home_score, away_team_id, away_team_name, away_score
+FROM h WHERE match_id >= 1
+),
+sides AS (
+  SELECT seq, home_team_id AS team_id, home_team_name AS raw_name, 0 AS side FROM hdr
+  UNION ALL SELECT seq, away_team_id, away_team_name, 1 FROM hdr),
+named AS (
+  SELECT team_id, seq, side, CASE WHEN raw_name IS NULL OR raw_name = '' THEN 'Unknown Team' ELSE trim(raw_name) END AS name
+  FROM sides WHERE team_id IS NOT NULL AND team_id <> 0),
+valid AS (SELECT * FROM named WHERE team_id >= 1 AND length(name) BETWEEN 1 AND 200)
+SELECT team_id, name FROM (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY seq DESC, side DESC) AS rn FROM valid)
+WHERE rn = 1
+"""

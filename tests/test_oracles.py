@@ -132,3 +132,20 @@ def test_player_entries_match_sql(spark, scale):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
     got = matches.explode_players(Landing(spark, root).snapshots).collect()
     assert _norm(got) == _norm(con.execute(matches.EXPLODE_PLAYERS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_teams_and_seasons_match_sql(spark, scale):
+    from matchframe.operators import matches
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    for t in ("match_payloads", "match_pages", "season_payloads"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    L = Landing(spark, root)
+    assert _norm(L.teams.collect()) == _norm(con.execute(matches.DERIVE_TEAMS_SQL).fetchall())
+
+    def lists_as_tuples(rows):
+        return _norm([tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in rows])
+
+    assert lists_as_tuples(L.seasons.collect()) == lists_as_tuples(con.execute(catalog.BUILD_SEASONS_SQL).fetchall())
