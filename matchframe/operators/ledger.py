@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.operators.catalog import BUILD_SEASONS_SQL, SEASON_FIXTURES_SQL
+
 SEASON = ["league_id", "season_id"]
 STATUS_EVENTS = ("season_started", "season_finished", "season_failed")
 MATCH_EVENTS = ("match_processed", "match_failed")
@@ -223,3 +225,40 @@ SELECT status, count(*) AS seasons, coalesce(sum(total_matches), 0) AS total_mat
        coalesce(sum(n_processed), 0) AS processed, coalesce(sum(n_failed), 0) AS failed
 FROM ({LEDGER_STATE_SQL}) GROUP BY ROLLUP (status)
 """
+
+# DuckDB statements over the landed ``season_payloads`` and ``ledger`` tables
+# that state the same results as unprocessed_matches (resume mode) and
+# plan_seasons.
+_MATCH_STATE_SQL = """
+  SELECT league_id, season_id, match_id, bool_or(event = 'match_processed') AS processed,
+         arg_max(event, seq) = 'match_failed' AS open_failure
+  FROM ledger WHERE event IN ('match_processed', 'match_failed') AND match_id IS NOT NULL GROUP BY ALL"""
+
+UNPROCESSED_MATCHES_SQL = f"""
+WITH fx AS (SELECT DISTINCT league_id, season_id, match_id FROM ({SEASON_FIXTURES_SQL})),
+st AS ({_MATCH_STATE_SQL})
+SELECT fx.league_id, fx.season_id, fx.match_id,
+  CASE WHEN coalesce(st.open_failure, false) THEN 'failed' WHEN coalesce(st.processed, false) THEN 'done' ELSE 'untried' END AS reason
+FROM fx LEFT JOIN st ON fx.league_id = st.league_id AND fx.season_id = st.season_id AND fx.match_id = st.match_id
+WHERE NOT coalesce(st.processed, false)
+"""
+
+PLAN_SEASONS_SQL = f"""
+WITH seasons AS (SELECT league_id, season_id FROM ({BUILD_SEASONS_SQL})),
+state AS ({LEDGER_STATE_SQL}),
+todo AS (SELECT league_id, season_id, count(*) AS n_todo FROM ({UNPROCESSED_MATCHES_SQL}) GROUP BY ALL),
+decided AS (
+  SELECT s.league_id, s.season_id, st.status,
+    CASE WHEN st.status IS NULL OR st.status IN ('pending', 'failed') THEN 'process'
+         WHEN st.status = 'completed' THEN 'skip'
+         WHEN st.status = 'partially_completed' THEN CASE WHEN coalesce(st.n_failed, 0) > 0 THEN 'retry' ELSE 'skip' END
+         WHEN st.status = 'in_progress' THEN CASE WHEN coalesce(st.n_failed, 0) > 0 THEN 'retry' ELSE 'process' END
+         ELSE 'process' END AS decision,
+    t.n_todo
+  FROM seasons s
+  LEFT JOIN state st ON s.league_id = st.league_id AND s.season_id = st.season_id
+  LEFT JOIN todo t ON s.league_id = t.league_id AND s.season_id = t.season_id)
+SELECT league_id, season_id, status, decision,
+  CAST(CASE WHEN decision = 'skip' THEN 0 ELSE coalesce(n_todo, 0) END AS BIGINT) AS n_work
+FROM decided
+"""

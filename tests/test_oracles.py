@@ -149,3 +149,15 @@ def test_teams_and_seasons_match_sql(spark, scale):
         return _norm([tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in rows])
 
     assert lists_as_tuples(L.seasons.collect()) == lists_as_tuples(con.execute(catalog.BUILD_SEASONS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_work_lists_match_sql(spark, scale):
+    from matchframe.plans import queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    for t in ("season_payloads", "ledger"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    assert _norm(queries.unprocessed_matches(spark, root).collect()) == _norm(con.execute(ledger.UNPROCESSED_MATCHES_SQL).fetchall())
+    assert _norm(queries.plan_seasons(spark, root).collect()) == _norm(con.execute(ledger.PLAN_SEASONS_SQL).fetchall())
