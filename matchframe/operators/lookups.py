@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.ids import strict_id
+from matchframe.operators.catalog import CATALOG_CTES_SQL
 from matchframe.operators.players import _ranked, _top_n_global
 
 
@@ -128,3 +129,10 @@ def leagues_by(leagues: DataFrame, country_code: str | None = None, name_query:
 def seasons_across_leagues(seasons: DataFrame, season_id: str) -> DataFrame:
     """The same season label in every league that has it."""
     return seasons.where(F.col("season_id") == season_id.replace("/", "-"))
+
+
+# DuckDB statement that states the same result as list_leagues over the
+# validated leagues of the newest catalog.
+LIST_LEAGUES_SQL = CATALOG_CTES_SQL + r"""
+SELECT CAST(row_number() OVER (ORDER BY name, league_id) AS INTEGER) AS rank, league_id, name, category FROM valid
+"""

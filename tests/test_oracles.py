@@ -161,3 +161,16 @@ def test_work_lists_match_sql(spark, scale):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
     assert _norm(queries.unprocessed_matches(spark, root).collect()) == _norm(con.execute(ledger.UNPROCESSED_MATCHES_SQL).fetchall())
     assert _norm(queries.plan_seasons(spark, root).collect()) == _norm(con.execute(ledger.PLAN_SEASONS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_league_jobs_match_sql(spark, scale):
+    from matchframe.operators import lookups
+    from matchframe.plans import queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW league_catalog AS SELECT * FROM read_parquet('{os.path.join(root, 'league_catalog.parquet')}')")
+    for job, sql in ((queries.flatten_leagues, catalog.FLATTEN_LEAGUES_SQL), (queries.list_leagues, lookups.LIST_LEAGUES_SQL),
+                     (queries.select_leagues, catalog.SELECT_LEAGUES_SQL)):
+        assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall())
