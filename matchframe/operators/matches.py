@@ -698,3 +698,174 @@ SELECT team_id, name FROM (
   SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY seq DESC, side DESC) AS rn FROM valid)
 WHERE rn = 1
 """
+
+
+# DuckDB common table expressions over match_payloads, match_pages and
+# season_payloads that derive the flat appearances the leaderboards read
+# (``ps``: each valid appearance of the newest snapshot listing it, with its
+# match's kickoff and league season key). Stat texts follow simplify_stats;
+# the match body is the newest snapshot with valid appearances; context is
+# the fixture table's, else the header league and the August season rule.
+APPEARANCE_CTES_SQL = r"""
+WITH api AS (
+  SELECT DISTINCT seq, source, body AS j FROM match_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.general') = 'OBJECT'),
+pg AS (
+  SELECT DISTINCT seq, 'page' AS source,
+    nullif(regexp_extract(html, '<script id="__NEXT_DATA__" type="application/json">([^\n]*?)</script>', 1), '') AS payload
+  FROM match_pages),
+pages AS (
+  SELECT seq, source, json_extract(payload, '$.props.pageProps') AS j FROM pg
+  WHERE json_valid(payload) AND json_type(payload, '$.props.pageProps.general') = 'OBJECT'),
+snaps AS (SELECT * FROM api UNION ALL SELECT * FROM pages),
+hdr AS (
+  SELECT DISTINCT seq, j, CASE json_type(json_extract(j, '$.general.matchId'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.matchId'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.matchId'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(j, '$.general.matchId'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(j, '$.general.matchId'), '$'), ' \t\n\r') AS BIGINT)
+    END AS match_id,
+    coalesce(TRY_CAST(json_extract(j, '$.general.started') AS BOOLEAN), false) AS started,
+    CASE json_type(json_extract(j, '$.general.parentLeagueId'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.parentLeagueId'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.parentLeagueId'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(j, '$.general.parentLeagueId'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(j, '$.general.parentLeagueId'), '$'), ' \t\n\r') AS BIGINT)
+    END AS header_league_id,
+    CASE WHEN regexp_full_match(json_extract_string(j, '$.general.matchTimeUTCDate'), '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6}Z|Z)?)?')
+         THEN TRY_CAST(replace(replace(json_extract_string(j, '$.general.matchTimeUTCDate'), 'T', ' '), 'Z', '') AS TIMESTAMP) END AS kickoff,
+    CASE json_type(json_extract(j, '$.general.homeTeam.id'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.homeTeam.id'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.homeTeam.id'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(j, '$.general.homeTeam.id'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(j, '$.general.homeTeam.id'), '$'), ' \t\n\r') AS BIGINT)
+    END AS home_id, json_extract_string(j, '$.general.homeTeam.name') AS home_name,
+    CASE json_type(json_extract(j, '$.general.awayTeam.id'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.awayTeam.id'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.awayTeam.id'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(j, '$.general.awayTeam.id'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(j, '$.general.awayTeam.id'), '$'), ' \t\n\r') AS BIGINT)
+    END AS away_id, json_extract_string(j, '$.general.awayTeam.name') AS away_name
+  FROM snaps),
+accepted AS (SELECT * FROM hdr WHERE match_id >= 1),
+entries AS (
+  SELECT a.seq, a.match_id, e.key AS map_key, e.id AS pos, e.value AS p
+  FROM accepted a, json_each(json_extract(a.j, '$.content.playerStats')) e WHERE a.started),
+groups AS (
+  SELECT seq, map_key, g, json_extract(p, '$.stats[' || g || ']') AS grp
+  FROM (SELECT *, unnest(range(CAST(CASE WHEN json_type(p, '$.stats') = 'ARRAY' THEN json_array_length(p, '$.stats') ELSE 0 END AS BIGINT))) AS g
+        FROM entries)),
+items AS (
+  SELECT seq, map_key, g, s.id AS k,
+    CASE WHEN json_extract_string(s.value, '$.key') IS NULL OR json_extract_string(s.value, '$.key') = '' THEN s.key
+         ELSE json_extract_string(s.value, '$.key') END AS stat_name,
+    json_extract_string(s.value, '$.stat.type') AS stat_type,
+    json_extract(s.value, '$.stat.value') AS v,
+    json_extract(s.value, '$.stat.total') AS t
+  FROM groups, json_each(json_extract(grp, '$.stats')) s
+  WHERE json_type(grp, '$.stats') = 'OBJECT'),
+texts AS (
+  SELECT seq, map_key, g, k, stat_name,
+    CASE
+      WHEN stat_type IN ('fractionWithPercentage', 'distanceWithPercentage') THEN
+        CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN NULL
+             WHEN TRY_CAST(json_extract_string(t, '$') AS DOUBLE) > 0 THEN
+               json_extract_string(v, '$') || '/' || json_extract_string(t, '$') || ' ('
+               || printf('%.1f', TRY_CAST(json_extract_string(v, '$') AS DOUBLE) / TRY_CAST(json_extract_string(t, '$') AS DOUBLE) * 100) || '%)'
+             ELSE json_extract_string(v, '$') || '/N/A' END
+      WHEN stat_type = 'boolean' THEN
+        CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN 'false'
+             WHEN json_type(v) = 'BOOLEAN' THEN CASE WHEN CAST(v AS BOOLEAN) THEN 'true' ELSE 'false' END
+             WHEN json_type(v) = 'VARCHAR' THEN CASE WHEN length(json_extract_string(v, '$')) > 0 THEN 'true' ELSE 'false' END
+             WHEN json_type(v) IN ('OBJECT', 'ARRAY') THEN 'true'
+             ELSE CASE WHEN coalesce(TRY_CAST(json_extract_string(v, '$') AS DOUBLE) <> 0, true) THEN 'true' ELSE 'false' END END
+      ELSE CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN NULL ELSE json_extract_string(v, '$') END
+    END AS value
+  FROM items),
+folded AS (
+  SELECT seq, map_key,
+    max(value) FILTER (WHERE stat_name = 'goals') AS goals_t, max(value) FILTER (WHERE stat_name = 'assists') AS assists_t,
+    max(value) FILTER (WHERE stat_name = 'minutes_played') AS minutes_t, max(value) FILTER (WHERE stat_name = 'rating') AS rating_t
+  FROM (SELECT *, row_number() OVER (PARTITION BY seq, map_key, stat_name ORDER BY g DESC, k DESC) AS rn FROM texts)
+  WHERE rn = 1 GROUP BY ALL),
+cand AS (
+  SELECT e.seq, e.match_id, e.pos, CASE json_type(json_extract(e.p, '$.id'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(e.p, '$.id'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(e.p, '$.id'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(e.p, '$.id'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(e.p, '$.id'), '$'), ' \t\n\r') AS BIGINT)
+    END AS player_id,
+    json_extract_string(e.p, '$.name') AS name, CASE json_type(json_extract(e.p, '$.teamId'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(e.p, '$.teamId'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(e.p, '$.teamId'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(e.p, '$.teamId'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(e.p, '$.teamId'), '$'), ' \t\n\r') AS BIGINT)
+    END AS team_id,
+    json_extract_string(e.p, '$.teamName') AS team_name,
+    CASE WHEN CASE json_type(json_extract(e.p, '$.teamId'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(e.p, '$.teamId'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(e.p, '$.teamId'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(e.p, '$.teamId'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(e.p, '$.teamId'), '$'), ' \t\n\r') AS BIGINT)
+    END = h.home_id THEN h.away_name ELSE h.home_name END AS opponent_team_name,
+    coalesce(CASE WHEN NOT isnan(TRY_CAST(f.goals_t AS DOUBLE)) AND abs(TRY_CAST(f.goals_t AS DOUBLE)) < 9.0e18 THEN CAST(trunc(TRY_CAST(f.goals_t AS DOUBLE)) AS BIGINT) END, 0) AS goals, coalesce(CASE WHEN NOT isnan(TRY_CAST(f.assists_t AS DOUBLE)) AND abs(TRY_CAST(f.assists_t AS DOUBLE)) < 9.0e18 THEN CAST(trunc(TRY_CAST(f.assists_t AS DOUBLE)) AS BIGINT) END, 0) AS assists,
+    coalesce(CASE WHEN NOT isnan(TRY_CAST(f.minutes_t AS DOUBLE)) AND abs(TRY_CAST(f.minutes_t AS DOUBLE)) < 9.0e18 THEN CAST(trunc(TRY_CAST(f.minutes_t AS DOUBLE)) AS BIGINT) END, 0) AS minutes_played,
+    CASE WHEN NOT isnan(TRY_CAST(f.rating_t AS DOUBLE)) AND NOT isinf(TRY_CAST(f.rating_t AS DOUBLE)) THEN TRY_CAST(f.rating_t AS DOUBLE) END AS rating
+  FROM entries e JOIN hdr h ON h.seq = e.seq LEFT JOIN folded f ON f.seq = e.seq AND f.map_key = e.map_key),
+valid AS (
+  SELECT * FROM cand
+  WHERE player_id >= 1 AND goals BETWEEN 0 AND 20 AND assists BETWEEN 0 AND 20 AND minutes_played BETWEEN 0 AND 150
+    AND (rating IS NULL OR rating BETWEEN 0 AND 10) AND coalesce(length(name) <= 200, true)
+    AND coalesce(length(team_name) <= 200, true) AND coalesce(length(opponent_team_name) <= 200, true)),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id, match_id ORDER BY seq DESC, pos DESC) AS rn FROM valid) WHERE rn = 1),
+n_valid AS (SELECT match_id, seq, count(DISTINCT pos) AS n FROM valid GROUP BY ALL),
+body AS (
+  SELECT * FROM (
+    SELECT h.*, coalesce(n.n, 0) > 0 AS has,
+           row_number() OVER (PARTITION BY h.match_id ORDER BY coalesce(n.n, 0) > 0 DESC, h.seq DESC) AS rn
+    FROM accepted h LEFT JOIN n_valid n ON n.match_id = h.match_id AND n.seq = h.seq) WHERE rn = 1),
+fixtures AS (WITH parsed AS (
+  SELECT seq, path, body,
+    CASE WHEN regexp_full_match(regexp_extract(path, '(?:^|/)leagues/([^/]+)/', 1), '\s*\d+\s*')
+         THEN TRY_CAST(trim(regexp_extract(path, '(?:^|/)leagues/([^/]+)/', 1)) AS BIGINT) END AS league_id,
+    nullif(replace(regexp_extract(path, '(?:^|/)leagues/[^/]+/([^/]+)/', 1), '/', '-'), '') AS season_id
+  FROM season_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.fixtures') = 'OBJECT'),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league_id, season_id ORDER BY seq DESC) AS rn FROM parsed)
+  WHERE rn = 1),
+entries AS (
+  SELECT league_id, season_id, pos, json_extract(body, '$.fixtures.allMatches[' || pos || ']') AS f
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.fixtures.allMatches'), 0) AS BIGINT))) AS pos FROM newest))
+SELECT league_id, season_id, CAST(pos AS INTEGER) AS pos,
+  CASE WHEN regexp_full_match(json_extract_string(f, '$.id'), '\s*\d+\s*') THEN TRY_CAST(trim(json_extract_string(f, '$.id'), ' \t\n\r') AS BIGINT) END AS match_id,
+  coalesce(TRY_CAST(json_extract(f, '$.status.finished') AS BOOLEAN), false) AS finished
+FROM entries
+WHERE CASE WHEN regexp_full_match(json_extract_string(f, '$.id'), '\s*\d+\s*') THEN TRY_CAST(trim(json_extract_string(f, '$.id'), ' \t\n\r') AS BIGINT) END >= 1
+),
+fx_ctx AS (
+  SELECT match_id, league_id AS ctx_league_id, season_id AS ctx_season_id FROM (
+    SELECT f.*, row_number() OVER (PARTITION BY match_id ORDER BY p.seq DESC, f.pos DESC) AS rn
+    FROM fixtures f JOIN (SELECT league_id, season_id, max(seq) AS seq FROM (WITH parsed AS (
+  SELECT seq, path, body,
+    CASE WHEN regexp_full_match(regexp_extract(path, '(?:^|/)leagues/([^/]+)/', 1), '\s*\d+\s*')
+         THEN TRY_CAST(trim(regexp_extract(path, '(?:^|/)leagues/([^/]+)/', 1)) AS BIGINT) END AS league_id,
+    nullif(replace(regexp_extract(path, '(?:^|/)leagues/[^/]+/([^/]+)/', 1), '/', '-'), '') AS season_id
+  FROM season_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.fixtures') = 'OBJECT')
+      SELECT * FROM parsed) GROUP BY ALL) p
+      ON p.league_id IS NOT DISTINCT FROM f.league_id AND p.season_id IS NOT DISTINCT FROM f.season_id) WHERE rn = 1),
+as_of AS (SELECT max(fetched_at) AS t FROM (SELECT fetched_at FROM match_payloads UNION ALL SELECT fetched_at FROM match_pages)),
+ctx AS (
+  SELECT b.match_id, b.kickoff,
+    CASE WHEN c.ctx_league_id IS NOT NULL THEN c.ctx_league_id ELSE b.header_league_id END AS league_id,
+    CASE WHEN c.ctx_league_id IS NOT NULL THEN c.ctx_season_id ELSE
+      CAST(CASE WHEN month(coalesce(b.kickoff, a.t)) >= 8 THEN year(coalesce(b.kickoff, a.t)) ELSE year(coalesce(b.kickoff, a.t)) - 1 END AS VARCHAR)
+      || '-' || CAST(CASE WHEN month(coalesce(b.kickoff, a.t)) >= 8 THEN year(coalesce(b.kickoff, a.t)) + 1 ELSE year(coalesce(b.kickoff, a.t)) END AS VARCHAR)
+    END AS season_id
+  FROM body b CROSS JOIN as_of a LEFT JOIN fx_ctx c ON c.match_id = b.match_id),
+ps AS (
+  SELECT l.*, c.kickoff AS match_datetime_utc,
+    CASE WHEN c.league_id IS NOT NULL AND c.season_id IS NOT NULL THEN CAST(c.league_id AS VARCHAR) || '_' || c.season_id ELSE '' END AS league_season_key
+  FROM latest l LEFT JOIN ctx c ON c.match_id = l.match_id)"""

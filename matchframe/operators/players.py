@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.ids import strict_id
 from matchframe.functions.rounding import mean2, round2_ratio
+from matchframe.operators.matches import APPEARANCE_CTES_SQL
 from matchframe.operators.quality import errors_of
 
 def order_key() -> Column:
@@ -299,3 +300,84 @@ def card_leaders(ps: DataFrame, k: int | None = 20) -> DataFrame:
     r = _ranked(t, ["league_season_key"], [F.desc("yellow_cards"), F.desc("red_cards"), F.asc("player_id")], k)
     return r.select("league_season_key", "rank", "player_id", "name", "team_name", "yellow_cards", "red_cards",
                     "matches_played")
+
+
+# DuckDB statements over the landed tables that state the same results as
+# top_scorers, top_assists, top_rated and player_career. Means are rounded
+# half-even on the exact sum of ratings in millionths.
+
+TOP_SCORERS_SQL = APPEARANCE_CTES_SQL + r""",
+per_player AS (
+  SELECT league_season_key, player_id,
+    arg_min(name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS name, arg_max(team_id, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS team_id, arg_max(team_name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS team_name,
+    sum(goals) AS total_goals, sum(assists) AS total_assists, count(*) AS matches_played, sum(minutes_played) AS total_minutes,
+    sum(CAST(round(rating * 1000000) AS BIGINT)) AS r_sum, count(rating) AS r_n
+  FROM ps WHERE league_season_key <> '' GROUP BY ALL),
+rated AS (
+  SELECT *, CASE WHEN r_n = 0 THEN NULL ELSE
+    (r_sum // (r_n * 10000)
+      + CASE WHEN 2 * (r_sum % (r_n * 10000)) > r_n * 10000 THEN 1
+             WHEN 2 * (r_sum % (r_n * 10000)) = r_n * 10000 THEN (r_sum // (r_n * 10000)) % 2 ELSE 0 END) / 100.0 END AS avg_rating
+  FROM per_player)
+SELECT league_season_key, CAST(rank AS INTEGER) AS rank, player_id, name, team_id, team_name, CAST(total_goals AS BIGINT) AS total_goals,
+  CAST(total_assists AS BIGINT) AS total_assists, matches_played, CAST(total_minutes AS BIGINT) AS total_minutes, CAST(avg_rating AS DOUBLE) AS avg_rating
+FROM (SELECT *, row_number() OVER (PARTITION BY league_season_key ORDER BY total_goals DESC, total_assists DESC, player_id) AS rank FROM rated)
+WHERE rank <= 20
+"""
+
+TOP_ASSISTS_SQL = APPEARANCE_CTES_SQL + r""",
+per_player AS (
+  SELECT league_season_key, player_id,
+    arg_min(name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS name, arg_max(team_id, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS team_id, arg_max(team_name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS team_name,
+    sum(goals) AS total_goals, sum(assists) AS total_assists, count(*) AS matches_played, sum(minutes_played) AS total_minutes,
+    sum(CAST(round(rating * 1000000) AS BIGINT)) AS r_sum, count(rating) AS r_n
+  FROM ps WHERE league_season_key <> '' GROUP BY ALL),
+rated AS (
+  SELECT *, CASE WHEN r_n = 0 THEN NULL ELSE
+    (r_sum // (r_n * 10000)
+      + CASE WHEN 2 * (r_sum % (r_n * 10000)) > r_n * 10000 THEN 1
+             WHEN 2 * (r_sum % (r_n * 10000)) = r_n * 10000 THEN (r_sum // (r_n * 10000)) % 2 ELSE 0 END) / 100.0 END AS avg_rating
+  FROM per_player)
+SELECT league_season_key, CAST(rank AS INTEGER) AS rank, player_id, name, team_id, team_name, CAST(total_goals AS BIGINT) AS total_goals,
+  CAST(total_assists AS BIGINT) AS total_assists, matches_played, CAST(avg_rating AS DOUBLE) AS avg_rating
+FROM (SELECT *, row_number() OVER (PARTITION BY league_season_key ORDER BY total_assists DESC, total_goals DESC, player_id) AS rank FROM rated)
+WHERE rank <= 20
+"""
+
+TOP_RATED_SQL = APPEARANCE_CTES_SQL + r""",
+per_player AS (
+  SELECT league_season_key, player_id,
+    arg_min(name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS name, arg_max(team_id, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS team_id, arg_max(team_name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS team_name,
+    sum(goals) AS total_goals, sum(assists) AS total_assists, count(*) AS matches_played, sum(minutes_played) AS total_minutes,
+    sum(CAST(round(rating * 1000000) AS BIGINT)) AS r_sum, count(rating) AS r_n
+  FROM ps WHERE league_season_key <> '' AND rating IS NOT NULL GROUP BY ALL),
+rated AS (
+  SELECT *, CASE WHEN r_n = 0 THEN NULL ELSE
+    (r_sum // (r_n * 10000)
+      + CASE WHEN 2 * (r_sum % (r_n * 10000)) > r_n * 10000 THEN 1
+             WHEN 2 * (r_sum % (r_n * 10000)) = r_n * 10000 THEN (r_sum // (r_n * 10000)) % 2 ELSE 0 END) / 100.0 END AS avg_rating
+  FROM per_player)
+SELECT league_season_key, CAST(rank AS INTEGER) AS rank, player_id, name, team_id, team_name, CAST(total_goals AS BIGINT) AS total_goals,
+  CAST(total_assists AS BIGINT) AS total_assists, matches_played, CAST(avg_rating AS DOUBLE) AS avg_rating
+FROM (SELECT *, row_number() OVER (PARTITION BY league_season_key
+        ORDER BY CAST(r_sum AS HUGEINT) * 1000000000000 // r_n DESC, player_id) AS rank
+      FROM rated WHERE matches_played >= 5)
+WHERE rank <= 20
+"""
+
+PLAYER_CAREER_SQL = APPEARANCE_CTES_SQL + r""",
+career AS (
+  SELECT player_id, arg_min(name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS name, count(*) AS total_matches,
+    CAST(sum(goals) AS BIGINT) AS total_goals, CAST(sum(assists) AS BIGINT) AS total_assists, CAST(sum(minutes_played) AS BIGINT) AS total_minutes,
+    sum(CAST(round(rating * 1000000) AS BIGINT)) AS r_sum, count(rating) AS r_n,
+    count(DISTINCT CASE WHEN league_season_key <> '' THEN league_season_key END) AS seasons_count,
+    list_sort(list_distinct(list(team_name))) AS teams_played_for
+  FROM ps GROUP BY player_id)
+SELECT player_id, name, total_matches, total_goals, total_assists, total_minutes,
+  CAST(CASE WHEN r_n = 0 THEN NULL ELSE
+    (r_sum // (r_n * 10000)
+      + CASE WHEN 2 * (r_sum % (r_n * 10000)) > r_n * 10000 THEN 1
+             WHEN 2 * (r_sum % (r_n * 10000)) = r_n * 10000 THEN (r_sum // (r_n * 10000)) % 2 ELSE 0 END) / 100.0 END AS DOUBLE) AS avg_rating,
+  seasons_count, teams_played_for
+FROM career
+"""

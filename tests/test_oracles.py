@@ -174,3 +174,22 @@ def test_league_jobs_match_sql(spark, scale):
     for job, sql in ((queries.flatten_leagues, catalog.FLATTEN_LEAGUES_SQL), (queries.list_leagues, lookups.LIST_LEAGUES_SQL),
                      (queries.select_leagues, catalog.SELECT_LEAGUES_SQL)):
         assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_leaderboards_match_sql_from_the_raw_tables(spark, scale):
+    from matchframe.operators import players
+    from matchframe.plans import queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("match_payloads", "match_pages", "season_payloads"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+
+    def lists_as_tuples(rows):
+        return _norm([tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in rows])
+
+    for job, sql in ((queries.top_scorers, players.TOP_SCORERS_SQL), (queries.top_assists, players.TOP_ASSISTS_SQL),
+                     (queries.top_rated, players.TOP_RATED_SQL), (queries.player_career, players.PLAYER_CAREER_SQL)):
+        assert lists_as_tuples(job(spark, root).collect()) == lists_as_tuples(con.execute(sql).fetchall())
