@@ -802,6 +802,7 @@ cand AS (
       WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(e.p, '$.teamId'), '$'), ' \t\n\r') AS BIGINT)
     END AS team_id,
     json_extract_string(e.p, '$.teamName') AS team_name,
+    coalesce(TRY_CAST(json_extract(e.p, '$.isGoalkeeper') AS BOOLEAN), false) AS is_goalkeeper,
     CASE WHEN CASE json_type(json_extract(e.p, '$.teamId'))
       WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(e.p, '$.teamId'), '$') AS BIGINT)
       WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(e.p, '$.teamId'), '$') AS BIGINT)

@@ -381,3 +381,15 @@ SELECT player_id, name, total_matches, total_goals, total_assists, total_minutes
   seasons_count, teams_played_for
 FROM career
 """
+
+PLAYER_MATCH_LOG_SQL = APPEARANCE_CTES_SQL + r"""
+SELECT player_id, CAST(rank AS INTEGER) AS rank, match_id, league_season_key, goals, rating FROM (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY match_datetime_utc DESC NULLS LAST, match_id DESC) AS rank FROM ps)
+WHERE rank <= 50
+"""
+
+MATCH_PLAYER_STATS_SQL = APPEARANCE_CTES_SQL + r"""
+SELECT match_id, CAST(row_number() OVER (PARTITION BY match_id ORDER BY team_id ASC NULLS FIRST, player_id) AS INTEGER) AS rank,
+  player_id, team_id, goals, minutes_played
+FROM ps
+"""

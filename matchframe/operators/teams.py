@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.rounding import mean2
+from matchframe.operators.matches import APPEARANCE_CTES_SQL
 from matchframe.operators.players import _ranked, first, top_scorers, total
 
 
@@ -131,3 +132,23 @@ def team_form(matches: DataFrame, n: int = 5) -> DataFrame:
                     F.lit(0), lambda a, b: a + b).cast("bigint").alias("points"),
         F.size("r").alias("matches"),
     )
+
+
+# DuckDB statement over the landed tables that states the same result as
+# team_players (see APPEARANCE_CTES_SQL for how appearances are derived).
+TEAM_PLAYERS_SQL = APPEARANCE_CTES_SQL + r""",
+squad AS (
+  SELECT team_id, league_season_key, player_id, arg_min(name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS name, arg_min(is_goalkeeper, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS is_goalkeeper,
+    count(*) AS matches_played, CAST(sum(goals) AS BIGINT) AS total_goals, CAST(sum(assists) AS BIGINT) AS total_assists,
+    CAST(sum(minutes_played) AS BIGINT) AS total_minutes,
+    sum(CAST(round(rating * 1000000) AS BIGINT)) AS r_sum, count(rating) AS r_n
+  FROM ps GROUP BY ALL)
+SELECT team_id, league_season_key,
+  CAST(row_number() OVER (PARTITION BY team_id, league_season_key ORDER BY total_minutes DESC, player_id) AS INTEGER) AS rank,
+  player_id, name, is_goalkeeper, matches_played, total_goals, total_assists, total_minutes,
+  CAST(CASE WHEN r_n = 0 THEN NULL ELSE
+    (r_sum // (r_n * 10000)
+      + CASE WHEN 2 * (r_sum % (r_n * 10000)) > r_n * 10000 THEN 1
+             WHEN 2 * (r_sum % (r_n * 10000)) = r_n * 10000 THEN (r_sum // (r_n * 10000)) % 2 ELSE 0 END) / 100.0 END AS DOUBLE) AS avg_rating
+FROM squad
+"""

@@ -193,3 +193,19 @@ def test_leaderboards_match_sql_from_the_raw_tables(spark, scale):
     for job, sql in ((queries.top_scorers, players.TOP_SCORERS_SQL), (queries.top_assists, players.TOP_ASSISTS_SQL),
                      (queries.top_rated, players.TOP_RATED_SQL), (queries.player_career, players.PLAYER_CAREER_SQL)):
         assert lists_as_tuples(job(spark, root).collect()) == lists_as_tuples(con.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_appearance_lists_match_sql(spark, scale):
+    from matchframe.operators import players, teams
+    from matchframe.plans import queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("match_payloads", "match_pages", "season_payloads"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    for job, sql in ((queries.player_match_log, players.PLAYER_MATCH_LOG_SQL),
+                     (queries.match_player_stats, players.MATCH_PLAYER_STATS_SQL),
+                     (queries.team_players, teams.TEAM_PLAYERS_SQL)):
+        assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall())
