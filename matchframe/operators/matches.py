@@ -870,3 +870,76 @@ ps AS (
   SELECT l.*, c.kickoff AS match_datetime_utc,
     CASE WHEN c.league_id IS NOT NULL AND c.season_id IS NOT NULL THEN CAST(c.league_id AS VARCHAR) || '_' || c.season_id ELSE '' END AS league_season_key
   FROM latest l LEFT JOIN ctx c ON c.match_id = l.match_id)"""
+
+
+# DuckDB expressions that extend APPEARANCE_CTES_SQL to the stored matches
+# (``stored_matches``): card flags from the stat or the events, per-snapshot
+# totals, flags from the newest snapshot, the body from the newest snapshot
+# with valid appearances, context, and the match rules.
+MATCH_CTES_SQL = APPEARANCE_CTES_SQL + r""",
+events AS (
+  SELECT a.seq, CASE json_type(json_extract(ev.value, '$.playerId'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(ev.value, '$.playerId'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(ev.value, '$.playerId'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(ev.value, '$.playerId'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(ev.value, '$.playerId'), '$'), ' \t\n\r') AS BIGINT)
+    END AS pid,
+    json_extract_string(ev.value, '$.type') AS type, json_extract_string(ev.value, '$.card') AS card
+  FROM accepted a, json_each(json_extract(a.j, '$.content.matchFacts.events.events')) ev),
+ev_fold AS (
+  SELECT seq, pid,
+    count(*) FILTER (WHERE type IN ('Card', 'Yellow') AND card IN ('Yellow', 'YellowRed')) AS yellow_cards,
+    bool_or(type IN ('Card', 'Yellow') AND card IN ('YellowRed', 'Red')) AS red
+  FROM events WHERE pid IS NOT NULL GROUP BY ALL),
+card_texts AS (
+  SELECT seq, map_key, max(value) FILTER (WHERE stat_name = 'yellow_card') AS y_t, max(value) FILTER (WHERE stat_name = 'red_card') AS r_t
+  FROM (SELECT *, row_number() OVER (PARTITION BY seq, map_key, stat_name ORDER BY g DESC, k DESC) AS rn FROM texts)
+  WHERE rn = 1 GROUP BY ALL),
+entry_keys AS (SELECT seq, pos, map_key FROM entries),
+valid_cards AS (
+  SELECT v.*, (CASE WHEN c.y_t IS NULL OR c.y_t = '' OR lower(c.y_t) = 'false' THEN false
+         WHEN TRY_CAST(c.y_t AS DOUBLE) IS NOT NULL THEN TRY_CAST(c.y_t AS DOUBLE) <> 0 ELSE true END) OR coalesce(f.yellow_cards > 0, false) AS yellow_card,
+              (CASE WHEN c.r_t IS NULL OR c.r_t = '' OR lower(c.r_t) = 'false' THEN false
+         WHEN TRY_CAST(c.r_t AS DOUBLE) IS NOT NULL THEN TRY_CAST(c.r_t AS DOUBLE) <> 0 ELSE true END) OR coalesce(f.red, false) AS red_card
+  FROM valid v JOIN entry_keys k ON k.seq = v.seq AND k.pos = v.pos
+  LEFT JOIN card_texts c ON c.seq = v.seq AND c.map_key = k.map_key
+  LEFT JOIN ev_fold f ON f.seq = v.seq AND f.pid = v.player_id),
+snap_totals AS (
+  SELECT match_id, seq, count(*) AS n_valid, sum(goals) AS total_goals,
+         count(*) FILTER (WHERE yellow_card) AS total_yellow_cards, count(*) FILTER (WHERE red_card) AS total_red_cards
+  FROM valid_cards GROUP BY ALL),
+flags AS (
+  SELECT match_id, arg_max(coalesce(TRY_CAST(json_extract(j, '$.general.started') AS BOOLEAN), false), seq) AS started,
+         arg_max(coalesce(TRY_CAST(json_extract(j, '$.general.finished') AS BOOLEAN), false), seq) AS finished
+  FROM accepted GROUP BY match_id),
+merged AS (
+  SELECT b.match_id, c.league_id, c.season_id,
+    CASE WHEN c.league_id IS NOT NULL AND c.season_id IS NOT NULL THEN CAST(c.league_id AS VARCHAR) || '_' || c.season_id ELSE '' END AS league_season_key,
+    json_extract_string(b.j, '$.general.matchName') AS match_name, b.kickoff AS match_datetime_utc, f.started, f.finished,
+    b.home_id AS home_team_id, b.home_name AS home_team_name, CASE json_type(json_extract(b.j, '$.general.homeTeam.score'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(b.j, '$.general.homeTeam.score'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(b.j, '$.general.homeTeam.score'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(b.j, '$.general.homeTeam.score'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(b.j, '$.general.homeTeam.score'), '$'), ' \t\n\r') AS BIGINT)
+    END AS home_score,
+    b.away_id AS away_team_id, b.away_name AS away_team_name, CASE json_type(json_extract(b.j, '$.general.awayTeam.score'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(b.j, '$.general.awayTeam.score'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(b.j, '$.general.awayTeam.score'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(b.j, '$.general.awayTeam.score'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(b.j, '$.general.awayTeam.score'), '$'), ' \t\n\r') AS BIGINT)
+    END AS away_score,
+    CAST(coalesce(t.n_valid, 0) AS INTEGER) AS n_appearances, CAST(coalesce(t.total_goals, 0) AS BIGINT) AS total_goals,
+    CAST(coalesce(t.total_yellow_cards, 0) AS BIGINT) AS total_yellow_cards, CAST(coalesce(t.total_red_cards, 0) AS BIGINT) AS total_red_cards
+  FROM body b JOIN flags f ON f.match_id = b.match_id JOIN ctx c ON c.match_id = b.match_id
+  LEFT JOIN snap_totals t ON t.match_id = b.match_id AND t.seq = b.seq),
+stored_matches AS (
+  SELECT * FROM merged
+  WHERE coalesce(league_id >= 1, true) AND coalesce(home_team_id >= 1, true) AND coalesce(away_team_id >= 1, true)
+    AND coalesce(length(match_name) <= 300, true) AND coalesce(length(home_team_name) <= 200, true)
+    AND coalesce(length(away_team_name) <= 200, true)
+    AND coalesce(home_score BETWEEN 0 AND 50, true) AND coalesce(away_score BETWEEN 0 AND 50, true)
+    AND total_goals <= 50 AND total_yellow_cards <= 30 AND total_red_cards <= 10)"""
+
+BUILD_MATCHES_SQL = MATCH_CTES_SQL + """
+SELECT * FROM stored_matches
+"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.rounding import mean2
-from matchframe.operators.matches import APPEARANCE_CTES_SQL
-from matchframe.operators.players import _ranked, first, top_scorers, total
+from matchframe.operators.matches import APPEARANCE_CTES_SQL, DERIVE_TEAMS_SQL, MATCH_CTES_SQL
+from matchframe.operators.players import TOP_SCORERS_SQL, _ranked, first, top_scorers, total
 
 
 def team_players(ps: DataFrame) -> DataFrame:
@@ -152,3 +152,59 @@ SELECT team_id, league_season_key,
              WHEN 2 * (r_sum % (r_n * 10000)) = r_n * 10000 THEN (r_sum // (r_n * 10000)) % 2 ELSE 0 END) / 100.0 END AS DOUBLE) AS avg_rating
 FROM squad
 """
+
+
+# DuckDB statements over the landed tables that state the same results as
+# the team jobs: each stored match seen from both sides (MATCH_CTES_SQL).
+_TEAM_VIEWS_SQL = MATCH_CTES_SQL + r""",
+team_views AS (
+  SELECT match_id, league_season_key, match_datetime_utc, finished, home_team_id AS team_id, true AS is_home,
+         coalesce(home_score, 0) AS goals_for, coalesce(away_score, 0) AS goals_against FROM stored_matches WHERE home_team_id IS NOT NULL
+  UNION ALL
+  SELECT match_id, league_season_key, match_datetime_utc, finished, away_team_id, false,
+         coalesce(away_score, 0), coalesce(home_score, 0) FROM stored_matches WHERE away_team_id IS NOT NULL),
+records AS (
+  SELECT team_id, league_season_key, count(*) AS matches_played,
+    count(*) FILTER (WHERE goals_for > goals_against) AS wins, count(*) FILTER (WHERE goals_for = goals_against) AS draws,
+    count(*) FILTER (WHERE goals_for < goals_against) AS losses,
+    CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against
+  FROM team_views WHERE finished GROUP BY ALL)"""
+
+TEAM_SEASON_STATS_SQL = _TEAM_VIEWS_SQL + r"""
+SELECT team_id, league_season_key, matches_played, wins, draws, losses, goals_for, goals_against,
+  wins * 3 + draws AS points, goals_for - goals_against AS goal_difference
+FROM records
+"""
+
+LEAGUE_STANDINGS_SQL = _TEAM_VIEWS_SQL + r""",
+team_names AS (""" + DERIVE_TEAMS_SQL + r""")
+SELECT r.league_season_key,
+  CAST(row_number() OVER (PARTITION BY r.league_season_key ORDER BY r.wins * 3 + r.draws DESC, r.goals_for - r.goals_against DESC,
+                                                                      r.goals_for DESC, r.team_id) AS INTEGER) AS position,
+  r.team_id, coalesce(n.name, 'Unknown Team') AS team_name, r.matches_played, r.wins * 3 + r.draws AS points,
+  r.goals_for - r.goals_against AS goal_difference, r.goals_for
+FROM records r LEFT JOIN team_names n ON n.team_id = r.team_id
+"""
+
+TEAM_MATCHES_SQL = _TEAM_VIEWS_SQL + r"""
+SELECT team_id, CAST(rank AS INTEGER) AS rank, match_id, match_datetime_utc, is_home, finished FROM (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY match_datetime_utc DESC NULLS LAST, match_id DESC) AS rank FROM team_views)
+WHERE rank <= 20
+"""
+
+TEAM_RECENT_RESULTS_SQL = _TEAM_VIEWS_SQL + r"""
+SELECT team_id, CAST(rank AS INTEGER) AS rank, match_id,
+  CASE WHEN goals_for > goals_against THEN 'W' WHEN goals_for = goals_against THEN 'D' ELSE 'L' END AS result FROM (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY match_datetime_utc DESC NULLS LAST, match_id DESC) AS rank
+  FROM team_views WHERE finished)
+WHERE rank <= 10
+"""
+
+SEASON_TOTALS_SQL = MATCH_CTES_SQL + r""",
+top1 AS (SELECT league_season_key, player_id, total_goals FROM (""" + TOP_SCORERS_SQL + r""") WHERE rank = 1),
+goals AS (
+  SELECT league_season_key, CAST(coalesce(sum(CASE WHEN finished THEN coalesce(home_score, 0) + coalesce(away_score, 0) END), 0) AS BIGINT) AS total_goals
+  FROM stored_matches WHERE league_season_key <> '' GROUP BY ALL)
+SELECT g.league_season_key, g.total_goals, t.player_id AS top_player_id, t.total_goals AS top_goals
+FROM goals g LEFT JOIN top1 t ON t.league_season_key = g.league_season_key
+"""

@@ -209,3 +209,22 @@ def test_appearance_lists_match_sql(spark, scale):
                      (queries.match_player_stats, players.MATCH_PLAYER_STATS_SQL),
                      (queries.team_players, teams.TEAM_PLAYERS_SQL)):
         assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_match_and_team_jobs_match_sql(spark, scale):
+    from matchframe.operators import matches, teams
+    from matchframe.plans import queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("match_payloads", "match_pages", "season_payloads"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    for job, sql in ((queries.build_matches, matches.BUILD_MATCHES_SQL),
+                     (queries.team_season_stats, teams.TEAM_SEASON_STATS_SQL),
+                     (queries.league_standings, teams.LEAGUE_STANDINGS_SQL),
+                     (queries.season_totals, teams.SEASON_TOTALS_SQL),
+                     (queries.team_matches, teams.TEAM_MATCHES_SQL),
+                     (queries.team_recent_results, teams.TEAM_RECENT_RESULTS_SQL)):
+        assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
