@@ -367,7 +367,7 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 # --- loads into a store ----------------------------------------------------
 #
 # Load queries write into a fresh store folder under the session's checkpoint
-# folder and return what the contract of the load asks for, read back from
+# folder and return what the load reports, read back from
 # the written tables.
 
 

@@ -1,4 +1,8 @@
-"""Shared Spark session and helpers that build small landed tables in memory."""
+"""Shared Spark session and helpers that build small landed tables in memory.
+
+Every payload, page, name and id the helpers and tests build is made up for the
+tests, including the deliberately broken bodies.
+"""
 
 from __future__ import annotations
 
