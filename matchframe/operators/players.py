@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.ids import strict_id
 from matchframe.functions.rounding import mean2, round2_ratio
-from matchframe.operators.matches import APPEARANCE_CTES_SQL
+from matchframe.operators.matches import APPEARANCE_CTES_SQL, MATCH_CTES_SQL
 from matchframe.operators.quality import errors_of
 
 def order_key() -> Column:
@@ -393,3 +393,50 @@ SELECT match_id, CAST(row_number() OVER (PARTITION BY match_id ORDER BY team_id
   player_id, team_id, goals, minutes_played
 FROM ps
 """
+
+# DuckDB statements that state the same results as player_season_summary and
+# compare_players (every player): appearances carry the card flags of
+# MATCH_CTES_SQL; per-90 rates are rounded half-even on the exact ratio.
+PLAYER_SEASON_SUMMARY_SQL = MATCH_CTES_SQL + r""",
+latest_cards AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id, match_id ORDER BY seq DESC, pos DESC) AS rn FROM valid_cards)
+  WHERE rn = 1),
+ps_cards AS (
+  SELECT l.*, c.kickoff AS match_datetime_utc,
+    CASE WHEN c.league_id IS NOT NULL AND c.season_id IS NOT NULL THEN CAST(c.league_id AS VARCHAR) || '_' || c.season_id ELSE '' END AS league_season_key
+  FROM latest_cards l LEFT JOIN ctx c ON c.match_id = l.match_id),
+per AS (
+  SELECT player_id, league_season_key, arg_min(name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS name, arg_max(team_name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS team_name, count(*) AS matches_played,
+    CAST(sum(goals) AS BIGINT) AS total_goals, CAST(sum(assists) AS BIGINT) AS total_assists, CAST(sum(minutes_played) AS BIGINT) AS total_minutes,
+    sum(CAST(round(rating * 1000000) AS BIGINT)) AS r_sum, count(rating) AS r_n,
+    count(*) FILTER (WHERE yellow_card) AS yellow_cards, count(*) FILTER (WHERE red_card) AS red_cards
+  FROM ps_cards GROUP BY player_id, league_season_key)
+SELECT player_id, league_season_key, name, team_name, matches_played, total_goals, total_assists, total_minutes, CAST(CASE WHEN r_n = 0 THEN NULL ELSE ((r_sum) // (r_n * 10000) + CASE WHEN 2 * ((r_sum) % (r_n * 10000)) > (r_n * 10000) THEN 1
+             WHEN 2 * ((r_sum) % (r_n * 10000)) = (r_n * 10000) THEN ((r_sum) // (r_n * 10000)) % 2 ELSE 0 END) / 100.0 END AS DOUBLE) AS avg_rating,
+  yellow_cards, red_cards
+FROM per
+"""
+
+COMPARE_PLAYERS_SQL = MATCH_CTES_SQL + r""",
+latest_cards AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id, match_id ORDER BY seq DESC, pos DESC) AS rn FROM valid_cards)
+  WHERE rn = 1),
+ps_cards AS (
+  SELECT l.*, c.kickoff AS match_datetime_utc,
+    CASE WHEN c.league_id IS NOT NULL AND c.season_id IS NOT NULL THEN CAST(c.league_id AS VARCHAR) || '_' || c.season_id ELSE '' END AS league_season_key
+  FROM latest_cards l LEFT JOIN ctx c ON c.match_id = l.match_id),
+per AS (
+  SELECT player_id, arg_min(name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS name, arg_max(team_name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS team_name, count(*) AS matches_played,
+    CAST(sum(goals) AS BIGINT) AS total_goals, CAST(sum(assists) AS BIGINT) AS total_assists, CAST(sum(minutes_played) AS BIGINT) AS total_minutes,
+    sum(CAST(round(rating * 1000000) AS BIGINT)) AS r_sum, count(rating) AS r_n,
+    count(*) FILTER (WHERE yellow_card) AS yellow_cards, count(*) FILTER (WHERE red_card) AS red_cards
+  FROM ps_cards GROUP BY player_id)
+SELECT player_id, name, team_name, matches_played, total_goals, total_assists, total_minutes, CAST(CASE WHEN r_n = 0 THEN NULL ELSE ((r_sum) // (r_n * 10000) + CASE WHEN 2 * ((r_sum) % (r_n * 10000)) > (r_n * 10000) THEN 1
+             WHEN 2 * ((r_sum) % (r_n * 10000)) = (r_n * 10000) THEN ((r_sum) // (r_n * 10000)) % 2 ELSE 0 END) / 100.0 END AS DOUBLE) AS avg_rating,
+  yellow_cards, red_cards,
+  CAST(((CAST(total_goals AS HUGEINT) * 9000) // (greatest(total_minutes, 1)) + CASE WHEN 2 * ((CAST(total_goals AS HUGEINT) * 9000) % (greatest(total_minutes, 1))) > (greatest(total_minutes, 1)) THEN 1
+             WHEN 2 * ((CAST(total_goals AS HUGEINT) * 9000) % (greatest(total_minutes, 1))) = (greatest(total_minutes, 1)) THEN ((CAST(total_goals AS HUGEINT) * 9000) // (greatest(total_minutes, 1))) % 2 ELSE 0 END) / 100.0 AS DOUBLE) AS goals_per_90,
+  CAST(((CAST(total_assists AS HUGEINT) * 9000) // (greatest(total_minutes, 1)) + CASE WHEN 2 * ((CAST(total_assists AS HUGEINT) * 9000) % (greatest(total_minutes, 1))) > (greatest(total_minutes, 1)) THEN 1
+             WHEN 2 * ((CAST(total_assists AS HUGEINT) * 9000) % (greatest(total_minutes, 1))) = (greatest(total_minutes, 1)) THEN ((CAST(total_assists AS HUGEINT) * 9000) // (greatest(total_minutes, 1))) % 2 ELSE 0 END) / 100.0 AS DOUBLE) AS assists_per_90
+FROM per
+"""
