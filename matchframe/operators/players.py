@@ -440,3 +440,65 @@ SELECT player_id, name, team_name, matches_played, total_goals, total_assists, t
              WHEN 2 * ((CAST(total_assists AS HUGEINT) * 9000) % (greatest(total_minutes, 1))) = (greatest(total_minutes, 1)) THEN ((CAST(total_assists AS HUGEINT) * 9000) // (greatest(total_minutes, 1))) % 2 ELSE 0 END) / 100.0 AS DOUBLE) AS assists_per_90
 FROM per
 """
+
+# DuckDB statements that state the same results as player_form, build_profiles
+# (the profile mean includes ratings of 0 and reads a mean of 0 as null; the
+# rating rule of the profile checks is applied) and career_leaders.
+PLAYER_FORM_SQL = MATCH_CTES_SQL + r""",
+latest_cards AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id, match_id ORDER BY seq DESC, pos DESC) AS rn FROM valid_cards)
+  WHERE rn = 1),
+ps_cards AS (
+  SELECT l.*, c.kickoff AS match_datetime_utc,
+    CASE WHEN c.league_id IS NOT NULL AND c.season_id IS NOT NULL THEN CAST(c.league_id AS VARCHAR) || '_' || c.season_id ELSE '' END AS league_season_key
+  FROM latest_cards l LEFT JOIN ctx c ON c.match_id = l.match_id)
+SELECT player_id, CAST(rank AS INTEGER) AS rank, match_id, match_datetime_utc, opponent_team_name, is_home, goals, assists, rating,
+  minutes_played, yellow_card, red_card
+FROM (SELECT p.*, coalesce(p.team_id = h.home_id, false) AS is_home,
+        row_number() OVER (PARTITION BY p.player_id ORDER BY p.match_datetime_utc DESC NULLS LAST, p.match_id DESC) AS rank
+      FROM ps_cards p JOIN hdr h ON h.seq = p.seq)
+WHERE rank <= 5
+"""
+
+BUILD_PROFILES_SQL = MATCH_CTES_SQL + r""",
+latest_cards AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id, match_id ORDER BY seq DESC, pos DESC) AS rn FROM valid_cards)
+  WHERE rn = 1),
+ps_cards AS (
+  SELECT l.*, c.kickoff AS match_datetime_utc,
+    CASE WHEN c.league_id IS NOT NULL AND c.season_id IS NOT NULL THEN CAST(c.league_id AS VARCHAR) || '_' || c.season_id ELSE '' END AS league_season_key
+  FROM latest_cards l LEFT JOIN ctx c ON c.match_id = l.match_id),
+prof AS (
+  SELECT player_id, arg_min(name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS name, arg_min(is_goalkeeper, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS is_goalkeeper,
+    arg_max(team_id, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS current_team_id, arg_max(team_name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS current_team_name,
+    count(*) AS total_matches, CAST(sum(goals) AS BIGINT) AS total_goals, CAST(sum(assists) AS BIGINT) AS total_assists,
+    CAST(sum(minutes_played) AS BIGINT) AS total_minutes,
+    sum(CAST(round(rating * 1000000) AS BIGINT)) AS r_sum, count(rating) AS r_n,
+    CAST(count(DISTINCT CASE WHEN league_season_key <> '' THEN league_season_key END) AS INTEGER) AS n_seasons
+  FROM ps_cards GROUP BY player_id)
+SELECT player_id, name, is_goalkeeper, current_team_id, current_team_name, total_matches, total_goals, total_assists, total_minutes,
+  CAST(nullif(CASE WHEN r_n = 0 THEN NULL ELSE ((r_sum) // (r_n * 10000) + CASE WHEN 2 * ((r_sum) % (r_n * 10000)) > (r_n * 10000) THEN 1
+             WHEN 2 * ((r_sum) % (r_n * 10000)) = (r_n * 10000) THEN ((r_sum) // (r_n * 10000)) % 2 ELSE 0 END) / 100.0 END, 0) AS DOUBLE) AS avg_rating, n_seasons
+FROM prof
+WHERE r_n = 0 OR CASE WHEN r_n = 0 THEN NULL ELSE r_sum / r_n END BETWEEN 0 AND 10000000
+"""
+
+CAREER_LEADERS_SQL = MATCH_CTES_SQL + r""",
+latest_cards AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id, match_id ORDER BY seq DESC, pos DESC) AS rn FROM valid_cards)
+  WHERE rn = 1),
+ps_cards AS (
+  SELECT l.*, c.kickoff AS match_datetime_utc,
+    CASE WHEN c.league_id IS NOT NULL AND c.season_id IS NOT NULL THEN CAST(c.league_id AS VARCHAR) || '_' || c.season_id ELSE '' END AS league_season_key
+  FROM latest_cards l LEFT JOIN ctx c ON c.match_id = l.match_id),
+prof AS (
+  SELECT player_id, arg_min(name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS name, arg_min(is_goalkeeper, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS is_goalkeeper,
+    arg_max(team_id, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS current_team_id, arg_max(team_name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS current_team_name,
+    count(*) AS total_matches, CAST(sum(goals) AS BIGINT) AS total_goals, CAST(sum(assists) AS BIGINT) AS total_assists,
+    CAST(sum(minutes_played) AS BIGINT) AS total_minutes,
+    sum(CAST(round(rating * 1000000) AS BIGINT)) AS r_sum, count(rating) AS r_n,
+    CAST(count(DISTINCT CASE WHEN league_season_key <> '' THEN league_season_key END) AS INTEGER) AS n_seasons
+  FROM ps_cards GROUP BY player_id)
+SELECT CAST(row_number() OVER (ORDER BY total_goals DESC, player_id) AS INTEGER) AS rank, player_id, name, total_goals
+FROM prof ORDER BY total_goals DESC, player_id LIMIT 20
+"""

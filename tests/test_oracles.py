@@ -242,3 +242,18 @@ def test_player_summaries_match_sql(spark, scale):
     for job, sql in ((queries.player_season_summary, players.PLAYER_SEASON_SUMMARY_SQL),
                      (queries.compare_players, players.COMPARE_PLAYERS_SQL)):
         assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profiles_and_form_match_sql(spark, scale):
+    from matchframe.operators import players
+    from matchframe.plans import queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("match_payloads", "match_pages", "season_payloads"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    for job, sql in ((queries.player_form, players.PLAYER_FORM_SQL), (queries.build_profiles, players.BUILD_PROFILES_SQL),
+                     (queries.career_leaders, players.CAREER_LEADERS_SQL)):
+        assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
