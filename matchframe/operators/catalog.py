@@ -309,3 +309,15 @@ chosen AS (
   SELECT league_id, min((b, coalesce(group_pos, -1), pos)) AS o FROM newest WHERE league_id >= 1 GROUP BY league_id)
 SELECT CAST(row_number() OVER (ORDER BY o, league_id) AS INTEGER) AS rank, league_id FROM chosen
 """
+
+
+# DuckDB statement that states the same result as latest_seasons.
+LATEST_SEASONS_SQL = _SEASON_CTES + r""",
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league_id ORDER BY seq DESC) AS rn FROM parsed WHERE league_id IS NOT NULL)
+  WHERE rn = 1),
+listed AS (
+  SELECT league_id, coalesce(json_extract_string(body, '$.allAvailableSeasons[*]'), []) AS seasons FROM newest)
+SELECT league_id, CAST(pos AS INTEGER) AS pos, replace(seasons[pos + 1], '/', '-') AS season_id, pos = 0 AS is_current
+FROM (SELECT *, unnest(range(CAST(least(len(seasons), 10) AS BIGINT))) AS pos FROM listed)
+"""

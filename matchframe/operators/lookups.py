@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.ids import strict_id
-from matchframe.operators.catalog import CATALOG_CTES_SQL
+from matchframe.operators.catalog import BUILD_SEASONS_SQL, CATALOG_CTES_SQL
+from matchframe.operators.matches import MATCH_CTES_SQL
 from matchframe.operators.players import _ranked, _top_n_global
 
 
@@ -136,3 +137,30 @@ def seasons_across_leagues(seasons: DataFrame, season_id: str) -> DataFrame:
 LIST_LEAGUES_SQL = CATALOG_CTES_SQL + r"""
 SELECT CAST(row_number() OVER (ORDER BY name, league_id) AS INTEGER) AS rank, league_id, name, category FROM valid
 """
+
+
+# DuckDB statements that state the same results as league_seasons,
+# recent_matches (seven days before the newest fetch, top twenty) and
+# season_matches (first page of the league season holding most matches).
+LEAGUE_SEASONS_SQL = "WITH seasons AS (" + BUILD_SEASONS_SQL + r""")
+SELECT league_id, CAST(row_number() OVER (PARTITION BY league_id ORDER BY season_id DESC) AS INTEGER) AS rank, season_id, league_season_key
+FROM seasons
+"""
+
+RECENT_MATCHES_SQL = MATCH_CTES_SQL + r"""
+SELECT CAST(row_number() OVER (ORDER BY match_datetime_utc DESC, match_id DESC) AS INTEGER) AS rank,
+  match_id, match_datetime_utc, league_id, match_name, finished
+FROM stored_matches, as_of
+WHERE match_datetime_utc >= as_of.t - INTERVAL 7 DAY
+ORDER BY match_datetime_utc DESC, match_id DESC LIMIT 20
+"""
+
+SEASON_MATCHES_SQL = MATCH_CTES_SQL + r""",
+busiest AS (
+  SELECT league_id, season_id FROM stored_matches WHERE league_id IS NOT NULL
+  GROUP BY ALL ORDER BY count(*) DESC, league_id, season_id LIMIT 1)
+SELECT CAST(rank AS INTEGER) AS rank, match_id, match_datetime_utc, match_name, finished FROM (
+  SELECT m.*, row_number() OVER (ORDER BY m.match_datetime_utc DESC NULLS LAST, m.match_id DESC) AS rank
+  FROM stored_matches m JOIN busiest b ON b.league_id = m.league_id AND b.season_id = m.season_id)
+WHERE rank <= 100
+"""

@@ -943,3 +943,72 @@ stored_matches AS (
 BUILD_MATCHES_SQL = MATCH_CTES_SQL + """
 SELECT * FROM stored_matches
 """
+
+
+# DuckDB statement that states the same result as simplify_stats: stat groups
+# in order, the label when the key is empty, the later duplicate winning, and
+# value text by stat type.
+SIMPLIFY_STATS_SQL = r"""
+WITH api AS (
+  SELECT DISTINCT seq, source, body AS j FROM match_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.general') = 'OBJECT'),
+pg AS (
+  SELECT DISTINCT seq, 'page' AS source,
+    nullif(regexp_extract(html, '<script id="__NEXT_DATA__" type="application/json">([^\n]*?)</script>', 1), '') AS payload
+  FROM match_pages),
+pages AS (
+  SELECT seq, source, json_extract(payload, '$.props.pageProps') AS j FROM pg
+  WHERE json_valid(payload) AND json_type(payload, '$.props.pageProps.general') = 'OBJECT'),
+snaps AS (SELECT * FROM api UNION ALL SELECT * FROM pages),
+accepted AS (
+  SELECT seq, j FROM snaps
+  WHERE CASE json_type(json_extract(j, '$.general.matchId'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.matchId'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(j, '$.general.matchId'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(j, '$.general.matchId'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(j, '$.general.matchId'), '$'), ' \t\n\r') AS BIGINT)
+    END >= 1
+    AND coalesce(TRY_CAST(json_extract(j, '$.general.started') AS BOOLEAN), false)),
+entries AS (
+  SELECT DISTINCT a.seq, CASE json_type(json_extract(a.j, '$.general.matchId'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(a.j, '$.general.matchId'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(a.j, '$.general.matchId'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(a.j, '$.general.matchId'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(a.j, '$.general.matchId'), '$'), ' \t\n\r') AS BIGINT)
+    END AS match_id, e.key AS map_key, e.value AS p
+  FROM accepted a, json_each(json_extract(a.j, '$.content.playerStats')) e),
+groups AS (
+  SELECT seq, map_key, g, json_extract(p, '$.stats[' || g || ']') AS grp
+  FROM (SELECT *, unnest(range(CAST(CASE WHEN json_type(p, '$.stats') = 'ARRAY' THEN json_array_length(p, '$.stats') ELSE 0 END AS BIGINT))) AS g
+        FROM entries)),
+items AS (
+  SELECT seq, map_key, g, s.id AS k,
+    CASE WHEN json_extract_string(s.value, '$.key') IS NULL OR json_extract_string(s.value, '$.key') = '' THEN s.key
+         ELSE json_extract_string(s.value, '$.key') END AS stat_name,
+    json_extract_string(s.value, '$.stat.type') AS stat_type,
+    json_extract(s.value, '$.stat.value') AS v,
+    json_extract(s.value, '$.stat.total') AS t
+  FROM groups, json_each(json_extract(grp, '$.stats')) s
+  WHERE json_type(grp, '$.stats') = 'OBJECT'),
+texts AS (
+  SELECT seq, map_key, g, k, stat_name,
+    CASE
+      WHEN stat_type IN ('fractionWithPercentage', 'distanceWithPercentage') THEN
+        CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN NULL
+             WHEN TRY_CAST(json_extract_string(t, '$') AS DOUBLE) > 0 THEN
+               json_extract_string(v, '$') || '/' || json_extract_string(t, '$') || ' ('
+               || printf('%.1f', TRY_CAST(json_extract_string(v, '$') AS DOUBLE) / TRY_CAST(json_extract_string(t, '$') AS DOUBLE) * 100) || '%)'
+             ELSE json_extract_string(v, '$') || '/N/A' END
+      WHEN stat_type = 'boolean' THEN
+        CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN 'false'
+             WHEN json_type(v) = 'BOOLEAN' THEN CASE WHEN CAST(v AS BOOLEAN) THEN 'true' ELSE 'false' END
+             WHEN json_type(v) = 'VARCHAR' THEN CASE WHEN length(json_extract_string(v, '$')) > 0 THEN 'true' ELSE 'false' END
+             WHEN json_type(v) IN ('OBJECT', 'ARRAY') THEN 'true'
+             ELSE CASE WHEN coalesce(TRY_CAST(json_extract_string(v, '$') AS DOUBLE) <> 0, true) THEN 'true' ELSE 'false' END END
+      ELSE CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN NULL ELSE json_extract_string(v, '$') END
+    END AS value
+  FROM items)
+SELECT seq, map_key, stat_name, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY seq, map_key, stat_name ORDER BY g DESC, k DESC) AS rn FROM texts)
+WHERE rn = 1
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.rounding import mean2
+from matchframe.operators.catalog import FLATTEN_LEAGUES_SQL
 from matchframe.operators.matches import APPEARANCE_CTES_SQL, DERIVE_TEAMS_SQL, MATCH_CTES_SQL
 from matchframe.operators.players import TOP_SCORERS_SQL, _ranked, first, top_scorers, total
 
@@ -208,3 +209,12 @@ goals AS (
 SELECT g.league_season_key, g.total_goals, t.player_id AS top_player_id, t.total_goals AS top_goals
 FROM goals g LEFT JOIN top1 t ON t.league_season_key = g.league_season_key
 """
+
+TEAM_LEAGUES_SQL = MATCH_CTES_SQL + r""",
+names AS (""" + FLATTEN_LEAGUES_SQL + r"""),
+pairs AS (
+  SELECT DISTINCT team_id, league_id FROM (
+    SELECT home_team_id AS team_id, league_id FROM stored_matches UNION ALL SELECT away_team_id, league_id FROM stored_matches)
+  WHERE team_id IS NOT NULL AND league_id IS NOT NULL)
+SELECT p.team_id, p.league_id, n.name AS league_name FROM pairs p LEFT JOIN names n ON n.league_id = p.league_id
+"""

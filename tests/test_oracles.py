@@ -257,3 +257,19 @@ def test_profiles_and_form_match_sql(spark, scale):
     for job, sql in ((queries.player_form, players.PLAYER_FORM_SQL), (queries.build_profiles, players.BUILD_PROFILES_SQL),
                      (queries.career_leaders, players.CAREER_LEADERS_SQL)):
         assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lists_and_stats_match_sql(spark, scale):
+    from matchframe.operators import lookups, matches, teams
+    from matchframe.plans import queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("match_payloads", "match_pages", "season_payloads", "league_catalog"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    for job, sql in ((queries.latest_seasons, catalog.LATEST_SEASONS_SQL), (queries.league_seasons, lookups.LEAGUE_SEASONS_SQL),
+                     (queries.recent_matches, lookups.RECENT_MATCHES_SQL), (queries.season_matches, lookups.SEASON_MATCHES_SQL),
+                     (queries.team_leagues, teams.TEAM_LEAGUES_SQL), (queries.simplify_stats, matches.SIMPLIFY_STATS_SQL)):
+        assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
