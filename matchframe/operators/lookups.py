@@ -164,3 +164,13 @@ SELECT CAST(rank AS INTEGER) AS rank, match_id, match_datetime_utc, match_name,
   FROM stored_matches m JOIN busiest b ON b.league_id = m.league_id AND b.season_id = m.season_id)
 WHERE rank <= 100
 """
+
+# DuckDB statement that states the same result as matches_with_player for the
+# player with most stored appearances.
+MATCHES_WITH_PLAYER_SQL = MATCH_CTES_SQL + r""",
+busiest AS (SELECT player_id FROM ps GROUP BY player_id ORDER BY count(*) DESC, player_id LIMIT 1)
+SELECT DISTINCT v.match_id
+FROM valid v JOIN body b ON b.match_id = v.match_id AND b.seq = v.seq
+JOIN busiest p ON p.player_id = v.player_id
+JOIN stored_matches s ON s.match_id = v.match_id
+"""

@@ -1012,3 +1012,11 @@ SELECT seq, map_key, stat_name, value FROM (
   SELECT *, row_number() OVER (PARTITION BY seq, map_key, stat_name ORDER BY g DESC, k DESC) AS rn FROM texts)
 WHERE rn = 1
 """
+
+# DuckDB statement that states the same result as parse_kickoffs.
+PARSE_KICKOFFS_SQL = MATCH_CTES_SQL + r"""
+SELECT h.seq, json_extract_string(h.j, '$.general.matchTimeUTCDate') AS kickoff_text, h.kickoff AS match_datetime_utc,
+  CAST(CASE WHEN month(coalesce(h.kickoff, as_of.t)) >= 8 THEN year(coalesce(h.kickoff, as_of.t)) ELSE year(coalesce(h.kickoff, as_of.t)) - 1 END AS VARCHAR) || '-' ||
+    CAST(CASE WHEN month(coalesce(h.kickoff, as_of.t)) >= 8 THEN year(coalesce(h.kickoff, as_of.t)) + 1 ELSE year(coalesce(h.kickoff, as_of.t)) END AS VARCHAR) AS season_id
+FROM accepted h, as_of
+"""

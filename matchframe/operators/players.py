@@ -502,3 +502,22 @@ prof AS (
 SELECT CAST(row_number() OVER (ORDER BY total_goals DESC, player_id) AS INTEGER) AS rank, player_id, name, total_goals
 FROM prof ORDER BY total_goals DESC, player_id LIMIT 20
 """
+
+# DuckDB statement that states the same result as card_leaders.
+CARD_LEADERS_SQL = MATCH_CTES_SQL + r""",
+latest_cards AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id, match_id ORDER BY seq DESC, pos DESC) AS rn FROM valid_cards)
+  WHERE rn = 1),
+ps_cards AS (
+  SELECT l.*, c.kickoff AS match_datetime_utc,
+    CASE WHEN c.league_id IS NOT NULL AND c.season_id IS NOT NULL THEN CAST(c.league_id AS VARCHAR) || '_' || c.season_id ELSE '' END AS league_season_key
+  FROM latest_cards l LEFT JOIN ctx c ON c.match_id = l.match_id),
+booked AS (
+  SELECT league_season_key, player_id, arg_min(name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS name, arg_max(team_name, (match_datetime_utc IS NOT NULL, match_datetime_utc, match_id)) AS team_name,
+    count(*) FILTER (WHERE yellow_card) AS yellow_cards, count(*) FILTER (WHERE red_card) AS red_cards, count(*) AS matches_played
+  FROM ps_cards WHERE league_season_key <> '' GROUP BY ALL)
+SELECT league_season_key, CAST(rank AS INTEGER) AS rank, player_id, name, team_name, yellow_cards, red_cards, matches_played FROM (
+  SELECT *, row_number() OVER (PARTITION BY league_season_key ORDER BY yellow_cards DESC, red_cards DESC, player_id) AS rank
+  FROM booked WHERE yellow_cards > 0 OR red_cards > 0)
+WHERE rank <= 20
+"""

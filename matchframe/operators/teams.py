@@ -218,3 +218,14 @@ pairs AS (
   WHERE team_id IS NOT NULL AND league_id IS NOT NULL)
 SELECT p.team_id, p.league_id, n.name AS league_name FROM pairs p LEFT JOIN names n ON n.league_id = p.league_id
 """
+
+# DuckDB statement that states the same result as team_form.
+TEAM_FORM_SQL = _TEAM_VIEWS_SQL + r""",
+recent AS (
+  SELECT team_id, CASE WHEN goals_for > goals_against THEN 'W' WHEN goals_for = goals_against THEN 'D' ELSE 'L' END AS result,
+    row_number() OVER (PARTITION BY team_id ORDER BY match_datetime_utc DESC NULLS LAST, match_id DESC) AS rank
+  FROM team_views WHERE finished)
+SELECT team_id, string_agg(result, '' ORDER BY rank DESC) AS form,
+  CAST(sum(CASE result WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END) AS BIGINT) AS points, CAST(count(*) AS INTEGER) AS matches
+FROM recent WHERE rank <= 5 GROUP BY team_id
+"""

@@ -17,7 +17,9 @@ from matchframe.functions.ids import strict_id
 from matchframe.operators import catalog, ledger, listings, players, quality
 from matchframe.operators import matches as M
 from matchframe.plans.landing import Landing
-from matchframe.sinks.store import Store, union_all
+from matchframe.operators.catalog import BUILD_SEASONS_SQL, FLATTEN_LEAGUES_SQL
+from matchframe.operators.matches import BUILD_MATCHES_SQL, DERIVE_TEAMS_SQL
+from matchframe.sinks.store import UPSERT_PLAYER_STATS_SQL, Store, union_all
 from matchframe.sinks.tables import read_or_empty, stage
 from matchframe.sources import landed
 
@@ -399,3 +401,16 @@ def run_summary(report: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == "failed").alias("failed"),
     )
     return totals.withColumn("run_failed", F.col("failed") > F.col("processed"))
+
+
+# DuckDB statement that states the same result as table_counts.
+TABLE_COUNTS_SQL = (
+    r"""
+SELECT 'leagues' AS table_name, count(*) AS n_rows FROM (""" + FLATTEN_LEAGUES_SQL + r""")
+UNION ALL SELECT 'seasons', count(*) FROM (""" + BUILD_SEASONS_SQL + r""")
+UNION ALL SELECT 'matches', count(*) FROM (""" + BUILD_MATCHES_SQL + r""")
+UNION ALL SELECT 'player_stats', count(*) FROM (""" + UPSERT_PLAYER_STATS_SQL + r""")
+UNION ALL SELECT 'teams', count(*) FROM (""" + DERIVE_TEAMS_SQL + r""")
+UNION ALL SELECT 'players', count(DISTINCT player_id) FROM (""" + UPSERT_PLAYER_STATS_SQL + r""")
+"""
+)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import matches as M
 from matchframe.operators import quality
+from matchframe.operators.matches import MATCH_CTES_SQL
 from matchframe.sinks.tables import overwrite, read_or_empty, rewrite_partitions, stage
 
 PARTITION = ["league_id", "season_id"]
@@ -137,3 +138,21 @@ class Store:
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB statements that state what one full load into an empty store leaves:
+# the stored appearances (upsert_player_stats) and, per stored match, what the
+# empty-payload guard kept (safe_merge_matches).
+UPSERT_PLAYER_STATS_SQL = MATCH_CTES_SQL + r"""
+SELECT player_id, match_id, goals, minutes_played, rating FROM ps
+"""
+
+SAFE_MERGE_MATCHES_SQL = MATCH_CTES_SQL + r""",
+flag_has AS (
+  SELECT a.match_id, arg_max(coalesce(n.n, 0) > 0, a.seq) AS has
+  FROM accepted a LEFT JOIN n_valid n ON n.match_id = a.match_id AND n.seq = a.seq GROUP BY a.match_id)
+SELECT s.match_id, NOT f.has AND b.has AS guarded,
+  CAST(CASE WHEN NOT f.has AND b.has THEN s.n_appearances ELSE 0 END AS BIGINT) AS skipped,
+  s.n_appearances, s.started, s.finished
+FROM stored_matches s JOIN flag_has f ON f.match_id = s.match_id JOIN body b ON b.match_id = s.match_id
+"""

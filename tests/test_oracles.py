@@ -273,3 +273,21 @@ def test_lists_and_stats_match_sql(spark, scale):
                      (queries.recent_matches, lookups.RECENT_MATCHES_SQL), (queries.season_matches, lookups.SEASON_MATCHES_SQL),
                      (queries.team_leagues, teams.TEAM_LEAGUES_SQL), (queries.simplify_stats, matches.SIMPLIFY_STATS_SQL)):
         assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_loads_and_small_reports_match_sql(spark, scale):
+    from matchframe.operators import lookups, matches, players, teams
+    from matchframe.plans import jobs, queries
+    from matchframe.sinks import store
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("match_payloads", "match_pages", "season_payloads", "league_catalog"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    for job, sql in ((queries.parse_kickoffs, matches.PARSE_KICKOFFS_SQL), (queries.upsert_player_stats, store.UPSERT_PLAYER_STATS_SQL),
+                     (queries.safe_merge_matches, store.SAFE_MERGE_MATCHES_SQL), (queries.card_leaders, players.CARD_LEADERS_SQL),
+                     (queries.team_form, teams.TEAM_FORM_SQL), (queries.matches_with_player, lookups.MATCHES_WITH_PLAYER_SQL),
+                     (queries.table_counts, jobs.TABLE_COUNTS_SQL)):
+        assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
