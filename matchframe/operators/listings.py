@@ -199,3 +199,21 @@ SELECT listing_date, league_id, coalesce(json_extract_string(lg, '$.name'), 'Unk
   CAST(CASE WHEN json_type(lg, '$.matches') = 'ARRAY' THEN json_array_length(lg, '$.matches') ELSE 0 END AS BIGINT) AS n_matches
 FROM last_entry WHERE rn = 1
 """
+
+# DuckDB statement that states the same result as busiest_leagues.
+BUSIEST_LEAGUES_SQL = _LISTING_CTES + r""",
+entries AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_date, match_id ORDER BY seq DESC, lpos DESC, mpos DESC) AS rn
+  FROM rows WHERE match_id >= 1) WHERE rn = 1),
+per AS (
+  SELECT listing_date, league_id, count(*) AS matches, arg_max(league_name, (seq, lpos, mpos)) AS league_name
+  FROM entries GROUP BY ALL),
+newest_pos AS (
+  SELECT s.listing_date, s.league_id, min(s.lpos) AS first_pos
+  FROM strict_lg s JOIN (SELECT listing_date, max(seq) AS seq FROM caps GROUP BY 1) n ON s.listing_date = n.listing_date AND s.seq = n.seq
+  GROUP BY ALL)
+SELECT listing_date, CAST(rank AS INTEGER) AS rank, league_id, league_name, matches FROM (
+  SELECT p.*, row_number() OVER (PARTITION BY p.listing_date ORDER BY p.matches DESC, f.first_pos ASC NULLS LAST, p.league_id) AS rank
+  FROM per p LEFT JOIN newest_pos f ON f.listing_date = p.listing_date AND f.league_id = p.league_id)
+WHERE rank <= 10
+"""

@@ -223,15 +223,19 @@ def repair_player_stats(snaps: DataFrame) -> DataFrame:
         return F.coalesce(t.isin("true", "1", "yes") | (num.isNotNull() & (num != 0)), F.lit(False))
 
     rating = text_rating(F.col("stats")["rating"])
-    return rows.select(
-        "seq", "player_id",
+    cleaned = rows.select(
+        "seq", "player_id", "pos",
         bounded("goals", 20).alias("goals"),
         bounded("assists", 20).alias("assists"),
         bounded("minutes_played", 150).alias("minutes_played"),
         F.when((rating >= 0) & (rating <= 10), F.bround(rating.cast("decimal(20,6)"), 2).cast("double")).alias("rating"),
         yes("yellow_card").alias("yellow_card"),
         yes("red_card").alias("red_card"),
-    ).dropDuplicates(["seq", "player_id"])
+    )
+    # A player listed twice in one snapshot keeps the later entry.
+    fields = ["goals", "assists", "minutes_played", "rating", "yellow_card", "red_card"]
+    return cleaned.groupBy("seq", "player_id").agg(F.max_by(F.struct(*fields), "pos").alias("r")).select(
+        "seq", "player_id", *[F.col("r")[f].alias(f) for f in fields])
 
 
 # --- appearances -----------------------------------------------------------

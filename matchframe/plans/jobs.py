@@ -18,6 +18,7 @@ from matchframe.operators import catalog, ledger, listings, players, quality
 from matchframe.operators import matches as M
 from matchframe.plans.landing import Landing
 from matchframe.operators.catalog import BUILD_SEASONS_SQL, FLATTEN_LEAGUES_SQL
+from matchframe.operators.ledger import LEDGER_STATE_SQL
 from matchframe.operators.matches import BUILD_MATCHES_SQL, DERIVE_TEAMS_SQL
 from matchframe.sinks.store import UPSERT_PLAYER_STATS_SQL, Store, union_all
 from matchframe.sinks.tables import read_or_empty, stage
@@ -414,3 +415,11 @@ UNION ALL SELECT 'teams', count(*) FROM (""" + DERIVE_TEAMS_SQL + r""")
 UNION ALL SELECT 'players', count(DISTINCT player_id) FROM (""" + UPSERT_PLAYER_STATS_SQL + r""")
 """
 )
+
+# DuckDB statement that states the load state left after resetting the season
+# whose load started last: the ledger fold over the remaining events.
+RESET_ROWS_SQL = LEDGER_STATE_SQL.replace("WITH ev AS (SELECT * FROM ledger),", """WITH last_started AS (
+  SELECT league_id, season_id FROM ledger WHERE event = 'season_started' ORDER BY seq DESC LIMIT 1),
+ev AS (
+  SELECT l.* FROM ledger l
+  WHERE NOT EXISTS (SELECT 1 FROM last_started s WHERE s.league_id = l.league_id AND s.season_id = l.season_id)),""")

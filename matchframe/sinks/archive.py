@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.operators.matches import MATCH_CTES_SQL
 from matchframe.sinks.store import union_all
 
 NULL_FOLDER = "__null__"
@@ -61,3 +62,9 @@ def export_matches(matches: DataFrame, out: str) -> DataFrame:
         F.nullif("season_id", F.lit(NULL_FOLDER)).alias("season_id"),
         "n_matches",
     )
+
+
+# DuckDB statement that states the counts export_matches writes per folder.
+EXPORT_MATCHES_SQL = MATCH_CTES_SQL + r"""
+SELECT league_id, season_id, count(*) AS n_matches FROM stored_matches GROUP BY ALL
+"""

@@ -156,3 +156,12 @@ SELECT s.match_id, NOT f.has AND b.has AS guarded,
   s.n_appearances, s.started, s.finished
 FROM stored_matches s JOIN flag_has f ON f.match_id = s.match_id JOIN body b ON b.match_id = s.match_id
 """
+
+# Without the guard the body comes from the newest snapshot; otherwise the
+# statement is the guarded one.
+_FORCE_MATCH_CTES_SQL = MATCH_CTES_SQL.replace(
+    "ORDER BY coalesce(n.n, 0) > 0 DESC, h.seq DESC", "ORDER BY h.seq DESC")
+
+UPSERT_MATCHES_SQL = _FORCE_MATCH_CTES_SQL + r"""
+SELECT match_id, league_season_key, started, finished, n_appearances, total_goals FROM stored_matches
+"""

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchframe.operators import catalog
 from matchframe.operators import matches as M
+from matchframe.operators.matches import MATCH_CTES_SQL
 from matchframe.sinks.store import Store
 from matchframe.sinks.tables import stage
 from matchframe.sources import landed
@@ -68,3 +69,10 @@ def stream_matches(spark: SparkSession, folder: str, season_root: str, store_roo
         .trigger(availableNow=True)
         .start()
     )
+
+
+# DuckDB statement that states the tables a stream over all landed files must
+# end with: the stored matches' flags and appearance counts.
+STREAM_MATCHES_SQL = MATCH_CTES_SQL + r"""
+SELECT match_id, started, finished, n_appearances FROM stored_matches
+"""

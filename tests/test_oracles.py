@@ -291,3 +291,21 @@ def test_loads_and_small_reports_match_sql(spark, scale):
                      (queries.team_form, teams.TEAM_FORM_SQL), (queries.matches_with_player, lookups.MATCHES_WITH_PLAYER_SQL),
                      (queries.table_counts, jobs.TABLE_COUNTS_SQL)):
         assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_store_reports_and_busiest_leagues_match_sql(spark, scale):
+    from matchframe.operators import listings
+    from matchframe.plans import jobs, queries
+    from matchframe.sinks import archive, store
+    from matchframe.streaming import matches as streaming
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("match_payloads", "match_pages", "season_payloads", "ledger", "day_listings"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    for job, sql in ((queries.stream_matches, streaming.STREAM_MATCHES_SQL), (queries.export_matches, archive.EXPORT_MATCHES_SQL),
+                     (queries.upsert_matches, store.UPSERT_MATCHES_SQL), (queries.reset_rows, jobs.RESET_ROWS_SQL),
+                     (queries.busiest_leagues, listings.BUSIEST_LEAGUES_SQL)):
+        assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
