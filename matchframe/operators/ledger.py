@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.operators.catalog import BUILD_SEASONS_SQL, SEASON_FIXTURES_SQL
+from matchframe.operators.matches import MATCH_HEADERS_SQL
 
 SEASON = ["league_id", "season_id"]
 STATUS_EVENTS = ("season_started", "season_finished", "season_failed")
@@ -262,3 +263,14 @@ SELECT league_id, season_id, status, decision,
   CAST(CASE WHEN decision = 'skip' THEN 0 ELSE coalesce(n_todo, 0) END AS BIGINT) AS n_work
 FROM decided
 """
+
+# DuckDB statement that states the same result as resolve_payloads over the
+# resume work list.
+RESOLVE_PAYLOADS_SQL = "WITH work AS (" + UNPROCESSED_MATCHES_SQL + "),\nheaders AS (" + MATCH_HEADERS_SQL + r"""),
+best AS (
+  SELECT match_id, source, seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY match_id
+      ORDER BY CASE source WHEN 'page' THEN 3 WHEN 'api' THEN 2 WHEN 'capture' THEN 1 ELSE 0 END DESC, seq DESC) AS rn
+    FROM headers) WHERE rn = 1)
+SELECT w.match_id, b.source, b.seq FROM (SELECT DISTINCT match_id FROM work) w LEFT JOIN best b ON b.match_id = w.match_id
+"""

@@ -217,3 +217,18 @@ SELECT listing_date, CAST(rank AS INTEGER) AS rank, league_id, league_name, matc
   FROM per p LEFT JOIN newest_pos f ON f.listing_date = p.listing_date AND f.league_id = p.league_id)
 WHERE rank <= 10
 """
+
+# DuckDB statement that states the same result as plan_daily for the newest
+# listing date, finished matches only, at most fifty.
+PLAN_DAILY_SQL = _LISTING_CTES + r""",
+entries AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_date, match_id ORDER BY seq DESC, lpos DESC, mpos DESC) AS rn
+  FROM rows WHERE match_id >= 1) WHERE rn = 1),
+day AS (SELECT * FROM entries WHERE listing_date = (SELECT max(listing_date) FROM entries)),
+reasoned AS (SELECT *, CASE WHEN NOT finished THEN 'not_finished' END AS reason FROM day),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY reason IS NULL ORDER BY lpos, mpos, seq, match_id) AS n FROM reasoned)
+SELECT match_id, reason IS NULL AND n <= 50 AS chosen,
+  CASE WHEN reason IS NULL AND n > 50 THEN 'limit' ELSE reason END AS reason
+FROM numbered
+"""

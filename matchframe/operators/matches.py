@@ -1024,3 +1024,32 @@ SELECT h.seq, json_extract_string(h.j, '$.general.matchTimeUTCDate') AS kickoff_
     CAST(CASE WHEN month(coalesce(h.kickoff, as_of.t)) >= 8 THEN year(coalesce(h.kickoff, as_of.t)) + 1 ELSE year(coalesce(h.kickoff, as_of.t)) END AS VARCHAR) AS season_id
 FROM accepted h, as_of
 """
+
+# DuckDB statement that states the same result as repair_player_stats.
+REPAIR_PLAYER_STATS_SQL = APPEARANCE_CTES_SQL + r""",
+stat_pivot AS (
+  SELECT seq, map_key,
+    max(value) FILTER (WHERE stat_name = 'goals') AS goals_t, max(value) FILTER (WHERE stat_name = 'assists') AS assists_t,
+    max(value) FILTER (WHERE stat_name = 'minutes_played') AS minutes_t, max(value) FILTER (WHERE stat_name = 'rating') AS rating_t,
+    max(value) FILTER (WHERE stat_name = 'yellow_card') AS yellow_t, max(value) FILTER (WHERE stat_name = 'red_card') AS red_t
+  FROM (SELECT *, row_number() OVER (PARTITION BY seq, map_key, stat_name ORDER BY g DESC, k DESC) AS rn FROM texts)
+  WHERE rn = 1 GROUP BY ALL),
+rep AS (
+  SELECT e.seq, e.pos, CASE json_type(json_extract(e.p, '$.id'))
+      WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(json_extract(e.p, '$.id'), '$') AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(json_extract(e.p, '$.id'), '$') AS BIGINT)
+      WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(json_extract(e.p, '$.id'), '$') AS DOUBLE)) AS BIGINT)
+      WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(json_extract(e.p, '$.id'), '$'), ' \t\n\r') AS BIGINT)
+    END AS player_id,
+    r.goals_t, r.assists_t, r.minutes_t, r.yellow_t, r.red_t, CASE WHEN NOT isnan(TRY_CAST(r.rating_t AS DOUBLE)) AND NOT isinf(TRY_CAST(r.rating_t AS DOUBLE)) THEN TRY_CAST(r.rating_t AS DOUBLE) END AS rating
+  FROM entries e LEFT JOIN stat_pivot r ON r.seq = e.seq AND r.map_key = e.map_key)
+SELECT seq, player_id, CASE WHEN coalesce(CASE WHEN NOT isnan(TRY_CAST(goals_t AS DOUBLE)) AND abs(TRY_CAST(goals_t AS DOUBLE)) < 9.0e18 THEN CAST(trunc(TRY_CAST(goals_t AS DOUBLE)) AS BIGINT) END, 0) BETWEEN 0 AND 20 THEN coalesce(CASE WHEN NOT isnan(TRY_CAST(goals_t AS DOUBLE)) AND abs(TRY_CAST(goals_t AS DOUBLE)) < 9.0e18 THEN CAST(trunc(TRY_CAST(goals_t AS DOUBLE)) AS BIGINT) END, 0) ELSE 0 END AS goals, CASE WHEN coalesce(CASE WHEN NOT isnan(TRY_CAST(assists_t AS DOUBLE)) AND abs(TRY_CAST(assists_t AS DOUBLE)) < 9.0e18 THEN CAST(trunc(TRY_CAST(assists_t AS DOUBLE)) AS BIGINT) END, 0) BETWEEN 0 AND 20 THEN coalesce(CASE WHEN NOT isnan(TRY_CAST(assists_t AS DOUBLE)) AND abs(TRY_CAST(assists_t AS DOUBLE)) < 9.0e18 THEN CAST(trunc(TRY_CAST(assists_t AS DOUBLE)) AS BIGINT) END, 0) ELSE 0 END AS assists, CASE WHEN coalesce(CASE WHEN NOT isnan(TRY_CAST(minutes_t AS DOUBLE)) AND abs(TRY_CAST(minutes_t AS DOUBLE)) < 9.0e18 THEN CAST(trunc(TRY_CAST(minutes_t AS DOUBLE)) AS BIGINT) END, 0) BETWEEN 0 AND 150 THEN coalesce(CASE WHEN NOT isnan(TRY_CAST(minutes_t AS DOUBLE)) AND abs(TRY_CAST(minutes_t AS DOUBLE)) < 9.0e18 THEN CAST(trunc(TRY_CAST(minutes_t AS DOUBLE)) AS BIGINT) END, 0) ELSE 0 END AS minutes_played,
+  CASE WHEN rating BETWEEN 0 AND 10 THEN
+    (CAST(round(rating * 1000000) AS BIGINT) // 10000
+      + CASE WHEN 2 * (CAST(round(rating * 1000000) AS BIGINT) % 10000) > 10000 THEN 1
+             WHEN 2 * (CAST(round(rating * 1000000) AS BIGINT) % 10000) = 10000 THEN (CAST(round(rating * 1000000) AS BIGINT) // 10000) % 2
+             ELSE 0 END) / 100.0 END AS rating,
+  coalesce(lower(trim(yellow_t)) IN ('true', '1', 'yes') OR TRY_CAST(lower(trim(yellow_t)) AS DOUBLE) <> 0, false) AS yellow_card, coalesce(lower(trim(red_t)) IN ('true', '1', 'yes') OR TRY_CAST(lower(trim(red_t)) AS DOUBLE) <> 0, false) AS red_card
+FROM (SELECT *, row_number() OVER (PARTITION BY seq, player_id ORDER BY pos DESC) AS rn FROM rep WHERE player_id >= 1)
+WHERE rn = 1
+"""

@@ -309,3 +309,17 @@ def test_store_reports_and_busiest_leagues_match_sql(spark, scale):
                      (queries.upsert_matches, store.UPSERT_MATCHES_SQL), (queries.reset_rows, jobs.RESET_ROWS_SQL),
                      (queries.busiest_leagues, listings.BUSIEST_LEAGUES_SQL)):
         assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_repairs_plans_and_sources_match_sql(spark, scale):
+    from matchframe.operators import listings, matches
+    from matchframe.plans import queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    for t in ("match_payloads", "match_pages", "season_payloads", "ledger", "day_listings"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    for job, sql in ((queries.repair_player_stats, matches.REPAIR_PLAYER_STATS_SQL), (queries.plan_daily, listings.PLAN_DAILY_SQL),
+                     (queries.resolve_payloads, ledger.RESOLVE_PAYLOADS_SQL)):
+        assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
