@@ -17,7 +17,8 @@ from matchframe.functions.ids import strict_id
 from matchframe.operators import catalog, ledger, listings, players, quality
 from matchframe.operators import matches as M
 from matchframe.plans.landing import Landing
-from matchframe.operators.catalog import BUILD_SEASONS_SQL, FLATTEN_LEAGUES_SQL
+from matchframe.operators.catalog import _SEASON_CTES, BUILD_SEASONS_SQL, CATALOG_CTES_SQL, FLATTEN_LEAGUES_SQL
+from matchframe.operators.listings import _LISTING_CTES
 from matchframe.operators.ledger import LEDGER_STATE_SQL
 from matchframe.operators.matches import BUILD_MATCHES_SQL, DERIVE_TEAMS_SQL
 from matchframe.sinks.store import UPSERT_PLAYER_STATS_SQL, Store, union_all
@@ -423,3 +424,29 @@ RESET_ROWS_SQL = LEDGER_STATE_SQL.replace("WITH ev AS (SELECT * FROM ledger),",
 ev AS (
   SELECT l.* FROM ledger l
   WHERE NOT EXISTS (SELECT 1 FROM last_started s WHERE s.league_id = l.league_id AND s.season_id = l.season_id)),""")
+
+
+# DuckDB statement that states the same result as source_counts.
+SOURCE_COUNTS_SQL = (
+    "WITH listing AS (" + _LISTING_CTES + r"""
+SELECT c.seq, 'listing' AS kind, 'league_entries' AS measure, CAST(json_array_length(c.body, '$.leagues') AS BIGINT) AS n FROM caps c
+UNION ALL
+SELECT c.seq, 'listing', 'matches_under_valid_leagues',
+  CAST(coalesce((SELECT sum(CASE WHEN json_type(s.lg, '$.matches') = 'ARRAY' THEN json_array_length(s.lg, '$.matches') ELSE 0 END)
+                 FROM strict_lg s WHERE s.seq = c.seq AND s.league_id >= 1), 0) AS BIGINT) FROM caps c
+UNION ALL
+SELECT c.seq, 'listing', 'matches_kept', CAST((SELECT count(*) FROM rows r WHERE r.seq = c.seq AND r.match_id >= 1) AS BIGINT) FROM caps c"""
+    + "),\ncatalog_rows AS (" + CATALOG_CTES_SQL + r"""
+SELECT seq, 'catalog' AS kind, 'leagues_' || branch AS measure, count(*) AS n FROM entries WHERE league_id >= 1 GROUP BY ALL
+UNION ALL
+SELECT seq, 'catalog', 'countries_with_leagues',
+  CAST((SELECT count(*) FROM country_groups g WHERE g.seq = cat.seq AND json_array_length(g.grp, '$.leagues') > 0) AS BIGINT) FROM cat"""
+    + "),\nseason_rows AS (" + _SEASON_CTES + r"""
+SELECT seq, 'season' AS kind, 'seasons' AS measure, CAST(coalesce(json_array_length(body, '$.allAvailableSeasons'), 0) AS BIGINT) AS n FROM parsed
+UNION ALL
+SELECT seq, 'season', 'fixtures', CAST(coalesce(json_array_length(body, '$.fixtures.allMatches'), 0) AS BIGINT) FROM parsed)
+SELECT seq, kind, measure, n FROM listing
+UNION ALL SELECT * FROM catalog_rows
+UNION ALL SELECT * FROM season_rows
+"""
+)

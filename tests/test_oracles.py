@@ -323,3 +323,14 @@ def test_repairs_plans_and_sources_match_sql(spark, scale):
     for job, sql in ((queries.repair_player_stats, matches.REPAIR_PLAYER_STATS_SQL), (queries.plan_daily, listings.PLAN_DAILY_SQL),
                      (queries.resolve_payloads, ledger.RESOLVE_PAYLOADS_SQL)):
         assert _norm(job(spark, root).collect()) == _norm(con.execute(sql).fetchall()), job.__name__
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_source_counts_match_sql(spark, scale):
+    from matchframe.plans import jobs, queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    for t in ("league_catalog", "season_payloads", "day_listings"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    assert _norm(queries.source_counts(spark, root).collect()) == _norm(con.execute(jobs.SOURCE_COUNTS_SQL).fetchall())
