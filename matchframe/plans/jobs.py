@@ -17,7 +17,13 @@ from matchframe.functions.ids import strict_id
 from matchframe.operators import catalog, ledger, listings, players, quality
 from matchframe.operators import matches as M
 from matchframe.plans.landing import Landing
-from matchframe.operators.catalog import _SEASON_CTES, BUILD_SEASONS_SQL, CATALOG_CTES_SQL, FLATTEN_LEAGUES_SQL
+from matchframe.operators.catalog import (
+    _SEASON_CTES,
+    BUILD_SEASONS_SQL,
+    CATALOG_CTES_SQL,
+    FLATTEN_LEAGUES_SQL,
+    LATEST_SEASONS_SQL,
+)
 from matchframe.operators.listings import _LISTING_CTES
 from matchframe.operators.ledger import LEDGER_STATE_SQL
 from matchframe.operators.matches import BUILD_MATCHES_SQL, DERIVE_TEAMS_SQL
@@ -450,3 +456,19 @@ UNION ALL SELECT * FROM catalog_rows
 UNION ALL SELECT * FROM season_rows
 """
 )
+
+# DuckDB statement that states what two merges of the newest catalog leave in
+# an empty leagues table: each valid league with its season count and the
+# season matching the first entry of its newest available list.
+UPSERT_LEAGUES_SQL = (
+    "WITH leagues AS (" + FLATTEN_LEAGUES_SQL + "),\nseasons AS (" + BUILD_SEASONS_SQL + "),\ncurrent AS (" + LATEST_SEASONS_SQL
+    + r"""
+)
+SELECT l.league_id, l.name, l.category, l.country_code, CAST(count(s.season_id) AS INTEGER) AS n_seasons,
+  max(CASE WHEN s.season_id = c.season_id THEN s.season_id END) AS current_season_id
+FROM leagues l
+LEFT JOIN (SELECT DISTINCT league_id, season_id FROM seasons) s ON s.league_id = l.league_id
+LEFT JOIN (SELECT league_id, season_id FROM current WHERE pos = 0) c ON c.league_id = l.league_id
+GROUP BY ALL
+"""
+)

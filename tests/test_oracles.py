@@ -334,3 +334,14 @@ def test_source_counts_match_sql(spark, scale):
     for t in ("league_catalog", "season_payloads", "day_listings"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
     assert _norm(queries.source_counts(spark, root).collect()) == _norm(con.execute(jobs.SOURCE_COUNTS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_upsert_leagues_matches_sql(spark, scale):
+    from matchframe.plans import jobs, queries
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    for t in ("league_catalog", "season_payloads"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
+    assert _norm(queries.upsert_leagues(spark, root).collect()) == _norm(con.execute(jobs.UPSERT_LEAGUES_SQL).fetchall())
