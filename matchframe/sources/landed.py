@@ -309,3 +309,53 @@ FROM (SELECT *, CASE json_type(j, '$.general.matchId')
       WHEN 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$.general.matchId'), ' \t\n\r') AS BIGINT)
     END AS match_id FROM snap) WHERE match_id >= 1
 """
+
+
+# DuckDB statement over the landed ``league_catalog`` table that states the
+# same result as read_catalog: every league object of every parsed catalog,
+# with its branch and positions and its id as written.
+READ_CATALOG_SQL = r"""WITH cat AS (
+  SELECT seq, body FROM league_catalog WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+popular AS (
+  SELECT seq, 'popular' AS branch, 0 AS b, CAST(NULL AS BIGINT) AS group_pos, pos,
+         json_extract(body, '$.popular[' || pos || ']') AS e, CAST(NULL AS VARCHAR) AS parent_ccode
+  FROM (SELECT *, unnest(range(CAST(CASE WHEN json_type(body, '$.popular') = 'ARRAY' THEN json_array_length(body, '$.popular') ELSE 0 END AS BIGINT))) AS pos FROM cat)),
+intl_groups AS (
+  SELECT seq, g AS group_pos, json_extract(body, '$.international[' || g || ']') AS grp
+  FROM (SELECT *, unnest(range(CAST(CASE WHEN json_type(body, '$.international') = 'ARRAY' THEN json_array_length(body, '$.international') ELSE 0 END AS BIGINT))) AS g FROM cat)),
+intl AS (
+  SELECT seq, 'international' AS branch, 1 AS b, group_pos, pos, json_extract(grp, '$.leagues[' || pos || ']') AS e,
+         CAST(NULL AS VARCHAR) AS parent_ccode
+  FROM (SELECT *, unnest(range(CAST(CASE WHEN json_type(grp, '$.leagues') = 'ARRAY' THEN json_array_length(grp, '$.leagues') ELSE 0 END AS BIGINT))) AS pos FROM intl_groups)),
+country_groups AS (
+  SELECT seq, g AS group_pos, json_extract(body, '$.countries[' || g || ']') AS grp
+  FROM (SELECT *, unnest(range(CAST(CASE WHEN json_type(body, '$.countries') = 'ARRAY' THEN json_array_length(body, '$.countries') ELSE 0 END AS BIGINT))) AS g FROM cat)),
+domestic AS (
+  SELECT seq, 'domestic' AS branch, 2 AS b, group_pos, pos, json_extract(grp, '$.leagues[' || pos || ']') AS e,
+         json_extract_string(grp, '$.ccode') AS parent_ccode
+  FROM (SELECT *, unnest(range(CAST(CASE WHEN json_type(grp, '$.leagues') = 'ARRAY' THEN json_array_length(grp, '$.leagues') ELSE 0 END AS BIGINT))) AS pos FROM country_groups)),
+entries AS (
+  SELECT *, CASE WHEN regexp_full_match(json_extract_string(e, '$.id'), '\s*\d+\s*') THEN TRY_CAST(trim(json_extract_string(e, '$.id'), ' \t\n\r') AS BIGINT) END AS league_id
+  FROM (SELECT * FROM popular UNION ALL SELECT * FROM intl UNION ALL SELECT * FROM domestic)),
+newest AS (SELECT * FROM entries WHERE seq = (SELECT max(seq) FROM entries)),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY league_id ORDER BY b, coalesce(group_pos, -1), pos) AS rn
+    FROM newest WHERE league_id >= 1) WHERE rn = 1),
+leagues AS (
+  SELECT league_id, trim(json_extract_string(e, '$.name')) AS name,
+    coalesce(json_extract_string(e, '$.localizedName'), trim(json_extract_string(e, '$.name'))) AS localized_name,
+    upper(trim(CASE branch WHEN 'popular' THEN coalesce(json_extract_string(e, '$.ccode'), '')
+                           WHEN 'international' THEN 'INT' ELSE coalesce(parent_ccode, '') END)) AS country_code,
+    json_extract_string(e, '$.pageUrl') AS page_url, branch AS category
+  FROM firsts),
+valid AS (
+  SELECT * FROM leagues
+  WHERE name IS NOT NULL AND length(name) BETWEEN 1 AND 200 AND coalesce(length(localized_name) <= 200, true)
+    AND coalesce(length(country_code) <= 10, true) AND coalesce(length(page_url) <= 500, true))
+SELECT seq, branch, CAST(group_pos AS INTEGER) AS group_pos, CAST(pos AS INTEGER) AS pos,
+  json_extract_string(e, '$.id') AS raw_id, json_extract_string(e, '$.name') AS name,
+  json_extract_string(e, '$.localizedName') AS localized_name, json_extract_string(e, '$.pageUrl') AS page_url,
+  json_extract_string(e, '$.ccode') AS ccode, parent_ccode
+FROM entries
+"""

@@ -345,3 +345,14 @@ def test_upsert_leagues_matches_sql(spark, scale):
     for t in ("league_catalog", "season_payloads"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
     assert _norm(queries.upsert_leagues(spark, root).collect()) == _norm(con.execute(jobs.UPSERT_LEAGUES_SQL).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_read_catalog_matches_sql(spark, scale):
+    from matchframe.sources import landed
+
+    root = os.path.join(data_dir(), scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW league_catalog AS SELECT * FROM read_parquet('{os.path.join(root, 'league_catalog.parquet')}')")
+    got = landed.read_catalog(Landing(spark, root).raw("league_catalog")).collect()
+    assert _norm(got) == _norm(con.execute(landed.READ_CATALOG_SQL).fetchall())
