@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm.common import read, stage
+from matchframe.llm.common import let, read, stage
 
 
 def _lines(text: Column) -> Column:
@@ -23,15 +23,21 @@ def line_windows(docs: DataFrame, size: int = 3) -> DataFrame:
     The key is ``doc_id`` with a hash of the text, so a ``doc_id`` that occurs with
     different texts does no harm. Outer white space of a line is ignored.
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(_lines(F.col("text")), F.trim).alias("lines"))
-    filled = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i) != "")
-    runs = lines.select("*", filled.alias("filled")).where(F.size("filled") >= size)
-    at = F.explode(F.transform(F.sequence(F.lit(1), F.size("filled") - (size - 1)), lambda i: F.slice("filled", i, size)))
-    run = F.array_join(F.transform("at", lambda i: F.get("lines", i)), "\n")
-    # Two independent 64-bit hashes: among very many runs one alone would meet by chance.
-    return runs.select("doc_id", "text_hash", "lines", at.alias("at")).select(
-        "doc_id", "text_hash", "at", F.xxhash64(run).alias("h1"), F.xxhash64(F.lit(1), run).alias("h2")
-    )
+
+    def hashed(lines: Column, at: Column) -> Column:
+        # Two independent 64-bit hashes: among very many runs one alone would meet by chance.
+        run = F.array_join(F.transform(at, lambda i: F.get(lines, i)), "\n")
+        return let(run, lambda r: F.struct(at.alias("at"), F.xxhash64(r).alias("h1"), F.xxhash64(F.lit(1), r).alias("h2")))
+
+    def runs(lines: Column, filled: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(filled) - (size - 1))
+        return F.when(F.size(filled) >= size, F.transform(starts, lambda k: let(F.slice(filled, k, size), lambda at: hashed(lines, at))))
+
+    def found(lines: Column) -> Column:
+        return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i) != ""), lambda filled: runs(lines, filled))
+
+    each = F.explode(let(F.transform(_lines(F.col("text")), F.trim), found))
+    return docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), each.alias("run")).select("doc_id", "text_hash", "run.*")
 
 
 def repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
@@ -42,7 +48,7 @@ def repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
     some run's first occurrence, so every removed run remains whole in one place.
     """
     place = F.struct("doc_id", "text_hash", "at")
-    windows = line_windows(docs, size)
+    windows = stage(line_windows(docs, size), "line-windows")
     seen = windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
     again = stage(seen.where("n > 1").select("h1", "h2", "first"), "repeated-lines")
     found = windows.join(again, ["h1", "h2"]).select("doc_id", "text_hash", "at", (place == F.col("first")).alias("kept"))
@@ -64,11 +70,13 @@ def remove_repeated_lines(docs: DataFrame, size: int = 3, keep_emptied: bool = T
     gone = repeated_lines(docs, size).select(F.col("doc_id").alias("id"), "text_hash", "gone")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     both = rows.join(gone, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")), "left")
-    lines = _lines(F.col("row.text"))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    cut = both.select("row", "gone", F.when(F.col("gone").isNotNull(), lines).alias("lines")).select(
-        "row", "gone", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")).alias("text")
-    )
+
+    def rest(lines: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        return F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(let(_lines(F.col("row.text")), rest))
+    cut = both.select("row", "gone", text.alias("text"))
     if not keep_emptied:
         cut = cut.where(F.col("gone").isNull() | (F.trim(F.translate("text", "\n\r\t", "   ")) != ""))
     return cut.select(*["text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
