@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import count
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,9 @@ from tokenizers import Tokenizer
 from matchframe.llm.common import read
 
 WORD_BYTES = 4
+# Byte-level vocabularies write visible Latin-1 bytes as themselves and the others, in order, from U+0100 on.
+HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+BYTE_CHARS = {b: chr(256 + k) for k, b in enumerate(HIDDEN)}
 
 
 class Encoder(dict):
@@ -44,6 +48,7 @@ class Encoder(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.parts: dict[str, bytes] = {}
         self.missed = 0
 
@@ -53,7 +58,13 @@ class Encoder(dict):
     def part(self, text: str) -> bytes:
         found = self.parts.get(text)
         if found is None:
-            found = self.ids(text)
+            if text.isalpha() and max(text) < "\u0250" and is_normalized("NFC", text):
+                # Latin letters are one run to the tokenizer: lower-cased and spelt in
+                # its characters for bytes, they need only its merges.
+                spelt = text.lower().encode().decode("latin-1").translate(BYTE_CHARS)
+                found = np.array([t.id for t in self.model.tokenize(spelt)], dtype="<u4").tobytes()
+            else:
+                found = self.ids(text)
             if len(self.parts) < self.MOST and len(text) < 64:
                 self.parts[text] = found
         return found
