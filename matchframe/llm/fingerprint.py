@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchframe.llm.common import read, stage
+from matchframe.llm.common import let, read, stage
 
 BINS = 32
 MARK_BITS = 24
@@ -64,7 +64,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     drawn = counts.select(*keys, F.pmod("word", F.lit(BINS)).alias("bin"), _draw(F.col("word"), F.col("weight")).alias("drawn"))
     least = drawn.groupBy(*keys).agg(*[F.min(F.when(F.col("bin") == k, F.col("drawn"))).alias(f"s{k}") for k in range(BINS)])
     marks = F.array(*[F.col(f"s{k}").bitwiseAND(F.lit((1 << MARK_BITS) - 1)).cast("int") for k in range(BINS)])
-    return least.select(*keys, marks.alias("samples")).select(*keys, _filled(F.col("samples")).alias("samples"))
+    return least.select(*keys, marks.alias("samples")).select(*keys, let(F.col("samples"), _filled).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -87,14 +87,14 @@ def surrogate(kind: Column, value: Column, key: str, tries: Column) -> Column:
 def assign(entities: DataFrame, key: str, most_tries: int = 30) -> DataFrame:
     """``kind``, ``value`` and ``surrogate``, no surrogate twice and none equal to a real value.
 
-    Values that clash draw again until none do; only their number reaches the driver.
+    Values that differ in case alone are one and share theirs. Values that clash draw again until none do; only their number reaches the driver.
     """
     real = entities.select(F.lower("value").alias("made"))
     taken, done, left = real, None, entities
     for tries in range(most_tries):
         drawn = left.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), key, F.lit(tries))).withColumn("made", F.lower("surrogate"))
-        first = drawn.groupBy("made").agg(F.min("value").alias("owner")).join(taken, "made", "left_anti")
-        drawn = stage(drawn.join(first, "made", "left").select("kind", "value", "surrogate", "made", F.coalesce(F.col("owner") == F.col("value"), F.lit(False)).alias("free")), "surrogates")
+        first = drawn.groupBy("made").agg(F.min(F.lower("value")).alias("owner")).join(taken, "made", "left_anti")
+        drawn = stage(drawn.join(first, "made", "left").select("kind", "value", "surrogate", "made", F.coalesce(F.col("owner") == F.lower("value"), F.lit(False)).alias("free")), "surrogates")
         good = drawn.where("free").select("kind", "value", "surrogate")
         done = good if done is None else done.unionAll(good)
         taken = taken.unionAll(drawn.where("free").select("made"))
