@@ -112,7 +112,11 @@ def failed_matches(ledger: DataFrame, league_id: int | None = None) -> DataFrame
 
 
 def unprocessed_matches(fixtures: DataFrame, ledger: DataFrame, mode: str = "resume") -> DataFrame:
-    """Work list of fixtures: ``resume`` (not yet processed), ``retry_only`` or ``force``."""
+    """Work list of fixtures by ``mode``.
+
+    ``resume`` keeps those never processed, ``retry_only`` those with an open failure, ``retry``
+    both (a match may fail after it was processed once) and ``force`` all.
+    """
     fx = fixtures.select(*SEASON, "match_id").distinct()
     st = match_state(ledger).select(*SEASON, "match_id", "processed", "open_failure")
     j = fx.join(st, [*SEASON, "match_id"], "left")
@@ -121,6 +125,8 @@ def unprocessed_matches(fixtures: DataFrame, ledger: DataFrame, mode: str = "res
     reason = F.when(failed, F.lit("failed")).when(processed, F.lit("done")).otherwise(F.lit("untried"))
     if mode == "retry_only":
         j = j.where(failed)
+    elif mode == "retry":
+        j = j.where(failed | ~processed)
     elif mode == "resume":
         j = j.where(~processed)
     elif mode != "force":
@@ -132,7 +138,8 @@ def plan_seasons(seasons: DataFrame, fixtures: DataFrame, ledger: DataFrame, for
     """For every known season: process, retry failures, or skip; and how many matches that covers."""
     st = ledger_state(ledger).select(*SEASON, "status", "n_failed")
     todo = unprocessed_matches(fixtures, ledger, "force" if force else "resume").groupBy(*SEASON).agg(F.count("*").alias("n_todo"))
-    j = seasons.select(*SEASON).join(st, SEASON, "left").join(todo, SEASON, "left")
+    again = unprocessed_matches(fixtures, ledger, "retry").groupBy(*SEASON).agg(F.count("*").alias("n_again"))
+    j = seasons.select(*SEASON).join(st, SEASON, "left").join(todo, SEASON, "left").join(again, SEASON, "left")
     status, has_fail = F.col("status"), F.coalesce(F.col("n_failed"), F.lit(0)) > 0
     decision = (
         F.when(F.lit(force) | status.isNull() | status.isin("pending", "failed"), F.lit("process"))
@@ -141,7 +148,7 @@ def plan_seasons(seasons: DataFrame, fixtures: DataFrame, ledger: DataFrame, for
         .when(status == "in_progress", F.when(has_fail, F.lit("retry")).otherwise(F.lit("process")))
         .otherwise(F.lit("process"))
     )
-    n_work = F.when(decision == "skip", F.lit(0)).otherwise(F.coalesce("n_todo", F.lit(0))).cast("bigint")
+    n_work = F.when(decision == "skip", F.lit(0)).when(decision == "retry", F.coalesce("n_again", F.lit(0))).otherwise(F.coalesce("n_todo", F.lit(0))).cast("bigint")
     return j.select(*SEASON, "status", decision.alias("decision"), n_work.alias("n_work"))
 
 
@@ -248,6 +255,7 @@ PLAN_SEASONS_SQL = f"""
 WITH seasons AS (SELECT league_id, season_id FROM ({BUILD_SEASONS_SQL})),
 state AS ({LEDGER_STATE_SQL}),
 todo AS (SELECT league_id, season_id, count(*) AS n_todo FROM ({UNPROCESSED_MATCHES_SQL}) GROUP BY ALL),
+again AS (SELECT league_id, season_id, count(*) AS n_again FROM ({UNPROCESSED_MATCHES_SQL} OR st.open_failure) GROUP BY ALL),
 decided AS (
   SELECT s.league_id, s.season_id, st.status,
     CASE WHEN st.status IS NULL OR st.status IN ('pending', 'failed') THEN 'process'
@@ -255,12 +263,13 @@ decided AS (
          WHEN st.status = 'partially_completed' THEN CASE WHEN coalesce(st.n_failed, 0) > 0 THEN 'retry' ELSE 'skip' END
          WHEN st.status = 'in_progress' THEN CASE WHEN coalesce(st.n_failed, 0) > 0 THEN 'retry' ELSE 'process' END
          ELSE 'process' END AS decision,
-    t.n_todo
+    t.n_todo, a.n_again
   FROM seasons s
   LEFT JOIN state st ON s.league_id = st.league_id AND s.season_id = st.season_id
-  LEFT JOIN todo t ON s.league_id = t.league_id AND s.season_id = t.season_id)
+  LEFT JOIN todo t ON s.league_id = t.league_id AND s.season_id = t.season_id
+  LEFT JOIN again a ON s.league_id = a.league_id AND s.season_id = a.season_id)
 SELECT league_id, season_id, status, decision,
-  CAST(CASE WHEN decision = 'skip' THEN 0 ELSE coalesce(n_todo, 0) END AS BIGINT) AS n_work
+  CAST(CASE WHEN decision = 'skip' THEN 0 WHEN decision = 'retry' THEN coalesce(n_again, 0) ELSE coalesce(n_todo, 0) END AS BIGINT) AS n_work
 FROM decided
 """
 
