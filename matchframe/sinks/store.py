@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from matchframe.operators import matches as M
 from matchframe.operators import quality
 from matchframe.operators.matches import MATCH_CTES_SQL
-from matchframe.sinks.tables import overwrite, read_or_empty, rewrite_partitions, stage
+from matchframe.sinks.tables import holding, overwrite, read_or_empty, rewrite_partitions, stage
 
 PARTITION = ["league_id", "season_id"]
 TEAM_STATE = ["team_id", "name", "seq", "side"]
@@ -93,7 +93,7 @@ class Store:
 
         like = finish(batch_states)
         old = self.state("matches", like)
-        old_states = old.join(affected, "match_id", "left_semi").select(*M.STATE_COLUMNS)
+        old_states = holding(old, affected, ["match_id"], PARTITION).select(*M.STATE_COLUMNS)
         new_matches = stage(finish(old_states.unionByName(batch_states)), "matches").select(*old.columns)
         rewrite_partitions(self.path("matches"), old, new_matches, affected, ["match_id"], PARTITION)
 
@@ -102,7 +102,7 @@ class Store:
         valid = cands.where(F.size("errors") == 0).select("match_id", "player_id", "seq", "pos", *M.APPEARANCE_FIELDS)
         like_ps = M.appearance_rows(M.combine_appearances(valid), new_matches)
         old_ps = self.state("player_stats", like_ps)
-        old_rows = old_ps.join(affected, "match_id", "left_semi").select(*valid.columns)
+        old_rows = holding(old_ps, affected, ["match_id"], PARTITION).select(*valid.columns)
         new_ps = stage(M.appearance_rows(M.combine_appearances(old_rows.unionByName(valid)), new_matches), "appearances")
         rewrite_partitions(self.path("player_stats"), old_ps, new_ps.select(*old_ps.columns), affected, ["match_id"], PARTITION)
 
@@ -111,11 +111,16 @@ class Store:
         old_teams = self.state("teams", batch_teams)
         overwrite(M.combine_teams(old_teams.unionByName(batch_teams)).select(*TEAM_STATE), self.path("teams"))
 
+        # What this batch has judged anew replaces earlier verdicts, so a repaired record leaves the quarantine.
+        judged = [
+            affected.select(F.lit("build_matches").alias("entity"), F.col("match_id").cast("string").alias("record_key")),
+            cands.where(F.size("errors") == 0).select(F.lit("build_player_stats").alias("entity"), quality.key_text("player_id", "match_id").alias("record_key")),
+        ]
         self.add_rejects([
             quality.rejects(new_matches, "build_matches", F.col("match_id")),
             quality.rejects(cands, "build_player_stats", quality.key_text("player_id", "match_id")),
             quality.rejects(M.team_candidates(headers), "derive_teams", F.col("team_id")),
-        ])
+        ], union_all(judged))
 
         return new_matches.select(
             "match_id", "guarded",
@@ -125,10 +130,15 @@ class Store:
 
     # --- rejected records ---
 
-    def add_rejects(self, parts: list[DataFrame]) -> DataFrame:
-        """Fold new rejected records into the quarantine table."""
+    def add_rejects(self, parts: list[DataFrame], judged: DataFrame | None = None) -> DataFrame:
+        """Fold new rejected records into the quarantine table.
+
+        ``judged`` names records (``entity``, ``record_key``) whose earlier entries no longer hold.
+        """
         new = quality.quarantine(parts)
         old = self.state("quarantine", new)
+        if judged is not None:
+            old = old.join(judged, ["entity", "record_key"], "left_anti")
         return overwrite(quality.quarantine([old, new]), self.path("quarantine"))
 
     def write_small(self, table: str, df: DataFrame) -> DataFrame:

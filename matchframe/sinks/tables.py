@@ -10,8 +10,6 @@ that survives a lost executor.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +28,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     The schema is always given, so a partition value such as ``2024`` is never
     re-typed as an integer.
     """
+    restore(spark, path)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
@@ -49,13 +48,31 @@ def stage(df: DataFrame, purpose: str, partition_cols: list[str] | None = None)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of a table folder was committed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Replace a small unpartitioned table; the new rows are staged first."""
+    """Replace a small unpartitioned table without ever being without a whole copy.
+
+    The new rows are staged, then written beside the table, then over it. A write
+    that stops halfway leaves either the old table or the copy beside it whole;
+    :func:`restore` takes up the copy.
+    """
     staged = stage(df, "overwrite")
+    staged.write.mode("overwrite").parquet(f"{path}.next")
     staged.write.mode("overwrite").parquet(path)
     return staged
 
 
+def restore(spark: SparkSession, path: str) -> None:
+    """Finish the replacement of a table that was stopped while its folder was rewritten."""
+    if not is_complete(spark, path) and is_complete(spark, f"{path}.next"):
+        spark.read.parquet(f"{path}.next").write.mode("overwrite").parquet(path)
+
+
 def partition_folder(cols: list[str], values: list) -> str:
     """The folder of one partition, named as Spark names it."""
     def esc(v) -> str:
@@ -89,13 +106,13 @@ def rewrite_partitions(
     # values come from folder names, and Parquet prunes every other column.
     held = old.join(keys.select(*key_cols), key_cols, "left_semi").select(*partition_cols)
     touched = stage(held.unionByName(new_rows.select(*partition_cols)).distinct(), "partitions")
-    # A batch touches a bounded number of partitions (the seasons of its
-    # matches), so their values come to the driver and become a literal
-    # partition filter: only those folders are read, whatever the table size.
+    # Only partition values come to the driver, where Spark keeps the folder list of
+    # the table anyway; as a literal set they prune the scan to those folders.
     parts = [tuple(r) for r in touched.collect()]
     kept = old.where(in_partitions(partition_cols, parts)).join(keys.select(*key_cols), key_cols, "left_anti")
-    content = stage(kept.unionByName(new_rows.select(*old.columns)), "rewrite", partition_cols)
-    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    # Rebalanced on the partition columns, a partition is written by few tasks and a large one by several.
+    content = stage(kept.unionByName(new_rows.select(*old.columns)).hint("rebalance", *partition_cols), "rewrite", partition_cols)
+    content.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
     present = {tuple(r) for r in content.select(*partition_cols).distinct().collect()}
     data_schema = StructType([f for f in old.schema.fields if f.name not in partition_cols])
     for values in parts:
@@ -107,10 +124,21 @@ def rewrite_partitions(
 
 
 def in_partitions(cols: list[str], parts: list[tuple]) -> Column:
-    """True for rows whose partition values are one of ``parts`` (nulls equal)."""
-    if not parts:
-        return F.lit(False)
-    cond = F.lit(False)
-    for values in parts:
-        cond = cond | reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(cols, values)])
-    return cond
+    """True for rows whose partition values are one of ``parts`` (nulls equal).
+
+    One flat set lookup, however many partitions there are; it uses partition columns
+    alone, so Spark applies it to folder names.
+    """
+    absent, between = "\x00", "\x1f"
+    key = F.concat_ws(between, *[F.coalesce(F.col(c).cast("string"), F.lit(absent)) for c in cols])
+    return key.isin([between.join(absent if v is None else str(v) for v in values) for values in parts])
+
+
+def holding(old: DataFrame, keys: DataFrame, key_cols: list[str], partition_cols: list[str]) -> DataFrame:
+    """The rows of ``keys`` in a stored table, read from the partitions that hold any of them.
+
+    Finding those reads the key columns only.
+    """
+    keys = keys.select(*key_cols)
+    parts = old.select(*key_cols, *partition_cols).join(keys, key_cols, "left_semi").select(*partition_cols).distinct()
+    return old.where(in_partitions(partition_cols, [tuple(r) for r in parts.collect()])).join(keys, key_cols, "left_semi")

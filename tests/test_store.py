@@ -93,5 +93,5 @@ def test_rewrite_reads_only_touched_partitions(spark, workdir):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         q.explain()
-    assert "PartitionFilters: [(((league_id" in out.getvalue()
+    assert "PartitionFilters: [concat_ws" in out.getvalue()
     assert sorted(r.match_id for r in q.collect()) == [1, 3]
