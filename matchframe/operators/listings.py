@@ -228,7 +228,7 @@ day AS (SELECT * FROM entries WHERE listing_date = (SELECT max(listing_date) FRO
 reasoned AS (SELECT *, CASE WHEN NOT finished THEN 'not_finished' END AS reason FROM day),
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY reason IS NULL ORDER BY lpos, mpos, seq, match_id) AS n FROM reasoned)
-SELECT match_id, reason IS NULL AND n <= 50 AS chosen,
-  CASE WHEN reason IS NULL AND n > 50 THEN 'limit' ELSE reason END AS reason
+SELECT match_id, reason IS NULL AS chosen,
+  reason
 FROM numbered
 """

@@ -68,6 +68,30 @@ def team_season_stats(matches: DataFrame, requested: DataFrame | None = None) ->
     )
 
 
+def home_away_split(matches: DataFrame) -> DataFrame:
+    """Each team's record at home and away per league season over finished matches.
+
+    A row without ``team_id`` sums the league season's teams; ``home_points_share`` is the part of
+    all points that was won at home.
+    """
+    v = team_views(matches.where(F.col("finished") & (F.col("league_season_key") != "")))
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    sums = []
+    for side, here in (("home", F.col("is_home")), ("away", ~F.col("is_home"))):
+        points = F.when(here & (gf > ga), 3).when(here & (gf == ga), 1).otherwise(0)
+        sums += [
+            F.count_if(here).alias(f"{side}_played"),
+            F.count_if(here & (gf > ga)).alias(f"{side}_wins"),
+            F.count_if(here & (gf == ga)).alias(f"{side}_draws"),
+            F.count_if(here & (gf < ga)).alias(f"{side}_losses"),
+            F.sum(F.when(here, gf).otherwise(0)).cast("bigint").alias(f"{side}_goals_for"),
+            F.sum(F.when(here, ga).otherwise(0)).cast("bigint").alias(f"{side}_goals_against"),
+            F.sum(points).cast("bigint").alias(f"{side}_points"),
+        ]
+    rows = v.groupingSets([["league_season_key", "team_id"], ["league_season_key"]], "league_season_key", "team_id").agg(*sums)
+    return rows.withColumn("home_points_share", F.try_divide(F.col("home_points").cast("double"), F.col("home_points") + F.col("away_points")))
+
+
 def league_standings(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Full league table per league season, with team names from the teams table."""
     s = team_season_stats(matches)

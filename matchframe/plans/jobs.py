@@ -143,7 +143,8 @@ def merge_report(L: Landing) -> DataFrame:
         return q.where(F.col("entity") == entity)
 
     leagues = counts("leagues", L.leagues, ["league_id"], rejected("flatten_leagues"))
-    valid_seasons = catalog.season_candidates(L.parsed_seasons).where(F.size("errors") == 0)
+    # Every payload of a valid season is a write of its own, not only the newest.
+    valid_seasons = L.parsed_seasons.where(F.size("errors") == 0).join(L.seasons.select("league_id", "season_id"), ["league_id", "season_id"], "left_semi")
     seasons = counts("seasons", valid_seasons, ["league_id", "season_id"], rejected("build_seasons"))
     ok_matches = L.merged.where(F.size("errors") == 0).select("match_id", "guarded", "n_valid")
     snaps = L.headers.join(ok_matches.select("match_id"), "match_id", "left_semi")
@@ -270,8 +271,8 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
     the work list's matches without the empty-payload guard, writes leagues,
     seasons, matches, appearances, teams and players, and appends the ledger
     events last. A match with no accepted snapshot or rejected by validation
-    fails; an unfinished one is stored but stays outstanding, and its season
-    gets no finish event. Every write is a keyed merge, so a run stopped at any
+    fails and is tried again by the next run; an unfinished one is stored but stays
+    outstanding, and its season gets no finish event. Every write is a keyed merge, so a run stopped at any
     point and run again leaves the same tables.
     """
     L = Landing(spark, root, as_of=as_of, guard=False)
@@ -281,7 +282,7 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
     seasons = L.seasons.join(chosen.select("league_id"), "league_id", "left_semi")
     plan = stage(ledger.plan_seasons(seasons, L.fixtures, history, force), "plan")
     run = plan.where(F.col("decision") != "skip").select(*ledger.SEASON)
-    mode = "force" if force and not retry_only else ("retry_only" if retry_only else "resume")
+    mode = "force" if force and not retry_only else ("retry_only" if retry_only else "retry")
     fixtures = L.fixtures.join(run, ledger.SEASON, "left_semi")
     work = stage(ledger.unprocessed_matches(fixtures, history, mode), "work")
 
@@ -325,10 +326,10 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
         F.when(F.col("outcome") == "processed", F.lit("match_processed")).otherwise(F.lit("match_failed")).alias("event"),
         *ledger.SEASON, "match_id", F.lit(None).cast("bigint").alias("total_matches"), "error",
     )
-    # A season finishes when, after this run, no fixture is still to load.
+    # A season finishes when every fixture was tried; one with failures is then partially completed.
     after = history.unionByName(match_events.select(
-        F.lit(0).cast("bigint").alias("seq"), "event_time", "event", *ledger.SEASON, "match_id", "total_matches", "error"))
-    remaining = ledger.unprocessed_matches(fixtures, after, "resume").groupBy(*ledger.SEASON).count()
+        F.lit((1 << 63) - 1).alias("seq"), "event_time", "event", *ledger.SEASON, "match_id", "total_matches", "error"))
+    remaining = ledger.unprocessed_matches(fixtures, after, "resume").where("reason = 'untried'").groupBy(*ledger.SEASON).count()
     done = run.join(remaining, ledger.SEASON, "left_anti").join(per_season.where(F.col("outstanding") > 0), ledger.SEASON, "left_anti")
     finished = done.select(
         F.struct(*[F.col(c) for c in ledger.SEASON], F.lit(2).alias("phase"), F.lit(0).cast("bigint").alias("m")).alias("order"),
@@ -364,6 +365,10 @@ def source_rejects(L: Landing) -> list[DataFrame]:
 # --- daily load ------------------------------------------------------------
 
 
+class LoadFailed(RuntimeError):
+    """More matches of a daily run failed than were loaded."""
+
+
 def daily_load(spark: SparkSession, root: str, store_root: str, date: dt.date | None = None,
                days_back: int | None = None, league_ids=(), finished_only: bool = False,
                started_only: bool = False, match_limit: int | None = None, force: bool = False,
@@ -373,7 +378,8 @@ def daily_load(spark: SparkSession, root: str, store_root: str, date: dt.date |
     The date is ``date``, else ``as_of - days_back``, else the newest listing
     date. Returns one row per listed match: ``processed``; ``skipped`` with
     reason ``not_finished``, ``not_started`` or ``limit``; or ``failed`` with
-    the error cut to 100 characters. Profiles are not rebuilt.
+    the error cut to 100 characters. Profiles are not rebuilt. When more matches failed
+    than were processed, the tables stay written and the run raises :class:`LoadFailed`.
     """
     L = Landing(spark, root, as_of=as_of, guard=not force)
     store = Store(spark, store_root)
@@ -394,11 +400,29 @@ def daily_load(spark: SparkSession, root: str, store_root: str, date: dt.date |
         .otherwise(F.concat(F.lit("rejected: "), F.array_join("errors", "; ")))
     )
     failed = F.col("chosen") & (F.col("errors").isNull() | (F.size("errors") > 0))
-    return j.select(
+    report = stage(j.select(
         "match_id",
         F.when(~F.col("chosen"), F.lit("skipped")).when(failed, F.lit("failed")).otherwise(F.lit("processed")).alias("outcome"),
         F.when(~F.col("chosen"), F.col("reason")).when(failed, F.substring(error, 1, 100)).alias("reason"),
+    ), "daily-report")
+    counts = run_summary(report).first()
+    if counts["run_failed"]:
+        raise LoadFailed(f"{counts['failed']} matches failed and {counts['processed']} were processed")
+    return report
+
+
+def run_report(listed: DataFrame, stored: DataFrame, finished_only: bool = True, started_only: bool = False) -> DataFrame:
+    """One row per listing date, each taken as a daily run over the ``stored`` matches."""
+    skipped = (F.lit(finished_only) & ~F.col("finished")) | (F.lit(started_only) & ~F.col("started"))
+    rows = listed.join(stored.withColumn("held", F.lit(True)), "match_id", "left").withColumn("skip", skipped)
+    held = F.coalesce("held", F.lit(False))
+    counts = rows.groupBy("listing_date").agg(
+        F.count("*").alias("total_matches"),
+        F.count_if(~F.col("skip") & held).alias("processed"),
+        F.count_if("skip").alias("skipped"),
+        F.count_if(~F.col("skip") & ~held).alias("failed"),
     )
+    return counts.withColumn("run_failed", F.col("failed") > F.col("processed"))
 
 
 def run_summary(report: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ the whole landing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.functions.ids import strict_id
 from matchframe.operators import catalog, ledger, listings, lookups, matches, players, search, teams
 from matchframe.plans import jobs
 from matchframe.plans.landing import Landing
@@ -122,12 +123,12 @@ def busiest_leagues(spark: SparkSession, root: str) -> DataFrame:
     return listings.busiest_leagues(_parsed_listings(spark, root))
 
 
-def plan_daily(spark: SparkSession, root: str) -> DataFrame:
-    """The load plan of the newest listing date, finished matches only, at most 50."""
+def plan_daily(spark: SparkSession, root: str, match_limit: int | None = None) -> DataFrame:
+    """The load plan of the newest listing date, finished matches only."""
     listed = listings.flatten_listings(_parsed_listings(spark, root))
     newest = listed.agg(F.max("listing_date").alias("listing_date"))
     day = listed.join(F.broadcast(newest), "listing_date")
-    return listings.plan_daily(day, finished_only=True, match_limit=50)
+    return listings.plan_daily(day, finished_only=True, match_limit=match_limit)
 
 
 # --- match snapshots -------------------------------------------------------
@@ -482,3 +483,133 @@ def card_leaders(spark: SparkSession, root: str) -> DataFrame:
 def team_form(spark: SparkSession, root: str) -> DataFrame:
     """Every team's last five finished results."""
     return teams.team_form(Landing(spark, root).matches)
+
+
+# --- stored rows by id or by filter ----------------------------------------
+
+
+def _with_id(rows: DataFrame, column: str, value) -> DataFrame:
+    """Rows of one id; text that is no integer finds nothing, no value keeps every row."""
+    return rows if value is None else rows.where(F.col(column) == strict_id(F.lit(str(value))))
+
+
+def league_by_id(spark: SparkSession, root: str, league_id=None) -> DataFrame:
+    """One league, or every league, with its seasons, newest label first."""
+    L = Landing(spark, root)
+    entries = jobs.league_season_entries(L).groupBy("league_id").agg(
+        F.sort_array(F.collect_list(F.struct("season_id", "is_current")), asc=False).alias("seasons"))
+    none = F.array().cast("array<struct<season_id:string,is_current:boolean>>")
+    rows = _with_id(L.leagues, "league_id", league_id).join(entries, "league_id", "left")
+    return rows.withColumn("seasons", F.coalesce("seasons", none)).select(*jobs.LEAGUE_STORE_COLUMNS)
+
+
+def team_by_id(spark: SparkSession, root: str, team_id=None) -> DataFrame:
+    """One team, or every team, with the competitions it plays in."""
+    L = Landing(spark, root)
+    played = teams.team_leagues(L.matches, L.leagues).groupBy("team_id").agg(
+        F.sort_array(F.collect_list(F.struct("league_id", "league_name"))).alias("leagues"))
+    none = F.array().cast("array<struct<league_id:bigint,league_name:string>>")
+    rows = _with_id(L.teams, "team_id", team_id).join(played, "team_id", "left")
+    return rows.select("team_id", "name", F.coalesce("leagues", none).alias("leagues"))
+
+
+def match_by_id(spark: SparkSession, root: str, match_id=None, include_player_stats: bool = True) -> DataFrame:
+    """One match, or every match, with its appearances."""
+    rows = _with_id(Landing(spark, root).matches, "match_id", match_id)
+    columns = [
+        "match_id", "league_id", "season_id", "league_season_key", "match_name", "match_datetime_utc", "started", "finished",
+        "home_team_id", "home_team_name", "home_score", "away_team_id", "away_team_name", "away_score",
+        "total_goals", "total_yellow_cards", "total_red_cards",
+    ]
+    if not include_player_stats:
+        return rows.select(*columns)
+    fields = ["player_id", "name", "team_id", "goals", "assists", "minutes_played", "rating", "yellow_card", "red_card"]
+    listed = F.transform("player_stats", lambda a: F.struct(*[a[f].alias(f) for f in fields]))
+    return rows.select(*columns, F.array_sort(listed).alias("player_stats"))
+
+
+def player_profile(spark: SparkSession, root: str, player_id=None) -> DataFrame:
+    """One player's stored profile, or every player's, with seasons and recent form."""
+    L = Landing(spark, root)
+    stored = players.valid_profiles(players.build_profiles(_with_id(L.player_stats, "player_id", player_id), L.leagues)).where(F.size("errors") == 0)
+    fields = ["league_id", "league_name", "season_id", "team_id", "team_name", "matches", "goals", "assists", "minutes_played", "avg_rating"]
+
+    def newest_first(a: Column, b: Column) -> Column:
+        return (
+            F.when(a["season_id"] > b["season_id"], -1).when(a["season_id"] < b["season_id"], 1)
+            .when(a["league_id"] < b["league_id"], -1).when(a["league_id"] > b["league_id"], 1).otherwise(0)
+        )
+
+    seasons = F.transform("seasons", lambda s: F.struct(*[s[f].alias(f) for f in fields]))
+    form = F.transform("recent_form", lambda a: F.struct(*[a[f].alias(f) for f in ("match_id", "goals", "assists", "rating")]))
+    kept = [c for c in players.PROFILE_COLUMNS if c != "n_seasons"]
+    return stored.select(*kept, F.array_sort(seasons, newest_first).alias("seasons"), form.alias("recent_form"))
+
+
+def season_match_ids(spark: SparkSession, root: str, league_id=None, season_id: str | None = None) -> DataFrame:
+    """The match ids of one stored season, or of every season."""
+    rows = _with_id(Landing(spark, root).seasons, "league_id", league_id)
+    if season_id is not None:
+        rows = rows.where(F.col("season_id") == season_id)
+    return rows.select("league_id", "season_id", F.explode(F.array_distinct("match_ids")).alias("match_id"))
+
+
+def season_states(spark: SparkSession, root: str, league_id=None, season_id: str | None = None, state: str | None = None) -> DataFrame:
+    """Load state of the seasons, all or ``pending`` or ``completed`` ones, with their matches."""
+    if state not in (None, "pending", "completed"):
+        raise ValueError(f"unknown state {state!r}")
+    events = Landing(spark, root).raw("ledger")
+    rows = ledger.season_states(ledger.ledger_state(events), ("completed",) if state == "completed" else state)
+    if league_id is not None:
+        wanted = strict_id(F.lit(str(league_id)))
+        # An id that is no integer only counts together with a season.
+        rows = rows.where((F.col("league_id") == wanted) | (wanted.isNull() if season_id is None else F.lit(False)))
+    if season_id is not None:
+        rows = rows.where(F.col("season_id") == season_id)
+    failure = F.when(F.col("open_failure"), F.struct("match_id", "error", "failed_at"))
+    tried = ledger.match_state(events).groupBy(*ledger.SEASON).agg(
+        F.sort_array(F.collect_list(F.when(F.col("processed"), F.col("match_id")))).alias("processed_matches"),
+        F.sort_array(F.collect_list(failure)).alias("failed_matches"),
+    )
+    none = F.array().cast("array<struct<match_id:bigint,error:string,failed_at:timestamp>>")
+    return rows.join(tried, ledger.SEASON, "left").select(
+        *ledger.SEASON, "status", (F.col("status") != "completed").alias("is_pending"),
+        F.coalesce("processed_matches", F.array().cast("array<bigint>")).alias("processed_matches"),
+        F.coalesce("failed_matches", none).alias("failed_matches"),
+    )
+
+
+def dimension_filters(spark: SparkSession, root: str, country_code: str | None = None, name: str | None = None,
+                      team_id=None, season_id: str | None = None) -> DataFrame:
+    """Leagues and players that pass every filter given; without filters, all of them."""
+    L = Landing(spark, root)
+    labels = L.seasons.groupBy("league_id").agg(F.sort_array(F.collect_set("season_id")).alias("season_ids"))
+    league_rows = L.leagues.join(labels, "league_id", "left").select(
+        F.lit("league").alias("entity"), F.col("league_id").alias("id"), "name", "country_code",
+        F.lit(None).cast("bigint").alias("current_team_id"), F.coalesce("season_ids", F.array().cast("array<string>")).alias("season_ids"))
+    profiles = players.valid_profiles(players.build_profiles(L.player_stats)).where(F.size("errors") == 0)
+    player_rows = profiles.select(
+        F.lit("player").alias("entity"), F.col("player_id").alias("id"), "name", F.lit(None).cast("string").alias("country_code"),
+        "current_team_id", F.sort_array(F.array_distinct(F.transform("seasons", lambda s: s["season_id"]))).alias("season_ids"))
+    rows = league_rows.unionByName(player_rows)
+    if country_code is not None:
+        rows = rows.where(F.upper("country_code") == country_code.strip().upper())
+    if name is not None:
+        rows = rows.where(search.match_columns(F.col("name"), name)[0])
+    if team_id is not None:
+        rows = _with_id(rows, "current_team_id", team_id)
+    if season_id is not None:
+        rows = rows.where(F.array_contains("season_ids", season_id))
+    return rows
+
+
+def home_away_split(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's record at home and away per league season, and their total over its teams."""
+    return teams.home_away_split(Landing(spark, root).matches)
+
+
+def run_report(spark: SparkSession, root: str, league_ids=(), finished_only: bool = True, started_only: bool = False) -> DataFrame:
+    """Counts per outcome of loading each listing date, and whether that run failed."""
+    L = Landing(spark, root)
+    listed = listings.flatten_listings(landed.parse_listings(L.raw("day_listings")), league_ids)
+    return jobs.run_report(listed, L.matches.select("match_id"), finished_only, started_only)

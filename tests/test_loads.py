@@ -5,10 +5,12 @@ from __future__ import annotations
 import collections
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from matchframe.operators import ledger
 from matchframe.plans import jobs
-from tests.conftest import data_dir
+from tests.conftest import body_rows, data_dir, land, payload_rows, player, snapshot
 
 
 def _table(spark, path):
@@ -91,3 +93,36 @@ def test_questions_run_over_stored_tables(spark, workdir):
     got = players.top_scorers(stored).collect()
     keys = {r.league_season_key for r in Landing(spark, root).player_stats.collect() if r.league_season_key}
     assert {r.league_season_key for r in got} <= keys and got
+
+
+def _small_landing(spark, folder):
+    """League 47 with one season of two fixtures, of which only match 100 has a snapshot."""
+    league = {"popular": [{"id": 47, "name": "Test League", "pageUrl": "/l/47"}], "international": [], "countries": []}
+    fixtures = [{"id": m, "status": {"finished": True}} for m in (100, 101)]
+    season = {"allAvailableSeasons": ["2024/2025"], "details": {"id": 47, "name": "Test League", "ccode": "INT"}, "fixtures": {"allMatches": fixtures}}
+    games = [{"id": m, "home": {"id": 1, "name": "Home FC"}, "away": {"id": 2, "name": "Away FC"}, "time": "01.09.2024 15:00",
+              "status": {"started": True, "finished": True}} for m in (100, 101, 102)]
+    return land(
+        spark, folder,
+        league_catalog=body_rows([(1, league)], lambda seq: "raw/leagues.json"),
+        season_payloads=body_rows([(1, season)], lambda seq: "raw/leagues/47/2024-2025/season.json"),
+        day_listings=body_rows([(1, {"leagues": [{"id": 47, "name": "Test League", "ccode": "INT", "matches": games}]})], lambda seq: "raw/daily/matches_20240901.json"),
+        match_payloads=payload_rows([(1, "api", snapshot(100, [player(10, "Ann", 1)]))]),
+    )
+
+
+def test_season_with_a_missing_match_is_partially_completed_and_retried(spark, workdir):
+    root, store = _small_landing(spark, os.path.join(workdir, "landing")), os.path.join(workdir, "store")
+    first = jobs.backfill(spark, root, store).first()
+    assert (first.processed, first.failed) == (1, 1)
+    state = ledger.ledger_state(spark.read.parquet(os.path.join(store, "ledger"))).first()
+    assert (state.status, state.n_processed, state.n_failed) == ("partially_completed", 1, 1)
+    second = jobs.backfill(spark, root, store).first()
+    assert (second.processed, second.failed) == (0, 1)
+
+
+def test_daily_run_fails_when_most_matches_do(spark, workdir):
+    root = _small_landing(spark, os.path.join(workdir, "landing"))
+    with pytest.raises(jobs.LoadFailed):
+        jobs.daily_load(spark, root, os.path.join(workdir, "store"))
+    assert spark.read.parquet(os.path.join(workdir, "store", "matches")).count() == 1
