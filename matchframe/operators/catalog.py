@@ -108,20 +108,22 @@ def season_fixtures(parsed: DataFrame) -> DataFrame:
 
 def season_candidates(parsed: DataFrame) -> DataFrame:
     """One season row per league and season (newest payload) with its errors."""
-    latest = latest_season_payloads(parsed)
-    fx = season_fixtures(parsed).groupBy("league_id", "season_id").agg(
-        F.array_sort(F.collect_set("match_id")).alias("match_ids")
-    )
+    return season_rows(latest_season_payloads(parsed))
+
+
+def season_rows(parsed: DataFrame) -> DataFrame:
+    """The season row of every parsed payload with its errors."""
     all_fx = F.coalesce(F.col("s.fixtures.allMatches"), F.array())
+    ids = F.filter(F.transform(all_fx, lambda f: strict_id(f["id"])), lambda i: i >= 1)
     sid = F.trim("season_id")
-    rows = latest.join(fx, ["league_id", "season_id"], "left").select(
+    rows = parsed.where(F.size("errors") == 0).select(
         "league_id",
         "season_id",
         season_key(F.col("league_id"), F.col("season_id")).alias("league_season_key"),
         F.col("s.details.name").alias("league_name"),
         F.col("s.details.ccode").alias("country_code"),
         F.coalesce(F.transform("s.allAvailableSeasons", lambda x: F.replace(x, F.lit("/"), F.lit("-"))), F.array().cast("array<string>")).alias("all_available_seasons"),
-        F.coalesce("match_ids", F.array().cast("array<bigint>")).alias("match_ids"),
+        F.array_sort(F.array_distinct(ids)).alias("match_ids"),
         F.size(all_fx).cast("bigint").alias("total_matches"),
         F.size(F.filter(all_fx, lambda f: F.coalesce(F.try_variant_get(f["status"]["finished"], "$", "boolean"), F.lit(False)))).cast("bigint").alias("completed_matches"),
         F.lit(0).cast("bigint").alias("total_goals"),

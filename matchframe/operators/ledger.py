@@ -111,6 +111,35 @@ def failed_matches(ledger: DataFrame, league_id: int | None = None) -> DataFrame
     return s.select(*SEASON, "match_id", "error", "failed_at")
 
 
+def audit_loads(fixtures: DataFrame, ledger: DataFrame, matches: DataFrame) -> DataFrame:
+    """Matches on which fixtures, load state and stored matches disagree, with what is wrong.
+
+    ``lost``: loaded but not stored; ``missing``: finished by its fixture but not stored;
+    ``stale_failure``: still marked failed though stored and finished; ``no_appearances``:
+    stored and finished without players. All sources meet in one grouping by match.
+    """
+    flags = ["listed", "over", "processed", "failed", "stored", "finished", "empty"]
+
+    def marked(df: DataFrame, **known: Column) -> DataFrame:
+        return df.select("match_id", *[known.get(f, F.lit(False)).alias(f) for f in flags])
+
+    done = F.coalesce("finished", F.lit(False))
+    rows = (
+        marked(fixtures, listed=F.lit(True), over=done)
+        .unionByName(marked(match_state(ledger), processed=F.col("processed"), failed=F.col("open_failure")))
+        .unionByName(marked(matches, stored=F.lit(True), finished=done, empty=F.col("n_appearances") == 0))
+    )
+    each = rows.where("match_id is not null").groupBy("match_id").agg(*[F.bool_or(f).alias(f) for f in flags])
+    rules = {
+        "lost": "processed and not stored",
+        "missing": "over and not stored",
+        "no_appearances": "finished and empty",
+        "stale_failure": "failed and finished",
+    }
+    problems = F.array_compact(F.array(*[F.when(F.expr(rule), F.lit(name)) for name, rule in rules.items()]))
+    return each.select("match_id", "listed", "processed", "failed", "stored", problems.alias("problems")).where(F.size("problems") > 0)
+
+
 def unprocessed_matches(fixtures: DataFrame, ledger: DataFrame, mode: str = "resume") -> DataFrame:
     """Work list of fixtures by ``mode``.
 

@@ -455,11 +455,6 @@ PLAYER_STAT_COLUMNS = [
 ]
 
 
-def stored_player_stats(latest: DataFrame, merged_ctx: DataFrame) -> DataFrame:
-    """Winning appearances with their match's context (kickoff, league, season, key)."""
-    return appearance_rows(latest, merged_ctx).select(*PLAYER_STAT_COLUMNS)
-
-
 def appearance_rows(latest: DataFrame, merged_ctx: DataFrame) -> DataFrame:
     """Winning appearances with context, keeping the ``seq`` and ``pos`` they came from."""
     ctx = merged_ctx.select("match_id", "match_datetime_utc", "league_id", "season_id", "league_season_key")

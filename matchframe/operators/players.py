@@ -284,6 +284,43 @@ def players_by(profiles: DataFrame, current_team_id=None, name_query: str | None
     return rows
 
 
+def fantasy_points(ps: DataFrame, full_game: int = 2, part_game: int = 1, goal: int = 4, assist: int = 3,
+                   yellow_card: int = -1, red_card: int = -3) -> DataFrame:
+    """Per league season, players by fantasy points.
+
+    An appearance of 60 minutes or more earns ``full_game``, a shorter one ``part_game``
+    and one without minutes neither. A red card counts instead of a yellow one.
+    """
+    minutes = F.col("minutes_played")
+    earned = (
+        F.when(minutes >= 60, full_game).when(minutes > 0, part_game).otherwise(0)
+        + F.col("goals") * goal + F.col("assists") * assist
+        + F.when(F.col("red_card"), red_card).when(F.col("yellow_card"), yellow_card).otherwise(0)
+    )
+    t = ps.where(F.col("league_season_key") != "").groupBy("league_season_key", "player_id").agg(
+        first("name").alias("name"), F.count("*").alias("matches_played"), F.sum(earned).cast("bigint").alias("points"))
+    r = _ranked(t, ["league_season_key"], [F.desc("points"), F.asc("player_id")], None)
+    return r.select("league_season_key", "rank", "player_id", "name", "matches_played", "points")
+
+
+NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+COUNTED_STAT = rf"\A{NUMBER}(?:/(?:{NUMBER} \([^()]*%\)|N/A))?\z"
+
+
+def stat_totals(ps: DataFrame) -> DataFrame:
+    """Season totals of each player's further stats.
+
+    Plain numbers add to ``total``; of ratios such as ``12/15 (80.0%)`` the first number adds
+    to ``total`` and the second to ``attempts``. Stats that are no number are left out.
+    """
+    def number(group: int) -> Column:
+        return F.nullif(F.regexp_extract("text", COUNTED_STAT, group), F.lit("")).cast("double")
+
+    stats = ps.where(F.col("league_season_key") != "").select("league_season_key", "player_id", F.explode("extra_stats").alias("stat_name", "text"))
+    return stats.select("league_season_key", "player_id", "stat_name", number(1).alias("v"), number(2).alias("t")).where("v is not null").groupBy(
+        "league_season_key", "player_id", "stat_name").agg(F.count("*").alias("matches"), F.sum("v").alias("total"), F.sum("t").alias("attempts"))
+
+
 def card_leaders(ps: DataFrame, k: int | None = 20) -> DataFrame:
     """Per league season, players by booked matches: yellow flags, then red flags, then player id.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.ids import strict_id
@@ -87,21 +87,28 @@ def league_summary(leagues: DataFrame) -> DataFrame:
     )
 
 
-def upsert_seasons(L: Landing, store: Store) -> DataFrame:
-    """Merge the validated seasons into the stored seasons table on ``(league_id, season_id)``.
+def upsert_seasons(L: Landing, store: Store, now: Column | None = None) -> DataFrame:
+    """Merge every landed season payload into the stored seasons table.
 
-    A stored season absent from the landing is kept; a landed one replaces
-    every column of the stored row.
+    Per league and season the valid payload of the highest ``seq`` gives the whole row, stored
+    ones included, so late, broken or replayed payloads undo nothing. ``created_at`` stays as first
+    written, ``updated_at`` is when a row last changed; both take ``now``, by default the clock.
     """
-    updates = L.seasons
-    old = store.state("seasons", updates)
-    kept = old.join(updates.select("league_id", "season_id"), ["league_id", "season_id"], "left_anti")
-    return store.write_small("seasons", kept.unionByName(updates))
+    now = F.current_timestamp() if now is None else now
+    rows = stage(catalog.season_rows(L.parsed_seasons), "season-rows")
+    store.add_rejects([quality.rejects(rows, "build_seasons", quality.key_text(*ledger.SEASON))])
+    new = rows.where(F.size("errors") == 0).select(*catalog.SEASON_COLUMNS, "seq", now.alias("created_at"), now.alias("updated_at"))
+    old = store.state("seasons", new)
+    both = old.withColumn("is_stored", F.lit(1)).unionByName(new.withColumn("is_stored", F.lit(0)))
+    kept = [c for c in new.columns if c not in (*ledger.SEASON, "created_at")]
+    merged = both.groupBy(*ledger.SEASON).agg(
+        F.max_by(F.struct(*kept), F.struct("seq", "is_stored")).alias("row"), F.min("created_at").alias("created_at"))
+    return store.write_small("seasons", merged.select(*ledger.SEASON, "row.*", "created_at").select(*new.columns))
 
 
 def write_profiles(store: Store, ps: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
     """Rebuild the players table from stored appearances; invalid profiles go to quarantine."""
-    checked = players.valid_profiles(players.build_profiles(ps, leagues))
+    checked = stage(players.valid_profiles(players.build_profiles(ps, leagues)), "profiles")
     store.add_rejects([quality.rejects(checked, "build_profiles", F.col("player_id"))])
     return store.write_small("players", checked.where(F.size("errors") == 0).drop("errors"))
 
@@ -290,7 +297,7 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
     merged = stage(store.merge_snapshots(snaps, M.fixture_context(L.fixtures), L.as_of, guard=False), "merged")
 
     upsert_leagues(L, store)
-    upsert_seasons(L, store)
+    upsert_seasons(L, store, L.as_of)
     if build_players:
         ps = store.player_stats(M.appearance_rows(M.combine_appearances(
             L.candidates.where(F.size("errors") == 0).select("match_id", "player_id", "seq", "pos", *M.APPEARANCE_FIELDS)

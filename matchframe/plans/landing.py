@@ -116,10 +116,14 @@ class Landing:
         return self.merged.where(F.size("errors") == 0).select(*matches.MATCH_COLUMNS, "player_stats")
 
     @cached_property
+    def appearances(self) -> DataFrame:
+        """The flat appearances table with the ``seq`` and ``pos`` each row came from."""
+        return matches.appearance_rows(matches.latest_valid_appearances(self.candidates), self.merged)
+
+    @property
     def player_stats(self) -> DataFrame:
         """The flat appearances table."""
-        latest = matches.latest_valid_appearances(self.candidates)
-        return matches.stored_player_stats(latest, self.merged)
+        return self.appearances.select(*matches.PLAYER_STAT_COLUMNS)
 
     @cached_property
     def teams(self) -> DataFrame:

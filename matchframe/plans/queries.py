@@ -2,8 +2,9 @@
 
 ``root`` is a landing folder holding the landed tables as
 ``{root}/{table}.parquet``. Each function derives what it needs from those
-tables (through :class:`Landing`) and returns a lazy DataFrame; nothing is
-collected. Parameters keep the defaults of the underlying operators, and the
+tables (through :class:`Landing`) and returns a DataFrame; no rows are
+collected. Functions that build a table also write it, with its rejected records, into a fresh
+store folder. Parameters keep the defaults of the underlying operators, and the
 ids a lookup needs are taken from the data itself, so every function runs over
 the whole landing.
 """
@@ -14,15 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.ids import strict_id
-from matchframe.operators import catalog, ledger, listings, lookups, matches, players, search, teams
+from matchframe.operators import catalog, events, ledger, listings, lookups, matches, players, quality, search, teams
 from matchframe.plans import jobs
 from matchframe.plans.landing import Landing
 from matchframe.session import new_work_dir
 from matchframe.sinks import archive
 from matchframe.sinks.store import Store
+from matchframe.sinks.tables import stage
 from matchframe.sources import landed
 from matchframe.streaming import matches as streaming
 
+def _fresh_store(spark: SparkSession, purpose: str) -> str:
+    return new_work_dir(spark, purpose)
+
+
 # --- sources ---------------------------------------------------------------
 
 
@@ -63,7 +69,9 @@ def seasons_from_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_leagues(spark: SparkSession, root: str) -> DataFrame:
     """The validated leagues table from the newest catalog."""
-    return Landing(spark, root).leagues
+    L, store = Landing(spark, root), Store(spark, _fresh_store(spark, "store"))
+    store.add_rejects([quality.rejects(catalog.league_candidates(L.catalog_entries, L.base_url), "flatten_leagues", F.col("league_id"))])
+    return store.write_small("leagues", L.leagues)
 
 
 def select_leagues(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +86,9 @@ def list_leagues(spark: SparkSession, root: str) -> DataFrame:
 
 def build_seasons(spark: SparkSession, root: str) -> DataFrame:
     """The validated seasons table."""
-    return Landing(spark, root).seasons
+    L, store = Landing(spark, root), Store(spark, _fresh_store(spark, "store"))
+    store.add_rejects([quality.rejects(catalog.season_candidates(L.parsed_seasons), "build_seasons", quality.key_text(*ledger.SEASON))])
+    return store.write_small("seasons", L.seasons)
 
 
 def season_fixtures(spark: SparkSession, root: str) -> DataFrame:
@@ -166,18 +176,26 @@ def repair_player_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_matches(spark: SparkSession, root: str) -> DataFrame:
-    """The stored matches table, appearances left out of the projection."""
-    return Landing(spark, root).matches.select(*matches.MATCH_COLUMNS)
+    """The matches table, written with embedded appearances; these are left out of the result."""
+    L, store = Landing(spark, root), Store(spark, _fresh_store(spark, "store"))
+    written = store.write_facts("matches", L.merged)
+    store.add_rejects([quality.rejects(written, "build_matches", F.col("match_id"))])
+    return store.matches(written).select(*matches.MATCH_COLUMNS)
 
 
 def build_player_stats(spark: SparkSession, root: str) -> DataFrame:
     """The flat appearances table."""
-    return Landing(spark, root).player_stats
+    L, store = Landing(spark, root), Store(spark, _fresh_store(spark, "store"))
+    L.candidates = stage(L.candidates, "candidates")  # judged once for the table and its rejected records
+    store.add_rejects([quality.rejects(L.candidates, "build_player_stats", quality.key_text("player_id", "match_id"))])
+    return store.player_stats(store.write_facts("player_stats", L.appearances))
 
 
 def derive_teams(spark: SparkSession, root: str) -> DataFrame:
     """The teams table."""
-    return Landing(spark, root).teams
+    L, store = Landing(spark, root), Store(spark, _fresh_store(spark, "store"))
+    store.add_rejects([quality.rejects(matches.team_candidates(L.headers), "derive_teams", F.col("team_id"))])
+    return store.write_small("teams", L.teams)
 
 
 def resolve_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -227,10 +245,9 @@ def player_career(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """The players table (nested seasons kept out of the projection)."""
-    L = Landing(spark, root)
-    checked = players.valid_profiles(players.build_profiles(L.player_stats, L.leagues))
-    return checked.where(F.size("errors") == 0).select(*players.PROFILE_COLUMNS)
+    """The players table, written with nested seasons; these are left out of the result."""
+    L, store = Landing(spark, root), Store(spark, _fresh_store(spark, "store"))
+    return jobs.write_profiles(store, L.player_stats, L.leagues).select(*players.PROFILE_COLUMNS)
 
 
 def career_leaders(spark: SparkSession, root: str) -> DataFrame:
@@ -362,7 +379,7 @@ def plan_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected record of every stage."""
-    return Landing(spark, root).quarantine
+    return Store(spark, _fresh_store(spark, "store")).write_small("quarantine", Landing(spark, root).quarantine)
 
 
 # --- loads into a store ----------------------------------------------------
@@ -372,10 +389,6 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 # the written tables.
 
 
-def _fresh_store(spark: SparkSession, purpose: str) -> str:
-    return new_work_dir(spark, purpose)
-
-
 def upsert_leagues(spark: SparkSession, root: str) -> DataFrame:
     """Leagues merged twice into an empty store (the second run changes nothing)."""
     L = Landing(spark, root)
@@ -384,6 +397,13 @@ def upsert_leagues(spark: SparkSession, root: str) -> DataFrame:
     return jobs.league_summary(jobs.upsert_leagues(L, store))
 
 
+def upsert_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Every season payload merged into an empty store, with the ``seq`` each season came from."""
+    L = Landing(spark, root)
+    stored = jobs.upsert_seasons(L, Store(spark, _fresh_store(spark, "store")))
+    return stored.select(*[c for c in catalog.SEASON_COLUMNS if c != "total_goals"], "seq")
+
+
 def upsert_matches(spark: SparkSession, root: str) -> DataFrame:
     """All snapshots merged without the empty-payload guard; stored valid matches."""
     L = Landing(spark, root, guard=False)
@@ -485,6 +505,36 @@ def team_form(spark: SparkSession, root: str) -> DataFrame:
     return teams.team_form(Landing(spark, root).matches)
 
 
+def fantasy_points(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's fantasy points per league season."""
+    return players.fantasy_points(Landing(spark, root).player_stats)
+
+
+def stat_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Season totals of every further player statistic, such as saves or passes."""
+    return players.stat_totals(Landing(spark, root).player_stats)
+
+
+def partnerships(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of team-mates per league season by the goals one scored from the other's assist."""
+    L = Landing(spark, root)
+    used = ["match_id", "seq", "player_id", "team_id", "name", "match_datetime_utc", "league_season_key"]
+    return events.partnerships(L.snapshots, stage(L.appearances.select(*used), "appearances"))
+
+
+def goal_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Goals per league season and quarter of an hour of play."""
+    L = Landing(spark, root)
+    valid = L.merged.where(F.size("errors") == 0)
+    return events.goal_timeline(L.snapshots, valid.select("match_id", F.col("body_seq").alias("seq"), "league_season_key"))
+
+
+def audit_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Matches on which season fixtures, load ledger and stored matches disagree."""
+    L = Landing(spark, root)
+    return ledger.audit_loads(L.fixtures, L.raw("ledger"), L.matches)
+
+
 # --- stored rows by id or by filter ----------------------------------------
 
 

@@ -141,6 +141,11 @@ class Store:
             old = old.join(judged, ["entity", "record_key"], "left_anti")
         return overwrite(quality.quarantine([old, new]), self.path("quarantine"))
 
+    def write_facts(self, table: str, rows: DataFrame) -> DataFrame:
+        """First write of a table partitioned by league and season, read back."""
+        rows.hint("rebalance", *PARTITION).write.partitionBy(*PARTITION).parquet(self.path(table))
+        return self.state(table, rows)
+
     def write_small(self, table: str, df: DataFrame) -> DataFrame:
         """Replace a small table (leagues, seasons, players)."""
         return overwrite(df, self.path(table))

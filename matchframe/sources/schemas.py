@@ -50,7 +50,7 @@ PLAYER = (
 )
 EVENT = (
     "struct<type: string, playerId: variant, card: string, assistedPlayerId: variant, "
-    "shotmapEvent: string>"
+    "shotmapEvent: string, time: variant>"
 )
 CONTENT = (
     f"struct<playerStats: map<string, {PLAYER}>, "
