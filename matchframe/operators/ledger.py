@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.catalog import BUILD_SEASONS_SQL, SEASON_FIXTURES_SQL
 from matchframe.operators.matches import MATCH_HEADERS_SQL
+from matchframe.sources.landed import table_seq
 
 SEASON = ["league_id", "season_id"]
 STATUS_EVENTS = ("season_started", "season_finished", "season_failed")
@@ -196,7 +197,7 @@ def resolve_payloads(work: DataFrame, snapshot_index: DataFrame) -> DataFrame:
         F.max_by(F.struct("source", "seq"), F.struct(source_rank(), F.col("seq"))).alias("b")
     )
     ids = work.select("match_id").distinct()
-    return ids.join(best, "match_id", "left").select("match_id", F.col("b.source").alias("source"), F.col("b.seq").alias("seq"))
+    return ids.join(best, "match_id", "left").select("match_id", F.col("b.source").alias("source"), table_seq(F.col("b.seq")).alias("seq"))
 
 
 # DuckDB statements over the landed ``ledger`` table that state the same

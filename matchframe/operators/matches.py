@@ -16,7 +16,7 @@ from matchframe.functions.ids import loose_id, variant_flag
 from matchframe.functions.kickoff import parse_kickoff, season_key, season_of
 from matchframe.functions.stats import stat_text, text_count, text_flag, text_rating
 from matchframe.operators.quality import errors_of
-from matchframe.sources.landed import computed_once
+from matchframe.sources.landed import computed_once, table_seq
 from matchframe.sources.schemas import EVENT as _EVENT_TYPE
 from matchframe.sources.schemas import STAT_GROUP as _GROUP_TYPE
 
@@ -80,14 +80,14 @@ def snapshot_headers(snaps: DataFrame) -> DataFrame:
 
 
 def match_headers(snaps: DataFrame) -> DataFrame:
-    """One header row per accepted snapshot seq."""
-    return snapshot_headers(snaps).select(*HEADER_COLUMNS).dropDuplicates(["seq"])
+    """One header row per accepted snapshot."""
+    return snapshot_headers(snaps).select(*HEADER_COLUMNS).dropDuplicates(["seq"]).withColumn("seq", table_seq(F.col("seq")))
 
 
 def parse_kickoffs(snaps: DataFrame, as_of: Column) -> DataFrame:
     """Kickoff text, its UTC timestamp and its season, per snapshot seq."""
     h = snapshot_headers(snaps).select("seq", "kickoff_text", "match_datetime_utc").dropDuplicates(["seq"])
-    return h.withColumn("season_id", season_of(F.col("match_datetime_utc"), as_of))
+    return h.withColumn("season_id", season_of(F.col("match_datetime_utc"), as_of)).withColumn("seq", table_seq(F.col("seq")))
 
 
 # --- events ----------------------------------------------------------------
@@ -134,7 +134,7 @@ def _clean_events(snaps: DataFrame) -> DataFrame:
 def event_stats(snaps: DataFrame) -> DataFrame:
     """Per snapshot and player with a counted event: goals' shot records, cards, assist."""
     folded = _clean_events(snaps).select("seq", F.explode(_event_fold(F.col("ev"))).alias("player_id", "f"))
-    return folded.select("seq", "player_id", "f.*").dropDuplicates(["seq", "player_id"])
+    return folded.select("seq", "player_id", "f.*").dropDuplicates(["seq", "player_id"]).withColumn("seq", table_seq(F.col("seq")))
 
 
 # --- player entries and their stats ----------------------------------------
@@ -197,13 +197,14 @@ def explode_players(snaps: DataFrame) -> DataFrame:
     """One row per player entry of each started snapshot, keyed by seq and map key."""
     return player_entries(snaps).select(
         "seq", "match_id", "map_key", "player_id", "name", "team_id", "team_name", "is_goalkeeper", "n_groups",
-    ).dropDuplicates(["seq", "map_key"])
+    ).dropDuplicates(["seq", "map_key"]).withColumn("seq", table_seq(F.col("seq")))
 
 
 def simplify_stats(snaps: DataFrame) -> DataFrame:
     """One row per stat of each player's folded stat map."""
     e = player_entries(snaps).select("seq", "map_key", F.inline(_last_per_name(F.col("stat_entries"))))
-    return e.select("seq", "map_key", F.col("name").alias("stat_name"), "value").dropDuplicates(["seq", "map_key", "stat_name"])
+    once = e.select("seq", "map_key", F.col("name").alias("stat_name"), "value").dropDuplicates(["seq", "map_key", "stat_name"])
+    return once.withColumn("seq", table_seq(F.col("seq")))
 
 
 def repair_player_stats(snaps: DataFrame) -> DataFrame:
@@ -235,7 +236,7 @@ def repair_player_stats(snaps: DataFrame) -> DataFrame:
     # A player listed twice in one snapshot keeps the later entry.
     fields = ["goals", "assists", "minutes_played", "rating", "yellow_card", "red_card"]
     return cleaned.groupBy("seq", "player_id").agg(F.max_by(F.struct(*fields), "pos").alias("r")).select(
-        "seq", "player_id", *[F.col("r")[f].alias(f) for f in fields])
+        table_seq(F.col("seq")).alias("seq"), "player_id", *[F.col("r")[f].alias(f) for f in fields])
 
 
 # --- appearances -----------------------------------------------------------
@@ -316,8 +317,8 @@ def combine_appearances(rows: DataFrame) -> DataFrame:
     ).select("match_id", "player_id", "w.*")
 
 
-def snapshot_appearances(cands: DataFrame) -> DataFrame:
-    """Per snapshot: its valid appearances (embedded form) and their totals."""
+def snapshot_appearances(cands: DataFrame, listed: bool = True) -> DataFrame:
+    """Per snapshot: its valid appearances (embedded form, only if ``listed``) and their totals."""
     valid = cands.where(F.size("errors") == 0).dropDuplicates(["match_id", "seq", "pos"])
     emb = F.struct(
         "pos", "player_id", "name", "team_id", "team_name", "is_goalkeeper", "goals", "assists",
@@ -328,7 +329,7 @@ def snapshot_appearances(cands: DataFrame) -> DataFrame:
         F.sum("goals").alias("total_goals"),
         F.count_if("yellow_card").alias("total_yellow_cards"),
         F.count_if("red_card").alias("total_red_cards"),
-        F.array_sort(F.collect_list(emb)).alias("player_stats"),
+        *[F.array_sort(F.collect_list(emb)).alias("player_stats")] * listed,
     )
 
 
@@ -368,10 +369,15 @@ def snapshot_states(headers: DataFrame, per_snap: DataFrame) -> DataFrame:
         has.alias("body_has"), F.col("seq").alias("body_seq"),
         *MATCH_BODY,
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in BODY_TOTALS],
-        "player_stats",
+        *_lists(per_snap),
     )
 
 
+def _lists(df: DataFrame) -> list[str]:
+    """The column of embedded appearances, where ``df`` carries it."""
+    return [c for c in df.columns if c == "player_stats"]
+
+
 def combine_states(states: DataFrame, guard: bool = True) -> DataFrame:
     """Merge the states of each match in arrival order.
 
@@ -382,7 +388,7 @@ def combine_states(states: DataFrame, guard: bool = True) -> DataFrame:
     whose newest snapshot was empty while an earlier one was kept.
     """
     flags = F.struct("flag_seq", "started", "finished", "flag_has")
-    body = F.struct("body_has", "body_seq", *MATCH_BODY, *BODY_TOTALS, "player_stats")
+    body = F.struct("body_has", "body_seq", *MATCH_BODY, *BODY_TOTALS, *_lists(states))
     body_order = F.struct("body_has", "body_seq") if guard else F.col("body_seq")
     return states.groupBy("match_id").agg(
         F.max_by(flags, F.col("flag_seq")).alias("f"),
@@ -442,9 +448,9 @@ MATCH_COLUMNS = [
 
 def stored_matches(merged_ctx: DataFrame) -> DataFrame:
     """Merged matches with appearance count and their validation errors."""
-    return merged_ctx.withColumn(
-        "player_stats", F.coalesce("player_stats", F.array().cast(merged_ctx.schema["player_stats"].dataType))
-    ).withColumn("n_appearances", F.size("player_stats")).withColumn("errors", match_errors())
+    for c in _lists(merged_ctx):
+        merged_ctx = merged_ctx.withColumn(c, F.coalesce(c, F.array().cast(merged_ctx.schema[c].dataType)))
+    return merged_ctx.withColumn("n_appearances", F.col("n_valid").cast("int")).withColumn("errors", match_errors())
 
 
 PLAYER_STAT_COLUMNS = [

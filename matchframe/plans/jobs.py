@@ -153,7 +153,7 @@ def merge_report(L: Landing) -> DataFrame:
     # Every payload of a valid season is a write of its own, not only the newest.
     valid_seasons = L.parsed_seasons.where(F.size("errors") == 0).join(L.seasons.select("league_id", "season_id"), ["league_id", "season_id"], "left_semi")
     seasons = counts("seasons", valid_seasons, ["league_id", "season_id"], rejected("build_seasons"))
-    ok_matches = L.merged.where(F.size("errors") == 0).select("match_id", "guarded", "n_valid")
+    ok_matches = L.outlines.where(F.size("errors") == 0).select("match_id", "guarded", "n_valid")
     snaps = L.headers.join(ok_matches.select("match_id"), "match_id", "left_semi")
     guarded = ok_matches.agg(F.coalesce(F.sum(F.when(F.col("guarded"), F.col("n_valid"))), F.lit(0)).cast("bigint").alias("skipped"))
     matches_row = counts("matches", snaps, ["match_id"], rejected("build_matches")).drop("skipped").join(
@@ -169,8 +169,8 @@ def merge_report(L: Landing) -> DataFrame:
 def table_counts(L: Landing) -> DataFrame:
     """Rows of each of the six stored data tables."""
     tables = {
-        "leagues": L.leagues, "seasons": L.seasons, "matches": L.matches, "player_stats": L.player_stats,
-        "teams": L.teams, "players": players.build_profiles(L.player_stats).select("player_id"),
+        "leagues": L.leagues, "seasons": L.seasons, "matches": L.match_rows, "player_stats": L.player_stats,
+        "teams": L.teams, "players": players.valid_profiles(players.build_profiles(L.player_stats)).where(F.size("errors") == 0),
     }
     return union_all([df.agg(F.count("*").alias("n_rows")).select(F.lit(t).alias("table_name"), "n_rows")
                       for t, df in tables.items()])

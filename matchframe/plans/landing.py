@@ -93,23 +93,43 @@ class Landing:
         """
         return stage_snapshots(landed.snapshots(self.raw("match_payloads"), self.raw("match_pages")))
 
+    @cached_property
+    def header_snapshots(self) -> DataFrame:
+        """Accepted snapshots without their content: the staged ones if there are any, else parsed for the header alone."""
+        if "snapshots" in self.__dict__:
+            return self.snapshots
+        return landed.snapshots(self.raw("match_payloads"), self.raw("match_pages"), content=False)
+
     @cached_property
     def headers(self) -> DataFrame:
         """Snapshot headers, one per seq."""
-        return matches.snapshot_headers(self.snapshots).dropDuplicates(["seq"])
+        return matches.snapshot_headers(self.header_snapshots).dropDuplicates(["seq"])
 
     @cached_property
     def candidates(self) -> DataFrame:
         return matches.appearance_candidates(self.snapshots)
 
-    @cached_property
-    def merged(self) -> DataFrame:
-        """Matches merged over snapshots, with context, before validation."""
-        per_snap = matches.snapshot_appearances(self.candidates)
+    def _merge(self, listed: bool) -> DataFrame:
+        per_snap = matches.snapshot_appearances(self.candidates, listed)
         merged = matches.merge_snapshots(self.headers, per_snap, guard=self.guard)
         ctx = matches.fixture_context(self.fixtures)
         return matches.stored_matches(matches.with_context(merged, ctx, self.as_of))
 
+    @cached_property
+    def merged(self) -> DataFrame:
+        """Matches merged over snapshots, with context, before validation."""
+        return self._merge(listed=True)
+
+    @cached_property
+    def outlines(self) -> DataFrame:
+        """``merged`` without the embedded appearances, for all that needs no list of players."""
+        return self._merge(listed=False)
+
+    @cached_property
+    def match_rows(self) -> DataFrame:
+        """The stored matches table (valid rows) without the embedded appearances."""
+        return self.outlines.where(F.size("errors") == 0).select(*matches.MATCH_COLUMNS)
+
     @cached_property
     def matches(self) -> DataFrame:
         """The stored matches table (valid rows), appearances embedded."""
@@ -118,7 +138,7 @@ class Landing:
     @cached_property
     def appearances(self) -> DataFrame:
         """The flat appearances table with the ``seq`` and ``pos`` each row came from."""
-        return matches.appearance_rows(matches.latest_valid_appearances(self.candidates), self.merged)
+        return matches.appearance_rows(matches.latest_valid_appearances(self.candidates), self.outlines)
 
     @property
     def player_stats(self) -> DataFrame:

@@ -146,13 +146,13 @@ def plan_daily(spark: SparkSession, root: str, match_limit: int | None = None) -
 
 def match_headers(spark: SparkSession, root: str) -> DataFrame:
     """Header fields of every accepted snapshot."""
-    return matches.match_headers(Landing(spark, root).snapshots)
+    return matches.match_headers(Landing(spark, root).header_snapshots)
 
 
 def parse_kickoffs(spark: SparkSession, root: str) -> DataFrame:
     """Kickoff text to UTC timestamps and seasons."""
     L = Landing(spark, root)
-    return matches.parse_kickoffs(L.snapshots, L.as_of)
+    return matches.parse_kickoffs(L.header_snapshots, L.as_of)
 
 
 def explode_players(spark: SparkSession, root: str) -> DataFrame:
@@ -194,6 +194,7 @@ def build_player_stats(spark: SparkSession, root: str) -> DataFrame:
 def derive_teams(spark: SparkSession, root: str) -> DataFrame:
     """The teams table."""
     L, store = Landing(spark, root), Store(spark, _fresh_store(spark, "store"))
+    L.headers = stage(L.headers, "headers")  # parsed once for the table and its rejected records
     store.add_rejects([quality.rejects(matches.team_candidates(L.headers), "derive_teams", F.col("team_id"))])
     return store.write_small("teams", L.teams)
 
@@ -252,8 +253,8 @@ def build_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def career_leaders(spark: SparkSession, root: str) -> DataFrame:
     """Top twenty players by career goals."""
-    L = Landing(spark, root)
-    return players.career_leaders(players.build_profiles(L.player_stats))
+    profiles = players.valid_profiles(players.build_profiles(Landing(spark, root).player_stats))
+    return players.career_leaders(profiles.where(F.size("errors") == 0))
 
 
 def player_form(spark: SparkSession, root: str) -> DataFrame:
@@ -279,7 +280,7 @@ def search_players(spark: SparkSession, root: str) -> DataFrame:
 
 def search_teams(spark: SparkSession, root: str) -> DataFrame:
     """Teams matching the most common name token among the teams."""
-    t = Landing(spark, root).teams
+    t = stage(Landing(spark, root).teams, "teams")
     return search.search_teams(t, search.common_first_token(t, "name"))
 
 
@@ -293,46 +294,46 @@ def team_players(spark: SparkSession, root: str) -> DataFrame:
 
 def team_season_stats(spark: SparkSession, root: str) -> DataFrame:
     """Record of every team and league season."""
-    return teams.team_season_stats(Landing(spark, root).matches)
+    return teams.team_season_stats(Landing(spark, root).match_rows)
 
 
 def league_standings(spark: SparkSession, root: str) -> DataFrame:
     """League table of every league season."""
     L = Landing(spark, root)
-    return teams.league_standings(L.matches, L.teams)
+    return teams.league_standings(L.match_rows, L.teams)
 
 
 def team_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every team's latest twenty matches."""
-    return teams.team_matches(Landing(spark, root).matches).drop("goals_for", "goals_against")
+    return teams.team_matches(Landing(spark, root).match_rows).drop("goals_for", "goals_against")
 
 
 def team_recent_results(spark: SparkSession, root: str) -> DataFrame:
     """Every team's last ten finished matches with result."""
-    return teams.team_recent_results(Landing(spark, root).matches)
+    return teams.team_recent_results(Landing(spark, root).match_rows)
 
 
 def team_leagues(spark: SparkSession, root: str) -> DataFrame:
     """Competitions every team has played in."""
     L = Landing(spark, root)
-    return teams.team_leagues(L.matches, L.leagues)
+    return teams.team_leagues(L.match_rows, L.leagues)
 
 
 def season_totals(spark: SparkSession, root: str) -> DataFrame:
     """Goals and top scorer of every league season."""
     L = Landing(spark, root)
-    return teams.season_totals(L.matches, L.player_stats)
+    return teams.season_totals(L.match_rows, L.player_stats)
 
 
 def recent_matches(spark: SparkSession, root: str) -> DataFrame:
     """Matches of the last seven days before the newest fetch."""
     L = Landing(spark, root)
-    return lookups.recent_matches(L.matches, L.as_of)
+    return lookups.recent_matches(L.match_rows, L.as_of)
 
 
 def season_matches(spark: SparkSession, root: str) -> DataFrame:
     """First page of the busiest league season's matches, newest first."""
-    m = Landing(spark, root).matches
+    m = Landing(spark, root).match_rows
     page = lookups.season_pages(m, lookups.busiest_season(m))
     return page.select("rank", "match_id", "match_datetime_utc", "match_name", "finished")
 
@@ -502,7 +503,7 @@ def card_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def team_form(spark: SparkSession, root: str) -> DataFrame:
     """Every team's last five finished results."""
-    return teams.team_form(Landing(spark, root).matches)
+    return teams.team_form(Landing(spark, root).match_rows)
 
 
 def fantasy_points(spark: SparkSession, root: str) -> DataFrame:
@@ -525,14 +526,14 @@ def partnerships(spark: SparkSession, root: str) -> DataFrame:
 def goal_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Goals per league season and quarter of an hour of play."""
     L = Landing(spark, root)
-    valid = L.merged.where(F.size("errors") == 0)
+    valid = L.outlines.where(F.size("errors") == 0)
     return events.goal_timeline(L.snapshots, valid.select("match_id", F.col("body_seq").alias("seq"), "league_season_key"))
 
 
 def audit_loads(spark: SparkSession, root: str) -> DataFrame:
     """Matches on which season fixtures, load ledger and stored matches disagree."""
     L = Landing(spark, root)
-    return ledger.audit_loads(L.fixtures, L.raw("ledger"), L.matches)
+    return ledger.audit_loads(L.fixtures, L.raw("ledger"), L.match_rows)
 
 
 # --- stored rows by id or by filter ----------------------------------------
@@ -556,7 +557,7 @@ def league_by_id(spark: SparkSession, root: str, league_id=None) -> DataFrame:
 def team_by_id(spark: SparkSession, root: str, team_id=None) -> DataFrame:
     """One team, or every team, with the competitions it plays in."""
     L = Landing(spark, root)
-    played = teams.team_leagues(L.matches, L.leagues).groupBy("team_id").agg(
+    played = teams.team_leagues(L.match_rows, L.leagues).groupBy("team_id").agg(
         F.sort_array(F.collect_list(F.struct("league_id", "league_name"))).alias("leagues"))
     none = F.array().cast("array<struct<league_id:bigint,league_name:string>>")
     rows = _with_id(L.teams, "team_id", team_id).join(played, "team_id", "left")
@@ -655,11 +656,11 @@ def dimension_filters(spark: SparkSession, root: str, country_code: str | None =
 
 def home_away_split(spark: SparkSession, root: str) -> DataFrame:
     """Every team's record at home and away per league season, and their total over its teams."""
-    return teams.home_away_split(Landing(spark, root).matches)
+    return teams.home_away_split(Landing(spark, root).match_rows)
 
 
 def run_report(spark: SparkSession, root: str, league_ids=(), finished_only: bool = True, started_only: bool = False) -> DataFrame:
     """Counts per outcome of loading each listing date, and whether that run failed."""
     L = Landing(spark, root)
     listed = listings.flatten_listings(landed.parse_listings(L.raw("day_listings")), league_ids)
-    return jobs.run_report(listed, L.matches.select("match_id"), finished_only, started_only)
+    return jobs.run_report(listed, L.match_rows.select("match_id"), finished_only, started_only)

@@ -38,7 +38,7 @@ def load(spark: SparkSession, root: str, name: str, parse: bool = True) -> DataF
 
     Landed times are UTC without a zone; they are read as UTC timestamps (the
     jobs run with the session zone set to UTC). Tables whose text is parsed
-    are spread over all task slots first (see :func:`spread`); ``parse=False``
+    may be dealt out first (see :func:`spread`); ``parse=False``
     reads a table as stored, for reads that parse nothing.
     """
     df = as_utc(spark.read.parquet(os.path.join(root, f"{name}.parquet")))
@@ -46,17 +46,13 @@ def load(spark: SparkSession, root: str, name: str, parse: bool = True) -> DataF
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it yields fewer partitions than slots.
+    """Deal a scan out to as many tasks as ``spark.matchframe.parsePartitions`` says.
 
-    Parsing a body costs far more than moving it, so a landed table stored as
-    a few large row groups is dealt round-robin to every slot before parsing.
-    A scan that already splits into enough partitions (large tables on a
-    cluster) is left alone and never shuffled.
+    A file of one large row group is read by one task. Parsing a body costs far more than
+    moving it, so for such landings the setting pays. Without it nothing is shuffled.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    n = df.sparkSession.conf.get("spark.matchframe.parsePartitions", None)
+    return df.repartition(int(n)) if n else df
 
 
 def as_utc(df: DataFrame) -> DataFrame:
@@ -192,16 +188,20 @@ def read_listings(raw: DataFrame) -> DataFrame:
 # --- match snapshots -------------------------------------------------------
 
 
-def parse_match_payloads(raw: DataFrame) -> DataFrame:
-    """API and capture payloads as snapshots ``(general, content)`` with errors."""
-    df = _parse(raw, "body", S.MATCH, "m")
+def parse_match_payloads(raw: DataFrame, content: bool = True) -> DataFrame:
+    """API and capture payloads as snapshots ``(general, content)`` with errors.
+
+    ``content=False`` parses the general section alone and leaves ``content`` null.
+    """
+    df = _parse(raw, "body", S.MATCH if content else S.MATCH_HEADER, "m")
     m = F.col("m")
+    inner = m["content"] if content else F.lit(None)
     match_id = loose_id(m["general"]["matchId"])
-    unparsable = m.isNull() | (m[S.CORRUPT].isNotNull() & m["general"].isNull() & m["content"].isNull())
+    unparsable = m.isNull() | (m[S.CORRUPT].isNotNull() & m["general"].isNull() & inner.isNull())
     return df.select(
         "seq", "source", "path", "fetched_at",
         m["general"].alias("general"),
-        m["content"].alias("content"),
+        inner.alias("content"),
         match_id.alias("match_id"),
         _errors(
             (unparsable, "body is not a JSON object"),
@@ -211,18 +211,18 @@ def parse_match_payloads(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_match_pages(raw: DataFrame) -> DataFrame:
+def parse_match_pages(raw: DataFrame, content: bool = True) -> DataFrame:
     """Rendered pages: the snapshot at ``props.pageProps`` of the data script."""
     payload = F.regexp_extract("html", PAGE_SCRIPT, 1)
     df = computed_once(raw, payload=F.nullif(payload, F.lit("")))
-    df = computed_once(df.drop("html"), p=F.from_json("payload", S.PAGE, S.JSON_OPTIONS))
+    df = computed_once(df.drop("html"), p=F.from_json("payload", S.PAGE if content else S.PAGE_HEADER, S.JSON_OPTIONS))
     snap = F.col("p.props.pageProps")
     general = snap["general"]
     match_id = loose_id(general["matchId"])
     return df.select(
         "seq", F.lit("page").alias("source"), "path", "fetched_at",
         general.alias("general"),
-        snap["content"].alias("content"),
+        (snap["content"] if content else F.lit(None)).alias("content"),
         match_id.alias("match_id"),
         _errors(
             (F.col("payload").isNull(), "no data script on one line"),
@@ -232,18 +232,25 @@ def parse_match_pages(raw: DataFrame) -> DataFrame:
     )
 
 
-def snapshots(payloads: DataFrame, pages: DataFrame) -> DataFrame:
+def table_seq(seq: Column) -> Column:
+    """The number a snapshot has in its own landed table (see :func:`snapshots`)."""
+    return F.shiftright(seq, 1)
+
+
+def snapshots(payloads: DataFrame, pages: DataFrame, content: bool = True) -> DataFrame:
     """All accepted match snapshots, API, capture and page alike.
 
+    Each landed table counts for itself, so a payload and a page may share a number. Here
+    ``seq`` is twice that number, plus one for a page: it tells all snapshots
+    apart, and a page follows the payload of its number. :func:`table_seq` gives the number back.
+
     Copies landing twice under one ``seq`` are not removed here: that would
     shuffle whole bodies. Every consumer keys its output by ``seq`` (or picks a
     winner by ``seq``), so copies collapse on narrow rows downstream.
     """
-    return (
-        parse_match_payloads(payloads).unionByName(parse_match_pages(pages))
-        .where(F.size("errors") == 0)
-        .drop("errors")
-    )
+    both = parse_match_payloads(payloads, content).unionByName(parse_match_pages(pages, content))
+    order = F.col("seq") * 2 + (F.col("source") == "page").cast("bigint")
+    return both.where(F.size("errors") == 0).drop("errors").withColumn("seq", order)
 
 
 def read_matches(payloads: DataFrame) -> DataFrame:

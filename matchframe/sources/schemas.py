@@ -56,6 +56,12 @@ CONTENT = (
     f"struct<playerStats: map<string, {PLAYER}>, "
     f"matchFacts: struct<events: struct<events: array<{EVENT}>>>>"
 )
-SNAPSHOT_FIELDS = f"general: {GENERAL}, content: {CONTENT}"
-MATCH = f"struct<{SNAPSHOT_FIELDS}, {CORRUPT}: string>"
-PAGE = f"struct<props: struct<pageProps: struct<{SNAPSHOT_FIELDS}>>, {CORRUPT}: string>"
+
+
+def _snapshots(fields: str) -> tuple[str, str]:
+    """Schemas of a payload body and of a page's data script whose snapshot has ``fields``."""
+    return f"struct<{fields}, {CORRUPT}: string>", f"struct<props: struct<pageProps: struct<{fields}>>, {CORRUPT}: string>"
+
+
+MATCH, PAGE = _snapshots(f"general: {GENERAL}, content: {CONTENT}")
+MATCH_HEADER, PAGE_HEADER = _snapshots(f"general: {GENERAL}")

@@ -23,6 +23,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.matchframe.parsePartitions", "4")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

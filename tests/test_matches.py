@@ -7,6 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from matchframe.operators import matches as M
+from matchframe.plans import queries
 from matchframe.plans.landing import Landing
 from tests.conftest import body_rows, land, payload_rows, player, snapshot
 
@@ -123,3 +124,20 @@ def test_teams_take_the_newest_name_and_skip_missing_ids(spark, workdir):
     s3 = snapshot(102, [], home=(3, "   ", 0), away=(4, "x" * 201, 0))
     L = _landing(spark, workdir, [(1, "api", s1), (2, "api", s2), (3, "api", s3)])
     assert {r.team_id: r.name for r in L.teams.collect()} == {1: "New Name", 2: "Unknown Team"}
+
+
+def test_a_payload_and_a_page_may_share_a_number(spark, workdir):
+    page = snapshot(100, [player(10, "Ann Berg", 1, goals=3)])
+    html = '<script id="__NEXT_DATA__" type="application/json">' + json.dumps({"props": {"pageProps": page}}) + "</script>"
+    L = _landing(spark, workdir, [(7, "api", snapshot(100, [player(10, "Ann Berg", 1, goals=1)])), (8, "api", snapshot(200))], pages=[(7, html)])
+    assert {(r.seq, r.source, r.match_id) for r in queries.match_headers(spark, workdir).collect()} == {(7, "api", 100), (7, "page", 100), (8, "api", 200)}
+    assert {r.match_id: r.total_goals for r in L.merged.collect()} == {100: 3, 200: 0}
+    assert [r.goals for r in L.player_stats.collect()] == [3]
+
+
+def test_header_questions_parse_no_content_and_player_questions_list_no_appearances(spark, workdir):
+    L = _landing(spark, workdir, [(1, "api", snapshot(100, [player(10, "Ann Berg", 1, goals=1)]))])
+    plan = lambda df: df._jdf.queryExecution().toString()
+    assert "playerStats" not in plan(queries.match_headers(spark, workdir))
+    assert "collect_list" not in plan(L.player_stats)
+    assert [r.n_appearances for r in L.match_rows.collect()] == [r.n_appearances for r in L.matches.collect()] == [1]
