@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchframe.llm.common import let, read, stage
 
-BINS = 32
+BINS = 64
 MARK_BITS = 24
 
 

@@ -166,7 +166,7 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
         assert rows[k].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and rows[k].n_chars == len(text)
         a, b = bag(text), bag(after)
         wrong.append(rows[k].near_next - (sum((a & b).values()) / sum((a | b).values()) if a or b else 1))
-    assert abs(np.mean(wrong)) < 0.04 and np.sqrt(np.mean(np.square(wrong))) < 0.12
+    assert abs(np.mean(wrong)) < 0.04 and np.sqrt(np.mean(np.square(wrong))) < 0.09
     assert rows[82].near_next == 1 and rows[82].fingerprint == rows[83].fingerprint != rows[81].fingerprint == ""
 
 
