@@ -1,12 +1,12 @@
 """Fingerprints of documents by consistent weighted sampling.
 
-A document is a bag of words weighted by how often they occur. Every word falls
-into one of the fingerprint's bins by its hash and draws two gamma variates and a
-uniform one there; the word with the least value and its quantised weight are the
-bin's sample. Two documents agree on a sample with a probability equal to the
-generalised Jaccard similarity of what they hold in that bin (the sum of the lower
-weights over the sum of the higher ones), so the share of equal samples estimates
-that of the documents, at one draw per word. All work is DataFrame expressions.
+A document is a bag of words weighted by how often they occur. As the weights are
+whole numbers, the first, second and every later occurrence of a word count as
+elements of their own. Each element draws a value for each sample from its hash, and
+the one with the least value is the document's sample. Two documents agree on a sample
+with a probability equal to their generalised Jaccard similarity (the sum of the lower
+weights over the sum of the higher ones), so the share of equal samples estimates it,
+however unequal the weights are. All work is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,45 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchframe.llm.common import let, read, stage
+from matchframe.llm.common import read, stage
 
-BINS = 64
+SAMPLES = 64
 MARK_BITS = 24
 
 
-def _uniform(bits: Column, part: int) -> Column:
-    """One of three numbers between 0 and 1 that a 64-bit hash holds."""
-    return (F.shiftrightunsigned(bits, 21 * part).bitwiseAND(F.lit((1 << 21) - 1)) + F.lit(0.5)) * F.lit(2.0**-21)
-
-
-def _draw(word: Column, weight: Column) -> Column:
-    """The word's value with, in its low bits, a mark of the word and its quantised weight.
-
-    With r and c from Gamma(2, 1), b uniform and t = floor(log(weight) / r + b), the
-    value is c exp(-r (t - b + 1)). Its logarithm is compared, in steps of 2**-30.
-    """
-    one, two = F.xxhash64(word, F.lit(1)), F.xxhash64(word, F.lit(2))
-    r = -F.log(_uniform(one, 0) * _uniform(one, 1))
-    c = -F.log(_uniform(two, 0) * _uniform(two, 1))
-    b = _uniform(one, 2)
-    t = F.floor(F.log(weight) / r + b)
-    value = F.log(c) - r * (t - b + 1)
-    mark = F.shiftrightunsigned(two, 64 - MARK_BITS).bitwiseXOR(t.bitwiseAND(F.lit((1 << MARK_BITS) - 1)))
-    return F.shiftleft(((value + 80) * float(1 << 30)).cast("bigint"), MARK_BITS).bitwiseOR(mark)
-
-
-def _filled(samples: Column) -> Column:
-    """Samples with each empty bin taking that of another.
-
-    Every bin has its own random order of the bins and takes the first one that is not
-    empty, so like documents fill their gaps alike.
-    """
-    held = F.filter(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda k: F.get(samples, k).isNotNull())
-    taken = lambda k: F.array_min(F.transform(held, lambda i: F.struct(F.xxhash64(k, i), i.alias("bin"))))["bin"]
-    dense = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda k: F.coalesce(F.get(samples, k), F.get(samples, taken(k))))
-    return F.when(F.exists(samples, F.isnull), dense).otherwise(samples)
-
-
 def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     """``keys`` and the ``samples`` (array of int) of each text that has a word.
 
@@ -60,16 +27,17 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     apart; rows already partitioned by some of them are not shuffled.
     """
     words = texts.select(*keys, F.explode(F.split(F.translate(F.lower(text), "\n\t\r", "   "), " ")).alias("word")).where("word != ''")
-    counts = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    drawn = counts.select(*keys, F.pmod("word", F.lit(BINS)).alias("bin"), _draw(F.col("word"), F.col("weight")).alias("drawn"))
-    least = drawn.groupBy(*keys).agg(*[F.min(F.when(F.col("bin") == k, F.col("drawn"))).alias(f"s{k}") for k in range(BINS)])
-    marks = F.array(*[F.col(f"s{k}").bitwiseAND(F.lit((1 << MARK_BITS) - 1)).cast("int") for k in range(BINS)])
-    return least.select(*keys, marks.alias("samples")).select(*keys, let(F.col("samples"), _filled).alias("samples"))
+    counts = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    each = counts.select(*keys, "word", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("nth")).select(*keys, F.xxhash64("word", "nth").alias("element"))
+    drawn = [F.xxhash64(F.col("element").bitwiseXOR(F.xxhash64(F.lit(k)))) for k in range(SAMPLES)]
+    least = each.groupBy(*keys).agg(*[F.min(value).alias(f"s{k}") for k, value in enumerate(drawn)])
+    marks = F.array(*[F.col(f"s{k}").bitwiseAND(F.lit((1 << MARK_BITS) - 1)).cast("int") for k in range(SAMPLES)])
+    return least.select(*keys, marks.alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples; two texts without words are alike, one such text is like no other."""
-    same = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) / F.lit(float(BINS))
+    same = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) / F.lit(float(SAMPLES))
     return F.when(a.isNull() & b.isNull(), 1.0).when(a.isNull() | b.isNull(), 0.0).otherwise(same)
 
 

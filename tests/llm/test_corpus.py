@@ -170,6 +170,15 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
     assert rows[82].near_next == 1 and rows[82].fingerprint == rows[83].fingerprint != rows[81].fingerprint == ""
 
 
+def test_fingerprints_weigh_frequent_words(spark):
+    rare = [" ".join(f"{c}{k}" for k in range(500)) for c in "abc"]
+    pairs = [(f"{'the ' * 500}{rare[0]}", f"{'the ' * 500}{rare[1]}"), (f"{'one ' * 1000}{rare[2]}", f"{'two ' * 1000}{rare[2]}")]
+    made = fingerprint.fingerprints(docs(spark, [t for pair in pairs for t in pair]), ["doc_id"], "text")
+    one, two = made.withColumnRenamed("samples", "a"), made.select((F.col("doc_id") - 1).alias("doc_id"), F.col("samples").alias("b"))
+    found = {r.doc_id: r.near for r in one.join(two, "doc_id").select("doc_id", fingerprint.likeness(F.col("a"), F.col("b")).alias("near")).collect()}
+    assert abs(found[0] - 1 / 3) < 0.15 and abs(found[2] - 1 / 5) < 0.15
+
+
 def test_token_counts_equal_best_segmentation(spark):
     vocabulary = {"▁": -3.0, "▁ab": -2.0, "a": -2.5, "b": -2.5, "ab": -3.0, "abc": -9.0, "c": -2.0}
 
