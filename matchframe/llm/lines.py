@@ -21,7 +21,7 @@ def line_windows(docs: DataFrame, size: int = 3) -> DataFrame:
     """One row per run of ``size`` non-blank lines: the row's key, the line numbers and two hashes.
 
     The key is ``doc_id`` with a hash of the text, so a ``doc_id`` that occurs with
-    different texts does no harm. Outer white space of a line is ignored.
+    different texts does no harm. Spaces, tabs and carriage returns round a line are ignored.
     """
 
     def hashed(lines: Column, at: Column) -> Column:
@@ -36,7 +36,7 @@ def line_windows(docs: DataFrame, size: int = 3) -> DataFrame:
     def found(lines: Column) -> Column:
         return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i) != ""), lambda filled: runs(lines, filled))
 
-    each = F.explode(let(F.transform(_lines(F.col("text")), F.trim), found))
+    each = F.explode(let(F.transform(_lines(F.col("text")), lambda line: F.trim(line, F.lit(" \t\r"))), found))
     return docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), each.alias("run")).select("doc_id", "text_hash", "run.*")
 
 

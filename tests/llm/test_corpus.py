@@ -126,6 +126,12 @@ def test_repeated_lines_equal_brute_force(spark, texts):
     assert found[0].samples == "mine"
 
 
+def test_repeated_lines_ignore_outer_white_space(spark):
+    made = ["item 1\nitem 2\nitem 3", "own\n item 1\t\r\n\t\r\nitem 2\r\nitem 3\r", "row 0\nrow 1\nrow 2\nrow 3\nrow 4"]
+    found = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs(spark, made)).collect()}
+    assert found == {0: made[0], 1: "own\n\t\r", 2: made[2]}
+
+
 def test_packing_round_trip(spark, texts):
     file = packing.default_tokenizer()
     encoder = packing.Encoder(open(file, encoding="utf-8").read())
