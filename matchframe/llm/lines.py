@@ -43,20 +43,17 @@ def line_windows(docs: DataFrame, size: int = 3) -> DataFrame:
 def repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
     """Numbers of the lines to remove (``gone``) for each document that has any.
 
-    First means lowest ``doc_id``, then earliest line. A line is covered when a
-    later occurrence of a run holds it, and stays all the same when it is also part of
-    some run's first occurrence, so every removed run remains whole in one place.
+    First means lowest ``doc_id``, then earliest line. Every line that a later occurrence
+    of a run holds goes, also where another run has its first occurrence. The earliest
+    occurrence of a line is never among them, as each run that holds it there is new, so
+    no distinct line is lost.
     """
     place = F.struct("doc_id", "text_hash", "at")
     windows = stage(line_windows(docs, size), "line-windows")
     seen = windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
     again = stage(seen.where("n > 1").select("h1", "h2", "first"), "repeated-lines")
-    found = windows.join(again, ["h1", "h2"]).select("doc_id", "text_hash", "at", (place == F.col("first")).alias("kept"))
-    lines = found.groupBy("doc_id", "text_hash").agg(
-        F.flatten(F.collect_list(F.when(~F.col("kept"), F.col("at")))).alias("later"),
-        F.flatten(F.collect_list(F.when(F.col("kept"), F.col("at")))).alias("first"),
-    )
-    return lines.select("doc_id", "text_hash", F.array_except("later", "first").alias("gone")).where(F.size("gone") > 0)
+    later = windows.join(again, ["h1", "h2"]).where(place != F.col("first"))
+    return later.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("gone"))
 
 
 def remove_repeated_lines(docs: DataFrame, size: int = 3, keep_emptied: bool = True) -> DataFrame:

@@ -105,23 +105,22 @@ def test_benchmark_hits_equal_brute_force(spark):
 
 
 def test_repeated_lines_equal_brute_force(spark, texts):
-    first, later, kept = {}, defaultdict(set), defaultdict(set)
+    # Copies that hold an older passage between lines of their own.
+    passage = [f"passage {k}" for k in range(6)]
+    texts = texts + ["\n".join(passage), *["\n".join(["before", *passage, "after"])] * 2]
+    first, later = {}, defaultdict(set)
     for k, text in enumerate(texts):
         rows = [x.strip(" ") for x in text.split("\n")] if text is not None else []
         filled = [i for i, x in enumerate(rows) if x]
         for at in zip(filled, filled[1:], filled[2:]):
-            run = tuple(rows[i] for i in at)
-            (kept if first.setdefault(run, (k, at)) == (k, at) else later)[k].update(at)
-    # Only first occurrences that recur keep their lines.
-    seen = Counter(run for text in texts if text for r in [[x.strip(" ") for x in text.split("\n") if x.strip(" ")]] for run in zip(r, r[1:], r[2:]))
-    kept = defaultdict(set)
-    for run, (k, at) in first.items():
-        if seen[run] > 1:
-            kept[k].update(at)
+            if first.setdefault(tuple(rows[i] for i in at), (k, at)) != (k, at):
+                later[k].update(at)
     found = {r.doc_id: r for r in lines.remove_repeated_lines(docs(spark, texts)).collect()}
     for k, text in enumerate(texts):
-        gone = later[k] - kept[k]
-        assert found[k].text == (text if not gone else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
+        assert found[k].text == (text if not later[k] else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in later[k]))
+    assert [found[len(texts) - k].text for k in (3, 2, 1)] == [texts[-3], "before\nafter", ""]
+    left = lambda some: {x.strip(" ") for t in some if t for x in t.split("\n")} - {""}
+    assert left(r.text for r in found.values()) == left(texts)
     assert found[30].text == found[31].text == "" or len(texts[3].split("\n")) < 3
     assert found[0].samples == "mine"
 
