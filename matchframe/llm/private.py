@@ -38,6 +38,8 @@ SYLLABLES = {
     "cyrillic": "ба ве ги до жа зе ки ло ма не пи ро са те фи хо",
 }
 HEX = "0123456789abcdef"
+# Calling codes at the start of a phone number's digits.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def _pick(words: str, digest: Column, at: int) -> Column:
@@ -45,20 +47,26 @@ def _pick(words: str, digest: Column, at: int) -> Column:
     return F.get(F.split(F.lit(words), " "), F.conv(F.substring(digest, at, 1), 16, 10).cast("int"))
 
 
-def _name(value: Column, digest: Column, kind: str, tries: Column) -> Column:
-    """Title, given name where there was one, and a family name that grows with every try."""
+def _name(value: Column, digest: Column, kind: Column, tries: Column) -> Column:
+    """A given name for a man or woman, or else a family name; every try makes it longer."""
 
     def of(script: str) -> Column:
         syllables = F.transform(F.sequence(F.lit(8), tries + 11), lambda i: F.get(F.split(F.lit(SYLLABLES[script]), " "), F.conv(F.substr(digest, i, F.lit(1)), 16, 10).cast("int")))
-        given = F.when(F.size(F.split(value, " ")) > 2, F.concat(_pick(GIVEN[kind, script], digest, 7), F.lit(" "))).otherwise("")
-        return F.concat(F.substring_index(value, " ", 1), F.lit(" "), given, F.initcap(F.array_join(syllables, "")))
+        listed = F.when(kind == "man", _pick(GIVEN["man", script], digest, 7)).when(kind == "woman", _pick(GIVEN["woman", script], digest, 7))
+        return F.coalesce(F.concat(listed, F.array_join(F.slice(syllables, 1, tries), "")), F.initcap(F.array_join(syllables, "")))
 
     return F.when(value.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
 
+def identity(kind: Column, value: Column) -> Column:
+    """What all mentions of one entity share: the digits of a card or phone, else the text whatever its case."""
+    return F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"(?U)\D", "")).otherwise(F.lower(value))
+
+
 def surrogate(kind: Column, value: Column, key: str, tries: Column) -> Column:
     """A made-up value of the same kind and format; another one for every number of ``tries``."""
-    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, tries.cast("string"), F.lower(value)), 256)
+    who = identity(kind, value)
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, tries.cast("string"), who), 256)
     long = F.concat(digest, F.sha2(digest, 256))
 
     def formed(text: Column, letters: str) -> Column:
@@ -72,49 +80,76 @@ def surrogate(kind: Column, value: Column, key: str, tries: Column) -> Column:
         return F.array_join(F.transform(F.filter(F.split(text, ""), lambda c: c != ""), one), "")
 
     octets = [(F.conv(F.substring(digest, 1 + 2 * k, 2), 16, 10).cast("int") % 254 + 1).cast("string") for k in range(4)]
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ (-])|^\+\d", 0)
+    # Digits are drawn by their place among the digits, then set between what divides them.
+    country = F.when(kind == "phone", F.regexp_extract(who, COUNTRY, 0)).otherwise("")
+    drawn = F.translate(F.substr(long, F.char_length(country) + 1, F.char_length(who) - F.char_length(country)), HEX, "0123456789012345")
+    digits = F.split(F.concat(country, drawn), "")
+    number = F.array_join(F.zip_with(F.split(value, r"(?U)\d", -1), digits, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return (
         F.when(kind == "email", F.concat(formed(F.substring_index(value, "@", 1), "abcdefghiklmnopr"), F.lit("@h"), F.substring(digest, 50, 8), F.lit(".example")))
         .when(kind == "secret", formed(value, "abcdefabcdefabcd"))
         .when(kind == "address", F.concat_ws(".", *octets))
-        .when(kind == "phone", F.concat(country, formed(F.substr(value, F.char_length(country) + 1), "abcdefabcdefabcd")))
-        .when(kind == "man", _name(value, digest, "man", tries))
-        .when(kind == "woman", _name(value, digest, "woman", tries))
-        .otherwise(formed(value, "abcdefabcdefabcd"))
+        .when(kind.isin("phone", "card"), number)
+        .otherwise(_name(value, digest, kind, tries))
     )
 
 
 def assign(entities: DataFrame, key: str, most_tries: int = 30) -> DataFrame:
     """``kind``, ``value`` and ``surrogate``, no surrogate twice and none equal to a real value.
 
-    Values that differ in case alone are one and share theirs. Values that clash draw again until none do; only their number reaches the driver.
+    Given names (kinds ``man`` and ``woman``) may be those of others, as the family name beside them is not.
+    Values of one identity share their surrogate. Values that clash draw again until none do; only their number reaches the driver.
     """
-    real = entities.select(F.lower("value").alias("made"))
-    taken, done, left = real, None, entities
+    entities = entities.withColumn("who", identity(F.col("kind"), F.col("value")))
+    taken, done, left = entities.where("kind not in ('man', 'woman')").select(F.col("who").alias("made")), None, entities
     for tries in range(most_tries):
-        drawn = left.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), key, F.lit(tries))).withColumn("made", F.lower("surrogate"))
-        first = drawn.groupBy("made").agg(F.min(F.lower("value")).alias("owner")).join(taken, "made", "left_anti")
-        drawn = stage(drawn.join(first, "made", "left").select("kind", "value", "surrogate", "made", F.coalesce(F.col("owner") == F.lower("value"), F.lit(False)).alias("free")), "surrogates")
+        drawn = left.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), key, F.lit(tries))).withColumn("made", identity(F.col("kind"), F.col("surrogate")))
+        first = drawn.groupBy("made").agg(F.min("who").alias("owner")).join(taken, "made", "left_anti")
+        free = F.coalesce((F.col("owner") == F.col("who")) & (F.col("made") != F.col("who")), F.lit(False))
+        drawn = stage(drawn.join(first, "made", "left").select("kind", "value", "who", "surrogate", "made", free.alias("free")), "surrogates")
         good = drawn.where("free").select("kind", "value", "surrogate")
         done = good if done is None else done.unionAll(good)
         taken = taken.unionAll(drawn.where("free").select("made"))
-        left = drawn.where("not free").select("kind", "value")
+        left = drawn.where("not free").select("kind", "value", "who")
         if left.isEmpty():
             return done
     raise RuntimeError(f"no free surrogates after {most_tries} tries")
 
 
+def assign_mentions(mentions: DataFrame, key: str) -> DataFrame:
+    """``kind``, ``value`` and ``surrogate`` of distinct mentions.
+
+    A person's title stays, and the given and the family name each get their own
+    surrogate, so a family name is the same with and without a given name.
+    """
+    person, words = F.col("kind").isin("man", "woman"), F.split("value", " ")
+    part = lambda at, of, word: F.struct(F.lit(at).alias("at"), of.alias("of"), word.alias("word"))
+    given, family = part(0, F.col("kind"), F.get(words, F.lit(1))), part(1, F.lit("family"), F.element_at(words, -1))
+    parts = F.when(~person, F.array(part(1, F.col("kind"), F.col("value")))).when(F.size(words) > 2, F.array(given, family)).otherwise(F.array(family))
+    each = stage(mentions.select("kind", "value", F.explode(parts).alias("part")).select("kind", "value", "part.*"), "private-parts")
+    made = assign(each.select(F.col("of").alias("kind"), F.col("word").alias("value")).distinct(), key)
+    both = each.join(made.select(F.col("kind").alias("of"), F.col("value").alias("word"), "surrogate"), ["of", "word"])
+    whole = both.groupBy("kind", "value").agg(F.array_join(F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"], " ").alias("made"))
+    title = F.when(person, F.concat(F.substring_index("value", " ", 1), F.lit(" "))).otherwise("")
+    return whole.select("kind", "value", F.concat(title, "made").alias("surrogate"))
+
+
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data and secrets in ``text`` replaced; all columns are kept.
 
-    The same value gets the same surrogate in every document and whatever its case, under
-    the same ``key``. Null texts stay null. Rows equal in id and text share their result.
+    The same value gets the same surrogate in every document, whatever its case and however
+    the digits of a card or phone are grouped, under the same ``key``. A family name keeps its
+    surrogate with other titles and given names. Not linked are names without a title (these
+    stay as they are), inflected forms and other spellings or scripts of a name, a given name
+    alone after a title (it counts as a family name), a name that another capitalised word
+    follows, and phone numbers with and without a trunk zero.
+    Null texts stay null. Rows equal in id and text share their result.
     """
     values = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     kind = F.coalesce(*[F.when(F.col("value").rlike(f"(?U)^(?:{p})$"), k) for k, p in PATTERNS.items()], F.lit("card"))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(values).alias("at", "value")).withColumn("kind", kind)
     found = stage(found, "private-values")
-    made = assign(stage(found.select("kind", "value").distinct(), "private-entities"), key)
+    made = assign_mentions(found.select("kind", "value").distinct(), key)
     each = found.join(made, ["kind", "value"]).dropDuplicates(["doc_id", "text_hash", "at"])
     new = each.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("made"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))

@@ -224,6 +224,21 @@ def test_surrogates(spark):
     assert again == out
 
 
+def test_surrogates_link_mentions(spark):
+    # Card and phone numbers and all names are made up for the test.
+    made = ["4111 1111 1111 1111|4111111111111111|4111-1111-1111-1111", "+44 (20) 5555-0143|+44 20 5555 0143|+442055550143"]
+    made += ["Mrs. Anna Smith|Mrs. Smith|Mr. Smith|Ms. Anna Jones", "|".join(f"Mr. {a}{b} Smith" for a in "BCDFGHKL" for b in ("a", "e", "i", "o", "u"))]
+    out = {r.doc_id: r.text.split("|") for r in private.replace_private(docs(spark, made), "key").collect()}
+    for k in (0, 1):
+        digits = {"".join(c for c in x if c.isdigit()) for x in out[k]}
+        assert len(digits) == 1 and digits != {"".join(c for c in made[k].split("|")[0] if c.isdigit())}
+        assert ["".join("0" if c.isdigit() else c for c in x) for x in out[k]] == ["".join("0" if c.isdigit() else c for c in x) for x in made[k].split("|")]
+    assert all(x.startswith("+44") for x in out[1])
+    (_, anna, smith), jones = out[2][0].split(), out[2][3].split()
+    assert out[2][1:3] == [f"Mrs. {smith}", f"Mr. {smith}"] and jones[1] == anna != "Anna" and jones[2] != smith != "Smith"
+    assert len(set(out[3])) == 40 and all(x.endswith(f" {smith}") for x in out[3])
+
+
 def test_quality_and_language_on_held_out_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     marked = {r.doc_id: r.quality for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
