@@ -137,6 +137,11 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     return out
 
 
+def last_hash(wanted: int, count: int) -> int:
+    """The signed 64-bit hash up to which about ``wanted`` of ``count`` rows lie."""
+    return min(1 << 64, (wanted << 64) // count) - (1 << 63) - 1
+
+
 def train(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``docs``; rows lacking either are left out.
 
@@ -152,8 +157,8 @@ def train(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
     n = sum(sizes.values())
     df = document_frequencies(docs)
     idf = np.where(df > 0, np.log((1 + n) / (1 + df)) + 1, 0)
-    share = F.element_at(F.create_map(*[F.lit(x) for k, v in sizes.items() for x in (k, int(1e6 * min(1, per_language / v)))]), F.col("lang"))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    last = F.element_at(F.create_map(*[x for k, v in sizes.items() for x in (F.lit(k), F.lit(last_hash(per_language, v)).cast("bigint"))]), F.col("lang"))
+    sample = docs.where(F.xxhash64("doc_id") <= last)
     counted = F.pandas_udf(lambda texts: pd.DataFrame([ngrams(t) for t in texts], columns=["slots", "counts"]), "slots array<int>, counts array<int>")
     rows = sample.select("doc_id", "lang", counted("text").alias("x")).select("doc_id", "lang", "x.*").toPandas()
     order = pd.util.hash_array(rows.doc_id.to_numpy()).argsort(kind="stable")

@@ -239,6 +239,11 @@ def test_surrogates_link_mentions(spark):
     assert len(set(out[3])) == 40 and all(x.endswith(f" {smith}") for x in out[3])
 
 
+def test_language_sample_of_any_size():
+    kept = lambda count: (language.last_hash(1000, count) + 2**63 + 1) / 2**64 * count
+    assert [round(kept(n)) for n in (10, 1000, 10**6, 10**10, 10**13)] == [10, 1000, 1000, 1000, 1000]
+
+
 def test_quality_and_language_on_held_out_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     marked = {r.doc_id: r.quality for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
