@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.common import read, stage
@@ -47,10 +47,10 @@ def simhash(text: str | None, shingle: int = 4) -> int:
     return int(np.packbits(over_half, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fp`` of every row; null texts count as empty."""
+def fingerprints(docs: DataFrame, shingle: int = 4, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and signed 64-bit ``fp`` of every row; null texts count as empty."""
     hashed = F.pandas_udf(lambda texts: pd.Series([simhash(t, shingle) for t in texts], dtype="int64"), "bigint")
-    return docs.select("doc_id", hashed("text").alias("fp"))
+    return docs.select(*keep, hashed("text").alias("fp"))
 
 
 def _flips(width: int, most: int) -> np.ndarray:
@@ -160,6 +160,15 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _least_of_groups(prints: DataFrame, value: Column, distance: int) -> DataFrame:
+    """Each distinct ``fp`` and the ``least`` value of all rows in its near-duplicate group."""
+    nodes = stage(prints.groupBy("fp").agg(F.min(value).alias("first")), "nodes")
+    reached = components(links(nodes.select("fp"), distance)).withColumnRenamed("node", "fp")
+    labelled = nodes.join(reached, "fp", "left").select("fp", "first", F.coalesce("label", "fp").alias("label"))
+    named = labelled.groupBy("label").agg(F.min("first").alias("least"))
+    return stage(labelled.join(named, "label").select("fp", "least"), "classes")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id`` of every row of ``docs``.
 
@@ -170,23 +179,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     group without naming it. Other columns are left out.
     """
     prints = stage(fingerprints(docs, shingle), "fingerprints")
-    nodes = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "nodes")
-    reached = components(links(nodes.select("fp"), distance)).withColumnRenamed("node", "fp")
-    labelled = nodes.join(reached, "fp", "left").select("fp", "first_id", F.coalesce("label", "fp").alias("label"))
-    named = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    classes = stage(labelled.join(named, "label").select("fp", "component_id"), "classes")
-    return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
+    classes = _least_of_groups(prints, F.col("doc_id"), distance)
+    return prints.join(classes, "fp").select("doc_id", "fp", F.col("least").alias("component_id"))
 
 
 def first_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their near-duplicate group; all columns are kept.
+    """One document of each near-duplicate group; all columns are kept.
 
-    Rows repeated under one ``doc_id`` stay together, and rows without a ``doc_id`` stay
-    as they are.
+    It is the one with the lowest ``doc_id``, or any where none has a ``doc_id``. Rows equal
+    in id and text are one document and stay together; rows without a ``doc_id`` are
+    documents of their own, so one of those with equal texts stays at most.
     """
-    found = near_duplicates(docs, shingle, distance)
-    others = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    known = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    prints = stage(fingerprints(known, shingle, ("doc_id", "text_hash")), "fingerprints")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    others = prints.join(_least_of_groups(prints, place, distance), "fp").where(place != F.col("least")).select("doc_id", "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    unnamed = rows.where("own_id is null").groupBy("own_hash").agg(F.first("row").alias("row")).select("row", F.col("row.doc_id").alias("own_id"), "own_hash")
+    rows = rows.where("own_id is not null").unionAll(unnamed)
+    left = rows.join(others, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")), "left_anti")
+    return left.select(*[F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def link_documents(spark: SparkSession, root: str) -> DataFrame:

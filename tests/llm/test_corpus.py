@@ -59,6 +59,14 @@ def test_simhash_groups_equal_brute_force(spark, texts):
     assert [found[k].component_id for k in range(len(texts))] == group
 
 
+def test_near_copies_go_by_row(spark):
+    rng = random.Random(4)
+    a, b, c = (" ".join(words(rng, 80)) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, b.upper()), (None, a), (None, c), (None, c), (None, c.upper())]
+    left = simhash.first_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter((r.doc_id, r.text.lower()) for r in left) == Counter([(1, a), (2, b), (None, c)])
+
+
 @pytest.mark.parametrize("most", [50, 3000, 10**7])
 def test_ball_hashing_finds_every_link(most):
     rng = np.random.default_rng(3)
