@@ -46,7 +46,12 @@ TEMPLATES = {
 CUE = re.compile(r"licen[cs]|permission is hereby|redistribution and use|public domain", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 # Words that a notice may change, add or lose without becoming another licence's.
-LOOSE = set("a an and are as by in is it of or released licensed distributed the this that to under with work software file code document text terms international".split())
+LOOSE = set("a an and are as by in is it of or released licensed distributed the this that to under with work software file code document text terms international version".split())
+
+
+def spelt(word: str) -> str:
+    """The word in lower case, with licence and license as one."""
+    return word.lower().replace("licenc", "licens")
 
 
 class Scanner:
@@ -58,7 +63,7 @@ class Scanner:
         for name, texts in templates.items():
             for text in texts:
                 raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.known.append((name, WORD.findall(text.lower()), len(text), zstandard.ZstdCompressor(level=level, dict_data=raw, write_content_size=False)))
+                self.known.append((name, [spelt(w) for w in WORD.findall(text)], len(text), zstandard.ZstdCompressor(level=level, dict_data=raw, write_content_size=False)))
         self.longest = max(size for _, _, size, _ in self.known)
 
     def scan(self, text: str) -> Iterator[tuple[str, int, int, float, list[str]]]:
@@ -90,12 +95,12 @@ class Scanner:
             spans = list(WORD.finditer(block))
             near = sum(m.end() <= cue for m in spans)
             spans = spans[max(0, near - len(words)) : near + len(words) + 1]
-            match = SequenceMatcher(None, words, [m.group().lower() for m in spans], autojunk=False)
+            match = SequenceMatcher(None, words, [spelt(m.group()) for m in spans], autojunk=False)
             same = [m for m in match.get_matching_blocks() if m.size]
             if not same:
                 continue
             first, last = same[0].b, same[-1].b + same[-1].size
-            held = [m.group().lower() for m in spans[first:last]]
+            held = [spelt(m.group()) for m in spans[first:last]]
             changed = []
             for kind, a, b, c, d in SequenceMatcher(None, words, held, autojunk=False).get_opcodes():
                 if kind != "equal":

@@ -217,6 +217,12 @@ def test_licence_notices(spark):
     assert found == {(0, "MIT"), (1, "Apache-2.0"), (2, "CC-BY-NC-4.0")}
 
 
+def test_licence_spellings(spark):
+    made = ["Licensed under the Apache License 2.0.", "Released under the MIT Licence.", "Licenced under the Apache Licence, Version 2.0", "Licensed under the Apache License 1.1.", "This work is licensed under the GNU General Public Licence 3."]
+    found = {(r.doc_id, r.licence) for r in licences.find_licences(docs(spark, made)).collect()}
+    assert found == {(0, "Apache-2.0"), (1, "MIT"), (2, "Apache-2.0"), (4, "GPL-3.0")}
+
+
 def test_surrogates(spark):
     mail, secret = "ann.lee@mail1.example.com", "0123456789abcdef" * 2
     made = [f"Write to {mail}, or +1 (202) 555-0143!", f"{mail.upper()} 10.0.0.7 key {secret}", "Mrs. Anna Smith met Госпожа Иванова.", "card 4111 1111 1111 1111", "nothing 1234 here", None, ""]
