@@ -20,6 +20,22 @@ MATCH_EVENTS = ("match_processed", "match_failed")
 UNKNOWN_ERROR = "Unknown error"
 
 
+SEASON_RESET, STATE_RESET = "season_reset", "state_reset"
+
+
+def since_reset(ledger: DataFrame) -> DataFrame:
+    """The events that still count: those after the newest reset of their season and of the whole state.
+
+    Resets are events themselves, so everything before them stays readable.
+    """
+    resets = ledger.where(F.col("event").isin(SEASON_RESET, STATE_RESET))
+    everything = resets.where(F.col("event") == STATE_RESET).agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("_all"))
+    seasons = resets.where(F.col("event") == SEASON_RESET).groupBy(*SEASON).agg(F.max("seq").alias("_own"))
+    left = ledger.join(seasons, SEASON, "left").join(F.broadcast(everything))
+    counted = ~F.col("event").isin(SEASON_RESET, STATE_RESET) & (F.col("seq") > F.greatest("_all", F.coalesce("_own", F.lit(-1))))
+    return left.where(counted).select(*ledger.columns)
+
+
 def match_state(ledger: DataFrame) -> DataFrame:
     """Per league, season and match: ever processed, and the open failure if any.
 

@@ -97,13 +97,12 @@ def busiest_leagues(parsed: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("listing_date", "rank", "league_id", "league_name", "matches")
 
 
-def plan_daily(listed: DataFrame, finished_only: bool = False, started_only: bool = False,
-               match_limit: int | None = None) -> DataFrame:
-    """Which listed matches of one date to load, with a skip reason for the rest.
+def plan_days(listed: DataFrame, finished_only: bool = False, started_only: bool = False,
+              match_limit: int | None = None) -> DataFrame:
+    """``listed`` with ``reason``: why a daily run leaves a match out, null for those it loads.
 
-    ``listed`` is the date's ``flatten_listings`` rows (one date: a few hundred
-    rows). Filters are tested in order: not finished, then not started; the
-    first ``match_limit`` of the rest in listing order are chosen.
+    Filters are tested in order: not finished, then not started; of the rest each date
+    keeps the first ``match_limit`` in listing order. A date lists a few hundred matches.
     """
     reason = F.lit(None).cast("string")
     if started_only:
@@ -111,11 +110,18 @@ def plan_daily(listed: DataFrame, finished_only: bool = False, started_only: boo
     if finished_only:
         reason = F.when(~F.col("finished"), F.lit("not_finished")).otherwise(reason)
     df = listed.withColumn("reason", reason)
-    order = Window.partitionBy(F.col("reason").isNull()).orderBy("lpos", "mpos", "seq", "match_id")
+    order = Window.partitionBy("listing_date", F.col("reason").isNull()).orderBy("lpos", "mpos", "seq", "match_id")
     df = df.withColumn("_n", F.row_number().over(order))
     if match_limit:
         df = df.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("_n") > match_limit), F.lit("limit")).otherwise(F.col("reason")))
-    return df.select("match_id", F.col("reason").isNull().alias("chosen"), "reason")
+    return df.drop("_n")
+
+
+def plan_daily(listed: DataFrame, finished_only: bool = False, started_only: bool = False,
+               match_limit: int | None = None) -> DataFrame:
+    """Which listed matches of one date to load, with a skip reason for the rest (see :func:`plan_days`)."""
+    planned = plan_days(listed, finished_only, started_only, match_limit)
+    return planned.select("match_id", F.col("reason").isNull().alias("chosen"), "reason")
 
 
 # DuckDB statements over the landed ``day_listings`` table that state the

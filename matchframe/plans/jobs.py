@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from matchframe.functions.ids import strict_id
 from matchframe.operators import catalog, ledger, listings, players, quality
@@ -27,10 +28,11 @@ from matchframe.operators.catalog import (
 from matchframe.operators.listings import _LISTING_CTES
 from matchframe.operators.ledger import LEDGER_STATE_SQL
 from matchframe.operators.matches import BUILD_MATCHES_SQL, DERIVE_TEAMS_SQL
-from matchframe.sinks.store import UPSERT_PLAYER_STATS_SQL, Store, union_all
-from matchframe.sinks.tables import read_or_empty, stage
+from matchframe.sinks.store import FACTS, UPSERT_PLAYER_STATS_SQL, Store, union_all
+from matchframe.sinks.tables import is_complete, read_or_empty, stage
 from matchframe.sources import landed
 
+DATA_TABLES = ("leagues", "seasons", "matches", "player_stats", "teams", "players")
 LEAGUE_STORE_COLUMNS = [
     "league_id", "name", "localized_name", "country_code", "page_url", "category", "seasons",
 ]
@@ -118,7 +120,7 @@ def write_profiles(store: Store, ps: DataFrame, leagues: DataFrame | None = None
 
 def load_all_matches(L: Landing, store: Store, guard: bool) -> DataFrame:
     """Merge every accepted snapshot of the landing into the store."""
-    return store.merge_snapshots(L.snapshots, M.fixture_context(L.fixtures), L.as_of, guard)
+    return store.merge_snapshots(L.snapshots_of(), M.fixture_context(L.fixtures), L.as_of, guard)
 
 
 def merge_report(L: Landing) -> DataFrame:
@@ -208,28 +210,28 @@ def source_counts(L: Landing) -> DataFrame:
 # --- resetting -------------------------------------------------------------
 
 
-def reset_rows(events: DataFrame, scope: str, seasons: DataFrame | None = None) -> DataFrame:
-    """Load-state events left after a reset.
+def reset_state(L: Landing, store: Store, seasons: DataFrame | None = None, now: Column | None = None) -> DataFrame:
+    """Forget the load state of the ``(league_id, season_id)`` rows of ``seasons``, or all of it.
 
-    ``scope`` is ``season`` (drop the events of the ``(league_id, season_id)``
-    rows of ``seasons``), ``state`` (drop every event) or ``data``, which
-    leaves the state alone; clearing the data tables is :func:`clear_data`.
+    This appends reset events, which hide what came before from later loads (see
+    :func:`ledger.since_reset`). The next backfill loads those seasons again. Data tables stay as they are.
     """
-    if scope == "season":
-        return events.join(seasons.select("league_id", "season_id"), ["league_id", "season_id"], "left_anti")
-    if scope == "state":
-        return events.limit(0)
-    if scope == "data":
-        return events
-    raise ValueError(f"unknown scope {scope!r}")
+    event = ledger.STATE_RESET if seasons is None else ledger.SEASON_RESET
+    rows = L.spark.createDataFrame([(None, None)], "league_id bigint, season_id string") if seasons is None else seasons.select(*ledger.SEASON).distinct()
+    none = F.lit(None)
+    events = rows.select(
+        F.struct(*ledger.SEASON).alias("order"), (F.current_timestamp() if now is None else now).alias("event_time"), F.lit(event).alias("event"),
+        *ledger.SEASON, none.cast("bigint").alias("match_id"), none.cast("bigint").alias("total_matches"), none.cast("string").alias("error"))
+    return append_events(ledger_history(L, store), events, store)
 
 
-def clear_data(store: Store, like: dict[str, DataFrame], confirm: bool = False) -> None:
-    """Replace the six data tables by empty ones; needs ``confirm``. State stays."""
+def clear_data(store: Store, confirm: bool = False) -> None:
+    """Replace the stored data tables by empty ones; needs ``confirm``. The load state stays."""
     if not confirm:
         raise ValueError("clearing all data tables needs confirm=True")
-    for table, df in like.items():
-        df.limit(0).write.mode("overwrite").parquet(store.path(table))
+    for table in DATA_TABLES:
+        if table in FACTS or is_complete(store.spark, store.path(table)):
+            store.table(table).limit(0).write.mode("overwrite").parquet(store.path(table))
 
 
 # --- ledger ----------------------------------------------------------------
@@ -269,83 +271,95 @@ def append_events(history: DataFrame, events: DataFrame, store: Store) -> DataFr
 # --- backfill --------------------------------------------------------------
 
 
+def season_groups(run: DataFrame, work: DataFrame, group_matches: int) -> DataFrame:
+    """The seasons of ``run`` dealt to numbered groups of about ``group_matches`` matches to load.
+
+    One row per league season is ranked here, a few thousand in all.
+    """
+    each = run.join(work.groupBy(*ledger.SEASON).count(), ledger.SEASON, "left")
+    before = F.coalesce(F.sum(F.coalesce("count", F.lit(0))).over(Window.orderBy(*ledger.SEASON).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return each.select(*ledger.SEASON, F.floor(before / group_matches).alias("number"))
+
+
+def load_events(group: DataFrame, seasons: DataFrame, outcome: DataFrame, open_seasons: DataFrame, now: Column) -> DataFrame:
+    """Ledger events of one group: each season's start, its matches, and its finish unless it is in ``open_seasons``."""
+    def event(rows: DataFrame, phase: int, name: Column, **known: Column) -> DataFrame:
+        match = known.get("match_id", F.lit(None).cast("bigint"))
+        return rows.select(
+            F.struct(*ledger.SEASON, F.lit(phase).alias("phase"), F.coalesce(match, F.lit(0)).alias("m")).alias("order"),
+            now.alias("event_time"), name.alias("event"), *ledger.SEASON, match.alias("match_id"),
+            known.get("total_matches", F.lit(None).cast("bigint")).alias("total_matches"), known.get("error", F.lit(None).cast("string")).alias("error"))
+
+    started = group.join(seasons.select(*ledger.SEASON, "total_matches"), ledger.SEASON, "left")
+    tried = outcome.where(F.col("outcome") != "outstanding")
+    kind = F.when(F.col("outcome") == "processed", F.lit("match_processed")).otherwise(F.lit("match_failed"))
+    return union_all([
+        event(started, 0, F.lit("season_started"), total_matches=F.col("total_matches")),
+        event(tried, 1, kind, match_id=F.col("match_id"), error=F.col("error")),
+        event(group.join(open_seasons, ledger.SEASON, "left_anti"), 2, F.lit("season_finished")),
+    ])
+
+
 def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), skip=(), league_limit: int | None = None,
-             force: bool = False, retry_only: bool = False, build_players: bool = True,
-             as_of: dt.datetime | None = None) -> DataFrame:
+             force: bool = False, retry_only: bool = False, build_players: bool = True, appearances: bool = True,
+             group_matches: int = 50_000, max_groups: int | None = None, as_of: dt.datetime | None = None) -> DataFrame:
     """Resumable historical load from the catalog to the stored tables and profiles.
 
-    Chooses leagues, plans every known season against the load state, loads
-    the work list's matches without the empty-payload guard, writes leagues,
-    seasons, matches, appearances, teams and players, and appends the ledger
-    events last. A match with no accepted snapshot or rejected by validation
-    fails and is tried again by the next run; an unfinished one is stored but stays
-    outstanding, and its season gets no finish event. Every write is a keyed merge, so a run stopped at any
-    point and run again leaves the same tables.
+    Chooses leagues and plans every known season against the load state. The seasons to load are a
+    queue, worked off in groups of about ``group_matches`` matches: the group's match bodies are parsed
+    and merged without the empty-payload guard, then its ledger events are appended. A run that stops
+    resumes with the groups that are left; ``max_groups`` ends one early on purpose.
+
+    A match with no accepted snapshot or rejected by validation fails and is tried again by the next run; an
+    unfinished one is stored but stays outstanding, and its season gets no finish event. Every write is a keyed
+    merge, so a run stopped at any point and run again leaves the same tables. Without ``appearances`` the flat
+    appearances table is not written, nor the profiles made from it.
     """
     L = Landing(spark, root, as_of=as_of, guard=False)
     store = Store(spark, store_root)
-    history = stage(ledger_history(L, store), "history")
+    history = stage(ledger.since_reset(ledger_history(L, store)), "history")
     chosen = catalog.select_leagues(L.catalog_entries, lists, skip, league_limit)
-    seasons = L.seasons.join(chosen.select("league_id"), "league_id", "left_semi")
+    L.fixtures = stage(L.fixtures, "fixtures")
+    seasons = stage(L.seasons.join(chosen.select("league_id"), "league_id", "left_semi"), "seasons")
     plan = stage(ledger.plan_seasons(seasons, L.fixtures, history, force), "plan")
     run = plan.where(F.col("decision") != "skip").select(*ledger.SEASON)
     mode = "force" if force and not retry_only else ("retry_only" if retry_only else "retry")
     fixtures = L.fixtures.join(run, ledger.SEASON, "left_semi")
     work = stage(ledger.unprocessed_matches(fixtures, history, mode), "work")
 
-    snaps = L.snapshots.join(work.select("match_id").distinct(), "match_id", "left_semi")
-    merged = stage(store.merge_snapshots(snaps, M.fixture_context(L.fixtures), L.as_of, guard=False), "merged")
-
     upsert_leagues(L, store)
     upsert_seasons(L, store, L.as_of)
-    if build_players:
-        ps = store.player_stats(M.appearance_rows(M.combine_appearances(
-            L.candidates.where(F.size("errors") == 0).select("match_id", "player_id", "seq", "pos", *M.APPEARANCE_FIELDS)
-        ), L.merged))
-        write_profiles(store, ps, L.leagues)
     store.add_rejects(source_rejects(L))
 
-    outcome = work.join(merged, "match_id", "left").select(
-        *ledger.SEASON, "match_id",
-        F.when(F.col("errors").isNull(), F.lit("failed"))
-        .when(F.size("errors") > 0, F.lit("failed"))
-        .when(~F.col("finished"), F.lit("outstanding"))
-        .otherwise(F.lit("processed")).alias("outcome"),
-        F.when(F.col("errors").isNull(), F.lit("no accepted snapshot"))
-        .when(F.size("errors") > 0, F.concat(F.lit("rejected: "), F.array_join("errors", "; "))).alias("error"),
-    )
-    outcome = stage(outcome, "outcome")
-    now = L.as_of
-    per_season = outcome.groupBy(*ledger.SEASON).agg(
-        F.count_if(F.col("outcome") == "processed").alias("processed"),
-        F.count_if(F.col("outcome") == "failed").alias("failed"),
-        F.count_if(F.col("outcome") == "outstanding").alias("outstanding"),
-    )
-    season_rows = run.join(seasons.select(*ledger.SEASON, "total_matches"), ledger.SEASON, "left")
-    started = season_rows.select(
-        F.struct(*[F.col(c) for c in ledger.SEASON], F.lit(0).alias("phase"), F.lit(0).cast("bigint").alias("m")).alias("order"),
-        now.alias("event_time"), F.lit("season_started").alias("event"), *ledger.SEASON,
-        F.lit(None).cast("bigint").alias("match_id"), "total_matches", F.lit(None).cast("string").alias("error"),
-    )
-    match_events = outcome.where(F.col("outcome") != "outstanding").select(
-        F.struct(*[F.col(c) for c in ledger.SEASON], F.lit(1).alias("phase"), F.col("match_id").alias("m")).alias("order"),
-        now.alias("event_time"),
-        F.when(F.col("outcome") == "processed", F.lit("match_processed")).otherwise(F.lit("match_failed")).alias("event"),
-        *ledger.SEASON, "match_id", F.lit(None).cast("bigint").alias("total_matches"), "error",
-    )
-    # A season finishes when every fixture was tried; one with failures is then partially completed.
-    after = history.unionByName(match_events.select(
-        F.lit((1 << 63) - 1).alias("seq"), "event_time", "event", *ledger.SEASON, "match_id", "total_matches", "error"))
-    remaining = ledger.unprocessed_matches(fixtures, after, "resume").where("reason = 'untried'").groupBy(*ledger.SEASON).count()
-    done = run.join(remaining, ledger.SEASON, "left_anti").join(per_season.where(F.col("outstanding") > 0), ledger.SEASON, "left_anti")
-    finished = done.select(
-        F.struct(*[F.col(c) for c in ledger.SEASON], F.lit(2).alias("phase"), F.lit(0).cast("bigint").alias("m")).alias("order"),
-        now.alias("event_time"), F.lit("season_finished").alias("event"), *ledger.SEASON,
-        F.lit(None).cast("bigint").alias("match_id"), F.lit(None).cast("bigint").alias("total_matches"),
-        F.lit(None).cast("string").alias("error"),
-    )
-    append_events(history, union_all([started, match_events, finished]), store)
-
+    queue = stage(season_groups(run, work, group_matches), "queue")
+    numbers = sorted(r.number for r in queue.select("number").distinct().collect())
+    context = stage(M.fixture_context(L.fixtures), "context")
+    outcomes = []
+    for number in numbers[:max_groups]:
+        group = queue.where(F.col("number") == number).select(*ledger.SEASON)
+        todo = work.join(group, ledger.SEASON, "left_semi")
+        snaps = L.snapshots_of(stage(todo.select("match_id").distinct(), "chosen"))
+        merged = store.merge_snapshots(snaps, context, L.as_of, guard=False, appearances=appearances)
+        outcome = stage(todo.join(merged, "match_id", "left").select(
+            *ledger.SEASON, "match_id",
+            F.when(F.col("errors").isNull() | (F.size("errors") > 0), F.lit("failed"))
+            .when(~F.col("finished"), F.lit("outstanding")).otherwise(F.lit("processed")).alias("outcome"),
+            F.when(F.col("errors").isNull(), F.lit("no accepted snapshot"))
+            .when(F.size("errors") > 0, F.concat(F.lit("rejected: "), F.array_join("errors", "; "))).alias("error"),
+        ), "outcome")
+        # A season finishes when every fixture was tried; one with failures is then partially completed.
+        before = history.join(group, ledger.SEASON, "left_semi").where("match_id is not null").select(*ledger.SEASON, "match_id")
+        tried = before.unionByName(outcome.where(F.col("outcome") != "outstanding").select(*ledger.SEASON, "match_id"))
+        left = fixtures.join(group, ledger.SEASON, "left_semi").select(*ledger.SEASON, "match_id").join(tried, [*ledger.SEASON, "match_id"], "left_anti")
+        unfinished = left.select(*ledger.SEASON).unionByName(outcome.where(F.col("outcome") == "outstanding").select(*ledger.SEASON)).distinct()
+        append_events(ledger_history(L, store), load_events(group, seasons, outcome, unfinished, L.as_of), store)
+        outcomes.append(outcome)
+
+    if build_players and appearances:
+        write_profiles(store, store.player_stats(), L.leagues)
+
+    per_season = union_all(outcomes or [work.limit(0).select(*ledger.SEASON, F.lit("").alias("outcome"))]).groupBy(*ledger.SEASON).agg(
+        F.count_if(F.col("outcome") == "processed").alias("processed"), F.count_if(F.col("outcome") == "failed").alias("failed"))
     fixture_counts = L.fixtures.select(*ledger.SEASON, "match_id").distinct().groupBy(*ledger.SEASON).count()
     return plan.select(*ledger.SEASON).join(per_season, ledger.SEASON, "left").join(fixture_counts, ledger.SEASON, "left").select(
         *ledger.SEASON,
@@ -398,40 +412,45 @@ def daily_load(spark: SparkSession, root: str, store_root: str, date: dt.date |
     else:
         day = listed.join(F.broadcast(listed.agg(F.max("listing_date").alias("listing_date"))), "listing_date")
     plan = stage(listings.plan_daily(day, finished_only, started_only, match_limit), "daily-plan")
-    chosen = plan.where("chosen").select("match_id")
-    snaps = L.snapshots.join(chosen, "match_id", "left_semi")
+    snaps = L.snapshots_of(plan.where("chosen"))
     merged = stage(store.merge_snapshots(snaps, M.fixture_context(L.fixtures), L.as_of, guard=not force), "daily-merged")
-    j = plan.join(merged, "match_id", "left")
-    error = (
-        F.when(F.col("errors").isNull(), F.lit("no accepted snapshot"))
-        .otherwise(F.concat(F.lit("rejected: "), F.array_join("errors", "; ")))
-    )
-    failed = F.col("chosen") & (F.col("errors").isNull() | (F.size("errors") > 0))
-    report = stage(j.select(
-        "match_id",
-        F.when(~F.col("chosen"), F.lit("skipped")).when(failed, F.lit("failed")).otherwise(F.lit("processed")).alias("outcome"),
-        F.when(~F.col("chosen"), F.col("reason")).when(failed, F.substring(error, 1, 100)).alias("reason"),
-    ), "daily-report")
+    report = stage(daily_outcomes(plan, merged).select("match_id", "outcome", "reason"), "daily-report")
     counts = run_summary(report).first()
     if counts["run_failed"]:
         raise LoadFailed(f"{counts['failed']} matches failed and {counts['processed']} were processed")
     return report
 
 
-def run_report(listed: DataFrame, stored: DataFrame, finished_only: bool = True, started_only: bool = False) -> DataFrame:
-    """One row per listing date, each taken as a daily run over the ``stored`` matches."""
-    skipped = (F.lit(finished_only) & ~F.col("finished")) | (F.lit(started_only) & ~F.col("started"))
-    rows = listed.join(stored.withColumn("held", F.lit(True)), "match_id", "left").withColumn("skip", skipped)
-    held = F.coalesce("held", F.lit(False))
-    counts = rows.groupBy("listing_date").agg(
-        F.count("*").alias("total_matches"),
-        F.count_if(~F.col("skip") & held).alias("processed"),
-        F.count_if("skip").alias("skipped"),
-        F.count_if(~F.col("skip") & ~held).alias("failed"),
-    )
+def daily_outcomes(planned: DataFrame, merged: DataFrame) -> DataFrame:
+    """Planned matches with their ``outcome`` and its ``reason``: why a match was skipped, or the error cut to 100 characters.
+
+    ``merged`` holds the merged matches with the rules they broke.
+    """
+    rows = planned.join(merged.select("match_id", "errors"), "match_id", "left")
+    skipped = F.col("reason").isNotNull()
+    error = F.when(F.col("errors").isNull(), F.lit("no accepted snapshot")).when(
+        F.size("errors") > 0, F.concat(F.lit("rejected: "), F.array_join("errors", "; ")))
+    outcome = F.when(skipped, F.lit("skipped")).when(error.isNotNull(), F.lit("failed")).otherwise(F.lit("processed"))
+    return rows.withColumn("outcome", outcome).withColumn("reason", F.coalesce("reason", F.substring(error, 1, 100))).drop("errors")
+
+
+def run_report(outcomes: DataFrame) -> DataFrame:
+    """One row per listing date with its counts per outcome, and whether the run counts as failed."""
+    count = lambda kind: F.count_if(F.col("outcome") == kind).alias(kind)
+    counts = outcomes.groupBy("listing_date").agg(F.count("*").alias("total_matches"), *map(count, ("processed", "skipped", "failed")))
     return counts.withColumn("run_failed", F.col("failed") > F.col("processed"))
 
 
+def skip_counts(outcomes: DataFrame) -> DataFrame:
+    """Skipped matches per listing date and reason."""
+    return outcomes.where("outcome = 'skipped'").groupBy("listing_date", "reason").count().withColumnRenamed("count", "matches")
+
+
+def failures(outcomes: DataFrame) -> DataFrame:
+    """Failed matches with the name of their league and the error."""
+    return outcomes.where("outcome = 'failed'").select("listing_date", "match_id", "league_name", F.col("reason").alias("error"))
+
+
 def run_summary(report: DataFrame) -> DataFrame:
     """Counts per outcome and skip reason of a daily load, and whether the run failed."""
     totals = report.agg(

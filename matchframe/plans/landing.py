@@ -91,7 +91,14 @@ class Landing:
         the typed snapshots under the checkpoint folder means each body is
         parsed once, and later steps read only the columns they need.
         """
-        return stage_snapshots(landed.snapshots(self.raw("match_payloads"), self.raw("match_pages")))
+        return stage_snapshots(self.snapshots_of())
+
+    def snapshots_of(self, match_ids: DataFrame | None = None) -> DataFrame:
+        """Accepted snapshots of some matches, or of all, still to be parsed."""
+        payloads, pages = self.raw("match_payloads"), self.raw("match_pages")
+        if match_ids is not None:
+            payloads, pages = landed.of_matches(payloads, match_ids), landed.of_matches(pages, match_ids)
+        return landed.snapshots(payloads, pages)
 
     @cached_property
     def header_snapshots(self) -> DataFrame:

@@ -410,7 +410,7 @@ def upsert_matches(spark: SparkSession, root: str) -> DataFrame:
     L = Landing(spark, root, guard=False)
     store = Store(spark, _fresh_store(spark, "store"))
     jobs.load_all_matches(L, store, guard=False)
-    stored = store.matches(L.merged)
+    stored = store.matches()
     return stored.select("match_id", "league_season_key", "started", "finished", "n_appearances", "total_goals")
 
 
@@ -427,9 +427,7 @@ def upsert_player_stats(spark: SparkSession, root: str) -> DataFrame:
     L = Landing(spark, root)
     store = Store(spark, _fresh_store(spark, "store"))
     jobs.load_all_matches(L, store, guard=True)
-    like = matches.appearance_rows(matches.combine_appearances(
-        L.candidates.select("match_id", "player_id", "seq", "pos", *matches.APPEARANCE_FIELDS)), L.merged)
-    return store.player_stats(like).select("player_id", "match_id", "goals", "minutes_played", "rating")
+    return store.player_stats().select("player_id", "match_id", "goals", "minutes_played", "rating")
 
 
 def merge_report(spark: SparkSession, root: str) -> DataFrame:
@@ -449,10 +447,10 @@ def source_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def reset_rows(spark: SparkSession, root: str) -> DataFrame:
     """Load state after resetting the season whose load started last."""
-    events = Landing(spark, root).raw("ledger")
-    last = (events.where(F.col("event") == "season_started")
-            .orderBy(F.desc("seq")).limit(1).select("league_id", "season_id"))
-    return ledger.ledger_state(jobs.reset_rows(events, "season", last)).select(*ledger.STATE_COLUMNS)
+    L, store = Landing(spark, root), Store(spark, _fresh_store(spark, "store"))
+    started = L.raw("ledger").where(F.col("event") == "season_started")
+    jobs.reset_state(L, store, started.orderBy(F.desc("seq")).limit(1))
+    return ledger.ledger_state(ledger.since_reset(jobs.ledger_history(L, store))).select(*ledger.STATE_COLUMNS)
 
 
 def archive_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -490,7 +488,7 @@ def stream_matches(spark: SparkSession, root: str) -> DataFrame:
     store = Store(spark, _fresh_store(spark, "store"))
     query = streaming.stream_matches(spark, root, root, store.root, L.as_of_value)
     query.awaitTermination()
-    return store.matches(L.merged).select("match_id", "started", "finished", "n_appearances")
+    return store.matches().select("match_id", "started", "finished", "n_appearances")
 
 
 # --- further questions -----------------------------------------------------
@@ -659,8 +657,16 @@ def home_away_split(spark: SparkSession, root: str) -> DataFrame:
     return teams.home_away_split(Landing(spark, root).match_rows)
 
 
-def run_report(spark: SparkSession, root: str, league_ids=(), finished_only: bool = True, started_only: bool = False) -> DataFrame:
-    """Counts per outcome of loading each listing date, and whether that run failed."""
-    L = Landing(spark, root)
+def run_report(spark: SparkSession, root: str, league_ids=(), finished_only: bool = True, started_only: bool = False,
+               match_limit: int | None = None) -> DataFrame:
+    """Counts per outcome of loading each listing date, and whether that run failed.
+
+    The skipped matches per reason and the list of failed ones are written beside the report.
+    """
+    L, store = Landing(spark, root), Store(spark, _fresh_store(spark, "store"))
     listed = listings.flatten_listings(landed.parse_listings(L.raw("day_listings")), league_ids)
-    return jobs.run_report(listed, L.match_rows.select("match_id"), finished_only, started_only)
+    planned = listings.plan_days(listed, finished_only, started_only, match_limit)
+    outcomes = stage(jobs.daily_outcomes(planned, L.outlines), "outcomes")
+    store.write_small("run_skips", jobs.skip_counts(outcomes))
+    store.write_small("run_failures", jobs.failures(outcomes))
+    return store.write_small("run_reports", jobs.run_report(outcomes))

@@ -3,7 +3,7 @@
 A store holds the tables a loader keeps current:
 
 * ``matches``: one merge state per match (valid or not), partitioned by
-  ``league_id`` and ``season_id``, appearances embedded;
+  ``league_id`` and ``season_id`` and, in large seasons, by a hash of the match, appearances embedded;
 * ``player_stats``: the winning appearance per player and match, with the
   ``seq`` and ``pos`` it came from, partitioned the same way;
 * ``teams``, ``leagues``, ``seasons``, ``players``: small tables, overwritten;
@@ -17,6 +17,7 @@ a newer row; merging the same batch twice changes nothing.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +26,12 @@ from pyspark.sql import functions as F
 from matchframe.operators import matches as M
 from matchframe.operators import quality
 from matchframe.operators.matches import MATCH_CTES_SQL
-from matchframe.sinks.tables import holding, overwrite, read_or_empty, rewrite_partitions, stage
+from matchframe.sinks.tables import PART, holding, locate, overwrite, read_or_empty, read_parts, restore, rewrite_partitions, stage
+from matchframe.sources import landed
+from matchframe.sources.schemas import LANDED_PAGE, LANDED_PAYLOAD
 
 PARTITION = ["league_id", "season_id"]
+FACTS = {"matches": 1_000, "player_stats": 40_000}  # rows in each part of a large season
 TEAM_STATE = ["team_id", "name", "seq", "side"]
 
 
@@ -47,33 +51,35 @@ class Store:
         """A stored table read with the schema of ``like`` (empty when absent)."""
         return read_or_empty(self.spark, self.path(table), like.schema)
 
-    def table(self, table: str) -> DataFrame:
-        """A stored table as written; partition values keep their types.
+    def parts(self, table: str, like: DataFrame | None = None) -> DataFrame:
+        """``matches`` or ``player_stats`` with the part of its season that each row lies in."""
+        schema = (like if like is not None else empty_facts(self.spark)[table]).schema
+        return read_parts(self.spark, self.path(table), schema).where("match_id is not null")
 
-        Folder names carry no types, so ``league_id`` is read back as a
-        bigint and ``season_id`` as text even when every label is a year.
-        """
-        df = self.spark.read.parquet(self.path(table))
-        if table in ("matches", "player_stats"):
-            df = df.withColumn("league_id", F.col("league_id").cast("bigint")).withColumn(
-                "season_id", F.col("season_id").cast("string"))
-        return df
+    def table(self, table: str) -> DataFrame:
+        """A stored table as written; an absent one of matches or appearances is empty."""
+        if table in FACTS:
+            return self.parts(table).drop(PART)
+        restore(self.spark, self.path(table))
+        return self.spark.read.parquet(self.path(table))
 
-    def matches(self, like: DataFrame) -> DataFrame:
+    def matches(self, like: DataFrame | None = None) -> DataFrame:
         """Valid stored matches, appearances embedded."""
-        return self.state("matches", like).where(F.size("errors") == 0).select(*M.MATCH_COLUMNS, "player_stats")
+        return self.parts("matches", like).where(F.size("errors") == 0).select(*M.MATCH_COLUMNS, "player_stats")
 
-    def player_stats(self, like: DataFrame) -> DataFrame:
-        return self.state("player_stats", like).select(*M.PLAYER_STAT_COLUMNS)
+    def player_stats(self, like: DataFrame | None = None) -> DataFrame:
+        return self.parts("player_stats", like).select(*M.PLAYER_STAT_COLUMNS)
 
     # --- snapshot merge ---
 
-    def merge_snapshots(self, snaps: DataFrame, context: DataFrame, as_of: Column, guard: bool = True) -> DataFrame:
+    def merge_snapshots(self, snaps: DataFrame, context: DataFrame, as_of: Column, guard: bool = True,
+                        appearances: bool = True) -> DataFrame:
         """Merge a batch of accepted snapshots into matches, player_stats and teams.
 
         ``context`` is the fixture context (``match_id, ctx_league_id,
         ctx_season_id``); ``as_of`` dates matches with no kickoff. Only the
-        partitions holding the batch's matches are rewritten. Returns one row
+        partitions holding the batch's matches are rewritten. Without ``appearances``
+        the flat appearances table is left alone. Returns one row
         per match of the batch: the merged flags, appearance count, whether
         the empty-payload guard kept earlier appearances and how many
         (``skipped``), and the validation errors.
@@ -85,26 +91,31 @@ class Store:
         cands = stage(M.appearance_candidates(snaps), "candidates")
         affected = headers.select("match_id").distinct()
 
+        def replace(table: str, like: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            """Merge the stored rows of the batch's matches with the batch and put the result in their place."""
+            old = self.parts(table, like)
+            held = locate(old, affected, "match_id", PARTITION)
+            new = stage(merged(holding(old, affected, "match_id", PARTITION, held)), table)
+            rewrite_partitions(self.path(table), old, new, affected, "match_id", PARTITION, held, FACTS[table])
+            return new
+
         batch_states = M.snapshot_states(headers, M.snapshot_appearances(cands))
 
         def finish(states: DataFrame) -> DataFrame:
             merged = M.combine_states(states, guard)
             return M.stored_matches(M.with_context(merged, context, as_of))
 
-        like = finish(batch_states)
-        old = self.state("matches", like)
-        old_states = holding(old, affected, ["match_id"], PARTITION).select(*M.STATE_COLUMNS)
-        new_matches = stage(finish(old_states.unionByName(batch_states)), "matches").select(*old.columns)
-        rewrite_partitions(self.path("matches"), old, new_matches, affected, ["match_id"], PARTITION)
+        new_matches = replace("matches", finish(batch_states), lambda old: finish(old.select(*M.STATE_COLUMNS).unionByName(batch_states)))
 
         # Appearances: every row of an affected match is re-derived, so its
         # context follows the match when the match moves to another season.
         valid = cands.where(F.size("errors") == 0).select("match_id", "player_id", "seq", "pos", *M.APPEARANCE_FIELDS)
-        like_ps = M.appearance_rows(M.combine_appearances(valid), new_matches)
-        old_ps = self.state("player_stats", like_ps)
-        old_rows = holding(old_ps, affected, ["match_id"], PARTITION).select(*valid.columns)
-        new_ps = stage(M.appearance_rows(M.combine_appearances(old_rows.unionByName(valid)), new_matches), "appearances")
-        rewrite_partitions(self.path("player_stats"), old_ps, new_ps.select(*old_ps.columns), affected, ["match_id"], PARTITION)
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return M.appearance_rows(M.combine_appearances(rows), new_matches)
+
+        if appearances:
+            replace("player_stats", placed(valid), lambda old: placed(old.select(*valid.columns).unionByName(valid)))
 
         # Teams: a dimension of tens of thousands of rows, rewritten whole.
         batch_teams = M.team_states(headers)
@@ -143,14 +154,24 @@ class Store:
 
     def write_facts(self, table: str, rows: DataFrame) -> DataFrame:
         """First write of a table partitioned by league and season, read back."""
-        rows.hint("rebalance", *PARTITION).write.partitionBy(*PARTITION).parquet(self.path(table))
-        return self.state(table, rows)
+        rows.withColumn(PART, F.lit(1)).hint("rebalance", *PARTITION).write.partitionBy(*PARTITION, PART).parquet(self.path(table))
+        return self.parts(table, rows).drop(PART)
 
     def write_small(self, table: str, df: DataFrame) -> DataFrame:
         """Replace a small table (leagues, seasons, players)."""
         return overwrite(df, self.path(table))
 
 
+def empty_facts(spark: SparkSession) -> dict[str, DataFrame]:
+    """Empty ``matches`` and ``player_stats``, which carry the stored columns; nothing is read for them."""
+    none = landed.snapshots(spark.createDataFrame([], LANDED_PAYLOAD), spark.createDataFrame([], LANDED_PAGE))
+    cands = M.appearance_candidates(none)
+    context = spark.createDataFrame([], "match_id bigint, ctx_league_id bigint, ctx_season_id string")
+    states = M.merge_snapshots(M.snapshot_headers(none), M.snapshot_appearances(cands))
+    matches = M.stored_matches(M.with_context(states, context, F.current_timestamp()))
+    return {"matches": matches, "player_stats": M.appearance_rows(M.combine_appearances(cands), matches)}
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 

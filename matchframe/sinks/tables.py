@@ -2,24 +2,26 @@
 
 Stored tables are plain Parquet folders. A keyed merge never rewrites a whole
 fact table: it rewrites only the partitions that the merged keys touch, using
-Spark's dynamic partition overwrite. New contents are first written to a
-staging folder under the shared checkpoint root, which cuts the lineage (the
-target may not be read and overwritten in one job) and keeps a complete copy
-that survives a lost executor.
+Spark's dynamic partition overwrite. That overwrite goes partition by partition, so
+the new contents are first written whole beside the table and a mark names the swap
+until it is over: whoever opens the table after a stop finishes the swap first.
+One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from matchframe.session import new_work_dir
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Characters that Spark escapes as %XX in partition folder names.
-ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
+# Large groups of partition values are divided by a hash of the row key. A part is numbered
+# n + k: the k-th of n parts, n being a power of two, so parts of different divisions never mix.
+PART = "part"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -37,14 +39,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         raise
 
 
-def stage(df: DataFrame, purpose: str, partition_cols: list[str] | None = None) -> DataFrame:
+def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint root and read it back."""
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    w = df.write.mode("errorifexists")
-    if partition_cols:
-        w = w.partitionBy(*partition_cols)
-    w.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -68,59 +67,125 @@ def overwrite(df: DataFrame, path: str) -> DataFrame:
 
 
 def restore(spark: SparkSession, path: str) -> None:
-    """Finish the replacement of a table that was stopped while its folder was rewritten."""
-    if not is_complete(spark, path) and is_complete(spark, f"{path}.next"):
+    """Finish what a stopped write has left undone, be it a replaced table or swapped partitions."""
+    swap = read_mark(spark, path)
+    if swap:
+        swap_in(spark, path, json.loads(swap))
+    elif not is_complete(spark, path) and is_complete(spark, f"{path}.next"):
         spark.read.parquet(f"{path}.next").write.mode("overwrite").parquet(path)
 
 
-def partition_folder(cols: list[str], values: list) -> str:
-    """The folder of one partition, named as Spark names it."""
-    def esc(v) -> str:
-        if v is None or v == "":
-            return NULL_PARTITION
-        text = str(v)
-        return "".join(f"%{ord(ch):02X}" if ch in ESCAPED else ch for ch in text)
+# --- partitioned tables ----------------------------------------------------
+
+
+def _mark(spark: SparkSession, path: str):
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.swap")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()), mark
+
+
+def read_mark(spark: SparkSession, path: str) -> str:
+    """What the swap mark of a table says; nothing when no swap is under way."""
+    fs, mark = _mark(spark, path)
+    if not fs.exists(mark):
+        return ""
+    text = spark._jvm.org.apache.commons.io.IOUtils.toString(fs.open(mark), "UTF-8")
+    # A mark cut short was being written: its swap had either not begun or just ended.
+    return text if text.endswith("}") else ""
+
+
+def write_mark(spark: SparkSession, path: str, text: str) -> None:
+    fs, mark = _mark(spark, path)
+    out = fs.create(mark, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def swap_in(spark: SparkSession, path: str, swap: dict) -> None:
+    """Overwrite the partitions of a table that are ready beside it. Doing so again changes nothing."""
+    ready = spark.read.schema(StructType.fromJson(swap["schema"])).parquet(f"{path}.ready")
+    ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*swap["columns"]).parquet(path)
+    write_mark(spark, path, "")
+
+
+def read_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table of :func:`rewrite_partitions` with its ``part`` numbers, empty when absent."""
+    return read_or_empty(spark, path, StructType([*schema.fields, StructField(PART, IntegerType())]))
+
+
+def locate(old: DataFrame, keys: DataFrame, key: str, group: list[str]) -> list[tuple]:
+    """The partitions of a stored table that hold any of ``keys``.
+
+    This reads the key column alone: partition values come from folder names. Only they come to the
+    driver, where Spark keeps the folder list of the table anyway.
+    """
+    return [tuple(r) for r in old.join(keys.select(key), key, "left_semi").select(*group, PART).distinct().collect()]
 
-    return "/".join(f"{c}={esc(v)}" for c, v in zip(cols, values))
 
+def holding(old: DataFrame, keys: DataFrame, key: str, group: list[str], parts: list[tuple]) -> DataFrame:
+    """The rows of ``keys``, read from the partitions that :func:`locate` found."""
+    return old.where(in_partitions([*group, PART], parts)).join(keys.select(key), key, "left_semi")
 
-def rewrite_partitions(
-    path: str,
-    old: DataFrame,
-    new_rows: DataFrame,
-    keys: DataFrame,
-    key_cols: list[str],
-    partition_cols: list[str],
-) -> list[tuple]:
+
+def rewrite_partitions(path: str, old: DataFrame, new_rows: DataFrame, keys: DataFrame, key: str, group: list[str],
+                       held: list[tuple], part_rows: int) -> None:
     """Replace the rows of ``keys`` in a partitioned table by ``new_rows``.
 
-    ``old`` is the stored table; ``new_rows`` are the complete new rows of the
-    keys in ``keys`` (a key may move to another partition). Affected partitions
-    are those the new rows fall in and those that held any of the keys; each is
-    rewritten with its untouched rows plus its new rows. A partition left with
-    no rows is overwritten with an empty file, so it reads as empty. Returns the
-    affected partition values.
+    ``old`` is the stored table with its parts, ``held`` the partitions in which any of the keys live now. A key may
+    move to another partition. The table is partitioned by the columns of ``group`` and then in parts of
+    about ``part_rows`` rows, so a small batch rewrites one part of a large group, not all of it. A group
+    that has outgrown its parts is divided anew. A partition that loses all its rows keeps a single one
+    without a key, which readers leave out.
     """
     spark = new_rows.sparkSession
-    # Finding where the keys live reads only the key column: partition
-    # values come from folder names, and Parquet prunes every other column.
-    held = old.join(keys.select(*key_cols), key_cols, "left_semi").select(*partition_cols)
-    touched = stage(held.unionByName(new_rows.select(*partition_cols)).distinct(), "partitions")
-    # Only partition values come to the driver, where Spark keeps the folder list of
-    # the table anyway; as a literal set they prune the scan to those folders.
-    parts = [tuple(r) for r in touched.collect()]
-    kept = old.where(in_partitions(partition_cols, parts)).join(keys.select(*key_cols), key_cols, "left_anti")
+    arriving = {tuple(r)[:-1]: r["count"] for r in new_rows.groupBy(*group).count().collect()}
+    groups = list({*arriving, *(values[:-1] for values in held)})
+    # Counting rows by partition values reads no column at all.
+    stored = {tuple(r)[:-1]: r["count"] for r in old.where(in_partitions(group, groups)).groupBy(*group, PART).count().collect()}
+    rows = dict(arriving)
+    divided = dict.fromkeys(groups, 1)
+    for (*values, part), n in stored.items():
+        rows[tuple(values)] = rows.get(tuple(values), 0) + n
+        divided[tuple(values)] = max(divided[tuple(values)], 1 << (part.bit_length() - 1))
+    wanted = {values: max(n, 1 << ((rows.get(values, 1) - 1) // part_rows).bit_length()) for values, n in divided.items()}
+    outgrown = {values for values, n in wanted.items() if n > divided[values]}
+
+    several = spark.createDataFrame([(group_text(values), n) for values, n in wanted.items() if n > 1], "_group string, _parts int")
+
+    def parted(df: DataFrame) -> DataFrame:
+        sized = df.withColumn("_group", group_key(group)).join(F.broadcast(several), "_group", "left")
+        n = F.coalesce("_parts", F.lit(1))
+        return sized.withColumn(PART, (n + F.pmod(F.xxhash64(key), n)).cast("int")).drop("_group", "_parts")
+
+    columns = [*group, PART]
+    added = parted(new_rows.select(*[c for c in old.columns if c != PART]))
+    into = {tuple(r) for r in added.select(*columns).distinct().collect()}
+    touched = [values for values in stored if values in into or values in held or values[:-1] in outgrown]
+    kept = old.where(in_partitions(columns, touched)).join(keys.select(key), key, "left_anti").drop(PART)
     # Rebalanced on the partition columns, a partition is written by few tasks and a large one by several.
-    content = stage(kept.unionByName(new_rows.select(*old.columns)).hint("rebalance", *partition_cols), "rewrite", partition_cols)
-    content.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
-    present = {tuple(r) for r in content.select(*partition_cols).distinct().collect()}
-    data_schema = StructType([f for f in old.schema.fields if f.name not in partition_cols])
-    for values in parts:
-        if values not in present:
-            # Every row of this partition moved away: it is overwritten empty.
-            folder = partition_folder(partition_cols, list(values))
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{folder}")
-    return parts
+    content = parted(kept).unionByName(added).select(*old.columns).hint("rebalance", *columns)
+    content.write.mode("overwrite").partitionBy(*columns).parquet(f"{path}.ready")
+    ready = spark.read.schema(old.schema).parquet(f"{path}.ready")
+    filled = {tuple(r) for r in ready.select(*columns).distinct().collect()}
+    emptied = [dict(zip(columns, values)) for values in touched if values not in filled]
+    if emptied:
+        spark.createDataFrame(emptied, StructType([f for f in old.schema.fields if f.name in columns])).select(
+            *[F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in old.schema.fields]
+        ).write.mode("append").partitionBy(*columns).parquet(f"{path}.ready")
+    swap = {"columns": columns, "schema": old.schema.jsonValue()}
+    write_mark(spark, path, json.dumps(swap))
+    swap_in(spark, path, swap)
+
+
+ABSENT, BETWEEN = "\x00", "\x1f"
+
+
+def group_text(values: tuple) -> str:
+    """Partition values as one text, as :func:`group_key` makes it of columns."""
+    return BETWEEN.join(ABSENT if v is None else str(v) for v in values)
+
+
+def group_key(cols: list[str]) -> Column:
+    return F.concat_ws(BETWEEN, *[F.coalesce(F.col(c).cast("string"), F.lit(ABSENT)) for c in cols])
 
 
 def in_partitions(cols: list[str], parts: list[tuple]) -> Column:
@@ -129,16 +194,4 @@ def in_partitions(cols: list[str], parts: list[tuple]) -> Column:
     One flat set lookup, however many partitions there are; it uses partition columns
     alone, so Spark applies it to folder names.
     """
-    absent, between = "\x00", "\x1f"
-    key = F.concat_ws(between, *[F.coalesce(F.col(c).cast("string"), F.lit(absent)) for c in cols])
-    return key.isin([between.join(absent if v is None else str(v) for v in values) for values in parts])
-
-
-def holding(old: DataFrame, keys: DataFrame, key_cols: list[str], partition_cols: list[str]) -> DataFrame:
-    """The rows of ``keys`` in a stored table, read from the partitions that hold any of them.
-
-    Finding those reads the key columns only.
-    """
-    keys = keys.select(*key_cols)
-    parts = old.select(*key_cols, *partition_cols).join(keys, key_cols, "left_semi").select(*partition_cols).distinct()
-    return old.where(in_partitions(partition_cols, [tuple(r) for r in parts.collect()])).join(keys, key_cols, "left_semi")
+    return group_key(cols).isin([group_text(values) for values in parts])

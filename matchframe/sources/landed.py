@@ -232,6 +232,19 @@ def parse_match_pages(raw: DataFrame, content: bool = True) -> DataFrame:
     )
 
 
+def of_matches(raw: DataFrame, match_ids: DataFrame) -> DataFrame:
+    """Landed payloads or pages whose snapshot belongs to one of ``match_ids``.
+
+    Bodies are read for the match id alone, so the full parse that follows sees only the chosen ones.
+    """
+    if "html" in raw.columns:
+        found = F.from_json(F.nullif(F.regexp_extract("html", PAGE_SCRIPT, 1), F.lit("")), S.PAGE_ID, S.JSON_OPTIONS)
+        general = found["props"]["pageProps"]["general"]
+    else:
+        general = F.from_json("body", S.MATCH_ID, S.JSON_OPTIONS)["general"]
+    return computed_once(raw, match_id=loose_id(general["matchId"])).join(match_ids.select("match_id"), "match_id", "left_semi").drop("match_id")
+
+
 def table_seq(seq: Column) -> Column:
     """The number a snapshot has in its own landed table (see :func:`snapshots`)."""
     return F.shiftright(seq, 1)

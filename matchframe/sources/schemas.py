@@ -9,6 +9,10 @@ JSON object of the expected shape.
 
 from __future__ import annotations
 
+# Columns of the landed match tables; their times carry no zone and are UTC.
+LANDED_PAYLOAD = "seq bigint, source string, path string, fetched_at timestamp_ntz, body string"
+LANDED_PAGE = "seq bigint, path string, fetched_at timestamp_ntz, html string"
+
 CORRUPT = "_bad"
 JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
@@ -65,3 +69,4 @@ def _snapshots(fields: str) -> tuple[str, str]:
 
 MATCH, PAGE = _snapshots(f"general: {GENERAL}, content: {CONTENT}")
 MATCH_HEADER, PAGE_HEADER = _snapshots(f"general: {GENERAL}")
+MATCH_ID, PAGE_ID = _snapshots("general: struct<matchId: variant>")

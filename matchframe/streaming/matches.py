@@ -24,9 +24,7 @@ from matchframe.operators.matches import MATCH_CTES_SQL
 from matchframe.sinks.store import Store
 from matchframe.sinks.tables import stage
 from matchframe.sources import landed
-
-PAYLOAD_SCHEMA = "seq bigint, source string, path string, fetched_at timestamp_ntz, body string"
-PAGE_SCHEMA = "seq bigint, path string, fetched_at timestamp_ntz, html string"
+from matchframe.sources.schemas import LANDED_PAGE, LANDED_PAYLOAD
 
 
 def snapshot_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -41,7 +39,7 @@ def snapshot_stream(spark: SparkSession, folder: str, max_files: int | None = No
             reader = reader.option("maxFilesPerTrigger", max_files)
         return landed.as_utc(reader.parquet(folder))
 
-    return landed.snapshots(files("match_payloads", PAYLOAD_SCHEMA), files("match_pages", PAGE_SCHEMA))
+    return landed.snapshots(files("match_payloads", LANDED_PAYLOAD), files("match_pages", LANDED_PAGE))
 
 
 def stream_matches(spark: SparkSession, folder: str, season_root: str, store_root: str, as_of: dt.datetime,
