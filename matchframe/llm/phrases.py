@@ -1,9 +1,12 @@
 """Mine phrases whose words belong together, by set-oriented relational mining.
 
-A relation of occurrences is kept sorted by piece and position. Groups that are too rare
+The relation of occurrences is kept sorted by piece and position. Groups that are too rare
 are taken out of it before it is merge-joined with itself at the next position, which
 gives the occurrences of the next length. Occurrences never travel: only group counts do,
 added up in each task first.
+
+In storage the sorted relation is plain text: a row holds a text's words in order, and a full stop
+stands wherever the words beside it are no neighbours. Joining neighbours is then one pass over it.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,57 +28,54 @@ from matchframe.llm.common import read, stage
 
 BETWEEN_PIECES = r"[.,;:!?\n-\r]+"
 BUCKET = 32768  # bits in each value of Spark's bitmap functions
-OCCURRENCES = "lang string, words array<string>, at array<int>"
+OCCURRENCES = "lang string, words string"
 
 
-def occurrences(docs: DataFrame) -> DataFrame:
-    """Word occurrences of every text: its ``words`` in order and the positions ``at`` that hold one.
+def portions(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Batches cut into runs of rows with about ``most_bytes`` of text, which bounds the memory of a task."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most_bytes, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
 
-    A position without a word stands between pieces, so words of two pieces are never neighbours.
-    """
+
+def occurrences(docs: DataFrame) -> DataFrame:
+    """Word occurrences of every text, as ``words`` with a full stop after each piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text"):
             text = pc.replace_substring_regex(pc.ascii_lower(batch["text"]), pattern=BETWEEN_PIECES, replacement=" . ")
-            words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(text))
-            flat, ends = words.flatten(), words.offsets
-            held = pc.and_(pc.not_equal(flat, "."), pc.not_equal(flat, ""))
-            flat = pc.if_else(held, flat, pa.scalar(None, flat.type))
-            at = np.flatnonzero(held.to_numpy(zero_copy_only=False))
-            yield relation(batch["lang"], flat, ends, at)
+            yield pa.RecordBatch.from_arrays([batch["lang"], pc.binary_join_element_wise(text, ".", " ")], ["lang", "words"])
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(cut, OCCURRENCES)
 
 
-def relation(lang: pa.Array, flat: pa.Array, ends: pa.Array, at: np.ndarray) -> pa.RecordBatch:
-    """Texts as lists of words again, with those of the places ``at`` that lie in each."""
-    bounds = ends.to_numpy()
-    starts = np.searchsorted(at, bounds)
-    inside = at - np.repeat(bounds[:-1], np.diff(starts))
-    lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(inside, pa.int32()))
-    return pa.RecordBatch.from_arrays([lang, pa.ListArray.from_arrays(ends, flat), lists], ["lang", "words", "at"])
-
-
 class Groups:
     """The phrases of ``size`` words in a batch of the relation, grouped by language and words."""
 
     def __init__(self, batch: pa.RecordBatch, size: int):
-        words, at = batch["words"], batch["at"]
-        self.ends = pc.subtract(words.offsets, words.offsets[0])
-        per_text = np.diff(at.offsets.to_numpy())
-        self.text = text = np.repeat(np.arange(len(batch)), per_text)
-        self.at = at.flatten().to_numpy() + self.ends.to_numpy()[text]
-        self.words = words.flatten()
+        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(batch["words"]))
+        self.ends, self.words = words.offsets.to_numpy(), words.flatten()
         coded = self.words.dictionary_encode()
-        ids = coded.indices.fill_null(0).to_numpy().astype(np.int64)
+        ids, n_words = coded.indices.to_numpy(), len(coded.dictionary)
+        stop = coded.dictionary.index(".").as_py()
+        # Every text ends with a full stop, so no phrase reaches into the next one.
+        inside = ids != stop
+        for k in range(1, size):
+            inside[:-k] &= ids[k:] != stop
+        self.at = np.flatnonzero(inside)
+        text = np.repeat(np.arange(len(batch)), np.diff(self.ends))[self.at]
         lang = batch["lang"].dictionary_encode()
         code, n = lang.indices.to_numpy().astype(np.int64)[text], len(lang.dictionary)
         for k in range(size):
-            if n * len(coded.dictionary) >= 2**62:  # number the groups so far anew
+            if n * n_words >= 2**62:  # number the groups so far anew
                 _, code = np.unique(code, return_inverse=True)
                 n = len(code)
-            code, n = code * len(coded.dictionary) + ids[self.at + k], n * len(coded.dictionary)
+            code, n = code * n_words + ids[self.at + k], n * n_words
         _, first, self.group, self.counts = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
         self.lang = batch["lang"].take(pa.array(text[first]))
         parts = [self.words.take(pa.array(self.at[first] + k)) for k in range(size)]
@@ -85,7 +86,7 @@ def count_groups(found: DataFrame, size: int) -> DataFrame:
     """``lang``, ``phrase`` and ``f``, the occurrences of each phrase of ``size`` words."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "words"):
             g = Groups(batch, size)
             yield pa.RecordBatch.from_arrays([g.lang, g.phrases, pa.array(g.counts, pa.int64())], ["lang", "phrase", "f"])
 
@@ -108,26 +109,31 @@ def marks(groups: DataFrame, most_bits: int) -> Broadcast:
 
 
 def extend(found: DataFrame, size: int, frequent: Broadcast) -> DataFrame:
-    """Occurrences of one word more than ``size``, made of two neighbours whose groups are both marked."""
+    """The relation for phrases of one word more than ``size``: runs in which every phrase of ``size`` words is marked."""
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = frequent.value
-        bits = np.uint64(len(bitmap) * 8)
-        for batch in batches:
+        for batch in portions(batches, "words"):
             g = Groups(batch, size)
-            names = zip(g.lang.to_pylist(), g.phrases.to_pylist())
-            hashes = np.array([xxhash.xxh64_intdigest(f"{lang}\0{phrase}".encode(), 42) for lang, phrase in names], dtype=np.uint64)
-            place = hashes % bits
-            kept = (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            kept = kept[g.group]
-            at, text = g.at[kept], g.text[kept]
-            after = at[:-1][(np.diff(at) == 1) & (np.diff(text) == 0)]
-            # Words that no occurrence needs any more need not be written again.
-            needed = np.zeros(len(g.words), dtype=bool)
-            for k in range(size + 1):
-                needed[after + k] = True
-            words = pc.if_else(pa.array(needed), g.words, pa.scalar(None, g.words.type))
-            yield relation(batch["lang"], words, g.ends, after)
+            keys = pc.binary_join_element_wise(g.lang, g.phrases, "\0").cast(pa.binary()).to_pylist()
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, keys, repeat(42)), np.uint64, len(keys))
+            place = hashes % np.uint64(len(bitmap) * 8)
+            marked = (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            at = g.at[marked[g.group]]
+            # Marked phrases at successive positions join into one run; those alone have no neighbour to join.
+            first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            n = np.diff(first, append=len(at))
+            start, length = at[first[n > 1]], n[n > 1] + size - 1
+            ends = np.cumsum(length + 1)
+            # Each run is followed by a full stop: the last word of its text's own row is one.
+            order = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - length - 1, length + 1) + np.repeat(start, length + 1)
+            text = np.searchsorted(g.ends, start, side="right") - 1
+            order[ends - 1] = g.ends[text + 1] - 1
+            per_text = np.bincount(text, weights=length + 1, minlength=len(batch)).astype(np.int64)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(per_text)]), pa.int32())
+            runs = pc.binary_join(pa.ListArray.from_arrays(offsets, g.words.take(pa.array(order))), " ")
+            held = pa.array(per_text > 0)
+            yield pa.RecordBatch.from_arrays([batch["lang"].filter(held), runs.filter(held)], ["lang", "words"])
 
     return found.mapInArrow(joined, OCCURRENCES)
 
@@ -138,12 +144,13 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, most_bits:
     The first table has ``lang``, ``phrase``, ``size`` and ``f``, the second ``lang`` and ``n``.
     """
     found = stage(occurrences(docs), "occurrences")
-    totals = stage(found.groupBy("lang").agg(F.sum(F.size("at")).alias("n")), "word-totals")
-    counts = [stage(count_groups(found, 1).where(F.col("f") >= least), "phrases")]
+    words = stage(count_groups(found, 1), "words")
+    counts = [words.where(F.col("f") >= least)]
     for size in range(2, longest + 1):
         found = stage(extend(found, size - 1, marks(counts[-1], most_bits)), "occurrences")
         counts.append(stage(count_groups(found, size).where(F.col("f") >= least), "phrases"))
-    return reduce(DataFrame.unionAll, [c.select("lang", "phrase", F.lit(k + 1).alias("size"), "f") for k, c in enumerate(counts)]), totals
+    sized = [c.select("lang", "phrase", F.lit(k + 1).alias("size"), "f") for k, c in enumerate(counts)]
+    return reduce(DataFrame.unionAll, sized), words.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, absorbed: int = 50) -> DataFrame:
