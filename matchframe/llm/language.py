@@ -8,12 +8,12 @@ probabilities honest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from matchframe.llm.common import fold, read
 
 SLOTS = 1 << 15
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 CHUNK = 1 << 20
 IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)] + [True])
 

@@ -15,6 +15,7 @@ from difflib import SequenceMatcher
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe.llm.common import read
 
@@ -110,7 +111,7 @@ class Scanner:
         return None
 
 
-FOUND = "doc_id {id}, start bigint, length bigint, licence string, wording string, saved double, changed array<string>"
+FOUND = "doc_id string, start bigint, length bigint, licence string, wording string, saved double, changed array<string>"
 
 
 def find_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
@@ -126,13 +127,15 @@ def find_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPL
         for batch in batches:
             out = [
                 (doc_id, start, n, name, text[start : start + n], saved, changed)
-                for doc_id, text in zip(batch.doc_id.astype(object), batch.text)
+                for doc_id, text in zip(batch.doc_id, batch.text)
                 if text
                 for name, start, n, saved, changed in scanner.scan(text)
             ]
             yield pd.DataFrame(out, columns=["doc_id", "start", "length", "licence", "wording", "saved", "changed"])
 
-    return docs.select("doc_id", "text").mapInPandas(scan, FOUND.format(id=docs.schema["doc_id"].dataType.simpleString()))
+    # Ids travel as text: beside a null, pandas would round large ones.
+    rows = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(scan, FOUND)
+    return rows.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pandas as pd
 import regex
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchframe.llm.common import read
@@ -106,7 +107,11 @@ class Piece:
 
 
 class Packer:
-    """Sum-of-squares packing into sequences of ``size`` ids."""
+    """Sum-of-squares packing into sequences of ``size`` ids.
+
+    Beyond ``most_open`` partly filled sequences, the fullest few are filled up with cuts of the
+    emptiest. All others stay in reach, so the rule goes on with nearly the same choice.
+    """
 
     def __init__(self, size: int, most_open: int = 8192):
         self.size, self.most_open = size, most_open
@@ -138,15 +143,15 @@ class Packer:
             self.open[level + n].append(held)
             self.counts[level + n] += 1
             if self.counts.sum() > self.most_open:
-                self.settle()
+                self.settle(self.most_open // 64 + 1)
 
-    def settle(self) -> None:
-        """Fill the fullest open sequences with cuts of the emptiest; at most one stays open."""
+    def settle(self, most: int | None = None) -> None:
+        """Fill the fullest open sequences, all or ``most`` of them, with cuts of the emptiest."""
         rows = [held for level in reversed(self.open) for held in level]
         self.open = [[] for _ in range(self.size)]
         self.counts[:] = 0
         k = 0
-        while k < len(rows):
+        while k < len(rows) and (most is None or k < most):
             held, k = rows[k], k + 1
             space = self.size - sum(map(len, held))
             while space and len(rows) > k:
@@ -163,6 +168,10 @@ class Packer:
                 self.counts[self.size - space] += 1
             else:
                 self.closed.append(held)
+        for held in rows[k:]:
+            filled = sum(map(len, held))
+            self.open[filled].append(held)
+            self.counts[filled] += 1
 
     def finish(self) -> None:
         """Close everything: the last open sequence is cut at powers of two, which need no padding."""
@@ -196,7 +205,7 @@ def encoder(tokenizer_json: Broadcast) -> Encoder:
     return ENCODERS[key]
 
 
-PIECES = "doc_id {id}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+PIECES = "doc_id string, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1, with_ids: bool = True) -> DataFrame:
@@ -222,18 +231,15 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1
                 row = (piece.row[0], piece.start, len(piece), zlib.crc32(piece.ids), piece.row[1], number, at)
                 out.append((*row, np.frombuffer(piece.ids, dtype="<i4")) if with_ids else row)
                 at += len(piece)
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
-        table = pd.DataFrame(out, columns=names)
-        table["doc_id"] = table["doc_id"].astype(object)  # null ids stay null
-        return table
+        return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, packer = encoder(tokenizer), Packer(size)
         numbers = count(TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for doc_id, text in zip(batch.doc_id.astype(object), batch.text):
+            for doc_id, text in zip(batch.doc_id, batch.text):
                 ids = known.encode(text or "") + end
-                piece = Piece((None if pd.isna(doc_id) else doc_id, len(ids) // WORD_BYTES), 0, ids)
+                piece = Piece((doc_id, len(ids) // WORD_BYTES), 0, ids)
                 while len(piece) > size:
                     whole, piece = piece.cut(size)
                     packer.add(whole)
@@ -244,8 +250,9 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1
         packer.finish()
         yield rows(packer.closed, numbers)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(packed, PIECES.format(id=kind) + ", ids array<int>" * with_ids)
+    # Ids travel as text: beside a null, pandas would round large ones.
+    rows = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(packed, PIECES + ", ids array<int>" * with_ids)
+    return rows.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def default_tokenizer() -> str:

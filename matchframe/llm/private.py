@@ -85,6 +85,8 @@ def surrogate(kind: Column, value: Column, key: str, tries: Column) -> Column:
     drawn = F.translate(F.substr(long, F.char_length(country) + 1, F.char_length(who) - F.char_length(country)), HEX, "0123456789012345")
     digits = F.split(F.concat(country, drawn), "")
     number = F.array_join(F.zip_with(F.split(value, r"(?U)\d", -1), digits, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    # Short formats have few free numbers; after some tries they get more digits.
+    number = F.concat(number, F.translate(F.substr(F.reverse(long), F.lit(1), F.greatest(tries - 5, F.lit(0))), HEX, "0123456789012345"))
     return (
         F.when(kind == "email", F.concat(formed(F.substring_index(value, "@", 1), "abcdefghiklmnopr"), F.lit("@h"), F.substring(digest, 50, 8), F.lit(".example")))
         .when(kind == "secret", formed(value, "abcdefabcdefabcd"))
