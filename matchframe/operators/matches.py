@@ -359,6 +359,15 @@ STATE_COLUMNS = [
 ]
 
 
+# When a stored row was first and last written.
+AUDIT = ["created_at", "updated_at"]
+
+
+def audit_times(df: DataFrame) -> list[Column]:
+    """Aggregates for the audit times, where ``df`` carries them."""
+    return [f(c).alias(c) for f, c in ((F.min, "created_at"), (F.max, "updated_at")) if c in df.columns]
+
+
 def snapshot_states(headers: DataFrame, per_snap: DataFrame) -> DataFrame:
     """One merge state per snapshot: flags and body both from that snapshot."""
     h = headers.withColumnRenamed("league_id", "header_league_id").join(per_snap, ["match_id", "seq"], "left")
@@ -393,7 +402,8 @@ def combine_states(states: DataFrame, guard: bool = True) -> DataFrame:
     return states.groupBy("match_id").agg(
         F.max_by(flags, F.col("flag_seq")).alias("f"),
         F.max_by(body, body_order).alias("b"),
-    ).select("match_id", "f.*", "b.*").withColumn(
+        *audit_times(states),
+    ).select("match_id", "f.*", "b.*", *[c for c in AUDIT if c in states.columns]).withColumn(
         "guarded", F.lit(guard) & ~F.col("flag_has") & F.col("body_has")
     )
 
@@ -499,8 +509,8 @@ def team_states(headers: DataFrame) -> DataFrame:
 def combine_teams(states: DataFrame) -> DataFrame:
     """Per team id the name of the highest ``(seq, side)``; away follows home."""
     return states.groupBy("team_id").agg(
-        F.max_by(F.struct("name", "seq", "side"), F.struct("seq", "side")).alias("w")
-    ).select("team_id", "w.*")
+        F.max_by(F.struct("name", "seq", "side"), F.struct("seq", "side")).alias("w"), *audit_times(states)
+    ).select("team_id", "w.*", *[c for c in AUDIT if c in states.columns])
 
 
 def derive_teams(headers: DataFrame) -> DataFrame:

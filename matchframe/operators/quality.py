@@ -33,6 +33,12 @@ def key_text(*cols: str) -> Column:
     return F.concat_ws("_", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
+def newest_verdicts(log: DataFrame) -> DataFrame:
+    """The records that are rejected now: those whose newest verdict names a broken rule."""
+    last = log.groupBy("entity", "record_key").agg(F.max_by("errors", "load").alias("errors"))
+    return last.where(F.size("errors") > 0)
+
+
 def quarantine(parts: list[DataFrame]) -> DataFrame:
     """One row per rejected record and stage, with every rule it broke."""
     allrows = reduce(DataFrame.unionByName, parts)

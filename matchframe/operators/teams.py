@@ -159,6 +159,39 @@ def team_form(matches: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def head_to_head(matches: DataFrame, teams: DataFrame, one: int | None = None, other: int | None = None) -> DataFrame:
+    """Each pair of teams' finished matches against each other, at either ground and in any competition.
+
+    ``team_a_id`` is the smaller id; a null score counts as 0. Two ids, in either order, ask for one pair alone.
+    """
+    home, away = F.col("home_team_id"), F.col("away_team_id")
+    played = matches.where(F.col("finished") & (home != away))
+    if one is not None and other is not None:
+        played = played.where(home.isin(one, other) & away.isin(one, other))
+    scores = {c: F.coalesce(c, F.lit(0)) for c in ("home_score", "away_score")}
+    at_home = home < away
+    rows = played.withColumns(scores).select(
+        F.least(home, away).alias("team_a_id"), F.greatest(home, away).alias("team_b_id"),
+        F.when(at_home, F.col("home_score")).otherwise(F.col("away_score")).alias("a"),
+        F.when(at_home, F.col("away_score")).otherwise(F.col("home_score")).alias("b"),
+        # Sorted downwards: the latest kickoff first, none last.
+        F.struct("match_datetime_utc", "match_id", "league_id", "home_team_id", "home_score", "away_team_id", "away_score").alias("r"),
+    )
+    pairs = rows.groupBy("team_a_id", "team_b_id").agg(
+        F.count("*").alias("matches_played"),
+        F.count_if(F.col("a") > F.col("b")).alias("wins_a"), F.count_if(F.col("a") == F.col("b")).alias("draws"), F.count_if(F.col("a") < F.col("b")).alias("wins_b"),
+        F.sum("a").alias("goals_a"), F.sum("b").alias("goals_b"), F.sort_array(F.collect_list("r"), asc=False).alias("results"))
+    for side in ("a", "b"):
+        names = teams.select(F.col("team_id").alias(f"team_{side}_id"), F.col("name").alias(f"team_{side}_name"))
+        pairs = pairs.join(names, f"team_{side}_id", "left")
+    unknown = F.lit("Unknown Team")
+    fields = ["match_id", "match_datetime_utc", "league_id", "home_team_id", "home_score", "away_team_id", "away_score"]
+    return pairs.select(
+        "team_a_id", F.coalesce("team_a_name", unknown).alias("team_a_name"), "team_b_id", F.coalesce("team_b_name", unknown).alias("team_b_name"),
+        "matches_played", "wins_a", "draws", "wins_b", "goals_a", "goals_b",
+        F.transform("results", lambda r: F.struct(*[r[f].alias(f) for f in fields])).alias("results"))
+
+
 # DuckDB statement over the landed tables that states the same result as
 # team_players (see APPEARANCE_CTES_SQL for how appearances are derived).
 TEAM_PLAYERS_SQL = APPEARANCE_CTES_SQL + r""",

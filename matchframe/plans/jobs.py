@@ -53,20 +53,26 @@ def league_season_entries(L: Landing) -> DataFrame:
     )
 
 
-def upsert_leagues(L: Landing, store: Store) -> DataFrame:
+def upsert_leagues(L: Landing, store: Store, now: Column | None = None) -> DataFrame:
     """Merge the newest leagues into the stored leagues table with their seasons.
 
     An update replaces every column it carries, null included; the season
     list keeps one entry per season id, the newest load deciding
-    ``is_current``. A second run over the same landing changes nothing.
+    ``is_current``. A second run over the same landing changes nothing but ``updated_at``;
+    both audit times take ``now``, by default the clock.
     """
+    now = F.current_timestamp() if now is None else now
+    judged = L.leagues.select(F.lit("flatten_leagues").alias("entity"), F.col("league_id").cast("string").alias("record_key"))
+    store.add_rejects([quality.rejects(catalog.league_candidates(L.catalog_entries, L.base_url), "flatten_leagues", F.col("league_id"))], judged)
     entry = "array<struct<season_id: string, is_current: boolean>>"
     updates = L.leagues
-    like = updates.withColumn("seasons", F.array().cast(entry)).select(*LEAGUE_STORE_COLUMNS)
+    columns = [*LEAGUE_STORE_COLUMNS, *M.AUDIT]
+    like = updates.withColumn("seasons", F.array().cast(entry)).withColumns({"created_at": now, "updated_at": now}).select(*columns)
     old = store.state("leagues", like)
     kept = old.join(updates.select("league_id"), "league_id", "left_anti")
-    carried = updates.join(old.select("league_id", "seasons"), "league_id", "left")
-    merged = kept.unionByName(carried.select(*LEAGUE_STORE_COLUMNS))
+    carried = updates.join(old.select("league_id", "seasons", "created_at"), "league_id", "left")
+    carried = carried.withColumns({"created_at": F.coalesce("created_at", now), "updated_at": now})
+    merged = kept.unionByName(carried.select(*columns))
     old_entries = merged.select("league_id", F.inline(F.coalesce("seasons", F.array().cast(entry))))
     new_entries = league_season_entries(L)
     entries = (
@@ -76,7 +82,7 @@ def upsert_leagues(L: Landing, store: Store) -> DataFrame:
     )
     out = merged.drop("seasons").join(entries, "league_id", "left").withColumn(
         "seasons", F.coalesce("seasons", F.array().cast(entry))
-    ).select(*LEAGUE_STORE_COLUMNS)
+    ).select(*columns)
     return store.write_small("leagues", out)
 
 
@@ -89,6 +95,11 @@ def league_summary(leagues: DataFrame) -> DataFrame:
     )
 
 
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Per league and season the row of the highest ``seq``, valid or not."""
+    return rows.groupBy(*ledger.SEASON).agg(F.max_by("errors", "seq").alias("errors"))
+
+
 def upsert_seasons(L: Landing, store: Store, now: Column | None = None) -> DataFrame:
     """Merge every landed season payload into the stored seasons table.
 
@@ -98,9 +109,12 @@ def upsert_seasons(L: Landing, store: Store, now: Column | None = None) -> DataF
     """
     now = F.current_timestamp() if now is None else now
     rows = stage(catalog.season_rows(L.parsed_seasons), "season-rows")
-    store.add_rejects([quality.rejects(rows, "build_seasons", quality.key_text(*ledger.SEASON))])
+    key = quality.key_text(*ledger.SEASON)
     new = rows.where(F.size("errors") == 0).select(*catalog.SEASON_COLUMNS, "seq", now.alias("created_at"), now.alias("updated_at"))
     old = store.state("seasons", new)
+    # Only a payload newer than the stored one says that a season is in order again.
+    newer = new.join(old.select(*ledger.SEASON, F.col("seq").alias("held")), ledger.SEASON, "left").where(F.coalesce(F.col("seq") > F.col("held"), F.lit(True)))
+    store.add_rejects([quality.rejects(newest_rows(rows), "build_seasons", key)], newer.select(F.lit("build_seasons").alias("entity"), key.alias("record_key")))
     both = old.withColumn("is_stored", F.lit(1)).unionByName(new.withColumn("is_stored", F.lit(0)))
     kept = [c for c in new.columns if c not in (*ledger.SEASON, "created_at")]
     merged = both.groupBy(*ledger.SEASON).agg(
@@ -108,11 +122,32 @@ def upsert_seasons(L: Landing, store: Store, now: Column | None = None) -> DataF
     return store.write_small("seasons", merged.select(*ledger.SEASON, "row.*", "created_at").select(*new.columns))
 
 
-def write_profiles(store: Store, ps: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
+def write_profiles(store: Store, ps: DataFrame, leagues: DataFrame | None = None, now: Column | None = None) -> DataFrame:
     """Rebuild the players table from stored appearances; invalid profiles go to quarantine."""
     checked = stage(players.valid_profiles(players.build_profiles(ps, leagues)), "profiles")
     store.add_rejects([quality.rejects(checked, "build_profiles", F.col("player_id"))])
-    return store.write_small("players", checked.where(F.size("errors") == 0).drop("errors"))
+    now = F.current_timestamp() if now is None else now
+    return store.write_small("players", checked.where(F.size("errors") == 0).drop("errors").withColumn("created_at", now))
+
+
+# Key columns of the stored data tables.
+KEYS = {"leagues": ["league_id"], "seasons": ledger.SEASON, "teams": ["team_id"], "matches": ["match_id"],
+        "player_stats": ["player_id", "match_id"], "players": ["player_id"]}
+
+
+def changed_records(store: Store, since: dt.datetime | None = None) -> DataFrame:
+    """Stored records last written at or after ``since``, with their audit times, for systems that copy changes only."""
+    parts = []
+    for table, key in KEYS.items():
+        rows = store.table(table)
+        if table == "matches":
+            rows = rows.where(F.size("errors") == 0)
+        updated = F.col("updated_at") if "updated_at" in rows.columns else F.lit(None).cast("timestamp")
+        written = F.coalesce(updated, "created_at")
+        if since is not None:
+            rows = rows.where(written >= F.lit(since).cast("timestamp"))
+        parts.append(rows.select(F.lit(table).alias("table_name"), quality.key_text(*key).alias("record_key"), "created_at", updated.alias("updated_at")))
+    return union_all(parts)
 
 
 # --- full loads through the store ------------------------------------------
@@ -120,7 +155,7 @@ def write_profiles(store: Store, ps: DataFrame, leagues: DataFrame | None = None
 
 def load_all_matches(L: Landing, store: Store, guard: bool) -> DataFrame:
     """Merge every accepted snapshot of the landing into the store."""
-    return store.merge_snapshots(L.snapshots_of(), M.fixture_context(L.fixtures), L.as_of, guard)
+    return store.merge_snapshots(L.snapshots_of(), M.fixture_context(L.fixtures), L.as_of, guard, now=F.current_timestamp())
 
 
 def merge_report(L: Landing) -> DataFrame:
@@ -327,7 +362,7 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
     fixtures = L.fixtures.join(run, ledger.SEASON, "left_semi")
     work = stage(ledger.unprocessed_matches(fixtures, history, mode), "work")
 
-    upsert_leagues(L, store)
+    upsert_leagues(L, store, L.as_of)
     upsert_seasons(L, store, L.as_of)
     store.add_rejects(source_rejects(L))
 
@@ -339,7 +374,7 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
         group = queue.where(F.col("number") == number).select(*ledger.SEASON)
         todo = work.join(group, ledger.SEASON, "left_semi")
         snaps = L.snapshots_of(stage(todo.select("match_id").distinct(), "chosen"))
-        merged = store.merge_snapshots(snaps, context, L.as_of, guard=False, appearances=appearances)
+        merged = store.merge_snapshots(snaps, context, L.as_of, guard=False, appearances=appearances, now=L.as_of)
         outcome = stage(todo.join(merged, "match_id", "left").select(
             *ledger.SEASON, "match_id",
             F.when(F.col("errors").isNull() | (F.size("errors") > 0), F.lit("failed"))
@@ -356,7 +391,7 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
         outcomes.append(outcome)
 
     if build_players and appearances:
-        write_profiles(store, store.player_stats(), L.leagues)
+        write_profiles(store, store.player_stats(), L.leagues, L.as_of)
 
     per_season = union_all(outcomes or [work.limit(0).select(*ledger.SEASON, F.lit("").alias("outcome"))]).groupBy(*ledger.SEASON).agg(
         F.count_if(F.col("outcome") == "processed").alias("processed"), F.count_if(F.col("outcome") == "failed").alias("failed"))
@@ -370,7 +405,7 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
 
 
 def source_rejects(L: Landing) -> list[DataFrame]:
-    """Rejected raw bodies and catalog and season records of a landing."""
+    """Rejected raw bodies of a landing."""
     seq = F.col("seq")
     return [
         quality.rejects(landed.parse_catalog(L.raw("league_catalog")), "read_catalog", seq),
@@ -378,8 +413,6 @@ def source_rejects(L: Landing) -> list[DataFrame]:
         quality.rejects(landed.parse_listings(L.raw("day_listings")), "read_listings", seq),
         quality.rejects(landed.parse_match_payloads(L.raw("match_payloads")), "read_matches", seq),
         quality.rejects(landed.parse_match_pages(L.raw("match_pages")), "extract_page_payloads", seq),
-        quality.rejects(catalog.league_candidates(L.catalog_entries, L.base_url), "flatten_leagues", F.col("league_id")),
-        quality.rejects(catalog.season_candidates(L.parsed_seasons), "build_seasons", quality.key_text("league_id", "season_id")),
     ]
 
 
@@ -413,7 +446,7 @@ def daily_load(spark: SparkSession, root: str, store_root: str, date: dt.date |
         day = listed.join(F.broadcast(listed.agg(F.max("listing_date").alias("listing_date"))), "listing_date")
     plan = stage(listings.plan_daily(day, finished_only, started_only, match_limit), "daily-plan")
     snaps = L.snapshots_of(plan.where("chosen"))
-    merged = stage(store.merge_snapshots(snaps, M.fixture_context(L.fixtures), L.as_of, guard=not force), "daily-merged")
+    merged = stage(store.merge_snapshots(snaps, M.fixture_context(L.fixtures), L.as_of, guard=not force, now=F.current_timestamp()), "daily-merged")
     report = stage(daily_outcomes(plan, merged).select("match_id", "outcome", "reason"), "daily-report")
     counts = run_summary(report).first()
     if counts["run_failed"]:

@@ -11,6 +11,8 @@ the whole landing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -380,7 +382,9 @@ def plan_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected record of every stage."""
-    return Store(spark, _fresh_store(spark, "store")).write_small("quarantine", Landing(spark, root).quarantine)
+    store = Store(spark, _fresh_store(spark, "store"))
+    store.add_rejects([Landing(spark, root).quarantine])
+    return store.rejected()
 
 
 # --- loads into a store ----------------------------------------------------
@@ -534,6 +538,22 @@ def audit_loads(spark: SparkSession, root: str) -> DataFrame:
     return ledger.audit_loads(L.fixtures, L.raw("ledger"), L.match_rows)
 
 
+def head_to_head(spark: SparkSession, root: str, one: int | None = None, other: int | None = None) -> DataFrame:
+    """Each pair of teams' past results against each other, newest first."""
+    L = Landing(spark, root)
+    return teams.head_to_head(L.match_rows, L.teams, one, other)
+
+
+def changed_records(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
+    """Every stored record after a full load, with its audit times."""
+    L, store = Landing(spark, root), Store(spark, _fresh_store(spark, "store"))
+    jobs.upsert_leagues(L, store)
+    jobs.upsert_seasons(L, store)
+    jobs.load_all_matches(L, store, guard=True)
+    jobs.write_profiles(store, store.player_stats(), L.leagues)
+    return jobs.changed_records(store, since)
+
+
 # --- stored rows by id or by filter ----------------------------------------
 
 

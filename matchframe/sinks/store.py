@@ -7,7 +7,10 @@ A store holds the tables a loader keeps current:
 * ``player_stats``: the winning appearance per player and match, with the
   ``seq`` and ``pos`` it came from, partitioned the same way;
 * ``teams``, ``leagues``, ``seasons``, ``players``: small tables, overwritten;
-* ``quarantine``: every rejected record with the rules it broke.
+* ``quarantine``: a log of verdicts on records, with the rules they broke; the newest one counts.
+
+Leagues, seasons, matches and teams carry ``created_at`` and ``updated_at``, their first and last write;
+appearances and players carry ``created_at``, their last write.
 
 Every stored row keeps the arrival order (``seq``) of the payload it came
 from, and merging takes the highest, so a replayed or late batch can never undo
@@ -22,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from matchframe.operators import matches as M
 from matchframe.operators import quality
@@ -32,7 +36,8 @@ from matchframe.sources.schemas import LANDED_PAGE, LANDED_PAYLOAD
 
 PARTITION = ["league_id", "season_id"]
 FACTS = {"matches": 1_000, "player_stats": 40_000}  # rows in each part of a large season
-TEAM_STATE = ["team_id", "name", "seq", "side"]
+TEAM_STATE = ["team_id", "name", "seq", "side", "created_at", "updated_at"]
+VERDICTS = StructType().add("entity", StringType()).add("record_key", StringType()).add("errors", ArrayType(StringType())).add("load", LongType())
 
 
 class Store:
@@ -60,6 +65,8 @@ class Store:
         """A stored table as written; an absent one of matches or appearances is empty."""
         if table in FACTS:
             return self.parts(table).drop(PART)
+        if table == "quarantine":
+            return self.rejected()
         restore(self.spark, self.path(table))
         return self.spark.read.parquet(self.path(table))
 
@@ -73,13 +80,13 @@ class Store:
     # --- snapshot merge ---
 
     def merge_snapshots(self, snaps: DataFrame, context: DataFrame, as_of: Column, guard: bool = True,
-                        appearances: bool = True) -> DataFrame:
+                        appearances: bool = True, now: Column | None = None) -> DataFrame:
         """Merge a batch of accepted snapshots into matches, player_stats and teams.
 
         ``context`` is the fixture context (``match_id, ctx_league_id,
         ctx_season_id``); ``as_of`` dates matches with no kickoff. Only the
         partitions holding the batch's matches are rewritten. Without ``appearances``
-        the flat appearances table is left alone. Returns one row
+        the flat appearances table is left alone. ``now`` is the audit time of the rows written, by default ``as_of``. Returns one row
         per match of the batch: the merged flags, appearance count, whether
         the empty-payload guard kept earlier appearances and how many
         (``skipped``), and the validation errors.
@@ -90,6 +97,8 @@ class Store:
         headers = stage(M.snapshot_headers(snaps).dropDuplicates(["seq"]), "headers")
         cands = stage(M.appearance_candidates(snaps), "candidates")
         affected = headers.select("match_id").distinct()
+        # One fixed time, however often a part of the load is worked out.
+        now = F.lit(self.spark.range(1).select((as_of if now is None else now).alias("t")).first().t)
 
         def replace(table: str, like: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> DataFrame:
             """Merge the stored rows of the batch's matches with the batch and put the result in their place."""
@@ -99,26 +108,26 @@ class Store:
             rewrite_partitions(self.path(table), old, new, affected, "match_id", PARTITION, held, FACTS[table])
             return new
 
-        batch_states = M.snapshot_states(headers, M.snapshot_appearances(cands))
+        batch_states = M.snapshot_states(headers, M.snapshot_appearances(cands)).withColumns({"created_at": now, "updated_at": now})
 
         def finish(states: DataFrame) -> DataFrame:
             merged = M.combine_states(states, guard)
             return M.stored_matches(M.with_context(merged, context, as_of))
 
-        new_matches = replace("matches", finish(batch_states), lambda old: finish(old.select(*M.STATE_COLUMNS).unionByName(batch_states)))
+        new_matches = replace("matches", finish(batch_states), lambda old: finish(old.select(*M.STATE_COLUMNS, *M.AUDIT).unionByName(batch_states)))
 
         # Appearances: every row of an affected match is re-derived, so its
         # context follows the match when the match moves to another season.
         valid = cands.where(F.size("errors") == 0).select("match_id", "player_id", "seq", "pos", *M.APPEARANCE_FIELDS)
 
         def placed(rows: DataFrame) -> DataFrame:
-            return M.appearance_rows(M.combine_appearances(rows), new_matches)
+            return M.appearance_rows(M.combine_appearances(rows), new_matches).withColumn("created_at", now)
 
         if appearances:
             replace("player_stats", placed(valid), lambda old: placed(old.select(*valid.columns).unionByName(valid)))
 
         # Teams: a dimension of tens of thousands of rows, rewritten whole.
-        batch_teams = M.team_states(headers)
+        batch_teams = M.team_states(headers).withColumns({"created_at": now, "updated_at": now})
         old_teams = self.state("teams", batch_teams)
         overwrite(M.combine_teams(old_teams.unionByName(batch_teams)).select(*TEAM_STATE), self.path("teams"))
 
@@ -126,6 +135,7 @@ class Store:
         judged = [
             affected.select(F.lit("build_matches").alias("entity"), F.col("match_id").cast("string").alias("record_key")),
             cands.where(F.size("errors") == 0).select(F.lit("build_player_stats").alias("entity"), quality.key_text("player_id", "match_id").alias("record_key")),
+            batch_teams.select(F.lit("derive_teams").alias("entity"), F.col("team_id").cast("string").alias("record_key")),
         ]
         self.add_rejects([
             quality.rejects(new_matches, "build_matches", F.col("match_id")),
@@ -141,16 +151,25 @@ class Store:
 
     # --- rejected records ---
 
-    def add_rejects(self, parts: list[DataFrame], judged: DataFrame | None = None) -> DataFrame:
-        """Fold new rejected records into the quarantine table.
+    def rejected(self) -> DataFrame:
+        """Every stored record that broke a rule when it was last judged, with the rules."""
+        return quality.newest_verdicts(read_or_empty(self.spark, self.path("quarantine"), VERDICTS))
+
+    def add_rejects(self, parts: list[DataFrame], judged: DataFrame | None = None) -> None:
+        """Append the verdicts of one load to the quarantine log, so far as they are news.
 
-        ``judged`` names records (``entity``, ``record_key``) whose earlier entries no longer hold.
+        ``judged`` names records (``entity``, ``record_key``) that were judged as well. Those of them
+        that are rejected in the log but not now get a verdict without errors, and so leave the quarantine.
         """
-        new = quality.quarantine(parts)
-        old = self.state("quarantine", new)
+        key = ["entity", "record_key"]
+        new = stage(quality.quarantine(parts), "verdicts")
+        before = self.rejected()
+        news = new.join(before, [*key, "errors"], "left_anti")
         if judged is not None:
-            old = old.join(judged, ["entity", "record_key"], "left_anti")
-        return overwrite(quality.quarantine([old, new]), self.path("quarantine"))
+            cleared = before.join(judged, key, "left_semi").join(new, key, "left_anti")
+            news = news.unionByName(cleared.withColumn("errors", F.array().cast("array<string>")))
+        last = read_or_empty(self.spark, self.path("quarantine"), VERDICTS).agg(F.max("load")).first()[0]
+        news.withColumn("load", F.lit((last or 0) + 1).cast("bigint")).write.mode("append").parquet(self.path("quarantine"))
 
     def write_facts(self, table: str, rows: DataFrame) -> DataFrame:
         """First write of a table partitioned by league and season, read back."""
@@ -167,9 +186,10 @@ def empty_facts(spark: SparkSession) -> dict[str, DataFrame]:
     none = landed.snapshots(spark.createDataFrame([], LANDED_PAYLOAD), spark.createDataFrame([], LANDED_PAGE))
     cands = M.appearance_candidates(none)
     context = spark.createDataFrame([], "match_id bigint, ctx_league_id bigint, ctx_season_id string")
-    states = M.merge_snapshots(M.snapshot_headers(none), M.snapshot_appearances(cands))
-    matches = M.stored_matches(M.with_context(states, context, F.current_timestamp()))
-    return {"matches": matches, "player_stats": M.appearance_rows(M.combine_appearances(cands), matches)}
+    now = F.current_timestamp()
+    states = M.snapshot_states(M.snapshot_headers(none), M.snapshot_appearances(cands)).withColumns({"created_at": now, "updated_at": now})
+    matches = M.stored_matches(M.with_context(M.combine_states(states), context, now))
+    return {"matches": matches, "player_stats": M.appearance_rows(M.combine_appearances(cands), matches).withColumn("created_at", now)}
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:

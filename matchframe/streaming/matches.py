@@ -58,7 +58,7 @@ def stream_matches(spark: SparkSession, folder: str, season_root: str, store_roo
     as_of_col = F.lit(as_of).cast("timestamp")
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.merge_snapshots(batch, context, as_of_col, guard).count()
+        store.merge_snapshots(batch, context, as_of_col, guard, now=F.current_timestamp()).count()
 
     return (
         snapshot_stream(spark, folder, max_files).writeStream
