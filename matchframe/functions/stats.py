@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 RATIO_TYPES = ("fractionWithPercentage", "distanceWithPercentage")
 
 
-def json_text(value: Column) -> Column:
-    """A JSON value read as variant, printed as the source wrote it.
+def json_text(value: Column, written: Column) -> Column:
+    """A JSON value read as variant, printed as the source wrote it; strings come back unquoted.
 
-    Strings come back unquoted. A variant drops the ``.0`` of a whole float, so
-    decimals without a fraction get it back; integers print bare.
+    ``written`` is the source text of numbers that a variant would print otherwise, else null.
     """
-    kind = F.schema_of_variant(value)
-    text = value.cast("string")
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(kind.rlike(r"^DECIMAL\(\d+,0\)$"), F.concat(text, F.lit(".0")))
-        .otherwise(text)
-    )
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), F.coalesce(written, value.cast("string")))
 
 
 def truthy(value: Column) -> Column:
@@ -36,7 +29,7 @@ def truthy(value: Column) -> Column:
 
 
 def stat_text(stat: Column) -> Column:
-    """One stat ``{type, value, total}`` folded to text.
+    """One stat ``{type, value, total, value_text, total_text}`` folded to text.
 
     Ratios print ``v/t (p%)`` with p to one decimal (``v/N/A`` when the total is
     missing or not positive); booleans print ``true`` or ``false`` by
@@ -44,19 +37,20 @@ def stat_text(stat: Column) -> Column:
     """
     value = stat["value"]
     total = stat["total"]
+    value_text = json_text(value, stat["value_text"])
     v = F.try_variant_get(value, "$", "double")
     t = F.try_variant_get(total, "$", "double")
     has_value = value.isNotNull() & ~F.is_variant_null(value)
     pct = F.call_function("format_number", v / t * 100, F.lit("0.0"))
     ratio = (
         F.when(~has_value, F.lit(None).cast("string"))
-        .when(t.isNotNull() & (t > 0), F.concat(json_text(value), F.lit("/"), json_text(total), F.lit(" ("), pct, F.lit("%)")))
-        .otherwise(F.concat(json_text(value), F.lit("/N/A")))
+        .when(t.isNotNull() & (t > 0), F.concat(value_text, F.lit("/"), json_text(total, stat["total_text"]), F.lit(" ("), pct, F.lit("%)")))
+        .otherwise(F.concat(value_text, F.lit("/N/A")))
     )
     return (
         F.when(stat["type"].isin(*RATIO_TYPES), ratio)
         .when(stat["type"] == "boolean", F.when(truthy(value), "true").otherwise("false"))
-        .otherwise(json_text(value))
+        .otherwise(value_text)
     )
 
 

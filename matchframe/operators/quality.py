@@ -21,10 +21,11 @@ def errors_of(*rules: tuple[Column, str]) -> Column:
     )))
 
 
-def rejects(df: DataFrame, entity: str, key: Column) -> DataFrame:
-    """Rows of ``df`` with errors, as quarantine rows of one stage."""
+def rejects(df: DataFrame, entity: str, key: Column, path: Column | None = None) -> DataFrame:
+    """Rows of ``df`` with errors, as quarantine rows of one stage; ``path`` is the file of a rejected body."""
     return df.where(F.size("errors") > 0).select(
-        F.lit(entity).alias("entity"), key.cast("string").alias("record_key"), "errors"
+        F.lit(entity).alias("entity"), key.cast("string").alias("record_key"), "errors",
+        (F.lit(None) if path is None else path).cast("string").alias("path"),
     )
 
 
@@ -35,7 +36,7 @@ def key_text(*cols: str) -> Column:
 
 def newest_verdicts(log: DataFrame) -> DataFrame:
     """The records that are rejected now: those whose newest verdict names a broken rule."""
-    last = log.groupBy("entity", "record_key").agg(F.max_by("errors", "load").alias("errors"))
+    last = log.groupBy("entity", "record_key").agg(F.max_by("errors", "load").alias("errors"), F.max_by("path", "load").alias("path"))
     return last.where(F.size("errors") > 0)
 
 
@@ -43,5 +44,5 @@ def quarantine(parts: list[DataFrame]) -> DataFrame:
     """One row per rejected record and stage, with every rule it broke."""
     allrows = reduce(DataFrame.unionByName, parts)
     return allrows.groupBy("entity", "record_key").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("errors")
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("errors"), F.min("path").alias("path")
     )

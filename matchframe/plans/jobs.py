@@ -364,7 +364,7 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
 
     upsert_leagues(L, store, L.as_of)
     upsert_seasons(L, store, L.as_of)
-    store.add_rejects(source_rejects(L))
+    store.add_rejects(L.source_rejects())
 
     queue = stage(season_groups(run, work, group_matches), "queue")
     numbers = sorted(r.number for r in queue.select("number").distinct().collect())
@@ -404,18 +404,6 @@ def backfill(spark: SparkSession, root: str, store_root: str, lists=("all",), sk
     )
 
 
-def source_rejects(L: Landing) -> list[DataFrame]:
-    """Rejected raw bodies of a landing."""
-    seq = F.col("seq")
-    return [
-        quality.rejects(landed.parse_catalog(L.raw("league_catalog")), "read_catalog", seq),
-        quality.rejects(L.parsed_seasons, "read_seasons", seq),
-        quality.rejects(landed.parse_listings(L.raw("day_listings")), "read_listings", seq),
-        quality.rejects(landed.parse_match_payloads(L.raw("match_payloads")), "read_matches", seq),
-        quality.rejects(landed.parse_match_pages(L.raw("match_pages")), "extract_page_payloads", seq),
-    ]
-
-
 # --- daily load ------------------------------------------------------------
 
 

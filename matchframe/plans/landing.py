@@ -158,17 +158,23 @@ class Landing:
 
     # --- rejected records ---
 
+    def source_rejects(self) -> list[DataFrame]:
+        """Rejected raw bodies, with their number in their table and their path."""
+        bodies = {
+            "read_catalog": landed.parse_catalog(self.raw("league_catalog")),
+            "read_seasons": self.parsed_seasons,
+            "read_listings": landed.parse_listings(self.raw("day_listings")),
+            "read_matches": landed.parse_match_payloads(self.raw("match_payloads")),
+            "extract_page_payloads": landed.parse_match_pages(self.raw("match_pages")),
+        }
+        return [quality.rejects(df, entity, F.col("seq"), F.col("path")) for entity, df in bodies.items()]
+
     @cached_property
     def quarantine(self) -> DataFrame:
         """Every rejected record of every stage, with all the rules it broke."""
         key = quality.key_text
-        seq = F.col("seq")
         parts = [
-            quality.rejects(landed.parse_catalog(self.raw("league_catalog")), "read_catalog", seq),
-            quality.rejects(self.parsed_seasons, "read_seasons", seq),
-            quality.rejects(landed.parse_listings(self.raw("day_listings")), "read_listings", seq),
-            quality.rejects(landed.parse_match_payloads(self.raw("match_payloads")), "read_matches", seq),
-            quality.rejects(landed.parse_match_pages(self.raw("match_pages")), "extract_page_payloads", seq),
+            *self.source_rejects(),
             quality.rejects(catalog.league_candidates(self.catalog_entries, self.base_url), "flatten_leagues", F.col("league_id")),
             quality.rejects(catalog.season_candidates(self.parsed_seasons), "build_seasons", key("league_id", "season_id")),
             quality.rejects(self.merged, "build_matches", F.col("match_id")),

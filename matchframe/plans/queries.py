@@ -35,8 +35,11 @@ def _fresh_store(spark: SparkSession, purpose: str) -> str:
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Every league entry of every parsed catalog snapshot."""
-    return landed.read_catalog(Landing(spark, root).raw("league_catalog"))
+    """Every league entry of every parsed catalog snapshot; bodies that can't be parsed go to quarantine."""
+    raw = Landing(spark, root).raw("league_catalog")
+    rejected = quality.rejects(landed.parse_catalog(raw), "read_catalog", F.col("seq"), F.col("path"))
+    Store(spark, _fresh_store(spark, "store")).add_rejects([rejected])
+    return landed.read_catalog(raw)
 
 
 def read_seasons(spark: SparkSession, root: str) -> DataFrame:
@@ -384,7 +387,7 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected record of every stage."""
     store = Store(spark, _fresh_store(spark, "store"))
     store.add_rejects([Landing(spark, root).quarantine])
-    return store.rejected()
+    return store.rejected().select(*quality.QUARANTINE_COLUMNS)
 
 
 # --- loads into a store ----------------------------------------------------

@@ -37,7 +37,7 @@ from matchframe.sources.schemas import LANDED_PAGE, LANDED_PAYLOAD
 PARTITION = ["league_id", "season_id"]
 FACTS = {"matches": 1_000, "player_stats": 40_000}  # rows in each part of a large season
 TEAM_STATE = ["team_id", "name", "seq", "side", "created_at", "updated_at"]
-VERDICTS = StructType().add("entity", StringType()).add("record_key", StringType()).add("errors", ArrayType(StringType())).add("load", LongType())
+VERDICTS = StructType().add("entity", StringType()).add("record_key", StringType()).add("errors", ArrayType(StringType())).add("path", StringType()).add("load", LongType())
 
 
 class Store:

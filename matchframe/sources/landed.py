@@ -83,8 +83,27 @@ def computed_once(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*[v.alias(k) for k, v in cols.items()]))))
 
 
-def _parse(raw: DataFrame, text: str, schema: str, alias: str) -> DataFrame:
-    return computed_once(raw, **{alias: F.from_json(F.col(text), schema, S.JSON_OPTIONS)})
+def _parse(raw: DataFrame, text: Column, schema: str, alias: str) -> DataFrame:
+    return computed_once(raw, **{alias: F.from_json(text, schema, S.JSON_OPTIONS)})
+
+
+# Parsing prints numbers anew: 48.10 becomes 48.1, 1e2 becomes 100.0. Where their text counts, it is
+# saved before the body is parsed.
+#
+# From the end of the last match, everything up to a number; strings are passed over whole.
+BARE_NUMBER = r'\G((?:[^"\d-]|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# A stat's number that ends its fraction in zero or has an exponent.
+REPRINTED = r'(?<!\\)"(value|total)"(\s*+:\s*+)(-?\d++(?:\.\d*0|(?:\.\d++)?[eE][+-]?\d++))(?=[\s,}])'
+
+
+def quote_numbers(body: Column) -> Column:
+    """JSON text with every number as a string, for bodies of which only texts are read."""
+    return F.regexp_replace(body, BARE_NUMBER, '$1"$2"')
+
+
+def with_number_texts(body: Column) -> Column:
+    """JSON text with ``value_text`` and ``total_text`` beside stat numbers that parsing would print otherwise."""
+    return F.regexp_replace(body, REPRINTED, '"$1"$2$3,"$1_text":"$3"')
 
 
 # --- league catalog --------------------------------------------------------
@@ -92,7 +111,7 @@ def _parse(raw: DataFrame, text: str, schema: str, alias: str) -> DataFrame:
 
 def parse_catalog(raw: DataFrame) -> DataFrame:
     """Catalog snapshots with the parsed body ``c`` and their errors."""
-    df = _parse(raw, "body", S.CATALOG, "c")
+    df = _parse(raw, quote_numbers(F.col("body")), S.CATALOG, "c")
     c = F.col("c")
     unparsable = (
         c.isNull()
@@ -135,7 +154,7 @@ def read_catalog(raw: DataFrame) -> DataFrame:
 
 def parse_seasons(raw: DataFrame) -> DataFrame:
     """Season payloads with league and season from the path, and their errors."""
-    df = _parse(raw, "body", S.SEASON, "s")
+    df = _parse(raw, F.col("body"), S.SEASON, "s")
     s = F.col("s")
     unparsable = s.isNull() | (s[S.CORRUPT].isNotNull() & s["fixtures"].isNull() & s["details"].isNull() & s["allAvailableSeasons"].isNull())
     return df.select(
@@ -166,7 +185,7 @@ def read_seasons(raw: DataFrame) -> DataFrame:
 
 def parse_listings(raw: DataFrame) -> DataFrame:
     """Listing captures with their listing date from the file name, and errors."""
-    df = _parse(raw, "body", S.LISTING, "l")
+    df = _parse(raw, F.col("body"), S.LISTING, "l")
     l = F.col("l")
     return df.select(
         "*",
@@ -193,7 +212,8 @@ def parse_match_payloads(raw: DataFrame, content: bool = True) -> DataFrame:
 
     ``content=False`` parses the general section alone and leaves ``content`` null.
     """
-    df = _parse(raw, "body", S.MATCH if content else S.MATCH_HEADER, "m")
+    body = F.col("body")
+    df = _parse(raw, with_number_texts(body) if content else body, S.MATCH if content else S.MATCH_HEADER, "m")
     m = F.col("m")
     inner = m["content"] if content else F.lit(None)
     match_id = loose_id(m["general"]["matchId"])
@@ -215,7 +235,8 @@ def parse_match_pages(raw: DataFrame, content: bool = True) -> DataFrame:
     """Rendered pages: the snapshot at ``props.pageProps`` of the data script."""
     payload = F.regexp_extract("html", PAGE_SCRIPT, 1)
     df = computed_once(raw, payload=F.nullif(payload, F.lit("")))
-    df = computed_once(df.drop("html"), p=F.from_json("payload", S.PAGE if content else S.PAGE_HEADER, S.JSON_OPTIONS))
+    text = F.col("payload")
+    df = _parse(df.drop("html"), with_number_texts(text) if content else text, S.PAGE if content else S.PAGE_HEADER, "p")
     snap = F.col("p.props.pageProps")
     general = snap["general"]
     match_id = loose_id(general["matchId"])

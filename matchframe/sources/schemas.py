@@ -1,8 +1,8 @@
 """Declared schemas of the landed JSON payloads.
 
 Schemas are never inferred. Leaves whose JSON type matters (ids, flags, stat
-values) are read as ``variant``; leaves whose exact text matters are read as
-``string``, which keeps numbers as written and strings unquoted. Every schema
+values) are read as ``variant``; leaves whose text matters are read as
+``string``, strings unquoted. Every schema
 carries ``_bad``, the corrupt-record column that marks bodies that are not a
 JSON object of the expected shape.
 """
@@ -46,7 +46,8 @@ GENERAL = (
     "struct<matchId: variant, matchName: string, parentLeagueId: variant, leagueName: string, "
     f"matchTimeUTCDate: string, started: variant, finished: variant, homeTeam: {TEAM}, awayTeam: {TEAM}>"
 )
-STAT = "struct<type: string, value: variant, total: variant>"
+# A variant forgets how a number was written; see landed.with_number_texts for the texts beside it.
+STAT = "struct<type: string, value: variant, total: variant, value_text: string, total_text: string>"
 STAT_GROUP = f"struct<title: string, key: string, stats: map<string, struct<key: string, stat: {STAT}>>>"
 PLAYER = (
     "struct<id: variant, name: string, teamId: variant, teamName: string, isGoalkeeper: variant, "

@@ -62,3 +62,13 @@ def test_audit_times_and_repaired_records(spark, workdir):
         ("players", "10"): (new, None), ("players", "11"): (new, None),
     }
     assert {r.record_key for r in jobs.changed_records(store, new).where("table_name in ('matches', 'player_stats')").collect()} == {"100", "10_100"}
+
+
+def test_rejected_bodies_keep_their_path_and_entries_their_numbers(spark, workdir):
+    catalog = '{"popular": [{"id": 48.10, "name": "A"}, {"id": 1e2, "name": "B 1, 2"}, {"id": " 7 "}, {}]}'
+    root = land(spark, os.path.join(workdir, "landing"), league_catalog=body_rows([(1, catalog), (2, "[1]"), (3, '{"popular": [')], lambda seq: f"raw/catalog/{seq}.json"))
+    L, store = Landing(spark, root), Store(spark, os.path.join(workdir, "store"))
+    store.add_rejects(L.source_rejects())
+    assert {(r.entity, r.record_key, r.path) for r in store.table("quarantine").collect()} == {
+        ("read_catalog", "2", "raw/catalog/2.json"), ("read_catalog", "3", "raw/catalog/3.json")}
+    assert [(r.raw_id, r.name) for r in L.catalog_entries.orderBy("pos").collect()] == [("48.10", "A"), ("1e2", "B 1, 2"), (" 7 ", None), (None, None)]

@@ -10,6 +10,8 @@ from matchframe.functions.ids import loose_id, strict_id
 from matchframe.functions.kickoff import parse_kickoff, season_key, season_of
 from matchframe.functions.rounding import mean2, round2_ratio
 from matchframe.functions.stats import stat_text
+from matchframe.sources import landed
+from matchframe.sources.schemas import STAT
 
 
 def test_strict_id_accepts_only_whole_digits(spark):
@@ -62,11 +64,41 @@ def test_stat_text(spark):
         '{"type": "double", "value": 7.25}',
         '{"type": "integer", "value": "12"}',
     ]
-    schema = "struct<type: string, value: variant, total: variant>"
-    df = spark.createDataFrame([(s,) for s in stats], "s string").select(stat_text(F.from_json("s", schema)).alias("t"))
+    df = spark.createDataFrame([(s,) for s in stats], "s string").select(stat_text(F.from_json("s", STAT)).alias("t"))
     assert [r.t for r in df.collect()] == ["45/52 (86.5%)", "45/N/A", None, "true", "false", "false", "7.25", "12"]
 
 
+def test_stat_numbers_keep_their_text(spark):
+    stats = {
+        '{"type": "double", "value": 48.10}': "48.10",
+        '{"value" : 1e2 , "type": "double"}': "1e2",
+        '{"type": "double", "value": 8.0}': "8.0",
+        '{"type": "double", "value": -2.50E-1}': "-2.50E-1",
+        '{"type": "double", "value": 7.25}': "7.25",
+        '{"type": "integer", "value": 12345678901234567890}': "12345678901234567890",
+        '{"type": "double", "value": "48.10"}': "48.10",
+        '{"type": "fractionWithPercentage", "value": 4.50, "total": 9.0}': "4.50/9.0 (50.0%)",
+        '{"type": "boolean", "value": 0.0}': "false",
+        # A text that looks like a stat stays as it is.
+        '{"type": "text", "value": "\\"value\\": 1.0, "}': '"value": 1.0, ',
+    }
+    parsed = stat_text(F.from_json(landed.with_number_texts(F.col("s")), STAT))
+    df = spark.createDataFrame([(s,) for s in stats], "s string").select(parsed.alias("t"))
+    assert [r.t for r in df.collect()] == list(stats.values())
+
+
+def test_quoted_numbers_leave_texts_alone(spark):
+    rows = {
+        '{"id": 48.10, "n": [1e2, -3,4], "t": "a 1, \\" 2", "b": true}': '{"id": "48.10", "n": ["1e2", "-3","4"], "t": "a 1, \\" 2", "b": true}',
+        '{"id": "7"}': '{"id": "7"}',
+        "": "",
+        '{"long": "' + "x 1 " * 50_000 + '", "id": 5}': '{"long": "' + "x 1 " * 50_000 + '", "id": "5"}',
+        "[" + "null, " * 50_000 + "5]": "[" + "null, " * 50_000 + '"5"]',
+    }
+    df = spark.createDataFrame([(s,) for s in rows], "s string").select(landed.quote_numbers(F.col("s")).alias("t"))
+    assert [r.t for r in df.collect()] == list(rows.values())
+
+
 def test_mean2_is_half_even_on_the_exact_value(spark):
     # 6.125 and 6.135 are exact ties at the third decimal; half-even keeps the even digit.
     df = spark.createDataFrame([(1, 6.125), (2, 6.135), (3, None)], "g int, r double")
