@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from matchframe.functions.ids import strict_id
 from matchframe.operators.catalog import BUILD_SEASONS_SQL, CATALOG_CTES_SQL
 from matchframe.operators.matches import MATCH_CTES_SQL
-from matchframe.operators.players import _ranked, _top_n_global
+from matchframe.operators.players import _ranked
+from matchframe.operators.ranks import top
 
 
 def list_leagues(leagues: DataFrame, category: str | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def recent_matches(matches: DataFrame, as_of: Column, days: int = 7, until: dt.d
     if league_id is not None:
         lid = strict_id(F.lit(str(league_id)))
         rows = rows.where(lid.isNull() | (F.col("league_id") == lid))
-    r = _top_n_global(rows, [F.desc("match_datetime_utc"), F.desc("match_id")], limit)
+    r = top(rows, [F.desc("match_datetime_utc"), F.desc("match_id")], limit)
     return r.select("rank", "match_id", "match_datetime_utc", "league_id", "match_name", "finished")
 
 

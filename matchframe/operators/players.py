@@ -14,6 +14,7 @@ from matchframe.functions.ids import strict_id
 from matchframe.functions.rounding import mean2, round2_ratio
 from matchframe.operators.matches import APPEARANCE_CTES_SQL, MATCH_CTES_SQL
 from matchframe.operators.quality import errors_of
+from matchframe.operators.ranks import top
 
 def order_key() -> Column:
     """A row's place in a player's history: kickoff (nulls first), then match id."""
@@ -161,13 +162,6 @@ def match_player_stats(ps: DataFrame) -> DataFrame:
     return r.select("match_id", "rank", "player_id", "team_id", "goals", "minutes_played")
 
 
-def _top_n_global(df: DataFrame, order: list[Column], limit: int | None, name: str = "rank") -> DataFrame:
-    """Rank the whole table; with a limit the top rows are taken first (top-k)."""
-    if limit:
-        df = df.orderBy(*order).limit(limit)
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-
-
 def build_profiles(ps: DataFrame, leagues: DataFrame | None = None, form_n: int = 5) -> DataFrame:
     """The players table: career totals, current team and one nested summary per league season.
 
@@ -262,7 +256,7 @@ PROFILE_COLUMNS = [
 
 def career_leaders(profiles: DataFrame, limit: int | None = 20) -> DataFrame:
     """Players ranked by career goals, then player id."""
-    r = _top_n_global(profiles, [F.desc("total_goals"), F.asc("player_id")], limit)
+    r = top(profiles, [F.desc("total_goals"), F.asc("player_id")], limit)
     return r.select("rank", "player_id", "name", "total_goals")
 
 

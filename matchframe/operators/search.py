@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.operators.players import _top_n_global
+from matchframe.operators.ranks import top
 
 COLLATION = "UNICODE_CI_AI"
 
@@ -91,7 +91,7 @@ def search_players(ps: DataFrame, query: str, limit: int | None = 20) -> DataFra
     """Appearances whose player name matches, best score first."""
     ok, score = match_columns(F.col("name"), query)
     rows = ps.select("player_id", "match_id", "name", score.alias("score"), ok.alias("_ok")).where("_ok")
-    r = _top_n_global(rows, [F.desc("score"), F.asc("player_id"), F.asc("match_id")], limit)
+    r = top(rows, [F.desc("score"), F.asc("player_id"), F.asc("match_id")], limit)
     return r.select("rank", "player_id", "match_id", "name", "score")
 
 
