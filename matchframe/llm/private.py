@@ -8,23 +8,33 @@ expressions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm.common import read, stage
+from matchframe.llm.common import let, read, stage
 
 # What is replaced, by kind; the first kind that matches at a place counts.
 # Names are recognised by the title before them, which also tells the gender.
+OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "token": r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36}|sk_live_[0-9A-Za-z]{24,99}|AIza[0-9A-Za-z_-]{35})(?![0-9A-Za-z])",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
-    "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
+    "address6": r"(?<![\w:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    "address": rf"(?<![\w.])(?<!(?i:version|release|build) )(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)",
     "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    "local": r"(?<![\w.+-])(?:\(\d{3}\) ?\d{3}[ -]\d{4}|\d{3}-\d{3}-\d{4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4})(?![\w-])",
+    "card": r"(?<!\d)[2-6](?:[ -]?\d){12,18}(?!\d)",
     "man": r"(?<!\p{L})(?:Mr\.?|Herr|Monsieur|Señor|Господин) \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
     "woman": r"(?<!\p{L})(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|Госпожа) \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
 }
 ANY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
+PERSON = f"(?U)(?:{PATTERNS['man']})|(?:{PATTERNS['woman']})"
+NUMBERS = ("phone", "local", "card")
+# What a surrogate keeps of these kinds: the sort of key, the network, whether an address is private.
+KEPT = {"token": "^(?:AKIA|gh._|sk_live_|AIza)", "address6": "^[^:]*:", "address": r"^(?:10|127|192\.168|172\.(?:1[6-9]|2\d|3[01]))\."}
 
 # Given names by kind and script; family names are built from syllables.
 GIVEN = {
@@ -58,9 +68,15 @@ def _name(value: Column, digest: Column, kind: Column, tries: Column) -> Column:
     return F.when(value.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
 
+def check_sum(digits: Column) -> Column:
+    """The sum that is a multiple of ten for valid card numbers: every second digit from the right counts twice."""
+    each = F.transform(F.filter(F.split(F.reverse(digits), ""), lambda c: c != ""), lambda c, i: c.cast("int") * (i % 2 + 1))
+    return F.aggregate(each, F.lit(0), lambda total, n: total + n - F.when(n > 9, 9).otherwise(0))
+
+
 def identity(kind: Column, value: Column) -> Column:
     """What all mentions of one entity share: the digits of a card or phone, else the text whatever its case."""
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"(?U)\D", "")).otherwise(F.lower(value))
+    return F.when(kind.isin(*NUMBERS), F.regexp_replace(value, r"(?U)\D", "")).otherwise(F.lower(value))
 
 
 def surrogate(kind: Column, value: Column, key: str, tries: Column) -> Column:
@@ -79,19 +95,24 @@ def surrogate(kind: Column, value: Column, key: str, tries: Column) -> Column:
 
         return F.array_join(F.transform(F.filter(F.split(text, ""), lambda c: c != ""), one), "")
 
-    octets = [(F.conv(F.substring(digest, 1 + 2 * k, 2), 16, 10).cast("int") % 254 + 1).cast("string") for k in range(4)]
-    # Digits are drawn by their place among the digits, then set between what divides them.
-    country = F.when(kind == "phone", F.regexp_extract(who, COUNTRY, 0)).otherwise("")
-    drawn = F.translate(F.substr(long, F.char_length(country) + 1, F.char_length(who) - F.char_length(country)), HEX, "0123456789012345")
-    digits = F.split(F.concat(country, drawn), "")
-    number = F.array_join(F.zip_with(F.split(value, r"(?U)\d", -1), digits, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    # Short formats have few free numbers; after some tries they get more digits.
-    number = F.concat(number, F.translate(F.substr(F.reverse(long), F.lit(1), F.greatest(tries - 5, F.lit(0))), HEX, "0123456789012345"))
+    kept = F.coalesce(*[F.when(kind == k, F.regexp_extract(value, p, 0)) for k, p in KEPT.items()], F.lit(""))
+    rest = F.substr(value, F.char_length(kept) + 1)
+    octets = F.array(*[(F.conv(F.substring(digest, 1 + 2 * k, 2), 16, 10).cast("int") % (254 if k else 99) + (1 if k else 11)).cast("string") for k in range(4)])
+    left = 4 - F.regexp_count(kept, F.lit(r"\."))
+    # Digits are drawn by their place among the digits, then set between what divides them. Calling codes,
+    # trunk zeros and a card's first digit stay. Short formats have few free numbers; after some tries they get more digits.
+    start = F.when(kind == "phone", F.regexp_extract(who, COUNTRY, 0)).when(kind == "local", F.regexp_extract(who, "^0?", 0)).otherwise(F.substring(who, 1, 1))
+    size = F.char_length(who) + F.greatest(tries - 5, F.lit(0))
+    drawn = F.concat(start, F.translate(F.substr(long, F.char_length(start) + 1, size - F.char_length(start)), HEX, "0123456789012345"))
+    valid = let(F.substr(drawn, F.lit(1), size - 1), lambda d: F.concat(d, F.pmod(-check_sum(F.concat(d, F.lit("0"))), F.lit(10)).cast("string")))
+    digits = F.filter(F.split(F.when(kind == "card", valid).otherwise(drawn), ""), lambda c: c != "")
+    number = F.array_join(F.zip_with(F.split(value, r"(?U)\d", -1), digits, lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))), "")
     return (
         F.when(kind == "email", F.concat(formed(F.substring_index(value, "@", 1), "abcdefghiklmnopr"), F.lit("@h"), F.substring(digest, 50, 8), F.lit(".example")))
-        .when(kind == "secret", formed(value, "abcdefabcdefabcd"))
-        .when(kind == "address", F.concat_ws(".", *octets))
-        .when(kind.isin("phone", "card"), number)
+        .when(kind == "token", F.concat(kept, formed(rest, "abcdefghiklmnopr")))
+        .when(kind.isin("secret", "address6"), F.concat(kept, formed(rest, "abcdefabcdefabcd")))
+        .when(kind == "address", F.concat(kept, F.array_join(F.slice(octets, 5 - left, left), ".")))
+        .when(kind.isin(*NUMBERS), number)
         .otherwise(_name(value, digest, kind, tries))
     )
 
@@ -122,12 +143,13 @@ def assign_mentions(mentions: DataFrame, key: str) -> DataFrame:
     """``kind``, ``value`` and ``surrogate`` of distinct mentions.
 
     A person's title stays, and the given and the family name each get their own
-    surrogate, so a family name is the same with and without a given name.
+    surrogate, so a family name is the same with and without a given name. Names without
+    a title have the kinds ``family``, ``given man`` and ``given woman``.
     """
     person, words = F.col("kind").isin("man", "woman"), F.split("value", " ")
     part = lambda at, of, word: F.struct(F.lit(at).alias("at"), of.alias("of"), word.alias("word"))
     given, family = part(0, F.col("kind"), F.get(words, F.lit(1))), part(1, F.lit("family"), F.element_at(words, -1))
-    parts = F.when(~person, F.array(part(1, F.col("kind"), F.col("value")))).when(F.size(words) > 2, F.array(given, family)).otherwise(F.array(family))
+    parts = F.when(~person, F.array(part(1, F.substring_index("kind", " ", -1), F.col("value")))).when(F.size(words) > 2, F.array(given, family)).otherwise(F.array(family))
     each = stage(mentions.select("kind", "value", F.explode(parts).alias("part")).select("kind", "value", "part.*"), "private-parts")
     made = assign(each.select(F.col("of").alias("kind"), F.col("word").alias("value")).distinct(), key)
     both = each.join(made.select(F.col("kind").alias("of"), F.col("value").alias("word"), "surrogate"), ["of", "word"])
@@ -136,33 +158,57 @@ def assign_mentions(mentions: DataFrame, key: str) -> DataFrame:
     return whole.select("kind", "value", F.concat(title, "made").alias("surrogate"))
 
 
+def private_places(text: Column) -> Column:
+    """The pattern of all that is replaced in a text, the names of its titled persons included wherever they stand."""
+    names = F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), lambda p: F.slice(F.split(p, " "), 2, 2))))
+    alone = lambda n: F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), F.array_join(n, "|"), F.lit(r")(?!\p{L})"))
+    return let(names, lambda n: F.when(F.size(n) > 0, alone(n)).otherwise(F.lit(ANY)))
+
+
+def kind_of(value: Column, persons: Column) -> Column:
+    """What a found value is; ``none`` for a number that fails the check of cards. ``persons`` are the text's titled persons."""
+    card = F.when(check_sum(identity(F.lit("card"), value)) % 10 == 0, "card").otherwise("none")
+    known = [F.when(value.rlike(f"(?U)^(?:{p})$"), card if k == "card" else F.lit(k)) for k, p in PATTERNS.items()]
+    family = F.exists(persons, lambda p: F.substring_index(p, " ", -1) == value)
+    woman = F.exists(persons, lambda p: p.rlike("(?U)" + PATTERNS["woman"]) & (F.get(F.split(p, " "), F.lit(1)) == value))
+    # A pattern that looks beyond the value may not match it alone; only numbers and names do so.
+    return F.coalesce(*known, F.when(family, "family").when(woman, "given woman").otherwise("given man"))
+
+
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data and secrets in ``text`` replaced; all columns are kept.
 
     The same value gets the same surrogate in every document, whatever its case and however
     the digits of a card or phone are grouped, under the same ``key``. A family name keeps its
-    surrogate with other titles and given names. Not linked are names without a title (these
+    surrogate with other titles and given names. Where a text names a person with a title, that
+    person's names are replaced throughout the text. Not linked are names in texts that never give a title (these
     stay as they are), inflected forms and other spellings or scripts of a name, a given name
     alone after a title (it counts as a family name), a name that another capitalised word
-    follows, and phone numbers with and without a trunk zero.
+    follows, and phone numbers with and without a calling code. Numbers that fail the check digit of cards stay.
     Null texts stay null. Rows equal in id and text share their result.
     """
-    values = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    kind = F.coalesce(*[F.when(F.col("value").rlike(f"(?U)^(?:{p})$"), k) for k, p in PATTERNS.items()], F.lit("card"))
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(values).alias("at", "value")).withColumn("kind", kind)
-    found = stage(found, "private-values")
-    made = assign_mentions(found.select("kind", "value").distinct(), key)
-    each = found.join(made, ["kind", "value"]).dropDuplicates(["doc_id", "text_hash", "at"])
+    if not key:
+        raise ValueError("surrogates need a secret key")
+    persons = F.regexp_extract_all("text", F.lit(PERSON), F.lit(0))
+    values = F.regexp_extract_all(F.col("text"), private_places(F.col("text")), F.lit(0))
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), persons.alias("persons"), F.posexplode(values).alias("at", "value"))
+    found = stage(found.withColumn("kind", kind_of(F.col("value"), F.col("persons"))).drop("persons"), "private-values")
+    made = assign_mentions(found.where("kind != 'none'").select("kind", "value").distinct(), key)
+    each = found.join(made, ["kind", "value"], "left").withColumn("surrogate", F.coalesce("surrogate", "value")).dropDuplicates(["doc_id", "text_hash", "at"])
     new = each.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("made"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     both = rows.join(new, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")), "left")
-    between = F.split(F.col("row.text"), ANY, -1)
+    between = F.split(F.col("row.text"), private_places(F.col("row.text")), -1)
     text = F.array_join(F.zip_with(between, F.col("made"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     both = both.select("row", F.when(F.col("made").isNull(), F.col("row.text")).otherwise(text).alias("text"))
     return both.select(*["text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def replace_in_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with surrogates; the key comes from ``spark.matchframe.surrogateKey``."""
-    key = spark.conf.get("spark.matchframe.surrogateKey", "unkeyed")
+    """All documents with surrogates.
+
+    The key comes from ``spark.matchframe.surrogateKey``. Without one a random key is drawn, and
+    surrogates are the same within this run only.
+    """
+    key = spark.conf.get("spark.matchframe.surrogateKey", None) or secrets.token_hex(32)
     return replace_private(read(spark, root, "documents").select("doc_id", "text"), key)

@@ -148,16 +148,17 @@ def train(docs: DataFrame, trusted: DataFrame, max_trusted: int = 4000, max_unla
     """Fit on a bounded sample: at most ``max_trusted`` documents whose ``doc_id``
     is in ``trusted`` and ``max_unlabelled`` of all ``docs``, lowest id hashes first.
 
-    Only the sample's features reach the driver. None when fewer than two
-    documents of either kind exist.
+    Only the sample's features reach the driver, one row per id however many rows share it.
+    None when fewer than two documents of either kind exist.
     """
     picked = F.broadcast(  # bounded by the two limits
-        first_by_hash(trusted.select("doc_id"), "doc_id", max_trusted)
+        first_by_hash(trusted.select("doc_id").distinct(), "doc_id", max_trusted)
         .select("doc_id", F.lit(True).alias("good"))
-        .unionAll(first_by_hash(docs.select("doc_id"), "doc_id", max_unlabelled).select("doc_id", F.lit(False).alias("good")))
+        .unionAll(first_by_hash(docs.select("doc_id").distinct(), "doc_id", max_unlabelled).select("doc_id", F.lit(False).alias("good")))
     )
     features = F.pandas_udf(lambda texts: pd.Series([style(t) for t in texts]), "array<float>")
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").select("doc_id", "good", features("text").alias("x")).toPandas()
+    rows = docs.select("doc_id", "text").join(picked, "doc_id").select("doc_id", "good", features("text").alias("x"))
+    rows = rows.groupBy("doc_id", "good").agg(F.min("x").alias("x")).toPandas()
     rows = rows.sort_values(["good", "doc_id"], kind="stable")  # the same fit whatever order the tasks end in
     good, rest = (np.array(rows.x[rows.good == side].tolist(), dtype=np.float64) for side in (True, False))
     return fit(good, rest) if min(len(good), len(rest)) > 1 else None
