@@ -30,9 +30,11 @@ PATTERNS = {
     "man": r"(?<!\p{L})(?:Mr\.?|Herr|Monsieur|Señor|Господин) \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
     "woman": r"(?<!\p{L})(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|Госпожа) \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
 }
-ANY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
-PERSON = f"(?U)(?:{PATTERNS['man']})|(?:{PATTERNS['woman']})"
 NUMBERS = ("phone", "local", "card")
+# Only calling codes and cards may follow a letter, so inside words nothing else is tried.
+APART = "|".join(f"(?:{p})" for k, p in PATTERNS.items() if k not in ("phone", "card"))
+ANY = f"(?U)(?<![A-Za-z])(?:{APART})|{PATTERNS['phone']}|(?=[2-6]){PATTERNS['card']}"
+PERSON = f"(?U)(?=[MHSFГ])(?:{PATTERNS['man']}|{PATTERNS['woman']})"
 # What a surrogate keeps of these kinds: the sort of key, the network, whether an address is private.
 KEPT = {"token": "^(?:AKIA|gh._|sk_live_|AIza)", "address6": "^[^:]*:", "address": r"^(?:10|127|192\.168|172\.(?:1[6-9]|2\d|3[01]))\."}
 
@@ -158,9 +160,14 @@ def assign_mentions(mentions: DataFrame, key: str) -> DataFrame:
     return whole.select("kind", "value", F.concat(title, "made").alias("surrogate"))
 
 
-def private_places(text: Column) -> Column:
+def titled(text: Column) -> Column:
+    """The persons that a text names with a title."""
+    return F.regexp_extract_all(text, F.lit(PERSON), F.lit(0))
+
+
+def places(persons: Column) -> Column:
     """The pattern of all that is replaced in a text, the names of its titled persons included wherever they stand."""
-    names = F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), lambda p: F.slice(F.split(p, " "), 2, 2))))
+    names = F.array_distinct(F.flatten(F.transform(persons, lambda p: F.slice(F.split(p, " "), 2, 2))))
     alone = lambda n: F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), F.array_join(n, "|"), F.lit(r")(?!\p{L})"))
     return let(names, lambda n: F.when(F.size(n) > 0, alone(n)).otherwise(F.lit(ANY)))
 
@@ -189,16 +196,19 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    persons = F.regexp_extract_all("text", F.lit(PERSON), F.lit(0))
-    values = F.regexp_extract_all(F.col("text"), private_places(F.col("text")), F.lit(0))
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), persons.alias("persons"), F.posexplode(values).alias("at", "value"))
-    found = stage(found.withColumn("kind", kind_of(F.col("value"), F.col("persons"))).drop("persons"), "private-values")
+
+    def values(persons: Column) -> Column:
+        found = F.regexp_extract_all(F.col("text"), places(persons), F.lit(0))
+        return F.transform(found, lambda v, at: F.struct(at.alias("at"), v.alias("value"), kind_of(v, persons).alias("kind")))
+
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(let(titled(F.col("text")), values)))
+    found = stage(found, "private-values")
     made = assign_mentions(found.where("kind != 'none'").select("kind", "value").distinct(), key)
     each = found.join(made, ["kind", "value"], "left").withColumn("surrogate", F.coalesce("surrogate", "value")).dropDuplicates(["doc_id", "text_hash", "at"])
     new = each.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("made"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     both = rows.join(new, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")), "left")
-    between = F.split(F.col("row.text"), private_places(F.col("row.text")), -1)
+    between = F.split(F.col("row.text"), places(titled(F.col("row.text"))), -1)
     text = F.array_join(F.zip_with(between, F.col("made"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     both = both.select("row", F.when(F.col("made").isNull(), F.col("row.text")).otherwise(text).alias("text"))
     return both.select(*["text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
