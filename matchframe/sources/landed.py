@@ -92,8 +92,8 @@ def _parse(raw: DataFrame, text: Column, schema: str, alias: str) -> DataFrame:
 #
 # From the end of the last match, everything up to a number; strings are passed over whole.
 BARE_NUMBER = r'\G((?:[^"\d-]|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
-# A stat's number that ends its fraction in zero or has an exponent.
-REPRINTED = r'(?<!\\)"(value|total)"(\s*+:\s*+)(-?\d++(?:\.\d*0|(?:\.\d++)?[eE][+-]?\d++))(?=[\s,}])'
+# After a field's name: a number that ends its fraction in zero or has an exponent.
+REPRINTED = r'(\s*+:\s*+)(-?\d++(?:\.\d*0|(?:\.\d++)?[eE][+-]?\d++))(?=[\s,}])'
 
 
 def quote_numbers(body: Column) -> Column:
@@ -103,7 +103,10 @@ def quote_numbers(body: Column) -> Column:
 
 def with_number_texts(body: Column) -> Column:
     """JSON text with ``value_text`` and ``total_text`` beside stat numbers that parsing would print otherwise."""
-    return F.regexp_replace(body, REPRINTED, '"$1"$2$3,"$1_text":"$3"')
+    for name in ("value", "total"):
+        # Patterns that begin with plain text are found fastest, so what may not precede it is checked after it.
+        body = F.regexp_replace(body, rf'"{name}"(?<!\\"{name}"){REPRINTED}', f'"{name}"$1$2,"{name}_text":"$2"')
+    return body
 
 
 # --- league catalog --------------------------------------------------------
