@@ -141,3 +141,13 @@ def test_header_questions_parse_no_content_and_player_questions_list_no_appearan
     assert "playerStats" not in plan(queries.match_headers(spark, workdir))
     assert "collect_list" not in plan(L.player_stats)
     assert [r.n_appearances for r in L.match_rows.collect()] == [r.n_appearances for r in L.matches.collect()] == [1]
+
+
+def test_events_fold_once_a_snapshot_and_stats_once_a_player(spark, workdir):
+    L = _landing(spark, workdir, [(1, "api", snapshot(100, [player(10, "Ann Berg", 1, goals=1), player(11, "Bo Dahl", 1)]))])
+    # Plans list the last step first: players are exploded after their snapshot's events were folded.
+    plan = M.player_entries(L.snapshots)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("posexplode") < plan.index("AS events_by_player")
+    # Matches and appearances both come from the staged entries, so no stats are folded again.
+    assert "playerStats" not in L.player_stats._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.player_id: r.goals for r in L.player_stats.collect()} == {10: 1, 11: 0}
