@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchframe.operators import matches as M
 from matchframe.plans import queries
 from matchframe.plans.landing import Landing
+from matchframe.sinks import archive
 from tests.conftest import body_rows, land, payload_rows, player, snapshot
 
 
@@ -151,3 +152,11 @@ def test_events_fold_once_a_snapshot_and_stats_once_a_player(spark, workdir):
     # Matches and appearances both come from the staged entries, so no stats are folded again.
     assert "playerStats" not in L.player_stats._jdf.queryExecution().optimizedPlan().toString()
     assert {r.player_id: r.goals for r in L.player_stats.collect()} == {10: 1, 11: 0}
+
+
+def test_an_export_writes_few_files_however_many_tasks_hold_a_season(spark, workdir):
+    rows = spark.range(400).select(F.col("id").alias("match_id"), (F.col("id") % 2).alias("league_id"), F.lit("2024-2025").alias("season_id"))
+    out = f"{workdir}/export"
+    counts = archive.export_matches(rows.repartition(16), out).collect()
+    assert {(r.league_id, r.season_id): r.n_matches for r in counts} == {(0, "2024-2025"): 200, (1, "2024-2025"): 200}
+    assert len(spark.read.text(out).inputFiles()) == 2
