@@ -17,7 +17,7 @@ from itertools import count
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 from matchframe.llm.common import read
 
 WORD_BYTES = 4
+FEW = 200  # texts taken out of a batch at a time; they take far more memory as Python strings
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and the others, in order, from U+0100 on.
 HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
 BYTE_CHARS = {b: chr(256 + k) for k, b in enumerate(HIDDEN)}
@@ -37,7 +38,7 @@ class Encoder(dict):
 
     The tokenizer must lower-case, drop white space and keep letters apart from
     everything else. Runs of letters repeat more than whole words do, so both are
-    remembered. A full memory stays, as frequent words come early, until so many
+    remembered, though a word that is one such run only once. A full memory stays, as frequent words come early, until so many
     others have been asked for that the texts must have changed.
     """
 
@@ -56,8 +57,9 @@ class Encoder(dict):
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def part(self, text: str) -> bytes:
-        found = self.parts.get(text)
+    def part(self, text: str, word: str) -> bytes:
+        """Ids of a run of letters, or of none, in ``word``."""
+        found = self.parts.get(text) or self.get(text)
         if found is None:
             if text.isalpha() and max(text) < "\u0250" and is_normalized("NFC", text):
                 # Latin letters are one run to the tokenizer: lower-cased and spelt in
@@ -66,7 +68,8 @@ class Encoder(dict):
                 found = np.array([t.id for t in self.model.tokenize(spelt)], dtype="<u4").tobytes()
             else:
                 found = self.ids(text)
-            if len(self.parts) < self.MOST and len(text) < 64:
+            kept_as_word = text == word and len(self) < self.MOST
+            if not kept_as_word and len(self.parts) < self.MOST and len(text) < 64:
                 self.parts[text] = found
         return found
 
@@ -74,7 +77,7 @@ class Encoder(dict):
         if self.WHOLE.search(word):
             found = self.ids(word)
         else:
-            found = b"".join(map(self.part, self.PARTS.findall(word.lower() if word.isascii() else word)))
+            found = b"".join([self.part(text, word) for text in self.PARTS.findall(word.lower() if word.isascii() else word)])
         self.missed += 1
         if self.missed > 8 * self.MOST:
             self.clear()
@@ -90,7 +93,7 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-@dataclass
+@dataclass(slots=True)
 class Piece:
     """A run of a document's ids; ``row`` is the document's (id, ids in all)."""
 
@@ -223,36 +226,48 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary, whatever the corpus
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def rows(closed: list[list[Piece]], numbers: Iterator[int]) -> pd.DataFrame:
-        out = []
+    schema = PIECES + ", ids array<int>" * with_ids
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def rows(closed: list[list[Piece]], numbers: Iterator[int]) -> pa.RecordBatch:
+        out, ids = [], []
         for held in closed:
             number, at = next(numbers), 0
             for piece in held:
-                row = (piece.row[0], piece.start, len(piece), zlib.crc32(piece.ids), piece.row[1], number, at)
-                out.append((*row, np.frombuffer(piece.ids, dtype="<i4")) if with_ids else row)
+                out.append((piece.row[0], piece.start, len(piece), zlib.crc32(piece.ids), piece.row[1], number, at))
+                ids.append(piece.ids)
                 at += len(piece)
-        return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids)
-
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        doc_ids, *numeric = zip(*out)
+        columns = [pa.array(doc_ids, pa.string()), *[pa.array(column, pa.int64()) for column in numeric]]
+        if with_ids:
+            ends = np.cumsum([0, *map(len, ids)]) // WORD_BYTES
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))))
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier work has left in this process
         known, packer = encoder(tokenizer), Packer(size)
         numbers = count(TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = known.encode(text or "") + end
-                piece = Piece((doc_id, len(ids) // WORD_BYTES), 0, ids)
-                while len(piece) > size:
-                    whole, piece = piece.cut(size)
-                    packer.add(whole)
-                packer.add(piece)
-                if len(packer.closed) >= 1000:
-                    yield rows(packer.closed, numbers)
-                    packer.closed = []
+            for first in range(0, batch.num_rows, FEW):
+                for doc_id, text in zip(*[column.to_pylist() for column in batch.slice(first, FEW).columns]):
+                    ids = known.encode(text or "") + end
+                    piece = Piece((doc_id, len(ids) // WORD_BYTES), 0, ids)
+                    while len(piece) > size:
+                        whole, piece = piece.cut(size)
+                        packer.add(whole)
+                    packer.add(piece)
+                    if len(packer.closed) >= 1000:
+                        yield rows(packer.closed, numbers)
+                        packer.closed = []
+            del batch  # before the next one is read
         packer.finish()
-        yield rows(packer.closed, numbers)
+        if packer.closed:
+            yield rows(packer.closed, numbers)
 
-    # Ids travel as text: beside a null, pandas would round large ones.
-    rows = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(packed, PIECES + ", ids array<int>" * with_ids)
-    return rows.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    # Ids travel as text, whatever their type.
+    packed_rows = docs.select(F.col("doc_id").cast("string"), "text").mapInArrow(packed, schema)
+    return packed_rows.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def default_tokenizer() -> str:
