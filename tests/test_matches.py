@@ -10,6 +10,7 @@ from matchframe.operators import matches as M
 from matchframe.plans import queries
 from matchframe.plans.landing import Landing
 from matchframe.sinks import archive
+from matchframe.sources import landed
 from tests.conftest import body_rows, land, payload_rows, player, snapshot
 
 
@@ -160,3 +161,33 @@ def test_an_export_writes_few_files_however_many_tasks_hold_a_season(spark, work
     counts = archive.export_matches(rows.repartition(16), out).collect()
     assert {(r.league_id, r.season_id): r.n_matches for r in counts} == {(0, "2024-2025"): 200, (1, "2024-2025"): 200}
     assert len(spark.read.text(out).inputFiles()) == 2
+
+
+def test_staged_entries_hold_what_the_parsed_bodies_say(spark, workdir):
+    goal = {"type": "Goal", "playerId": 10, "shotmapEvent": "{}"}
+    saves = {"Saves": {"key": "saves", "stat": {"type": "integer", "value": 3}}}
+    full = snapshot(100, [player(10, "Ann Berg", 1, goals=1, extra=saves), player(None, "No Id", 1), player(11, "Cid Dorn", 2)], events=[goal])
+    nameless = snapshot(101, [player(None, "No Id", 1)])
+    waiting = snapshot(102, [player(12, "Eva Falk", 1)], started=False)
+    L = _landing(spark, workdir, [(1, "api", full), (2, "api", nameless), (3, "capture", waiting), (4, "api", snapshot(103)), (5, "api", "no json")])
+
+    def rows(df, *key):
+        return [r.asDict(True) for r in df.orderBy(*key).collect()]
+
+    accepted = L.entries.where("refused is null")
+    assert "content" not in L.entries.columns
+    assert rows(M.entry_headers(accepted), "seq") == rows(M.snapshot_headers(L.snapshots), "seq")
+    direct = M.appearance_candidates(L.snapshots)
+    assert rows(M.entry_candidates(L.entries).select(direct.columns), "seq", "pos") == rows(direct, "seq", "pos")
+    assert [(r.entity, r.record_key) for r in L.entries.where("refused is not null").select("refused.*").collect()] == [("read_matches", "5")]
+
+
+def test_small_files_that_share_tasks_are_dealt_out_before_parsing(spark, workdir):
+    n = int(spark.conf.get("spark.matchframe.parsePartitions"))
+    rows = payload_rows([(i, "api", snapshot(100 + i)) for i in range(n + 1)])
+    land(spark, workdir + "/one", match_payloads=rows)
+    one = landed.load(spark, workdir + "/one", "match_payloads", parse=False)
+    one.write.option("maxRecordsPerFile", 1).parquet(workdir + "/many/match_payloads.parquet")
+    many = landed.load(spark, workdir + "/many", "match_payloads", parse=False)
+    assert len(many.inputFiles()) > n > many.rdd.getNumPartitions()
+    assert landed.load(spark, workdir + "/many", "match_payloads").rdd.getNumPartitions() == n
