@@ -182,6 +182,32 @@ def test_staged_entries_hold_what_the_parsed_bodies_say(spark, workdir):
     assert [(r.entity, r.record_key) for r in L.entries.where("refused is not null").select("refused.*").collect()] == [("read_matches", "5")]
 
 
+def test_contents_are_folded_while_bodies_are_parsed(spark, workdir):
+    def page(snap):
+        return '<script id="__NEXT_DATA__" type="application/json">' + json.dumps({"props": {"pageProps": snap}}) + "</script>"
+
+    # Made-up players; a name may hold what looks like a tag.
+    goal = {"type": "Goal", "playerId": 10, "shotmapEvent": "{}"}
+    red = {"type": "Card", "playerId": 11, "card": "Red"}
+    snap = snapshot(100, [player(10, "Ann <b> Berg", 1, goals=1), player(11, "Bo Dahl", 2)], events=[goal, red])
+    written = json.dumps(snap).replace('"value": 90', '"value": 9.0e1')
+    L = _landing(spark, workdir, [(1, "api", written), (2, "api", snapshot(102))], pages=[(1, page({**snap, "general": {**snap["general"], "matchId": 101}}))])
+    assert L.snapshots_of().schema["content"].dataType.names == ["players"]
+    narrow = Landing(spark, workdir, extra_stats=False)
+    plan = narrow.snapshots_of()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("from_json")
+
+    def rows(df):
+        return [r.asDict(True) for r in df.drop("extra_stats").orderBy("seq", "pos").collect()]
+
+    direct = M.appearance_candidates(L.snapshots)
+    for entries in (L.entries, narrow.entries, M.snapshot_entries(L.snapshots_of())):
+        got = M.entry_candidates(entries)
+        assert rows(got.select(*[c for c in direct.columns if c in got.columns])) == rows(direct)
+    assert {(r.match_id, r.player_id): (r.name, r.minutes_played, r.scores) for r in direct.collect() if r.player_id == 10} == {
+        (100, 10): ("Ann <b> Berg", 90, ["{}"]), (101, 10): ("Ann <b> Berg", 90, ["{}"])}
+
+
 def test_small_files_that_share_tasks_are_dealt_out_before_parsing(spark, workdir):
     n = int(spark.conf.get("spark.matchframe.parsePartitions"))
     rows = payload_rows([(i, "api", snapshot(100 + i)) for i in range(n + 1)])
