@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -192,6 +193,20 @@ def test_fingerprints_weigh_frequent_words(spark):
     assert abs(found[0] - 1 / 3) < 0.15 and abs(found[2] - 1 / 5) < 0.15
 
 
+def test_fingerprints_count_words_within_each_text(spark, texts):
+    table = docs(spark, texts)
+    counted = table.select("doc_id", F.inline(fingerprint.word_counts(F.col("text")))).collect()
+    found = Counter({(r.doc_id, r.word): r.n for r in counted})
+    hashed = lambda w: int.from_bytes(xxhash.xxh64_digest(w.encode(), 42), "big", signed=True)
+    # Only these separate words, other than in str.split.
+    parted = lambda t: (t or "").lower().translate(str.maketrans("\n\t\r", "   ")).split(" ")
+    assert len(counted) == len(found) and found == Counter((k, hashed(w)) for k, t in enumerate(texts) for w in parted(t) if w)
+    # No task collects the words of all its texts: rows are only ever grouped by document.
+    plan = fingerprint.fingerprints(table, ["doc_id"], "text")._jdf.queryExecution().executedPlan().toString()
+    grouped = re.findall(r"Aggregate\(keys?=\[([^]]*)\]", plan)
+    assert grouped and all(re.fullmatch(r"doc_id#\d+L?", keys) for keys in grouped)
+
+
 def test_token_counts_equal_best_segmentation(spark):
     vocabulary = {"▁": -3.0, "▁ab": -2.0, "a": -2.5, "b": -2.5, "ab": -3.0, "abc": -9.0, "c": -2.0}
 
